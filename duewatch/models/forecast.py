@@ -16,7 +16,7 @@ from duewatch.analytics.milestones import first_seen, milestones
 from duewatch.functions.codes import currency_code, is_code
 from duewatch.functions.logic import present
 from duewatch.functions.money import MONEY
-from duewatch.functions.times import day
+from duewatch.functions.times import day, midnight
 from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup
 from duewatch.sources.catalog import Sources
@@ -33,10 +33,10 @@ def forecast_payments(
     """Per currency and week from the run date on, the amount that is expected to be paid.
 
     `forecast_amount` is `open_amount`, from invoices that are open and forwarded today, plus
-    `new_amount`, from those to be forwarded later. `expected_invoices` counts both. Only messages
-    dated before the run date are used.
+    `new_amount`, from those to be forwarded later. `expected_invoices` counts both. A past run
+    date gives the forecast that would have been made on that day.
     """
-    cohorts = materialize(_cohorts(sources.before(run_date), run_date), "cohorts")
+    cohorts = materialize(_cohorts(sources, run_date), "cohorts")
     invoices, amount = F.col("invoices"), F.col("amount").cast("double")
 
     # Look back only from weeks whose whole horizon has passed, so that all shares have one base.
@@ -78,12 +78,19 @@ def forecast_payments(
 def _cohorts(sources: Sources, run_date: date) -> DataFrame:
     """Invoices counted by currency and `_TIMELINE`, in weeks from the run date.
 
-    Invoices that were closed without a payment are left out, as it is unknown when that was.
+    Status has no history. An invoice is taken to be open until it is paid, and those that were
+    closed without a payment are left out, as it is unknown when that was.
     """
-    invoices = milestones(sources).where(present("paid_ts") | is_code("status", "Open"))
+    now = midnight(run_date)
+    invoices = (
+        milestones(sources)
+        .where((present("paid_ts") | is_code("status", "Open")) & (F.col("sent_ts") < now))
+        .withColumn("paid_ts", F.when(F.col("paid_ts") < now, F.col("paid_ts")))
+    )
+    answers = sources.before(run_date)["post_confirmation"]
     for result, name in (("Accept", "accepted_ts"), ("Reject", "rejected_ts")):
-        answers = sources["post_confirmation"].where(is_code("result_type", result))
-        invoices = invoices.join(first_seen(answers, name), "inv_id", "left")
+        first = first_seen(answers.where(is_code("result_type", result)), name)
+        invoices = invoices.join(first, "inv_id", "left")
     invoices = materialize(invoices.where(present("amount", "currency")), "timelines")
 
     margin = F.median(F.datediff(day("paid_ts"), day("due_ts"))).cast("int")

@@ -60,12 +60,19 @@ class StreamJob(ABC):
             for name, writer in self._writers(tables.replace(**streams)).items()
         ]
 
-    def catch_up(self, landing: str, tables: Sources, files_per_batch: int | None = None) -> None:
-        """Work through all files that have arrived, and return when they are stored."""
-        queries = self.start(landing, tables, files_per_batch=files_per_batch)
+    def run(
+        self,
+        landing: str,
+        tables: Sources,
+        interval: str | None = None,
+        files_per_batch: int | None = None,
+    ) -> None:
+        """`start` the job and wait for it to end; if one of its queries fails, all stop."""
+        queries = self.start(landing, tables, interval, files_per_batch)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
