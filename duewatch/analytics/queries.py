@@ -9,6 +9,7 @@ from duewatch.analytics import carriers, errors, exposure, flow, traffic
 from duewatch.analytics.milestones import milestones
 from duewatch.config import PINNED_RUN, RunConfig
 from duewatch.operators.edits import union_all
+from duewatch.reconciliation.accounting import bookings, enrich_accounting
 from duewatch.reconciliation.invoices import forwarded_overdue_invoices
 from duewatch.reconciliation.run import Reconciliation
 from duewatch.sources.catalog import Sources
@@ -31,7 +32,8 @@ def exposure_by_company(
     """The reported invoices, each once, by company code and business unit, with subtotals."""
     run = Reconciliation(Sources.from_folder(spark, folder), config)
     reported = run.reportable(run.issues).select("inv_id", "currency", "amount", "days_past_due")
-    return exposure.exposure_by_company(run.with_accounting(reported.distinct()))
+    booked = enrich_accounting(reported.distinct(), bookings(run.sources, run.overdue))
+    return exposure.exposure_by_company(booked)
 
 
 def top_overdue_per_carrier(

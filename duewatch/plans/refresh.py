@@ -37,7 +37,7 @@ class DetailStore:
         """
         named = union_all(rows.select("inv_id") for rows in arrivals)
         with scratch_scope():
-            run = Reconciliation.partial(sources, self._config, named)
+            run = Reconciliation.touched_by(named, sources, self._config)
             self._table.upsert(run.details, "refresh", replacing=self._table.read_keys_of(named))
 
     def read(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reconciliation steps, put together in their order."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
 from duewatch.reconciliation.stages import reconcile
+from duewatch.session import map_concurrently
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
@@ -21,7 +22,8 @@ class Reconciliation:
     who owns an issue, but cannot save it from the grace period.
 
     Everything up to `issues` is lazy. The review step reads the issues twice, so asking for
-    `reviewed` or anything after it computes them once into scratch space.
+    `reviewed` computes them once into scratch space. `details` does the same for `bookings`, at the
+    same time.
     """
 
     def __init__(self, sources: Sources, config: RunConfig | None = None) -> None:
@@ -34,7 +36,7 @@ class Reconciliation:
         return cls(sources.before(config.run_date), config)
 
     @classmethod
-    def partial(cls, sources: Sources, config: RunConfig, rows: DataFrame) -> "Reconciliation":
+    def touched_by(cls, rows: DataFrame, sources: Sources, config: RunConfig) -> "Reconciliation":
         """A run for just the invoices that some rows name in their `inv_id`.
 
         These invoices are computed at once. Knowing how few they are, Spark can pick their
@@ -77,11 +79,19 @@ class Reconciliation:
         issues = materialize(self.issues, "issues")
         return reviews.apply_overrides(issues, self.sources["overrides"], self.config)
 
+    @cached_property
+    def bookings(self) -> DataFrame:
+        """The accounting attributes of the overdue invoices that have any."""
+        return materialize(accounting.bookings(self.sources, self.overdue), "bookings")
+
     @cached_property
     def details(self) -> DataFrame:
         """The reviewed issues that are out of grace, with their accounting attributes."""
-        due = rules.apply_grace_period(self.reviewed, self.config)
-        return self.with_accounting(due).select(*DETAIL_COLUMNS)
+        reviewed, bookings = map_concurrently(
+            self.overdue.sparkSession, partial(getattr, self), ["reviewed", "bookings"]
+        )
+        due = rules.apply_grace_period(reviewed, self.config)
+        return accounting.enrich_accounting(due, bookings).select(*DETAIL_COLUMNS)
 
     @cached_property
     def reported(self) -> DataFrame:
@@ -91,7 +101,3 @@ class Reconciliation:
     def reportable(self, issues: DataFrame) -> DataFrame:
         """The rows of `issues` or `reviewed` that end up reported, without the later steps."""
         return rules.apply_grace_period(issues, self.config).where(rules.old_enough(self.config))
-
-    def with_accounting(self, rows: DataFrame) -> DataFrame:
-        """Add the accounting attributes to rows about overdue invoices."""
-        return accounting.enrich_accounting(rows, accounting.bookings(self.sources, self.overdue))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,9 +37,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Run one independent Spark job per item, so that one job's tail does not idle the cluster.
 
-    The jobs inherit the caller's job group and tags. If any fails, the others still finish before
-    its error is raised.
+    The jobs inherit the caller's job group, tags and scratch scope. If any fails, the others still
+    finish before its error is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -13,15 +13,22 @@ WITH tables AS (
     UNION ALL SELECT 'cost_element', to_json(t) FROM cost_element t
     UNION ALL SELECT 'owners', to_json(t) FROM owners t
 ), cell AS (
-    SELECT table_name, column_name, cells ->> column_name AS value,
-           NOT regexp_matches(column_name, '(msg_id|_nid|_ts|_on|amount)$') AS is_text
+    SELECT table_name, column_name, true AS is_row, cells ->> column_name AS value
     FROM (SELECT *, unnest(json_keys(cells)) AS column_name FROM tables)
+), declared AS (
+    SELECT DISTINCT table_name, column_name, data_type = 'VARCHAR' AS is_text
+    FROM information_schema.columns
+    WHERE table_name IN (
+        'invoice', 'payment_request', 'post_confirmation', 'close_confirmation', 'task_error',
+        'overrides', 'invoice_ext', 'invoice_master', 'payer_detail', 'freight_bill',
+        'cost_element', 'owners'
+    )
 )
 SELECT table_name, column_name,
-       count(*) AS row_count,
-       count(*) - count(value) AS null_count,
+       count(is_row) AS row_count,
+       count(is_row) - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
        CASE WHEN is_text THEN count(*) FILTER (replace(value, ' ', '') = '') END AS blank_count,
        CASE WHEN is_text THEN max(length(value))::INT END AS max_length
-FROM cell
+FROM declared LEFT JOIN cell USING (table_name, column_name)
 GROUP BY table_name, column_name, is_text

@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Give back the scratch space that this thread takes inside the block when the block ends.
+    """Give back the scratch space that is taken inside the block when the block ends.
 
     For jobs that store their result; frames built on that space are unreadable afterwards.
     """

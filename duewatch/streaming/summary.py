@@ -46,7 +46,7 @@ class OverdueSummary(StreamJob):
         history = log.read()
         received = sources.replace(**{feed: history.where(F.col("feed") == feed) for feed in FEEDS})
 
-        run = Reconciliation.partial(received, self._config, messages)
+        run = Reconciliation.touched_by(messages, received, self._config)
         rows = KeyedTable(self._spark, f"{self._target}/rows", _ROW_SCHEMA, ["inv_id"])
         rows.upsert(run.reportable(run.reviewed), label, replacing=rows.read_keys_of(messages))
         self._reports.publish({SUMMARY: summary_report(rows.read())}, self._config)
