@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.logic import present
 from duewatch.functions.money import MONEY, prorate
 from duewatch.functions.text import or_empty
+from duewatch.operators.counting import count_members
 from duewatch.operators.graphs import descendants
 from duewatch.operators.joins import lookup
 from duewatch.reconciliation.accounting import payer_lines, payment_copies
@@ -13,6 +14,9 @@ from duewatch.reconciliation.invoices import open_invoices
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
+# How far along the chain a path gets.
+_COPY, _LINE, _BILL, _COST = range(4)
+
 
 def audit_chains(sources: Sources) -> DataFrame:
     """For every invoice, the first link that is missing, or else whether its chains agree.
@@ -22,31 +26,39 @@ def audit_chains(sources: Sources) -> DataFrame:
     """
     invoices = sources["invoice"].select("inv_id")
     copies = materialize(payment_copies(sources, invoices).distinct(), "copies")
-    known = sources["freight_bill"].select("fb_id", "business_unit", F.lit(True).alias("known"))
-    bills = materialize(lookup(_named_bills(sources, copies), known, ["fb_id"]), "bills")
-    complete = (
-        bills.where("known")
-        .join(sources["cost_element"].distinct(), "fb_id")
+    lines = materialize(_followed_lines(sources, payer_lines(sources)), "lines")
+    depths = (
+        lookup(copies, lines.groupBy("copy_id").agg(F.max("depth").alias("depth")), ["copy_id"])
         .groupBy("inv_id")
-        .agg(
-            F.count_distinct("fb_id").alias("bill_count"),
-            F.count_distinct(F.struct("company_code", "business_unit")).alias("variant_count"),
-        )
+        .agg(F.coalesce(F.max("depth"), F.lit(_COPY)).alias("depth"))
+    )
+    facts = F.create_map(
+        F.lit("bill_count"),
+        F.array("fb_id"),
+        F.lit("variant_count"),
+        F.array("company_code", "business_unit"),
+    )
+    members = lines.where(F.col("depth") == _COST).select("copy_id", F.explode(facts))
+    counts = (
+        count_members(copies, members, "inv_id", "copy_id", ["key"])
+        .groupBy("inv_id")
+        .pivot("key", ["bill_count", "variant_count"])
+        .sum("count")
     )
+    depth = F.col("depth")
     verdict = (
         F.when(F.col("inv_nid").isNull(), "no_surrogate")
-        .when(F.col("copies").isNull(), "no_payment_copy")
-        .when(F.col("known_bills").isNull(), "no_payer_line")
-        .when(F.col("known_bills") == 0, "no_freight_bill")
-        .when(F.col("bill_count").isNull(), "no_cost_element")
+        .when(depth.isNull(), "no_payment_copy")
+        .when(depth == _COPY, "no_payer_line")
+        .when(depth == _LINE, "no_freight_bill")
+        .when(depth == _BILL, "no_cost_element")
         .when(F.col("variant_count") > 1, "ambiguous")
         .otherwise("ok")
     )
     return (
         invoices.join(sources["invoice_ext"], "inv_id", "left")
-        .join(copies.groupBy("inv_id").agg(F.count("*").alias("copies")), "inv_id", "left")
-        .join(bills.groupBy("inv_id").agg(F.count("known").alias("known_bills")), "inv_id", "left")
-        .join(complete, "inv_id", "left")
+        .join(depths, "inv_id", "left")
+        .join(counts, "inv_id", "left")
         .select("inv_id", verdict.alias("verdict"), "bill_count", "variant_count")
         .fillna(0)
     )
@@ -59,14 +71,13 @@ def allocate_by_company(sources: Sources) -> DataFrame:
     An invoice without a complete chain is charged in full to the code ''.
     """
     invoices = open_invoices(sources["invoice"]).where(present("amount"))
-    named = _named_bills(sources, payment_copies(sources, invoices).distinct())
-    bills = lookup(named, sources["freight_bill"].select("fb_id"), ["fb_id"], "inner")
-    companies = sources["cost_element"].withColumn("company_code", or_empty("company_code"))
-    weights = (
-        bills.join(companies.distinct(), "fb_id")
-        .groupBy("inv_id", "company_code")
-        .agg(F.count("*").alias("bill_count"))
-    )
+    copies = materialize(payment_copies(sources, invoices).distinct(), "copies")
+    complete = _followed_lines(sources, payer_lines(sources, copies)).where(F.col("depth") == _COST)
+    bills = complete.select("copy_id", "fb_id", or_empty("company_code").alias("company_code"))
+    weights = count_members(
+        copies, materialize(bills, "bills"), "inv_id", "copy_id", ["company_code"]
+    ).withColumnRenamed("count", "bill_count")
+
     # By now an invoice has one row per company code, however many bills it has.
     invoice = Window.partitionBy("inv_id")
     amount, bill_count = F.col("amount"), F.col("bill_count")
@@ -98,6 +109,11 @@ def copy_lineage(sources: Sources) -> DataFrame:
     )
 
 
-def _named_bills(sources: Sources, copies: DataFrame) -> DataFrame:
-    """The distinct `inv_id` and `fb_id`, possibly null, of the payer lines of these copies."""
-    return payer_lines(sources).join(copies, "copy_id").select("inv_id", "fb_id").distinct()
+def _followed_lines(sources: Sources, lines: DataFrame) -> DataFrame:
+    """Payer lines with their business unit and company codes, and the `depth` that they reach."""
+    bills = sources["freight_bill"].select("fb_id", "business_unit", F.lit(_BILL).alias("billed"))
+    costs = sources["cost_element"].where(present("fb_id")).withColumn("costed", F.lit(_COST))
+    depth = F.when(present("billed"), F.coalesce("costed", "billed")).otherwise(_LINE)
+    return lookup(lines.join(bills, "fb_id", "left"), costs.distinct(), ["fb_id"]).select(
+        "copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth")
+    )

@@ -44,9 +44,8 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     payment that is left over is 'unmatched', or 'nothing_due' if its id points to an invoice
     (`named_inv_id`) without an open balance. No invoice is given more than its balance.
     """
-    applied = _applied_payments(payments, invoices)
-    cash = materialize(_unapplied_payments(payments, applied, invoices), "cash")
-    balances = materialize(_open_balances(applied, invoices), "balances")
+    cash = materialize(_unapplied_payments(payments, invoices), "cash")
+    balances = materialize(_open_balances(payments, invoices), "balances")
 
     rules = {
         "carrier_amount_month": partial(_pair_up, [*_ACCOUNT, "amount", "month"]),
@@ -77,17 +76,16 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _applied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    carriers = invoices.select("inv_id", "vendor")
-    current = latest_payments(payments).withColumn("currency", currency_code("paid_currency"))
-    return lookup(current, carriers, ["inv_id"], "inner")
-
-
-def _open_balances(applied: DataFrame, invoices: DataFrame) -> DataFrame:
-    paid = applied.groupBy("inv_id", "currency").agg(F.sum("paid_amount").alias("paid"))
+def _open_balances(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """What is left to pay on each open invoice, as `amount`."""
+    unsettled = open_invoices(invoices)
+    paid = (
+        latest_payments(lookup(payments, unsettled.select("inv_id"), ["inv_id"], "left_semi"))
+        .groupBy("inv_id", currency_code("paid_currency").alias("currency"))
+        .agg(F.sum("paid_amount").alias("paid"))
+    )
     return (
-        open_invoices(invoices)
-        .withColumn("currency", currency_code("currency"))
+        unsettled.withColumn("currency", currency_code("currency"))
         .join(paid, ["inv_id", "currency"], "left")
         .select(
             "inv_id",
@@ -100,7 +98,7 @@ def _open_balances(applied: DataFrame, invoices: DataFrame) -> DataFrame:
     )
 
 
-def _unapplied_payments(payments: DataFrame, applied: DataFrame, invoices: DataFrame) -> DataFrame:
+def _unapplied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """The payments on no known invoice, each once, with what their id and their check reveal."""
     unknown = lookup(payments, invoices.select("inv_id"), ["inv_id"], "left_anti").select(
         "msg_id",
@@ -116,17 +114,26 @@ def _unapplied_payments(payments: DataFrame, applied: DataFrame, invoices: DataF
     first_file = [F.asc_nulls_last("file_ts"), F.asc_nulls_last("file_name")]
     cash = first_per_key(unknown.where(F.col("amount") > 0), same, first_file, ties=True).distinct()
     cash = materialize(cash, "unknown-payments")
-
-    lines = applied.where(present("check_num", "vendor")).groupBy("check_num", "vendor").count()
-    payees = first_per_key(lines, ["check_num"], [F.desc("count"), "vendor"]).drop("count")
     return (
-        cash.transform(lookup, payees, ["check_num"])
+        cash.transform(lookup, _payees(cash, payments, invoices), ["check_num"])
         .transform(lookup, _named_invoices(cash, invoices), ["reported_inv_id"])
         .withColumn("payment_id", F.sha2(F.to_json(F.struct("msg_id", *same)), 256))
         .withColumns({"day": day("file_ts"), "month": F.trunc(day("file_ts"), "month")})
     )
 
 
+def _payees(cash: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """For each check with unapplied cash, the carrier that most of its other lines pay."""
+    checks = cash.select("check_num").where(present("check_num")).distinct()
+    lines = (
+        lookup(payments, checks, ["check_num"], "left_semi")
+        .join(invoices.where(present("vendor")), "inv_id")
+        .groupBy("check_num", "vendor")
+        .count()
+    )
+    return first_per_key(lines, ["check_num"], [F.desc("count"), "vendor"]).drop("count")
+
+
 def _named_invoices(cash: DataFrame, invoices: DataFrame) -> DataFrame:
     """The one invoice that a `reported_inv_id` stands for, once repaired or else by its serial."""
     repaired, serial_length = repaired_id("reported_inv_id"), F.lit(_SERIAL_LENGTH)

@@ -105,5 +105,5 @@ def monetary_unit_sample(invoices: DataFrame, points: int = 100) -> DataFrame:
 
 
 def _comparable(invoices: DataFrame) -> DataFrame:
-    keyed = invoices.withColumn("clean_key", clean_key("inv_key"))
-    return keyed.where(present(*_CHARGE) & (F.col("clean_key") != ""))
+    numbered = invoices.where(present(*_CHARGE) & F.col("inv_key").rlike(r"\p{Alnum}"))
+    return numbered.withColumn("clean_key", clean_key("inv_key"))

@@ -44,10 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _publish(args: Namespace) -> None:
     """Reconcile the sources and replace the summary and both worklists."""
     spark, sources, config = _open(args)
-    store = publish_reports(spark, sources, args.target, config)
+    publication = publish_reports(spark, sources, args.target, config)
     if args.views_in:
-        store.register_views(args.views_in)
-    store.sizes().show()
+        publication.register_views(args.views_in)
+    publication.sizes().show()
+    print(publication.path)
 
 
 def _export(args: Namespace) -> None:

@@ -20,7 +20,7 @@ def repaired_id(inv_id: Column | str) -> Column:
 
 def clean_key(inv_key: Column | str) -> Column:
     """A carrier's invoice number reduced to its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(inv_key, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(inv_key, r"\P{Alnum}+", ""))
 
 
 def control_number(isa: str) -> Column:

@@ -17,7 +17,7 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Every other `node` that each `root` reaches, with the fewest `hops` needed.
 
     Args:
-        roots: Distinct ids in a column `root`.
+        roots: Ids in a column `root`.
         links: `parent` and `child`; repeats, self-links and cycles are allowed.
     """
     links = materialize(links.where(F.col("parent") != F.col("child")).distinct(), "links")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup
@@ -12,33 +12,36 @@ from duewatch.storage.scratch import materialize
 def one_edit_apart(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Per key, all pairs of texts, `one` before `other`, with an edit distance of exactly 1.
 
-    Two texts are that close exactly if they fit a common pattern with one wildcard, put in place of
-    a character or between two. The texts that fit a pattern are at most one more than the alphabet
-    has letters, so the work is linear however many texts share a key. Keys must not be null.
+    Deleting the character at which two such texts differ makes them equal, so only texts with a
+    common remainder are compared. For one remainder and place those are at most one more than the
+    alphabet has letters, and the work is linear however many texts share a key. Keys must not be
+    null.
     """
-    texts = materialize(_repeated(rows.select(*keys, text), keys).distinct(), "texts")
-    whole, place = F.col(text), F.col("_place")
-    head = F.substr(whole, F.lit(1), place)
-    around_wildcard = [F.xxhash64(*keys, head, F.substr(whole, place + skip)) for skip in (1, 2)]
-    patterns = texts.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        *keys, text, F.explode(F.array_distinct(F.array(*around_wildcard))).alias("_pattern")
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    texts = lookup(rows.select(*keys, text), crowded, keys, "left_semi").distinct()
+
+    # The place past the end deletes nothing, and leaves the text as the shorter one of a pair.
+    place, end = F.col("_place"), F.length(text) + 1
+    remainder = F.concat(F.substr(text, F.lit(1), place - 1), F.substr(text, place + 1))
+    shared = (
+        texts.withColumn("_place", F.explode(F.sequence(F.lit(1), end)))
+        .withColumn("_remainder", F.xxhash64(*keys, remainder))
+        .withColumn("_count", F.count("*").over(Window.partitionBy("_remainder")))
+        .where(F.col("_count") > 1)
+    )
+    places = F.when(place == end, F.sequence(F.lit(1), end)).otherwise(F.array(place))
+    gaps = materialize(
+        shared.select(*keys, text, "_remainder", F.explode(places).alias("_place")), "remainders"
     )
-    fitting = _repeated(patterns, ["_pattern"])
     return (
-        fitting.withColumnRenamed(text, "one")
-        .join(fitting.withColumnRenamed(text, "other"), ["_pattern", *keys])
+        gaps.withColumnRenamed(text, "one")
+        .join(gaps.withColumnRenamed(text, "other"), ["_remainder", "_place", *keys])
         .where((F.col("one") < F.col("other")) & (F.levenshtein("one", "other", 1) == 1))
         .select(*keys, "one", "other")
         .distinct()
     )
 
 
-def _repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share their key with another row."""
-    shared = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    return lookup(rows, shared, keys, "left_semi")
-
-
 def similar_sets(
     rows: DataFrame, key: str, items: str, min_similarity: float, bands: int = 32
 ) -> DataFrame:

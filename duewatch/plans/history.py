@@ -2,14 +2,15 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
 from duewatch.plans.reports import summary_report
-from duewatch.reconciliation.run import Reconciliation
-from duewatch.session import map_concurrently
+from duewatch.reconciliation.run import Reconciliation, overdue_extract
+from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import scratch_scope
 from duewatch.storage.tables import PartitionedTable
@@ -34,7 +35,12 @@ class SummaryHistory:
     def backfill(self, sources: Sources, run_dates: Iterable[date], config: RunConfig) -> None:
         """Store the dates that are missing; each counts as done once it is stored."""
         missing = sorted(set(run_dates) - self.run_dates())
-        map_concurrently(self._spark, lambda day: self.redo(sources, config.on(day)), missing)
+        if not missing:
+            return
+        with scratch_scope():
+            extract = overdue_extract(sources, missing[-1])
+            runs = [partial(self.redo, extract, config.on(day)) for day in missing]
+            run_concurrently(self._spark, runs)
 
     def redo(self, sources: Sources, config: RunConfig) -> None:
         """Store the summary of one run date, in place of any that it has."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,100 +12,46 @@ from duewatch.functions.logic import all_of
 from duewatch.functions.money import total
 from duewatch.operators.edits import union_all
 from duewatch.plans import reports
-from duewatch.plans.reports import CUSTOMER, PROVIDER, SUMMARY
-from duewatch.session import map_concurrently
+from duewatch.plans.reports import CUSTOMER, PLACEHOLDER, PROVIDER, SUMMARY, WORKLIST_HEADERS
+from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import scratch_scope
-from duewatch.storage.versions import Versions
+from duewatch.storage.versions import Version, Versions
 
 
-def publish_reports(
-    spark: SparkSession, sources: Sources | str, target: str, config: RunConfig | None = None
-) -> "ReportStore":
-    """The daily job: reconcile the sources and replace the three reports under `target`.
-
-    Args:
-        sources: The source tables, or the folder that holds them.
-        config: The run's settings; by default those for today.
-    """
-    config = config or RunConfig()
-    if isinstance(sources, str):
-        sources = Sources.from_folder(spark, sources)
-    store = ReportStore(spark, target)
-    with scratch_scope():
-        store.publish(reports.payment_visibility(sources, config), config)
-    return store
-
-
-class Draft:
-    """A publication that is being written. Readers see nothing of it before `commit`."""
-
-    def __init__(self, versions: Versions, config: RunConfig) -> None:
-        self._versions = versions
-        self._config = config
-        self._version = versions.begin(config.run_date.isoformat())
-
-    def write(self, report: str, rows: DataFrame) -> None:
-        """Store one report under its headers."""
-        stored = reports.with_headers(report, rows, self._config)
-        stored.write.parquet(f"{self._version.path}/{report}")
-
-    def commit(self) -> None:
-        """Replace the previous publication with the reports written so far."""
-        self._versions.commit(self._version)
-
+class Publication:
+    """The stored reports of one run. They stay readable when a later run is published."""
 
-class ReportStore:
-    """The published reports under one folder."""
-
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, version: Version) -> None:
         self._spark = spark
-        self._versions = Versions(spark, target)
-
-    def draft(self, config: RunConfig) -> Draft:
-        """Begin a publication."""
-        return Draft(self._versions, config)
-
-    def publish(self, named_reports: Mapping[str, DataFrame], config: RunConfig) -> None:
-        """Replace everything that is published, in one step; on failure nothing changes."""
-        draft = self.draft(config)
-        map_concurrently(self._spark, lambda item: draft.write(*item), named_reports.items())
-        draft.commit()
-
-    def run_date(self) -> date:
-        """The run date of the published reports."""
-        return date.fromisoformat(self._versions.newest().label)
-
-    def path(self, report: str) -> str:
-        """The Parquet folder of a published report."""
-        return f"{self._versions.newest().path}/{report}"
+        self.run_date = date.fromisoformat(version.label)
+        self.path = version.path
 
     def table(self, report: str) -> DataFrame:
-        """A published report as it is stored, under its headers."""
-        return self._spark.read.parquet(self.path(report))
+        """A report as it is stored, under its headers."""
+        return self._spark.read.parquet(f"{self.path}/{report}")
 
     def read(self, report: str) -> DataFrame:
-        """A published report in reading order, with plain column names."""
+        """A report in reading order, with plain column names."""
         return reports.in_reading_order(report, self._rows(report))
 
     def register_views(self, database: str) -> None:
-        """Point a view per report at the current publication, for readers that use SQL."""
+        """Point the views `<database>.overdue_<report>` at these reports, for SQL readers."""
+        folder = self.path.replace("`", "``")
         for report in (SUMMARY, CUSTOMER, PROVIDER):
-            folder = self.path(report).replace("`", "``")
             self._spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.overdue_{report} "
-                f"AS SELECT * FROM parquet.`{folder}`"
+                f"AS SELECT * FROM parquet.`{folder}/{report}`"
             )
 
     def totals(self) -> DataFrame:
-        """Control totals of the three stored reports, per carrier and currency."""
+        """Control totals of the three reports, per carrier and currency."""
         summary = self._rows(SUMMARY).select(
             F.lit(SUMMARY), "scac", "currency", "invoice_cnt", "invoice_amt"
         )
+        counts_as = (~_is_placeholder()).cast("bigint")
         worklists = [
-            self._rows(report).select(
-                F.lit(report), "vendor", "currency", (~_is_placeholder()).cast("bigint"), "amount"
-            )
+            self._rows(report).select(F.lit(report), "vendor", "currency", counts_as, "amount")
             for report in (CUSTOMER, PROVIDER)
         ]
         names = ("report", "scac", "currency", "invoices", "amount")
@@ -119,16 +66,17 @@ class ReportStore:
         )
 
     def sizes(self) -> DataFrame:
-        """The numbers of columns, rows and placeholder rows of the three stored reports."""
+        """The numbers of columns, rows and placeholder rows of the three reports."""
+        is_placeholder = _is_placeholder()
 
         def size(report: str) -> DataFrame:
             rows = self._rows(report)
-            is_placeholder = F.lit(False) if report == SUMMARY else _is_placeholder()
+            placeholders = F.count_if(F.lit(False) if report == SUMMARY else is_placeholder)
             return rows.agg(
                 F.lit(report).alias("report"),
                 F.lit(len(rows.columns)).alias("column_count"),
                 F.count("*").alias("stored_rows"),
-                F.count_if(is_placeholder).alias("placeholder_rows"),
+                placeholders.alias("placeholder_rows"),
             )
 
         return union_all(map(size, (SUMMARY, CUSTOMER, PROVIDER)))
@@ -137,7 +85,66 @@ class ReportStore:
         return reports.without_headers(report, self.table(report))
 
 
+class Draft:
+    """A publication that is being written. Readers see nothing of it before `commit`."""
+
+    def __init__(self, versions: Versions, config: RunConfig) -> None:
+        self._versions = versions
+        self._config = config
+        self.version = versions.begin(config.run_date.isoformat())
+
+    def write(self, report: str, rows: DataFrame) -> None:
+        """Store one report under its headers."""
+        stored = reports.with_headers(report, rows, self._config)
+        stored.write.parquet(f"{self.version.path}/{report}")
+
+    def commit(self) -> None:
+        """Replace the previous publication with the reports written so far."""
+        self._versions.commit(self.version)
+
+
+class ReportStore:
+    """The folder to which reports are published."""
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._spark = spark
+        self._versions = Versions(spark, target)
+
+    def current(self) -> Publication:
+        """What was published last."""
+        return Publication(self._spark, self._versions.newest())
+
+    def draft(self, config: RunConfig) -> Draft:
+        """Begin a publication."""
+        return Draft(self._versions, config)
+
+    def publish(self, named_reports: Mapping[str, DataFrame], config: RunConfig) -> Publication:
+        """Replace everything that is published, in one step; on failure nothing changes."""
+        draft = self.draft(config)
+        writes = [partial(draft.write, name, rows) for name, rows in named_reports.items()]
+        run_concurrently(self._spark, writes)
+        draft.commit()
+        return Publication(self._spark, draft.version)
+
+
+def publish_reports(
+    spark: SparkSession, sources: Sources | str, target: str, config: RunConfig | None = None
+) -> Publication:
+    """The daily job: reconcile the sources and replace the three reports under `target`.
+
+    Args:
+        sources: The source tables, or the folder that holds them.
+        config: The run's settings; by default those for today.
+    """
+    config = config or RunConfig()
+    if isinstance(sources, str):
+        sources = Sources.from_folder(spark, sources)
+    with scratch_scope():
+        named_reports = reports.payment_visibility(sources, config)
+        return ReportStore(spark, target).publish(named_reports, config)
+
+
 def _is_placeholder() -> Column:
-    """A real worklist row always has a number of days past due."""
-    filled = [F.col(name).eqNullSafe(value) for name, value in reports.PLACEHOLDER.items()]
-    return all_of([*filled, F.col("days_past_due").isNull()])
+    filled = [F.equal_null(name, F.lit(value)) for name, value in PLACEHOLDER.items()]
+    empty = [F.isnull(name) for name in WORKLIST_HEADERS if name not in PLACEHOLDER]
+    return all_of([*filled, *empty])

@@ -1,6 +1,7 @@
 """The storing jobs as named queries: each runs into scratch space and reads back what it stored."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,9 @@ from duewatch.plans.history import SummaryHistory, issue_changes
 from duewatch.plans.publish import ReportStore, publish_reports
 from duewatch.plans.register import ISSUE_KEY, IssueRegister
 from duewatch.reconciliation.run import Reconciliation
-from duewatch.session import map_concurrently
+from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
-from duewatch.storage.scratch import materialize, scratch_folder
+from duewatch.storage.scratch import materialize, scratch_folder, scratch_scope
 
 _WEEK = timedelta(weeks=1)
 _DAY_BEFORE_ANY_REQUEST = date(2000, 1, 1)
@@ -23,27 +24,21 @@ _REGISTER_WEEKS = 3
 
 def overdue_summary(spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN) -> DataFrame:
     """Count and amount of stuck invoices by carrier, currency, category and owner."""
-    run = Reconciliation(Sources.from_folder(spark, folder), config)
-    summary = reports.summary_report(run.reportable(run.reviewed))
-    return _publish_alone(spark, reports.SUMMARY, summary, config)
+    return _publish_alone(spark, folder, reports.SUMMARY, config)
 
 
 def customer_worklist(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
     """The stuck invoices on which the customer has to act."""
-    run = Reconciliation(Sources.from_folder(spark, folder), config)
-    worklist = reports.owner_report(materialize(run.reported, "reported"), config.customer_label)
-    return _publish_alone(spark, reports.CUSTOMER, worklist, config)
+    return _publish_alone(spark, folder, reports.CUSTOMER, config)
 
 
 def provider_worklist(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
     """The stuck invoices on which the provider has to act."""
-    run = Reconciliation(Sources.from_folder(spark, folder), config)
-    worklist = reports.owner_report(materialize(run.reported, "reported"), config.provider_label)
-    return _publish_alone(spark, reports.PROVIDER, worklist, config)
+    return _publish_alone(spark, folder, reports.PROVIDER, config)
 
 
 def publish_overdue_reports(
@@ -67,12 +62,10 @@ def republish_after_stop(
 ) -> DataFrame:
     """A recovery drill: publish last week, abandon this run after one report, and run it again."""
     sources, target = Sources.from_folder(spark, folder), scratch_folder(spark, "reports")
-    store = publish_reports(spark, sources, target, config.on(config.run_date - _WEEK))
-
-    stopped = Reconciliation(sources, config)
-    summary = reports.summary_report(stopped.reportable(stopped.reviewed))
-    store.draft(config).write(reports.SUMMARY, summary)
-
+    publish_reports(spark, sources, target, config.on(config.run_date - _WEEK))
+    with scratch_scope():
+        abandoned = ReportStore(spark, target).draft(config)
+        abandoned.write(reports.SUMMARY, reports.single_report(reports.SUMMARY, sources, config))
     return publish_reports(spark, sources, target, config).totals()
 
 
@@ -120,16 +113,16 @@ def merge_issue_register(
         issues = Reconciliation.replay(sources, config.on(run_date)).issues
         return materialize(issues.select(*ISSUE_KEY), "issues")
 
-    runs = list(zip(map_concurrently(spark, replay, run_dates), run_dates))
+    replayed = run_concurrently(spark, [partial(replay, run_date) for run_date in run_dates])
+    runs = list(zip(replayed, run_dates))
     register = IssueRegister(spark, scratch_folder(spark, "register"))
     for issues, run_date in [*runs, runs[-1]]:
         register.merge(issues, run_date)
     return register.read()
 
 
-def _publish_alone(
-    spark: SparkSession, report: str, rows: DataFrame, config: RunConfig
-) -> DataFrame:
+def _publish_alone(spark: SparkSession, folder: str, report: str, config: RunConfig) -> DataFrame:
     store = ReportStore(spark, scratch_folder(spark, "reports"))
-    store.publish({report: rows}, config)
-    return store.read(report)
+    with scratch_scope():
+        rows = reports.single_report(report, Sources.from_folder(spark, folder), config)
+        return store.publish({report: rows}, config).read(report)

@@ -17,7 +17,7 @@ class DetailStore:
     """The stored detail rows of one run date. Ages change overnight, so a new day is a rebuild."""
 
     def __init__(self, spark: SparkSession, target: str, config: RunConfig) -> None:
-        self._table = KeyedTable(spark, target, DETAIL_SCHEMA, ["inv_id"])
+        self._table = KeyedTable(spark, f"{target}/{config.run_date}", DETAIL_SCHEMA, ["inv_id"])
         self._config = config
 
     def rebuild(self, sources: Sources) -> None:
@@ -29,12 +29,16 @@ class DetailStore:
         """Redo the invoices that new rows are about, and leave all others as they are.
 
         An invoice is redone from its whole history, which may give it more rows, fewer or none.
-        That makes it safe to repeat a refresh, whether it finished or not.
+        That makes it safe to repeat a refresh, whether it finished or not. If nothing is stored for
+        the run date yet, all invoices are done.
 
         Args:
             sources: The complete sources, new rows included.
             arrivals: The new rows, in frames that have an `inv_id`.
         """
+        if not self._table.labels():
+            self.rebuild(sources)
+            return
         named = union_all(rows.select("inv_id") for rows in arrivals)
         with scratch_scope():
             run = Reconciliation.touched_by(named, sources, self._config)

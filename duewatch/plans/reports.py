@@ -71,6 +71,15 @@ def payment_visibility(sources: Sources, config: RunConfig) -> dict[str, DataFra
     }
 
 
+def single_report(report: str, sources: Sources, config: RunConfig) -> DataFrame:
+    """One report by name. The summary shows no accounting attributes and does without them."""
+    run = Reconciliation(sources, config)
+    if report == SUMMARY:
+        return summary_report(run.reportable(run.reviewed))
+    owner = {CUSTOMER: config.customer_label, PROVIDER: config.provider_label}[report]
+    return owner_report(materialize(run.reported, "reported"), owner)
+
+
 def summary_report(reported: DataFrame) -> DataFrame:
     """Count and amount of the reported rows by carrier, currency, category and owner.
 

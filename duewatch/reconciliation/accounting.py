@@ -14,6 +14,7 @@ from duewatch.operators.edits import update_from
 from duewatch.operators.joins import lookup
 from duewatch.operators.ranking import first_per_key
 from duewatch.sources.catalog import Sources
+from duewatch.storage.scratch import materialize
 
 ATTRIBUTES = ("booking_key", "business_unit", "account_number", "vendor_number", "company_code")
 
@@ -29,25 +30,32 @@ def payment_copies(sources: Sources, invoices: DataFrame) -> DataFrame:
     return links.join(masters, "master_nid").join(copies, "inv_nid").select("inv_id", "copy_id")
 
 
-def payer_lines(sources: Sources) -> DataFrame:
-    """The payer lines, with the copy that they belong to as `copy_id`."""
-    return sources["payer_detail"].where(present("inv_id")).withColumnRenamed("inv_id", "copy_id")
+def payer_lines(sources: Sources, copies: DataFrame | None = None) -> DataFrame:
+    """The payer lines of all copies or of some `payment_copies`, with their copy as `copy_id`."""
+    lines = sources["payer_detail"].where(present("inv_id")).withColumnRenamed("inv_id", "copy_id")
+    if copies is None:
+        return lines
+    return lookup(lines, copies.select("copy_id").distinct(), ["copy_id"], "left_semi")
 
 
 def bookings(sources: Sources, invoices: DataFrame) -> DataFrame:
     """`inv_id` and the `ATTRIBUTES` of each of the invoices that has a complete chain.
 
     All attributes come from one chain: the first by copy, freight bill, company code and booking
-    tag. That choice is made link by link from the far end, so no join ever multiplies rows and a
-    consolidated invoice with millions of lines is one row by the time it meets its masters.
+    tag. That choice is made link by link from the far end, so no join multiplies rows and a
+    consolidated copy with millions of lines is one row by the time it meets its invoices.
     """
+    copies = materialize(payment_copies(sources, invoices), "copies")
     companies = (
         sources["cost_element"].groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
     )
-    bills = sources["freight_bill"].join(companies, "fb_id")
-    lines = lookup(payer_lines(sources).where(present("fb_id")), bills, ["fb_id"], "inner")
+    lines = (
+        payer_lines(sources, copies)
+        .join(sources["freight_bill"], "fb_id")
+        .transform(lookup, companies, ["fb_id"], "inner")
+    )
     first_lines = first_per_key(lines, ["copy_id"], ["fb_id", F.asc_nulls_last("booking_tag")])
-    chains = lookup(payment_copies(sources, invoices), first_lines, ["copy_id"], "inner")
+    chains = lookup(copies, first_lines, ["copy_id"], "inner")
     return first_per_key(chains, ["inv_id"], ["copy_id"]).select(
         "inv_id",
         booking_key("booking_tag").alias("booking_key"),

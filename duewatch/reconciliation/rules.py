@@ -45,14 +45,15 @@ def classify(stages: DataFrame, config: RunConfig) -> DataFrame:
     or state and is the customer's to explain.
     """
     customer, provider = map(F.lit, config.owners)
+    answered = F.col("post_received") == "YES"
     paid = F.col("close_received") == "YES"
     failed = F.col("issue_details").isNotNull()
     rules = [
+        (~paid & ~answered, UNANSWERED, customer),
+        (~paid & is_code("result_type", "Reject"), REJECTED, customer),
+        (~paid & is_code("result_type", "Accept"), ACCEPTED, customer),
         (paid & failed, LOAD_FAILED, load_error_owner("issue_details", config)),
         (paid, not_loaded(config), provider),
-        (F.col("post_received") == "NO", UNANSWERED, customer),
-        (is_code("result_type", "Reject"), REJECTED, customer),
-        (is_code("result_type", "Accept"), ACCEPTED, customer),
     ]
     categories = [F.when(applies, kind.category) for applies, kind, _ in rules]
     states = [F.when(applies, kind.payment_state) for applies, kind, _ in rules]

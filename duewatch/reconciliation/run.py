@@ -1,16 +1,19 @@
 """The reconciliation steps, put together in their order."""
 
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from duewatch.config import RunConfig
+from duewatch.operators.joins import lookup
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
 from duewatch.reconciliation.stages import reconcile
-from duewatch.session import map_concurrently
+from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
+from duewatch.sources.schemas import FEEDS
 from duewatch.storage.scratch import materialize
 
 
@@ -87,8 +90,8 @@ class Reconciliation:
     @cached_property
     def details(self) -> DataFrame:
         """The reviewed issues that are out of grace, with their accounting attributes."""
-        reviewed, bookings = map_concurrently(
-            self.overdue.sparkSession, partial(getattr, self), ["reviewed", "bookings"]
+        reviewed, bookings = run_concurrently(
+            self.overdue.sparkSession, [lambda: self.reviewed, lambda: self.bookings]
         )
         due = rules.apply_grace_period(reviewed, self.config)
         return accounting.enrich_accounting(due, bookings).select(*DETAIL_COLUMNS)
@@ -101,3 +104,17 @@ class Reconciliation:
     def reportable(self, issues: DataFrame) -> DataFrame:
         """The rows of `issues` or `reviewed` that end up reported, without the later steps."""
         return rules.apply_grace_period(issues, self.config).where(rules.old_enough(self.config))
+
+
+def overdue_extract(sources: Sources, last_run_date: date) -> Sources:
+    """Sources cut down to the invoices and messages that any run up to that date can concern.
+
+    The extract is computed at once, so that a series of runs goes through the whole feeds only once.
+    """
+    overdue = materialize(overdue_invoices(sources["invoice"], last_run_date), "invoices")
+
+    def extract(feed: str) -> DataFrame:
+        return materialize(lookup(sources[feed], overdue, ["inv_id"], "left_semi"), feed)
+
+    feeds = run_concurrently(overdue.sparkSession, [partial(extract, feed) for feed in FEEDS])
+    return sources.replace(invoice=overdue, **dict(zip(FEEDS, feeds)))

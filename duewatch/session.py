@@ -8,7 +8,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
@@ -17,6 +16,14 @@ RECOMMENDED_SETTINGS = {
     # Joins are chosen, and oversized partitions split, from the sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Stream state grows with the history, so it is kept on disk and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One run generates more classes than the default cache holds; streams and backfills reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,17 +39,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+def run_concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
-    """Run one independent Spark job per item, so that one job's tail does not idle the cluster.
+    """Run independent Spark jobs side by side, so that one job's tail does not idle the cluster.
 
     The jobs inherit the caller's job group, tags and scratch scope. If any fails, the others still
     finish before its error is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [future.result() for future in futures]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duewatch.session import map_concurrently
+from duewatch.session import run_concurrently
 from duewatch.sources.schemas import FEEDS, SCHEMAS
 from duewatch.storage.delimited import READ_OPTIONS
 from duewatch.storage.tables import PartitionedTable
@@ -29,7 +29,7 @@ class FeedLoader:
 
         A stream checkpoint remembers the files, so loading again, also after a stop, adds nothing.
         """
-        map_concurrently(self._spark, partial(self._load_feed, inbox), FEEDS)
+        run_concurrently(self._spark, [partial(self._load_feed, inbox, feed) for feed in FEEDS])
 
     def loaded(self, feed: str) -> DataFrame:
         """The usable rows of a feed."""

@@ -1,7 +1,7 @@
 """CSV that gives back exactly what was written.
 
-The files are ordinary RFC 4180 with a header. A null is an empty field and '' is a quoted empty
-field; outer spaces, quotes, line breaks and microseconds are kept.
+The files have a header, end their records with a line feed and quote as in RFC 4180. A null is an
+empty field and '' is a quoted one; outer spaces, quotes, line breaks and microseconds are kept.
 """
 
 import uuid

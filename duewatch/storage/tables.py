@@ -33,7 +33,7 @@ class _Table:
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         if not versions:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*nulls).limit(0)
+            return self._spark.range(0).select(*nulls).where(F.lit(False))
         return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
 
 

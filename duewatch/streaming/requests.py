@@ -13,7 +13,7 @@ from duewatch.operators.temporal import followed_within
 from duewatch.reconciliation.messages import latest_requests
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
-from duewatch.storage.tables import KeyedTable, PartitionedTable
+from duewatch.storage.tables import KeyedTable
 from duewatch.streaming.job import StreamJob
 
 _REQUEST = ("inv_id", "msg_id", "file_ts")
@@ -57,20 +57,14 @@ class UnansweredRequests(StreamJob):
         schema = "inv_id string, msg_id bigint, file_ts timestamp_ntz, deadline timestamp_ntz"
         return KeyedTable(self._spark, f"{self._target}/alerts", schema, ["inv_id"])
 
-    @cached_property
-    def _answers(self) -> PartitionedTable:
-        schema = "inv_id string, file_ts timestamp_ntz"
-        return PartitionedTable(self._spark, f"{self._target}/answers", schema)
-
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
         messages = sources.messages(self.streamed).where(present("inv_id", "file_ts"))
-        return {"alerts": self._merging(messages.select("feed", *_REQUEST), self._merge)}
+        return {"alerts": self._logging(messages.select("feed", *_REQUEST), self._merge)}
 
-    def _merge(self, messages: DataFrame, label: str) -> None:
+    def _merge(self, messages: DataFrame, history: DataFrame, label: str) -> None:
         is_request = F.col("feed") == "payment_request"
-        self._answers.replace(messages.where(~is_request), label)
         touched = messages.select("inv_id").distinct()
-        answers = lookup(self._answers.read(), touched, ["inv_id"], "left_semi")
+        answers = lookup(history.where(~is_request), touched, ["inv_id"], "left_semi")
 
         standing = self._alerts.read_keys_of(touched).select(*_REQUEST)
         new = messages.where(is_request & present("msg_id")).select(*_REQUEST)

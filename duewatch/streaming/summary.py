@@ -11,7 +11,7 @@ from duewatch.plans.reports import SUMMARY, summary_report
 from duewatch.reconciliation.run import Reconciliation
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import FEEDS
-from duewatch.storage.tables import KeyedTable, PartitionedTable
+from duewatch.storage.tables import KeyedTable
 from duewatch.streaming.job import StreamJob
 
 _ROW_SCHEMA = """
@@ -21,32 +21,31 @@ _ROW_SCHEMA = """
 
 
 class OverdueSummary(StreamJob):
-    """After each batch, publishes the summary of all messages received so far, for one run date.
+    """After each batch, publishes the summary of all messages received so far.
 
     The invoices that a batch names are reconciled again from their whole history, by the same steps
-    as in the daily run; the reported rows of all other invoices are kept. Each write replaces
-    instead of adding, so a batch can be repeated from any point.
+    as in the daily run; the reported rows of all other invoices are kept. Ages change overnight, so
+    the first batch under a new run date redoes all invoices. Each write replaces instead of adding,
+    so a batch can be repeated from any point.
     """
 
     streamed = FEEDS
 
     def read(self) -> DataFrame:
-        return self._reports.read(SUMMARY)
+        return self._reports.current().read(SUMMARY)
 
     @cached_property
     def _reports(self) -> ReportStore:
         return ReportStore(self._spark, f"{self._target}/reports")
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
-        return {"summary": self._merging(sources.messages(), partial(self._merge, sources))}
+        return {"summary": self._logging(sources.messages(), partial(self._merge, sources))}
 
-    def _merge(self, sources: Sources, messages: DataFrame, label: str) -> None:
-        log = PartitionedTable(self._spark, f"{self._target}/messages", messages.schema)
-        log.replace(messages, label)
-        history = log.read()
+    def _merge(self, sources: Sources, messages: DataFrame, history: DataFrame, label: str) -> None:
         received = sources.replace(**{feed: history.where(F.col("feed") == feed) for feed in FEEDS})
-
-        run = Reconciliation.touched_by(messages, received, self._config)
-        rows = KeyedTable(self._spark, f"{self._target}/rows", _ROW_SCHEMA, ["inv_id"])
+        folder = f"{self._target}/rows/{self._config.run_date}"
+        rows = KeyedTable(self._spark, folder, _ROW_SCHEMA, ["inv_id"])
+        news = messages if rows.labels() else history
+        run = Reconciliation.touched_by(news, received, self._config)
         rows.upsert(run.reportable(run.reviewed), label, replacing=rows.read_keys_of(messages))
         self._reports.publish({SUMMARY: summary_report(rows.read())}, self._config)

@@ -19,9 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # On small inputs, compiling generated code takes longer than running it.
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On small inputs, optimizing generated code takes longer than running it.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
     }

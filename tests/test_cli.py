@@ -19,9 +19,9 @@ def arguments(spark, tmp_path, monkeypatch):
 def test_publish(spark, arguments, tmp_path):
     target = str(tmp_path / "reports")
     main(["publish", *arguments, "--target", target, "--provider-label", "Hub"])
-    store = ReportStore(spark, target)
-    assert store.run_date() == date(2024, 3, 1)
-    assert rows(store.table("customer"), "INV_ID (HUB)", "DAYS (PAST DUE)") == [("1", 39)]
+    published = ReportStore(spark, target).current()
+    assert published.run_date == date(2024, 3, 1)
+    assert rows(published.table("customer"), "INV_ID (HUB)", "DAYS (PAST DUE)") == [("1", 39)]
 
 
 def test_query_takes_the_run_date_where_it_has_one(spark, arguments, tmp_path, capsys):

@@ -51,14 +51,14 @@ def store(spark, reports, tmp_path):
 
 
 def test_summary_counts_rows_and_puts_large_groups_first(store):
-    assert rows(store.read(SUMMARY)) == [
+    assert rows(store.current().read(SUMMARY)) == [
         ("A", "EUR", "No 824A OR 824B Received", "Customer", 3, 200),
         ("B/1", "EUR", "824B Validation Error", "Customer", 2, 200),
     ]
 
 
 def test_worklist_goes_by_carrier_with_the_most_overdue_first(store):
-    assert rows(store.read(CUSTOMER), "inv_id", "due_date", "post_date") == [
+    assert rows(store.current().read(CUSTOMER), "inv_id", "due_date", "post_date") == [
         ("a7", "01-25-2024", None),
         ("a5", "01-27-2024", None),
         ("a3", "01-29-2024", None),
@@ -68,18 +68,18 @@ def test_worklist_goes_by_carrier_with_the_most_overdue_first(store):
 
 
 def test_empty_worklist_is_stored_as_one_placeholder_under_its_headers(store):
-    (placeholder,) = store.table(PROVIDER).collect()
+    (placeholder,) = store.current().table(PROVIDER).collect()
     filled = {header: value for header, value in placeholder.asDict().items() if value is not None}
     assert filled == {"SCAC": "No Records", "INV_ID (810)": "", "INV_ID (PROVIDER)": ""}
     assert len(placeholder) == 30
-    assert dict(store.table(SUMMARY).dtypes)["Invoice Amt"] == "decimal(19,4)"
+    assert dict(store.current().table(SUMMARY).dtypes)["Invoice Amt"] == "decimal(19,4)"
 
 
 def test_publishing_replaces_everything_and_defaults_to_today(spark, store, tmp_path):
     started = date.today()
     publish_reports(spark, make_sources(spark), str(tmp_path))
-    assert started <= store.run_date() <= date.today()
-    assert sorted(rows(store.sizes())) == [
+    assert started <= store.current().run_date <= date.today()
+    assert sorted(rows(store.current().sizes())) == [
         ("customer", 30, 1, 1),
         ("provider", 30, 1, 1),
         ("summary", 6, 0, 0),
@@ -87,27 +87,29 @@ def test_publishing_replaces_everything_and_defaults_to_today(spark, store, tmp_
 
 
 def test_failed_publication_leaves_the_earlier_one_and_can_be_repeated(store, reports):
-    earlier = bag(store.totals())
+    earlier = bag(store.current().totals())
     broken = reports[CUSTOMER].withColumn("inv_key", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException):
         store.publish({SUMMARY: reports[SUMMARY].limit(1), CUSTOMER: broken}, NEXT_RUN)
-    assert (store.run_date(), bag(store.totals())) == (PINNED_RUN.run_date, earlier)
+    assert store.current().run_date == PINNED_RUN.run_date
+    assert bag(store.current().totals()) == earlier
 
     store.publish(reports, NEXT_RUN)
-    assert (store.run_date(), bag(store.totals())) == (NEXT_RUN.run_date, earlier)
+    assert store.current().run_date == NEXT_RUN.run_date
+    assert bag(store.current().totals()) == earlier
 
 
 def test_views_follow_the_publication(spark, store, reports):
-    store.register_views("default")
+    store.current().register_views("default")
     assert spark.table("default.overdue_summary").count() == 2
-    store.publish({**reports, SUMMARY: reports[SUMMARY].limit(1)}, NEXT_RUN)
-    store.register_views("default")
+    shorter = {**reports, SUMMARY: reports[SUMMARY].limit(1)}
+    store.publish(shorter, NEXT_RUN).register_views("default")
     assert rows(spark.sql("SELECT `Invoice Cnt` FROM default.overdue_summary")) == [(3,)]
 
 
 def test_reading_before_any_publication_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been committed"):
-        ReportStore(spark, str(tmp_path)).read(SUMMARY)
+        ReportStore(spark, str(tmp_path)).current()
 
 
 def test_export_is_plain_csv_and_keeps_nothing_of_the_previous_one(spark, sources, tmp_path):
