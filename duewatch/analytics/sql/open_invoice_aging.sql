@@ -2,7 +2,8 @@
 WITH aged AS (
     SELECT
         vendor, currency, coalesce(amount, 0) AS amount, {{run_date}} - due_ts::DATE AS age,
-        EXISTS (FROM payment_request r WHERE r.inv_id = i.inv_id AND msg_id IS NOT NULL) AS forwarded
+        EXISTS (FROM payment_request r WHERE r.inv_id = i.inv_id AND msg_id IS NOT NULL)
+            AS forwarded
     FROM invoice i WHERE lower(rtrim(status, ' ')) = 'open'
 )
 SELECT

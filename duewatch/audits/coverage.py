@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
 from duewatch.functions.codes import code, is_code
-from duewatch.functions.logic import present
+from duewatch.functions.logic import is_true, present
 from duewatch.functions.money import total_or_zero
 from duewatch.functions.times import day, days_since
 from duewatch.operators.joins import lookup
@@ -51,7 +51,7 @@ def unrouted_issues(reported: DataFrame, config: RunConfig) -> DataFrame:
 
 def unreported_invoices(overdue: DataFrame, issues: DataFrame, config: RunConfig) -> DataFrame:
     """Every overdue invoice that the reports do not show, with the step at which it drops out."""
-    is_due = ~within_grace(config).eqNullSafe(True)
+    is_due = ~is_true(within_grace(config))
     fates = issues.groupBy("inv_id").agg(
         F.bool_or(is_due).alias("is_due"),
         # Null if none of the invoice's due rows has a dated request.
@@ -65,7 +65,7 @@ def unreported_invoices(overdue: DataFrame, issues: DataFrame, config: RunConfig
     )
     return (
         overdue.join(fates, "inv_id", "left")
-        .where(~F.col("is_reported").eqNullSafe(True))
+        .where(~is_true("is_reported"))
         .select(
             "inv_id",
             reason.alias("reason"),
@@ -117,7 +117,7 @@ def superseded_rejects(answers: DataFrame) -> DataFrame:
             F.count("reject_msg_id").alias("reject_count"),
             last_reject.alias("last_reject_msg_id"),
             last_other.alias("last_other_msg_id"),
-            (last_reject > last_other).eqNullSafe(True).alias("reject_is_newer"),
+            is_true(last_reject > last_other).alias("reject_is_newer"),
         )
         .where("is_conflict")
         .drop("is_conflict")

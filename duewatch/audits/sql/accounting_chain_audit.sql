@@ -1,8 +1,9 @@
 -- How far each invoice's paths get, and whether the complete ones agree.
 WITH counted AS (
     SELECT
-        inv_id, count(inv_nid) AS surrogates, count(copy_id) AS copies, bool_or(has_line) AS has_line,
-        count(fb_id) AS bills, count(DISTINCT fb_id) FILTER (is_complete) AS bill_count,
+        inv_id, count(inv_nid) AS surrogates, count(copy_id) AS copies,
+        bool_or(has_line) AS has_line, count(fb_id) AS bills,
+        count(DISTINCT fb_id) FILTER (is_complete) AS bill_count,
         count(DISTINCT [company_code, business_unit]) FILTER (is_complete) AS variant_count
     FROM {{accounting_paths}} GROUP BY inv_id
 )

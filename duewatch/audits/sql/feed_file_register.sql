@@ -7,6 +7,7 @@ SELECT
     failed_invoices / nullif(invoice_count, 0) AS failure_rate
 FROM {{feed_messages}}
 LEFT JOIN (
-    SELECT DISTINCT inv_id, file_name, true AS failed FROM task_error WHERE error_message IS NOT NULL
+    SELECT DISTINCT inv_id, file_name, true AS failed
+    FROM task_error WHERE error_message IS NOT NULL
 ) USING (inv_id, file_name)
 GROUP BY feed, file_name

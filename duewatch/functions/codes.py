@@ -19,7 +19,7 @@ def code(column: Column | str) -> Column:
 
 def is_code(column: Column | str, value: str) -> Column:
     """Whether the column holds this code; false, not null, for a null."""
-    return code(column).eqNullSafe(value.rstrip(" ").lower())
+    return F.equal_null(code(column), F.lit(value.rstrip(" ").lower()))
 
 
 def respell(column: Column, spellings: Iterable[str]) -> Column:

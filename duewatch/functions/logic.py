@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def is_true(condition: Column | str) -> Column:
+    """The condition with null taken as false, so that it can safely be negated."""
+    return F.equal_null(condition, F.lit(True))
 
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed into file scans."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return all_of(map(F.isnotnull, names))

@@ -16,7 +16,7 @@ def midnight(of: date) -> Column:
 
 def day(column: str) -> Column:
     """The calendar day of a timestamp."""
-    return F.col(column).cast("date")
+    return F.to_date(column)
 
 
 def days_since(column: str, until: date) -> Column:

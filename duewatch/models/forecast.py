@@ -3,8 +3,8 @@
 An unpaid invoice is in some state: the answer that it has had, and how far it is from the day on
 which its carrier is usually paid. Looking back from the start of many past weeks shows what share
 of the invoices in each state was paid one, two, ... weeks later, and those shares are applied to
-today's open invoices. The same look back shows how much is usually paid on invoices that have not
-even been forwarded yet. An invoice counts in full in the week of its first payment.
+today's open invoices. Further invoices are expected to be forwarded at the pace of the last weeks and
+to wait as long as earlier ones did. An invoice counts in full in the week of its first payment.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duewatch.analytics.milestones import first_seen, milestones
 from duewatch.functions.codes import currency_code, is_code
-from duewatch.functions.logic import present
+from duewatch.functions.logic import is_true, present
 from duewatch.functions.money import MONEY
 from duewatch.functions.times import day, midnight
 from duewatch.operators.edits import union_all
@@ -33,37 +33,18 @@ def forecast_payments(
     """Per currency and week from the run date on, the amount that is expected to be paid.
 
     `forecast_amount` is `open_amount`, from invoices that are open and forwarded today, plus
-    `new_amount`, from those to be forwarded later. `expected_invoices` counts both. A past run
-    date gives the forecast that would have been made on that day.
+    `new_amount`, from those to be forwarded later. `expected_invoices` counts both. A few large
+    invoices can decide a week, and `standard_error` says by how much. A past run date gives the
+    forecast that would have been made on that day.
     """
     cohorts = materialize(_cohorts(sources, run_date), "cohorts")
-    invoices, amount = F.col("invoices"), F.col("amount").cast("double")
-
-    # Look back only from weeks whose whole horizon has passed, so that all shares have one base.
-    past_weeks = F.sequence(F.lit(1 - weeks - history_weeks), F.lit(-weeks))
-    past = _unpaid_at_start(cohorts.withColumn("week", F.explode(past_weeks)))
-    paid_later = past.withColumn("ahead", F.col("paid") - F.col("week")).where(
-        F.col("ahead") < weeks
-    )
-    exposed = past.groupBy(*_STATE).agg(F.sum(invoices).alias("exposed"))
-    settled = paid_later.groupBy(*_STATE, "ahead").agg(F.sum(invoices).alias("settled"))
-    shares = lookup(settled, exposed, _STATE, "inner")
-
-    today = _unpaid_at_start(cohorts.withColumn("week", F.lit(0)))
-    share = F.col("settled") / F.col("exposed")
-    from_open = lookup(today, shares, _STATE, "inner").select(
-        "currency", "ahead", (invoices * share).alias("count"), (amount * share).alias("open")
-    )
-    from_new = paid_later.where(F.col("answer") == "unsent").select(
-        "currency",
-        "ahead",
-        (invoices / history_weeks).alias("count"),
-        (amount / history_weeks).alias("new"),
-    )
+    # Learn only from weeks whose whole horizon has passed, so that all shares have one base.
+    history = (1 - weeks - history_weeks, -weeks)
+    parts = [_from_open(cohorts, weeks, history), _from_new(cohorts, weeks, history)]
     open_amount, new_amount = (F.sum(part).cast(MONEY) for part in ("open", "new"))
     week_start = F.date_add(F.lit(run_date), 7 * F.col("ahead"))
     return (
-        union_all([from_open, from_new])
+        union_all(parts)
         .fillna(0.0, ["open", "new"])
         .groupBy("currency", week_start.alias("week_start"))
         .agg(
@@ -71,10 +52,55 @@ def forecast_payments(
             open_amount.alias("open_amount"),
             new_amount.alias("new_amount"),
             (open_amount + new_amount).cast(MONEY).alias("forecast_amount"),
+            F.sqrt(F.sum("variance")).cast(MONEY).alias("standard_error"),
         )
     )
 
 
+def _from_open(cohorts: DataFrame, weeks: int, history: tuple[int, int]) -> DataFrame:
+    """What today's unpaid invoices are expected to bring in each week `ahead`."""
+    past = _waiting(cohorts.withColumn("week", F.explode(F.sequence(*map(F.lit, history)))))
+    waiting = past.groupBy(*_STATE).agg(F.sum("invoices").alias("waiting"))
+    settled = (
+        past.groupBy(*_STATE, (F.col("paid") - F.col("week")).alias("ahead"))
+        .agg(F.sum("invoices").alias("settled"))
+        .where(F.col("ahead") < weeks)
+    )
+    today = _waiting(cohorts.withColumn("week", F.lit(0)))
+    outlook = lookup(today, lookup(settled, waiting, _STATE, "inner"), _STATE, "inner")
+    chance = F.col("settled") / F.col("waiting")
+    return _expected(outlook, "open", times=chance, variance=chance * (1 - chance))
+
+
+def _from_new(cohorts: DataFrame, weeks: int, history: tuple[int, int]) -> DataFrame:
+    """What invoices that are yet to be forwarded are expected to bring in each week `ahead`."""
+    sent, invoices = F.col("sent"), F.col("invoices")
+    volumes = cohorts.groupBy("currency").agg(
+        F.sum(F.when(sent.between(*history), invoices)).alias("sent_then"),
+        F.sum(F.when(sent >= -weeks, invoices / weeks).otherwise(0)).alias("sent_per_week"),
+    )
+    # With a steady inflow, invoices that wait n weeks add to every week from the n-th on.
+    wait = F.col("paid") - sent
+    outlook = (
+        lookup(cohorts.where(sent.between(*history) & (wait < weeks)), volumes, ["currency"])
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .where(F.col("ahead") >= wait)
+    )
+    arrivals = F.col("sent_per_week") / F.col("sent_then")
+    return _expected(outlook, "new", times=arrivals, variance=arrivals)
+
+
+def _expected(cohorts: DataFrame, name: str, times: Column, variance: Column) -> DataFrame:
+    """The cohorts' part in a week, given how many `times` each invoice is paid in it on average."""
+    return cohorts.select(
+        "currency",
+        "ahead",
+        (F.col("invoices") * times).alias("count"),
+        (F.col("amount") * times).alias(name),
+        (F.col("squares") * variance).alias("variance"),
+    )
+
+
 def _cohorts(sources: Sources, run_date: date) -> DataFrame:
     """Invoices counted by currency and `_TIMELINE`, in weeks from the run date.
 
@@ -103,24 +129,23 @@ def _cohorts(sources: Sources, run_date: date) -> DataFrame:
         lookup(invoices, margins, ["vendor"])
         .withColumn("expected_ts", F.date_add(day("due_ts"), "margin"))
         .groupBy(currency_code("currency").alias("currency"), *weeks)
-        .agg(F.count("*").alias("invoices"), F.sum("amount").alias("amount"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("amount").alias("amount"),
+            F.sum(F.pow("amount", 2)).alias("squares"),
+        )
     )
 
 
-def _unpaid_at_start(cohorts: DataFrame) -> DataFrame:
-    """The cohorts that were unpaid when their `week` began, with the `_STATE` they were in."""
+def _waiting(cohorts: DataFrame) -> DataFrame:
+    """The cohorts that were forwarded but unpaid when their `week` began, with their `_STATE`."""
 
     def had(event: str) -> Column:
-        return (F.col(event) < F.col("week")).eqNullSafe(True)
+        return is_true(F.col(event) < F.col("week"))
 
-    answer = (
-        F.when(~had("sent"), "unsent")
-        .when(had("accepted"), "accepted")
-        .when(had("rejected"), "rejected")
-        .otherwise("none")
-    )
+    answer = F.when(had("accepted"), "accepted").when(had("rejected"), "rejected")
     late = F.col("week") - F.col("expected")
     capped = F.when(F.abs(late) > _MAX_WEEKS_LATE, F.sign(late) * _MAX_WEEKS_LATE).otherwise(late)
-    return cohorts.where(~had("paid")).withColumns(
+    return cohorts.where(had("sent") & ~had("paid")).withColumns(
         {"answer": answer, "weeks_late": capped.cast("int")}
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.logic import is_true
 from duewatch.operators.joins import lookup
 
 _CHANGE = "_change"
@@ -19,15 +20,13 @@ def update_from(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
     """
     names = [name for name in changes.columns if name not in keys]
     joined = lookup(rows, changes.select(*keys, F.struct(*names).alias(_CHANGE)), keys)
-    change = F.col(_CHANGE)
-    return joined.withColumns(
-        {name: F.when(change.isNotNull(), change[name]).otherwise(F.col(name)) for name in names}
-    ).drop(_CHANGE)
+    columns = [f"{_CHANGE}.{name}" if name in names else name for name in rows.columns]
+    return joined.withColumn(_CHANGE, F.coalesce(_CHANGE, F.struct(*names))).select(*columns)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Remove the rows for which the condition is true; those for which it is null stay."""
-    return rows.where(~condition.eqNullSafe(True))
+    return rows.where(~is_true(condition))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -27,7 +27,7 @@ def lookup(
     shares its partitioning with those and stays splittable.
     """
     renamed = {key: f"_table_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    matches = all_of(F.equal_null(key, other) for key, other in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.logic import is_true
 from duewatch.functions.times import hours, time_slot
 from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup
@@ -53,5 +54,5 @@ def followed_within(
         F.col("_first_of_next") <= F.col(time) + hours(limit_hours)
     )
     return lookup(rows.withColumn("_slot", slot), nearby, piece).select(
-        *rows.columns, followed.eqNullSafe(True).alias("followed")
+        *rows.columns, is_true(followed).alias("followed")
     )

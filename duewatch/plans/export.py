@@ -56,7 +56,8 @@ class WorklistExport:
 
     def manifest(self) -> DataFrame:
         """For each `owner` and `scac`, its `folder` within the export and its `row_count`."""
-        return self._read_csv("manifest", "owner string, scac string, folder string, row_count long")
+        schema = "owner string, scac string, folder string, row_count bigint"
+        return self._read_csv("manifest", schema)
 
     def rows(self) -> DataFrame:
         """All exported rows as read back from the files, with plain names and their `owner`."""

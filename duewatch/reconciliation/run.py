@@ -109,7 +109,7 @@ class Reconciliation:
 def overdue_extract(sources: Sources, last_run_date: date) -> Sources:
     """Sources cut down to the invoices and messages that any run up to that date can concern.
 
-    The extract is computed at once, so that a series of runs goes through the whole feeds only once.
+    The extract is computed at once, so that a series of runs reads the whole feeds only once.
     """
     overdue = materialize(overdue_invoices(sources["invoice"], last_run_date), "invoices")
 

@@ -99,3 +99,7 @@ def test_refresh_redoes_just_the_invoices_with_news(spark, tmp_path):
             ("accepted", "PostConfirmed-Accept", 1): 1,
             ("untouched", "Forwarded", 100): 1,
         }
+
+    next_day = DetailStore(spark, str(tmp_path), PINNED_RUN.on(ago(-1).date()))
+    next_day.refresh(make_sources(spark, **everything), [make_sources(spark).messages()])
+    assert set(rows(next_day.read(), "inv_id")) == {(name,) for name in names}

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.functions.money import prorate
+from duewatch.operators.counting import count_members
 from duewatch.operators.edits import delete_where, update_from, with_placeholder
 from duewatch.operators.graphs import connected_components, descendants
 from duewatch.operators.joins import lookup, salted_left_join
@@ -75,7 +76,8 @@ def test_running_values_carry_across_blocks(spark, chance, many_blocks, how):
 
     def expected(key, at):
         earlier = [v for k, t, v in values if k == key and t > at and v is not None]
-        return sum(earlier) if how == "sum" else {"max": max, "min": min}[how](earlier, default=None)
+        extremes = {"max": max(earlier, default=None), "min": min(earlier, default=None)}
+        return extremes.get(how, sum(earlier))
 
     given = frame(spark, "key string, at int, value int", values)
     found = with_running(given, ["key"], [F.desc("at")], "so_far", how, "value")
@@ -92,6 +94,25 @@ def test_lower_median(spark, chance, many_blocks):
     }
 
 
+def test_members_of_overlapping_shared_groups_count_once(spark, chance):
+    links = {(owner, chance.choice([*KEYS, f"own{owner}"])) for owner in [*range(30)] * 3}
+    groups = [*KEYS, "unlinked", *(f"own{owner}" for owner in range(15))]
+    members = [
+        (chance.choice(groups), chance.choice(["red", None]), chance.randrange(12))
+        for _ in range(200)
+    ]
+    found = count_members(
+        frame(spark, "owner int, group string", links),
+        frame(spark, "group string, kind string, id int", members),
+        "owner",
+        "group",
+        ["kind"],
+    )
+    reached = {(owner, *rest) for owner, group in links for of, *rest in members if of == group}
+    counts = Counter((owner, kind) for owner, kind, _ in reached)
+    assert bag(found) == Counter((*key, count) for key, count in counts.items())
+
+
 def test_as_of_join(spark, chance, many_blocks):
     probes = [(chance.choice([*KEYS, "new"]), ago(chance.randrange(30))) for _ in range(150)]
     history = [(chance.choice(KEYS), ago(chance.randrange(25)), n) for n in range(100)]

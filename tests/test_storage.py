@@ -1,6 +1,7 @@
 """Stored tables change completely or not at all, and scratch space is given back."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,3 +63,11 @@ def test_scope_gives_back_only_its_own_scratch_space(spark):
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
     assert outside in before
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "anything")

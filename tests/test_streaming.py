@@ -21,7 +21,8 @@ class Feeder:
         self._landing, self._target = folder / "landing", folder / "target"
         self._tables = make_sources(spark, **tables)
         self._numbers = itertools.count()
-        self.job = lambda: job_type(spark, str(self._target), PINNED_RUN)
+        self.config = PINNED_RUN
+        self.job = lambda: job_type(spark, str(self._target), self.config)
         for table in job_type.streamed:
             (self._landing / table).mkdir(parents=True)
 
@@ -155,3 +156,7 @@ def test_summary_moves_an_invoice_and_drops_emptied_groups(feed):
     summary = feeder.deliver(payment_request=[sent_again], post_confirmation=[{}])
     assert rows(summary, "scac", "issue_owner") == [("ACME", "Provider")]
     feeder.assert_survives_a_crash()
+
+    feeder.config = PINNED_RUN.on(ago(-7).date())
+    summary = feeder.deliver(payment_request=[dict(inv_id="unrelated")])
+    assert rows(summary, "scac", "issue_owner") == [("ACME", "Provider"), ("B", "Customer")]
