@@ -17,6 +17,7 @@ from duewatch.reconciliation.run import Reconciliation
 from duewatch.session import build_session
 from duewatch.sources.catalog import Sources
 from duewatch.sources.extracts import FeedLoader
+from duewatch.sources.schemas import FEEDS
 from duewatch.streaming.monitors import CarrierRejectRate, FeedVolume, InvoiceStage
 from duewatch.streaming.payments import CloseErrors, PaymentLedger
 from duewatch.streaming.requests import LatestRequests, ResendBursts, UnansweredRequests
@@ -44,6 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _publish(args: Namespace) -> None:
     """Reconcile the sources and replace the summary and both worklists."""
     spark, sources, config = _open(args)
+    if args.loaded_feeds:
+        loader = FeedLoader(spark, args.loaded_feeds)
+        sources = sources.replace(**{feed: loader.loaded(feed) for feed in FEEDS})
     publication = publish_reports(spark, sources, args.target, config)
     if args.views_in:
         publication.register_views(args.views_in)
@@ -134,6 +138,7 @@ def _parser() -> ArgumentParser:
         return added
 
     publish = add("publish", _publish, run, stores)
+    publish.add_argument("--loaded-feeds", help="take the feeds from this target of `load`")
     publish.add_argument("--views-in", metavar="DATABASE", help="also point SQL views at them")
     add("export", _export, run, stores)
     backfill = add("backfill", _backfill, run, stores)

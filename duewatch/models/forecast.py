@@ -3,8 +3,8 @@
 An unpaid invoice is in some state: the answer that it has had, and how far it is from the day on
 which its carrier is usually paid. Looking back from the start of many past weeks shows what share
 of the invoices in each state was paid one, two, ... weeks later, and those shares are applied to
-today's open invoices. Further invoices are expected to be forwarded at the pace of the last weeks and
-to wait as long as earlier ones did. An invoice counts in full in the week of its first payment.
+today's open invoices. Further invoices are expected to be forwarded at the pace of the last weeks
+and to wait as long as earlier ones did. An invoice counts in full in the week of its first payment.
 """
 
 from datetime import date

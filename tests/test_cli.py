@@ -6,7 +6,9 @@ import pytest
 
 from duewatch import ReportStore
 from duewatch.cli import main
-from tests.support import rows, write_tables
+from duewatch.sources.schemas import FEEDS
+from duewatch.storage.delimited import WRITE_OPTIONS
+from tests.support import make_sources, rows, write_tables
 
 
 @pytest.fixture
@@ -16,12 +18,33 @@ def arguments(spark, tmp_path, monkeypatch):
     return ["--sources", write_tables(tmp_path / "sources", tables), "--run-date", "2024-03-01"]
 
 
-def test_publish(spark, arguments, tmp_path):
-    target = str(tmp_path / "reports")
-    main(["publish", *arguments, "--target", target, "--provider-label", "Hub"])
-    published = ReportStore(spark, target).current()
+def test_load_then_publish(spark, arguments, tmp_path):
+    inbox, feeds, target = (tmp_path / name for name in ("inbox", "feeds", "reports"))
+    delivered = make_sources(
+        spark, payment_request=[dict(inv_id="1")], post_confirmation=[dict(inv_id="1")]
+    )
+    for feed in FEEDS:
+        delivered[feed].write.options(**WRITE_OPTIONS).csv(str(inbox / feed))
+    main(["load", f"--inbox={inbox}", f"--target={feeds}"])
+    options = [f"--target={target}", f"--loaded-feeds={feeds}", "--provider-label=Hub"]
+    main(["publish", *arguments, *options])
+
+    published = ReportStore(spark, str(target)).current()
     assert published.run_date == date(2024, 3, 1)
-    assert rows(published.table("customer"), "INV_ID (HUB)", "DAYS (PAST DUE)") == [("1", 39)]
+    assert rows(published.table("provider"), "INV_ID (HUB)", "DAYS (PAST DUE)") == [("1", 39)]
+
+
+@pytest.mark.parametrize(
+    "command", [["export"], ["register"], ["backfill", "2024-02-15"], ["stream", "latest_requests"]]
+)
+def test_command_commits_to_its_target(spark, arguments, tmp_path, command):
+    landing, target = tmp_path / "landing", tmp_path / "target"
+    if command[0] == "stream":
+        requests = make_sources(spark, payment_request=[dict(inv_id="1")])["payment_request"]
+        requests.write.parquet(str(landing / "payment_request"))
+        command = [*command, f"--landing={landing}"]
+    main([*command, *arguments, f"--target={target}"])
+    assert list(target.glob("**/_committed/0*"))
 
 
 def test_query_takes_the_run_date_where_it_has_one(spark, arguments, tmp_path, capsys):

@@ -114,9 +114,9 @@ def test_forecast_of_a_customer_who_always_pays_on_the_due_date(spark):
     )
     forecast = forecast_payments(sources, ago(0).date(), weeks=3, history_weeks=4)
     assert sorted(rows(forecast)) == [
-        ("EUR", ago(0).date(), 1.0, 100, 0, 100),
-        ("EUR", ago(-7).date(), 1.0, 100, 0, 100),
-        ("EUR", ago(-14).date(), 1.0, 0, 100, 100),
+        ("EUR", ago(0).date(), 1.0, 100, 0, 100, 0),
+        ("EUR", ago(-7).date(), 1.0, 100, 0, 100, 0),
+        ("EUR", ago(-14).date(), 1.0, 0, 100, 100, 100),
     ]
 
 
