@@ -112,7 +112,7 @@ def _unapplied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     # Only the first file that reports a payment counts; later ones repeat it.
     same = ["reported_inv_id", "check_num", "amount", "currency"]
     first_file = [F.asc_nulls_last("file_ts"), F.asc_nulls_last("file_name")]
-    cash = first_per_key(unknown.where(F.col("amount") > 0), same, first_file, ties=True).distinct()
+    cash = first_per_key(unknown.where(F.col("amount") > 0).distinct(), same, first_file, ties=True)
     cash = materialize(cash, "unknown-payments")
     return (
         cash.transform(lookup, _payees(cash, payments, invoices), ["check_num"])

@@ -1,5 +1,9 @@
 """What the reports leave out, count twice or hand to nobody."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +79,33 @@ def unreported_invoices(overdue: DataFrame, issues: DataFrame, config: RunConfig
     )
 
 
+def threshold_sensitivity(
+    issues: DataFrame,
+    config: RunConfig,
+    grace_days: Sequence[int] = (0, 2, 7),
+    min_age_days: Sequence[int] = (0, 5, 10, 30),
+) -> DataFrame:
+    """Per currency, the rows and amount that would be reported under each pair of thresholds."""
+    outcomes = []
+    for grace, min_age in product(grace_days, min_age_days):
+        trial = replace(config, grace_days=grace, min_age_days=min_age)
+        outcomes.append(
+            F.struct(
+                F.lit(grace).alias("grace_days"),
+                F.lit(min_age).alias("min_age_days"),
+                (old_enough(trial) & ~is_true(within_grace(trial))).alias("is_reported"),
+            )
+        )
+    return (
+        issues.groupBy("currency", "issue_category", "days_past_due", "days_since_forwarded")
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+        .select("currency", "rows", "amount", F.inline(F.array(*outcomes)))
+        .where("is_reported")
+        .groupBy("grace_days", "min_age_days", "currency")
+        .agg(F.sum("rows").alias("row_count"), total_or_zero("amount").alias("amount"))
+    )
+
+
 def hidden_by_resend(overdue: DataFrame, requests: DataFrame, config: RunConfig) -> DataFrame:
     """Overdue invoices whose first request is old enough to report but whose latest is not."""
     sent = lookup(

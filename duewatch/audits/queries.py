@@ -30,6 +30,14 @@ def unreported_overdue_invoices(
     return coverage.unreported_invoices(run.overdue, run.issues, config)
 
 
+def threshold_sensitivity(
+    spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
+) -> DataFrame:
+    """How much would be reported with a shorter or longer grace period and minimum age."""
+    run = Reconciliation(Sources.from_folder(spark, folder), config)
+    return coverage.threshold_sensitivity(run.issues, config)
+
+
 def resend_hidden_invoices(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
@@ -49,6 +57,14 @@ def review_outcomes(spark: SparkSession, folder: str, config: RunConfig = PINNED
     return reviews.review_outcomes(run.issues, run.sources["overrides"])
 
 
+def owner_reassignments(
+    spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
+) -> DataFrame:
+    """How often reviews overturn each routing rule and for whom, to find rules worth changing."""
+    run = Reconciliation(Sources.from_folder(spark, folder), config)
+    return reviews.owner_reassignments(run.issues, run.sources["overrides"], config)
+
+
 def owner_history(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of ownership per invoice and issue category, from the review log."""
     return reviews.owner_history(Sources.from_folder(spark, folder)["overrides"])

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.config import RunConfig
 from duewatch.functions.codes import code
 from duewatch.functions.logic import present
+from duewatch.functions.money import ratio
 from duewatch.operators.joins import lookup
 from duewatch.operators.ordered import with_running
-from duewatch.reconciliation.reviews import winning_reviews
+from duewatch.reconciliation.reviews import apply_overrides, winning_reviews
 from duewatch.storage.scratch import materialize
 
 
@@ -38,6 +40,22 @@ def review_outcomes(issues: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def owner_reassignments(issues: DataFrame, reviews: DataFrame, config: RunConfig) -> DataFrame:
+    """Per category and owner by the rules, who owns the issues after review, and what `share`."""
+    rule = ["issue_category", "rule_owner"]
+    routed = issues.select("inv_id", "issue_category", "issue_owner").distinct()
+    routed = materialize(routed.withColumn("rule_owner", F.col("issue_owner")), "routed")
+    outcomes = (
+        apply_overrides(routed, reviews, config)
+        .groupBy(*rule, code("issue_owner").alias("final_owner"))
+        .agg(F.count("*").alias("invoice_count"))
+    )
+    share = ratio(F.col("invoice_count"), F.col("count"))
+    return lookup(outcomes, routed.groupBy(*rule).count(), rule).select(
+        *outcomes.columns, share.alias("share")
+    )
+
+
 def owner_history(reviews: DataFrame) -> DataFrame:
     """The review log as periods of ownership per invoice and category; the last is open-ended.
 

@@ -1,7 +1,8 @@
 """The first rows of each group.
 
 A filter on a rank is planned as a group limit that also runs before the shuffle. Every input task
-therefore sends on only its own best rows of a key, and a hot key arrives already cut down.
+therefore sends on only its own best rows of a key, and a hot key arrives already cut down. Rows
+that tie all travel, so remove exact copies before asking for ties.
 """
 
 from collections.abc import Sequence

@@ -3,8 +3,8 @@
 "Latest" always means the largest `msg_id`, which is the order of loading, and never the newest
 file time. A message may have several rows; all its distinct rows stay.
 
-Most invoices are settled, so a feed is first cut down to the invoices in question and only then
-ranked. It is never cut down by date: an old accept still cancels a new reject.
+Most invoices are settled, so a feed is first cut down to the invoices in question and to distinct
+rows, and only then ranked. It is never cut down by date: an old accept still cancels a new reject.
 """
 
 from collections.abc import Sequence
@@ -46,14 +46,11 @@ def resolve_post_confirmations(answers: DataFrame, invoices: DataFrame) -> DataF
     even an older one, one with a null result or one without a message id.
     """
     in_scope = lookup(answers, invoices.select("inv_id"), ["inv_id"], "left_semi")
-    coded = in_scope.withColumn("result", code("result_type"))
+    coded = in_scope.distinct().withColumn("result", code("result_type"))
     latest = latest_per_key(coded, ["inv_id", "result"], "msg_id")
     standing = first_per_key(latest, ["inv_id"], [is_code("result", "Reject")], ties=True)
-    return (
-        standing.where(present("msg_id"))
-        .select("inv_id", "result_type", *_FILE, "error_message")
-        .distinct()
-    )
+    columns = ["inv_id", "result_type", *_FILE, "error_message"]
+    return standing.where(present("msg_id")).select(*columns)
 
 
 def resolve_close_confirmations(
@@ -72,4 +69,4 @@ def resolve_close_confirmations(
 
 
 def _latest_messages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(feed.where(present("inv_id", "msg_id")), keys, "msg_id").distinct()
+    return latest_per_key(feed.where(present("inv_id", "msg_id")).distinct(), keys, "msg_id")

@@ -16,6 +16,7 @@ RECOMMENDED_SETTINGS = {
     # Joins are chosen, and oversized partitions split, from the sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state grows with the history, so it is kept on disk and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,7 +33,10 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session with `settings` on top of the recommended ones.
+
+    Without a `master`, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName("duewatch")
     if master is not None:
         builder = builder.master(master)

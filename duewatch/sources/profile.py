@@ -1,12 +1,15 @@
 """How complete the source tables are: a check to run before trusting a day's reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from duewatch.functions.logic import present
 from duewatch.operators.edits import union_all
+from duewatch.sources.catalog import Sources
+from duewatch.sources.schemas import LINKS
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,3 +60,30 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.when(is_text, F.col("max_length")).alias("max_length"),
         )
     )
+
+
+def profile_links(sources: Sources) -> DataFrame:
+    """For each of the `LINKS` that is in use, how many of its rows and ids lead nowhere."""
+
+    def ids(column: str) -> DataFrame:
+        table, name = column.split(".")
+        return sources[table].select(F.col(name).alias("id")).where(present("id"))
+
+    def check(target: str, origins: Sequence[str]) -> DataFrame:
+        used = union_all(ids(origin).withColumn("origin", F.lit(origin)) for origin in origins)
+        known = ids(target).distinct().withColumn("known", F.lit(True))
+        dangles = ~present("known")
+        return (
+            used.groupBy("origin", "id")
+            .count()
+            .join(known, "id", "left")
+            .groupBy("origin")
+            .agg(
+                F.lit(target).alias("target"),
+                F.sum("count").alias("row_count"),
+                F.sum(F.when(dangles, F.col("count")).otherwise(0)).alias("dangling_rows"),
+                F.count_if(dangles).alias("dangling_ids"),
+            )
+        )
+
+    return union_all(check(target, origins) for target, origins in LINKS.items())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.sources.catalog import Sources
-from duewatch.sources.profile import profile_columns
+from duewatch.sources.profile import profile_columns, profile_links
 from duewatch.sources.schemas import SCHEMAS
 
 
@@ -11,3 +11,8 @@ def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check all sources against their declared schemas and show how complete each column is."""
     sources = Sources.from_folder(spark, folder)
     return profile_columns({table: sources[table] for table in SCHEMAS})
+
+
+def dangling_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids in each source lead nowhere; a jump shows that a table was loaded in part."""
+    return profile_links(Sources.from_folder(spark, folder))

@@ -83,6 +83,14 @@ SCHEMAS = {
 # The message feeds, in the order in which an invoice passes them: EDI 810, 824A and 824B.
 FEEDS = ("payment_request", "post_confirmation", "close_confirmation")
 
+# Each id column that others point to, with the columns that do, as "table.column".
+LINKS = {
+    "invoice.inv_id": [f"{table}.inv_id" for table in (*FEEDS, "task_error", "overrides")],
+    "invoice_ext.inv_id": ["invoice.inv_id", "payer_detail.inv_id"],
+    "invoice_ext.inv_nid": ["invoice_master.master_nid", "invoice_master.inv_nid"],
+    "freight_bill.fb_id": ["payer_detail.fb_id", "cost_element.fb_id"],
+}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in a type that would lose information."""

@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Start following the Parquet files that arrive in `<landing>/<table>/`.
 
         Args:
-            tables: Where the tables that are not streamed come from.
+            tables: The tables that are not streamed. Their files are listed once, at the start.
             interval: How often to look for files, such as "5 minutes". Without one, the job takes
                 what is there and ends.
         """

@@ -1,6 +1,7 @@
 """What the plans must look like to hold on a cluster, where no table is small."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,10 +60,11 @@ def test_running_values_split_a_hot_key(skewed):
     assert largest_task_share(with_running(skewed, ["key"], ["id"], "sum", "sum", "id")) < 0.15
 
 
-def test_latest_requests_are_reduced_before_their_only_shuffle(spark, messy_folder, capsys):
+def test_requests_are_reduced_before_each_shuffle(spark, messy_folder, capsys):
     plan = physical_plan(NAMED_QUERIES["latest_requests"](spark, messy_folder), capsys)
-    steps = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan, re.MULTILINE)
-    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    before_shuffles = [step for step, following in pairwise(steps) if following == "Exchange"]
+    assert before_shuffles == ["HashAggregate", "WindowGroupLimit"]
 
 
 def test_scans_read_only_the_columns_that_are_needed(spark, messy_folder, capsys):
