@@ -114,6 +114,10 @@ def _followed_lines(sources: Sources, lines: DataFrame) -> DataFrame:
     bills = sources["freight_bill"].select("fb_id", "business_unit", F.lit(_BILL).alias("billed"))
     costs = sources["cost_element"].where(present("fb_id")).withColumn("costed", F.lit(_COST))
     depth = F.when(present("billed"), F.coalesce("costed", "billed")).otherwise(_LINE)
-    return lookup(lines.join(bills, "fb_id", "left"), costs.distinct(), ["fb_id"]).select(
-        "copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth")
+    return (
+        lines.select("copy_id", "fb_id")
+        .distinct()
+        .join(bills, "fb_id", "left")
+        .transform(lookup, costs.distinct(), ["fb_id"])
+        .select("copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth"))
     )

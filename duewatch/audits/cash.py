@@ -23,7 +23,7 @@ from duewatch.functions.logic import present
 from duewatch.functions.money import MONEY
 from duewatch.functions.times import day
 from duewatch.operators.edits import union_all
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, matching
 from duewatch.operators.ordered import with_running
 from duewatch.operators.ranking import first_per_key
 from duewatch.reconciliation.invoices import index_by, open_invoices
@@ -124,9 +124,8 @@ def _unapplied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def _payees(cash: DataFrame, payments: DataFrame, invoices: DataFrame) -> DataFrame:
     """For each check with unapplied cash, the carrier that most of its other lines pay."""
-    checks = cash.select("check_num").where(present("check_num")).distinct()
     lines = (
-        lookup(payments, checks, ["check_num"], "left_semi")
+        matching(payments.where(present("check_num")), cash, ["check_num"])
         .join(invoices.where(present("vendor")), "inv_id")
         .groupBy("check_num", "vendor")
         .count()
@@ -166,7 +165,7 @@ def _match_ids(cash: DataFrame, balances: DataFrame) -> DataFrame:
 def _pair_up(keys: Sequence[str], cash: DataFrame, balances: DataFrame) -> DataFrame:
     """Among payments and balances that agree in the keys, pair the n-th oldest of each."""
     cash = cash.where(present(*keys))
-    wanted = lookup(balances, cash.select(*keys).distinct(), keys, "left_semi")
+    wanted = matching(balances, cash, keys)
     both = union_all(
         [cash.select(*keys, "day", "payment_id"), wanted.select(*keys, "day", "inv_id")]
     ).withColumn("is_cash", present("payment_id"))
@@ -187,7 +186,7 @@ def _match_amounts(cash: DataFrame, balances: DataFrame) -> DataFrame:
 
 def _match_oldest(cash: DataFrame, balances: DataFrame) -> DataFrame:
     cash = cash.where(present(*_ACCOUNT)).withColumnRenamed("amount", "paid")
-    wanted = lookup(balances, cash.select(*_ACCOUNT).distinct(), _ACCOUNT, "left_semi")
+    wanted = matching(balances, cash, _ACCOUNT)
     order = [F.asc_nulls_last("day"), "inv_id"]
     queued = with_running(wanted, _ACCOUNT, order, "older", "sum", "amount").withColumn(
         "owed", (F.col("older") + F.col("amount")).cast(MONEY)

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, matching
 from duewatch.storage.scratch import materialize, scratch_folder
 
 
@@ -23,8 +23,8 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("parent") != F.col("child")).distinct(), "links")
     starts = roots.select("root", F.col("root").alias("parent"), F.lit(0).alias("hops"))
     # Most nodes are leaves. The search walks only through the others and adds the last hop once.
-    parents = links.select(F.col("parent").alias("child")).distinct()
-    onward_links = materialize(lookup(links, parents, ["child"], "left_semi"), "onward-links")
+    parents = links.select(F.col("parent").alias("child"))
+    onward_links = materialize(matching(links, parents, ["child"]), "onward-links")
     return (
         starts.unionByName(_breadth_first(starts, onward_links))
         .join(links, "parent")

@@ -31,6 +31,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, where both may repeat a key very often.
+
+    This is an inner join to the distinct keys. In a semi join the optimizer would drop that
+    `distinct` as redundant and send all repeats of a key to one task.
+    """
+    return lookup(rows, other.select(*keys).distinct(), keys, "inner")
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one key may have very many rows on the right.
 

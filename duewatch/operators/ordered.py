@@ -8,7 +8,7 @@ only one value per block is carried on to the next.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup
@@ -51,7 +51,11 @@ def with_running(
         .agg(aggregate(value).alias(_CARRIED))
         .withColumn(_CARRIED, aggregate(_CARRIED).over(_earlier(keys, [_BLOCK])))
     )
-    within_block = blocks.withColumn(name, aggregate(value).over(_earlier(piece, order)))
+    # Placing blocks by number gives each task one; by hash, some tasks would get several.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    within_block = blocks.repartitionById(tasks, _BLOCK).withColumn(
+        name, aggregate(value).over(_earlier(piece, order))
+    )
     return (
         lookup(within_block, F.broadcast(carried), piece)
         .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
@@ -72,5 +76,5 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> Window:
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -33,7 +33,7 @@ class InvoiceProgress:
             arrived += [F.when(in_feed, F.col(old)).alias(new) for old, new in names.items()]
             latest.append(F.max(F.struct(*names.values())).alias(stage))
             flat.append(f"{stage}.*")
-        known = self._table.read_keys_of(usable).unionByName(usable.select("inv_id", *arrived))
+        known = self._table.read(keys_of=usable).unionByName(usable.select("inv_id", *arrived))
         self._table.upsert(known.groupBy("inv_id").agg(*latest).select("inv_id", *flat), "merge")
 
     def read(self) -> DataFrame:

@@ -42,7 +42,7 @@ class DetailStore:
         named = union_all(rows.select("inv_id") for rows in arrivals)
         with scratch_scope():
             run = Reconciliation.touched_by(named, sources, self._config)
-            self._table.upsert(run.details, "refresh", replacing=self._table.read_keys_of(named))
+            self._table.upsert(run.details, "refresh", replacing=self._table.read(keys_of=named))
 
     def read(self) -> DataFrame:
         """The current detail rows."""

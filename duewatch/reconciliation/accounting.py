@@ -11,7 +11,7 @@ from duewatch.functions.codes import is_code
 from duewatch.functions.logic import present
 from duewatch.functions.text import booking_key, or_empty
 from duewatch.operators.edits import update_from
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, matching
 from duewatch.operators.ranking import first_per_key
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
@@ -33,9 +33,7 @@ def payment_copies(sources: Sources, invoices: DataFrame) -> DataFrame:
 def payer_lines(sources: Sources, copies: DataFrame | None = None) -> DataFrame:
     """The payer lines of all copies or of some `payment_copies`, with their copy as `copy_id`."""
     lines = sources["payer_detail"].where(present("inv_id")).withColumnRenamed("inv_id", "copy_id")
-    if copies is None:
-        return lines
-    return lookup(lines, copies.select("copy_id").distinct(), ["copy_id"], "left_semi")
+    return lines if copies is None else matching(lines, copies, ["copy_id"])
 
 
 def bookings(sources: Sources, invoices: DataFrame) -> DataFrame:

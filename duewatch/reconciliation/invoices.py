@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.codes import is_code
 from duewatch.functions.logic import present
 from duewatch.functions.times import midnight
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import matching
 
 
 def open_invoices(invoices: DataFrame) -> DataFrame:
@@ -42,9 +42,8 @@ def index_by(invoices: DataFrame, spellings: Sequence[Column], wanted: DataFrame
     spelled = invoices.select(
         "inv_id", F.explode(F.array_distinct(F.array(*spellings))).alias("spelling")
     )
-    asked = wanted.select("spelling").where(F.col("spelling") != "").distinct()
     return (
-        lookup(spelled, asked, ["spelling"], "left_semi")
+        matching(spelled.where(F.col("spelling") != ""), wanted, ["spelling"])
         .groupBy("spelling")
         .agg(
             F.count("*").alias("candidate_count"),

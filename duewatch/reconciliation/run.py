@@ -46,7 +46,7 @@ class Reconciliation:
         messages out of the feeds without shuffling them.
         """
         overdue = overdue_invoices(sources["invoice"], config.run_date)
-        named = overdue.join(rows.select("inv_id").distinct(), "inv_id", "left_semi")
+        named = overdue.join(rows.select("inv_id").distinct(), "inv_id")
         return cls(sources.replace(invoice=materialize(named, "invoices")), config)
 
     @cached_property

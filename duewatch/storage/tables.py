@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.operators.edits import union_all
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, matching
 from duewatch.storage.versions import Version, Versions
 
 
@@ -107,22 +107,22 @@ class KeyedTable(_Table):
         if len(self._live_versions()) > 1 + self._max_changes:
             self.reset(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self._live_versions()
-        rows = self._scan(versions, self._stored_schema).where(~F.col("_removed"))
-        if len(versions) > 1:
-            changes = self._scan(versions[1:], self._stored_schema)
-            last_change = changes.groupBy(*self._keys).agg(F.max("_version").alias("_last"))
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those whose key occurs in the frame `keys_of`."""
+
+        def scan(versions: Sequence[Version]) -> DataFrame:
+            stored = self._scan(versions, self._stored_schema)
+            return stored if keys_of is None else matching(stored, keys_of, self._keys)
+
+        live = self._live_versions()
+        rows = scan(live).where(~F.col("_removed"))
+        if len(live) > 1:
+            last_change = scan(live[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_last"))
             rows = lookup(rows, last_change, self._keys).where(
                 F.col("_version") == F.coalesce("_last", "_version")
             )
         return rows.select(*self.schema.names)
 
-    def read_keys_of(self, other: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in another frame."""
-        return lookup(self.read(), other.select(*self._keys).distinct(), self._keys, "left_semi")
-
     def _live_versions(self) -> list[Version]:
         versions = self._versions.committed()
         full = [index for index, version in enumerate(versions) if version.label == self._FULL]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.functions.logic import present
 from duewatch.functions.times import hours, midnight, time_slot
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import matching
 from duewatch.operators.temporal import followed_within
 from duewatch.reconciliation.messages import latest_requests
 from duewatch.sources.catalog import Sources
@@ -36,7 +36,7 @@ class LatestRequests(StreamJob):
         return {"requests": self._merging(sources["payment_request"], self._merge)}
 
     def _merge(self, requests: DataFrame, label: str) -> None:
-        known = self._table.read_keys_of(requests).unionByName(requests)
+        known = self._table.read(keys_of=requests).unionByName(requests)
         self._table.upsert(latest_requests(known), label)
 
 
@@ -63,10 +63,8 @@ class UnansweredRequests(StreamJob):
 
     def _merge(self, messages: DataFrame, history: DataFrame, label: str) -> None:
         is_request = F.col("feed") == "payment_request"
-        touched = messages.select("inv_id").distinct()
-        answers = lookup(history.where(~is_request), touched, ["inv_id"], "left_semi")
-
-        standing = self._alerts.read_keys_of(touched).select(*_REQUEST)
+        answers = matching(history.where(~is_request), messages, ["inv_id"])
+        standing = self._alerts.read(keys_of=messages).select(*_REQUEST)
         new = messages.where(is_request & present("msg_id")).select(*_REQUEST)
         allowed = self._config.answer_hours
         requests = standing.unionByName(new).distinct()
@@ -120,7 +118,7 @@ class ResendBursts(StreamJob):
         in_time = Window.partitionBy("inv_id").orderBy("first_ts", "last_ts")
         reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         runs = (
-            new_runs.unionByName(self._table.read_keys_of(new_requests))
+            new_runs.unionByName(self._table.read(keys_of=new_requests))
             .withColumn("is_break", F.col("first_ts") > reach + hours(self.MAX_GAP_HOURS))
             .withColumn("run", F.count_if("is_break").over(in_time))
             .groupBy("inv_id", "run")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.named_queries import NAMED_QUERIES
-from duewatch.operators.joins import lookup, salted_left_join
+from duewatch.operators.joins import lookup, matching, salted_left_join
 from duewatch.operators.ordered import with_running
 
 ROWS = 60_000
@@ -57,7 +57,12 @@ def test_salting_splits_a_hot_key_on_the_optional_side(spark, skewed):
 
 
 def test_running_values_split_a_hot_key(skewed):
-    assert largest_task_share(with_running(skewed, ["key"], ["id"], "sum", "sum", "id")) < 0.15
+    assert largest_task_share(with_running(skewed, ["key"], ["id"], "sum", "sum", "id")) < 0.05
+
+
+def test_repeated_keys_are_reduced_before_rows_are_matched_to_them(spark, skewed, capsys):
+    plan = physical_plan(matching(spark.range(ROWS).toDF("key"), skewed, ["key"]), capsys)
+    assert "HashAggregate" in plan
 
 
 def test_requests_are_reduced_before_each_shuffle(spark, messy_folder, capsys):

@@ -48,7 +48,7 @@ def test_keyed_table_replaces_and_removes_whole_keys(spark, tmp_path, max_change
 
     table.upsert(frame(spark, SCHEMA, [("b", 7), (None, 8)]), "three")
     assert bag(table.read()) == {("a", 6): 2, ("b", 7): 1, (None, 8): 1}
-    assert bag(table.read_keys_of(gone)) == {("a", 6): 2, ("b", 7): 1}
+    assert bag(table.read(keys_of=gone)) == {("a", 6): 2, ("b", 7): 1}
 
     table.reset(frame(spark, SCHEMA, [("d", 9)]))
     assert rows(table.read()) == [("d", 9)]
