@@ -4,9 +4,12 @@ The evidence is tried from strong to weak, and what one rule matches is out of p
 
 1. 'id': the reported id is a damaged form of exactly one invoice's id.
 2. 'carrier_amount_month', 'carrier_amount': the other lines of the check show whom it paid, and
-   that carrier has an open balance of just this amount, if possible due in the month of payment.
-3. 'amount': the check shows no carrier, but some open balance has just this amount.
-4. 'oldest_first': the payment is the sum of the carrier's oldest few balances.
+   that carrier has a balance of just this amount, if possible due in the month of payment.
+3. 'amount': the check shows no carrier, but some balance has just this amount.
+4. 'oldest_first': the payment is the sum of the carrier's oldest few open balances.
+
+Invoices that were closed without a known payment compete too. Most stray payments were meant for
+one of those, and would otherwise be assigned to an open invoice that happens to cost the same.
 
 No rule compares all payments with all invoices. Each is an equi-join on amounts or their sums.
 """
@@ -17,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.codes import currency_code
+from duewatch.functions.codes import currency_code, is_code
 from duewatch.functions.identifiers import forwarded_id, repaired_id
 from duewatch.functions.logic import present
 from duewatch.functions.money import MONEY
@@ -26,7 +29,7 @@ from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup, matching
 from duewatch.operators.ordered import with_running
 from duewatch.operators.ranking import first_per_key
-from duewatch.reconciliation.invoices import index_by, open_invoices
+from duewatch.reconciliation.invoices import index_by
 from duewatch.reconciliation.messages import latest_payments
 from duewatch.storage.scratch import materialize
 
@@ -38,14 +41,14 @@ _MATCH = ("payment_id", "inv_id", "applied_amount", "confidence")
 
 
 def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """One row per unapplied payment and invoice that it settles, or one with a null `inv_id`.
+    """One row per unapplied payment and invoice that it was meant for, as `meant_inv_id`.
 
-    `matched_by` names the rule, and `confidence` is 1 over the number of equally good choices. A
-    payment that is left over is 'unmatched', or 'nothing_due' if its id points to an invoice
-    (`named_inv_id`) without an open balance. No invoice is given more than its balance.
+    If that invoice is open and has a balance, the payment is assigned to it: it is then also in
+    `inv_id`, with an `applied_amount` that never exceeds the balance. `matched_by` names the rule,
+    or is 'unmatched', and `confidence` is 1 over the number of equally good choices.
     """
     cash = materialize(_unapplied_payments(payments, invoices), "cash")
-    balances = materialize(_open_balances(payments, invoices), "balances")
+    balances = materialize(_balances(payments, invoices), "balances")
 
     rules = {
         "carrier_amount_month": partial(_pair_up, [*_ACCOUNT, "amount", "month"]),
@@ -60,37 +63,38 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         balances_left = balances.join(matches, "inv_id", "left_anti")
         matches = matches.unionByName(_found_by(name, rule(cash_left, balances_left)))
 
-    left_over = F.when(present("named_inv_id"), "nothing_due").otherwise("unmatched")
-    return cash.join(matches, "payment_id", "left").select(
+    is_open, is_named = F.col("is_open"), present("named_inv_id")
+    assigned = matches.join(balances.select("inv_id", "is_open"), "inv_id")
+    return cash.join(assigned, "payment_id", "left").select(
         "msg_id",
         "reported_inv_id",
         "check_num",
         "file_ts",
         F.col("amount").alias("paid_amount"),
         F.col("currency").alias("paid_currency"),
-        "named_inv_id",
-        "inv_id",
-        "applied_amount",
-        F.coalesce("matched_by", left_over).alias("matched_by"),
-        "confidence",
+        F.when(is_open, F.col("inv_id")).alias("inv_id"),
+        F.when(is_open, F.col("applied_amount")).alias("applied_amount"),
+        F.coalesce("inv_id", "named_inv_id").alias("meant_inv_id"),
+        F.coalesce("matched_by", F.when(is_named, "id").otherwise("unmatched")).alias("matched_by"),
+        F.coalesce("confidence", F.when(is_named, 1.0)).alias("confidence"),
     )
 
 
-def _open_balances(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """What is left to pay on each open invoice, as `amount`."""
-    unsettled = open_invoices(invoices)
+def _balances(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """What the payments under its own id leave unpaid of each invoice, as `amount`."""
     paid = (
-        latest_payments(lookup(payments, unsettled.select("inv_id"), ["inv_id"], "left_semi"))
+        latest_payments(payments)
         .groupBy("inv_id", currency_code("paid_currency").alias("currency"))
         .agg(F.sum("paid_amount").alias("paid"))
     )
     return (
-        unsettled.withColumn("currency", currency_code("currency"))
+        invoices.withColumn("currency", currency_code("currency"))
         .join(paid, ["inv_id", "currency"], "left")
         .select(
             "inv_id",
             *_ACCOUNT,
             (F.col("amount") - F.coalesce("paid", F.lit(0))).cast(MONEY).alias("amount"),
+            is_code("status", "Open").alias("is_open"),
             day("due_ts").alias("day"),
             F.trunc(day("due_ts"), "month").alias("month"),
         )
@@ -186,7 +190,7 @@ def _match_amounts(cash: DataFrame, balances: DataFrame) -> DataFrame:
 
 def _match_oldest(cash: DataFrame, balances: DataFrame) -> DataFrame:
     cash = cash.where(present(*_ACCOUNT)).withColumnRenamed("amount", "paid")
-    wanted = matching(balances, cash, _ACCOUNT)
+    wanted = matching(balances.where("is_open"), cash, _ACCOUNT)
     order = [F.asc_nulls_last("day"), "inv_id"]
     queued = with_running(wanted, _ACCOUNT, order, "older", "sum", "amount").withColumn(
         "owed", (F.col("older") + F.col("amount")).cast(MONEY)

@@ -45,7 +45,7 @@ def resolve_post_confirmations(answers: DataFrame, invoices: DataFrame) -> DataF
     A reject counts only while the invoice has no other result at all. Any other answer cancels it,
     even an older one, one with a null result or one without a message id.
     """
-    in_scope = lookup(answers, invoices.select("inv_id"), ["inv_id"], "left_semi")
+    in_scope = lookup(answers, invoices.select("inv_id"), ["inv_id"], "inner")
     coded = in_scope.distinct().withColumn("result", code("result_type"))
     latest = latest_per_key(coded, ["inv_id", "result"], "msg_id")
     standing = first_per_key(latest, ["inv_id"], [is_code("result", "Reject")], ties=True)
@@ -59,10 +59,10 @@ def resolve_close_confirmations(
     """The latest payment per check of the given invoices, once for each of its load errors.
 
     Only errors of the payment's own file count, so reporting a check again clears its errors.
+    `invoices` has an `inv_id` and whatever else is to be shown next to the payments.
     """
-    in_scope = lookup(payments, invoices.select("inv_id", "amount"), ["inv_id"], "inner")
-    current = latest_payments(in_scope).select(
-        "inv_id", "amount", "check_num", *_FILE, "paid_amount", "paid_currency"
+    current = latest_payments(lookup(payments, invoices, ["inv_id"], "inner")).select(
+        *invoices.columns, "check_num", *_FILE, "paid_amount", "paid_currency"
     )
     with_errors = salted_left_join(current, errors.distinct(), ["inv_id", "file_name"])
     return with_errors.select(*current.columns, "error_message")

@@ -41,8 +41,9 @@ def resolved_close_confirmations(
 ) -> DataFrame:
     """The latest payment per forwarded overdue invoice and check, with its load errors."""
     sources = Sources.from_folder(spark, folder)
+    invoices = _forwarded_overdue(sources, config).select("inv_id", "amount")
     return messages.resolve_close_confirmations(
-        sources["close_confirmation"], sources["task_error"], _forwarded_overdue(sources, config)
+        sources["close_confirmation"], sources["task_error"], invoices
     )
 
 

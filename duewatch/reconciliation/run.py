@@ -63,9 +63,10 @@ class Reconciliation:
         )
         # Scoping by all overdue invoices, not by the requests, keeps the three feeds independent
         # of each other. Messages about invoices that were never forwarded drop out in the join.
-        answers = messages.resolve_post_confirmations(sources["post_confirmation"], self.overdue)
+        scope = self.overdue.select("inv_id")
+        answers = messages.resolve_post_confirmations(sources["post_confirmation"], scope)
         payments = messages.resolve_close_confirmations(
-            sources["close_confirmation"], sources["task_error"], self.overdue
+            sources["close_confirmation"], sources["task_error"], scope
         )
         return reconcile(requests, answers, payments, self.config)
 

@@ -11,8 +11,12 @@ from duewatch.sql_text import expand
 from tests.support import database, frame, rows
 
 
-def test_distinct_invoice_estimates_are_close(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.fixture(params=["realistic", "messy"])
+def folder(request, data_dir, messy_folder):
+    return messy_folder if request.param == "messy" else str(data_dir / "sf0.1")
+
+
+def test_distinct_invoice_estimates_are_close(spark, folder):
     sql = """
         SELECT (feed, file_ts::DATE), list(inv_id) FROM {{feed_messages}}
         WHERE inv_id IS NOT NULL AND file_ts IS NOT NULL GROUP BY ALL
@@ -26,8 +30,7 @@ def test_distinct_invoice_estimates_are_close(spark, data_dir):
             assert estimate == pytest.approx(len(set().union(*period)), rel=0.04, abs=2)
 
 
-def test_percentiles_are_waits_of_nearly_the_right_rank(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+def test_percentiles_are_waits_of_nearly_the_right_rank(spark, folder):
     sql = """
         SELECT vendor, list_sort(list(date_diff('microsecond', sent_ts, paid_ts) / 3.6e9))
         FROM {{milestones}} WHERE paid_ts >= sent_ts GROUP BY vendor

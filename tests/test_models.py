@@ -1,6 +1,8 @@
 """The models against simple baselines on later data, and on inputs with nothing to learn from."""
 
+from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -18,9 +20,9 @@ def folder(data_dir):
 
 def with_baseline(result, folder, sql):
     """The result next to what a statement over `scored` and the source tables adds to it."""
-    connection = database(folder)
-    connection.register("scored", result.toArrow())
-    return connection.execute(expand(sql)).df()
+    with database(folder) as connection:
+        connection.register("scored", result.toArrow())
+        return connection.execute(expand(sql)).df()
 
 
 def area_under_curve(scores, labels):
@@ -120,6 +122,31 @@ def test_forecast_of_a_customer_who_always_pays_on_the_due_date(spark):
     ]
 
 
+def test_models_learn_a_clear_rule_despite_odd_rows(spark, tmp_path):
+    """One carrier is always rejected at first, paid late and handed its issues; the other never."""
+    tables = defaultdict(list)
+    for number, (is_slow, sent) in enumerate(product([True, False], [200] * 30 + [40])):
+        own = dict(inv_id=f"{'slow' if is_slow else 'fast'}{number}")
+        first_answer = own | dict(file_ts=ago(sent - 1), result_type="REJECT " if is_slow else None)
+        review = own | dict(issue_category="any", reviewed_on=ago(sent))
+        tables["invoice"].append(own | dict(vendor=str(is_slow), due_ts=ago(sent - 20)))
+        tables["payment_request"] += [own | dict(file_ts=ago(sent)), own | dict(file_ts=None)] * 2
+        tables["post_confirmation"] += [first_answer, first_answer | dict(result_type="Accept")]
+        tables["post_confirmation"].append(own | dict(file_ts=ago(sent - 2), result_type="Reject"))
+        tables["close_confirmation"].append(own | dict(file_ts=ago(sent - (30 if is_slow else 15))))
+        for owner in ("Carrier" if is_slow else "Customer", None):
+            tables["overrides"].append(review | dict(owner_override=owner))
+    folder = write_tables(tmp_path, tables)
+
+    fast, slow = sorted(queries.reject_risk_model(spark, folder).collect())
+    assert (fast.rejected, slow.rejected) == (False, True)
+    assert fast.reject_probability < 0.2 and slow.reject_probability > 0.8
+    waits = queries.days_to_pay_model(spark, folder)
+    assert sorted(rows(waits, "actual_days", "predicted_days")) == [(15, 15.0), (30, 30.0)]
+    owners = rows(queries.owner_suggestion_model(spark, folder), "actual_owner", "suggested_owner")
+    assert sorted(owners) == [("carrier", "carrier"), ("customer", "customer")]
+
+
 @pytest.mark.parametrize("has_history", [False, True])
 def test_models_score_unseen_values_after_little_or_no_training(spark, tmp_path, has_history):
     sent = {"new": ago(5), "old": ago(200)} if has_history else {"new": ago(5)}
