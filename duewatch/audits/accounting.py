@@ -32,19 +32,7 @@ def audit_chains(sources: Sources) -> DataFrame:
         .groupBy("inv_id")
         .agg(F.coalesce(F.max("depth"), F.lit(_COPY)).alias("depth"))
     )
-    facts = F.create_map(
-        F.lit("bill_count"),
-        F.array("fb_id"),
-        F.lit("variant_count"),
-        F.array("company_code", "business_unit"),
-    )
-    members = lines.where(F.col("depth") == _COST).select("copy_id", F.explode(facts))
-    counts = (
-        count_members(copies, members, "inv_id", "copy_id", ["key"])
-        .groupBy("inv_id")
-        .pivot("key", ["bill_count", "variant_count"])
-        .sum("count")
-    )
+    counts = _count_bills_and_variants(copies, lines.where(F.col("depth") == _COST))
     depth = F.col("depth")
     verdict = (
         F.when(F.col("inv_nid").isNull(), "no_surrogate")
@@ -64,6 +52,22 @@ def audit_chains(sources: Sources) -> DataFrame:
     )
 
 
+def _count_bills_and_variants(copies: DataFrame, complete_lines: DataFrame) -> DataFrame:
+    """Both are counted in one pass, by giving each line's copy two members of different kinds."""
+    bill, variant = F.array("fb_id"), F.array("company_code", "business_unit")
+    both = F.create_map(F.lit(True), bill, F.lit(False), variant)
+    members = complete_lines.select("copy_id", F.explode(both).alias("is_bill", "member"))
+    is_bill, count = F.col("is_bill"), F.col("count")
+    return (
+        count_members(copies, members, "inv_id", "copy_id", ["is_bill"])
+        .groupBy("inv_id")
+        .agg(
+            F.sum(F.when(is_bill, count)).alias("bill_count"),
+            F.sum(F.when(~is_bill, count)).alias("variant_count"),
+        )
+    )
+
+
 def allocate_by_company(sources: Sources) -> DataFrame:
     """Spread each open invoice over its company codes, in proportion to their freight bills.
 
