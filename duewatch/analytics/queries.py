@@ -31,7 +31,7 @@ def exposure_by_company(
 ) -> DataFrame:
     """The reported invoices, each once, by company code and business unit, with subtotals."""
     run = Reconciliation(Sources.from_folder(spark, folder), config)
-    reported = run.reportable(run.issues).select("inv_id", "currency", "amount", "days_past_due")
+    reported = run.reportable.select("inv_id", "currency", "amount", "days_past_due")
     booked = enrich_accounting(reported.distinct(), bookings(run.sources, run.overdue))
     return exposure.exposure_by_company(booked)
 

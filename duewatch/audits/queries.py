@@ -13,13 +13,13 @@ def summary_double_counting(
 ) -> DataFrame:
     """By how much the summary overstates exposure through invoices with several rows."""
     run = Reconciliation(Sources.from_folder(spark, folder), config)
-    return coverage.double_counting(run.reportable(run.issues))
+    return coverage.double_counting(run.reportable)
 
 
 def unrouted_issues(spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN) -> DataFrame:
     """Reported issues that are on neither worklist or fit no category."""
     run = Reconciliation(Sources.from_folder(spark, folder), config)
-    return coverage.unrouted_issues(run.reportable(run.reviewed), config)
+    return coverage.unrouted_issues(run.reported_in_brief, config)
 
 
 def unreported_overdue_invoices(

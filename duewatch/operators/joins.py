@@ -24,7 +24,8 @@ def lookup(
     `rows`. It can only split a join that has its own shuffles, though: not one that shares its
     partitioning with an aggregate before it or a window after it, as when group totals are joined
     back to their rows. Null-safe keys are hashed differently from plain ones, so this join never
-    shares its partitioning with those and stays splittable.
+    shares its partitioning with those and stays splittable. Two lookups in a row on the same keys
+    do share theirs; where that matters, make the first a plain join.
     """
     renamed = {key: f"_table_{key}" for key in keys}
     matches = all_of(F.equal_null(key, other) for key, other in renamed.items())

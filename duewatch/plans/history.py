@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.plans.reports import summary_report
+from duewatch.plans.reports import summarize
 from duewatch.reconciliation.run import Reconciliation, overdue_extract
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
@@ -46,7 +46,7 @@ class SummaryHistory:
         """Store the summary of one run date, in place of any that it has."""
         with scratch_scope():
             run = Reconciliation.replay(sources, config)
-            summary = summary_report(run.reportable(run.reviewed))
+            summary = summarize(run.reported_in_brief)
             dated = summary.withColumn("run_date", F.lit(config.run_date))
             self._table.replace(dated, config.run_date.isoformat())
 

@@ -99,7 +99,7 @@ def issue_changes_between_runs(
     sources = Sources.from_folder(spark, folder)
     before = Reconciliation.replay(sources, config.on(config.run_date - _WEEK))
     after = Reconciliation.replay(sources, config)
-    return issue_changes(before.reportable(before.issues), after.reportable(after.issues))
+    return issue_changes(before.reportable, after.reportable)
 
 
 def merge_issue_register(

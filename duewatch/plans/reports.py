@@ -75,12 +75,17 @@ def single_report(report: str, sources: Sources, config: RunConfig) -> DataFrame
     """One report by name. The summary shows no accounting attributes and does without them."""
     run = Reconciliation(sources, config)
     if report == SUMMARY:
-        return summary_report(run.reportable(run.reviewed))
+        return summary_report(run.reported_in_brief)
     owner = {CUSTOMER: config.customer_label, PROVIDER: config.provider_label}[report]
     return owner_report(materialize(run.reported, "reported"), owner)
 
 
 def summary_report(reported: DataFrame) -> DataFrame:
+    """The summary of the reported rows, largest groups first."""
+    return in_reading_order(SUMMARY, summarize(reported))
+
+
+def summarize(reported: DataFrame) -> DataFrame:
     """Count and amount of the reported rows by carrier, currency, category and owner.
 
     Totals are per row: an invoice with two checks or errors counts twice. Spellings of one owner
@@ -97,7 +102,7 @@ def summary_report(reported: DataFrame) -> DataFrame:
         F.sum("invoice_cnt").alias("invoice_cnt"),
         total("invoice_amt").alias("invoice_amt"),
     )
-    return in_reading_order(SUMMARY, summary.select(*SUMMARY_HEADERS))
+    return summary.select(*SUMMARY_HEADERS)
 
 
 def owner_report(reported: DataFrame, owner: str) -> DataFrame:

@@ -16,6 +16,17 @@ from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import FEEDS
 from duewatch.storage.scratch import materialize
 
+_BRIEF = (
+    "inv_id",
+    "vendor",
+    "currency",
+    "amount",
+    "issue_category",
+    "issue_owner",
+    "days_past_due",
+    "days_since_forwarded",
+)
+
 
 class Reconciliation:
     """One run over the sources; each property is the result after a further step.
@@ -80,8 +91,7 @@ class Reconciliation:
     @cached_property
     def reviewed(self) -> DataFrame:
         """The issues after manual reviews."""
-        issues = materialize(self.issues, "issues")
-        return reviews.apply_overrides(issues, self.sources["overrides"], self.config)
+        return self._review(self.issues)
 
     @cached_property
     def bookings(self) -> DataFrame:
@@ -102,9 +112,21 @@ class Reconciliation:
         """The details that the reports show."""
         return self.details.where(rules.old_enough(self.config))
 
-    def reportable(self, issues: DataFrame) -> DataFrame:
-        """The rows of `issues` or `reviewed` that end up reported, without the later steps."""
-        return rules.apply_grace_period(issues, self.config).where(rules.old_enough(self.config))
+    @cached_property
+    def reportable(self) -> DataFrame:
+        """The `issues` that end up reported, for jobs that need neither reviews nor accounting."""
+        due = rules.apply_grace_period(self.issues, self.config)
+        return due.where(rules.old_enough(self.config))
+
+    @cached_property
+    def reported_in_brief(self) -> DataFrame:
+        """The `reported` rows without texts and accounting attributes: enough for a summary."""
+        due = rules.apply_grace_period(self._review(self.issues.select(*_BRIEF)), self.config)
+        return due.where(rules.old_enough(self.config))
+
+    def _review(self, issues: DataFrame) -> DataFrame:
+        stored = materialize(issues, "issues")
+        return reviews.apply_overrides(stored, self.sources["overrides"], self.config)
 
 
 def overdue_extract(sources: Sources, last_run_date: date) -> Sources:

@@ -47,5 +47,5 @@ class OverdueSummary(StreamJob):
         rows = KeyedTable(self._spark, folder, _ROW_SCHEMA, ["inv_id"])
         news = messages if rows.labels() else history
         run = Reconciliation.touched_by(news, received, self._config)
-        rows.upsert(run.reportable(run.reviewed), label, replacing=rows.read(keys_of=messages))
+        rows.upsert(run.reported_in_brief, label, replacing=rows.read(keys_of=messages))
         self._reports.publish({SUMMARY: summary_report(rows.read())}, self._config)

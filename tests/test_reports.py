@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duewatch import Reconciliation, ReportStore, payment_visibility, publish_reports
+from duewatch import Reconciliation, ReportStore, Sources, payment_visibility, publish_reports
+from duewatch.audits.coverage import unreported_invoices, unrouted_issues
 from duewatch.config import PINNED_RUN
 from duewatch.plans.export import WorklistExport
-from duewatch.plans.reports import CUSTOMER, PROVIDER, SUMMARY
+from duewatch.plans.reports import CUSTOMER, PROVIDER, SUMMARY, owner_report, summary_report
 from tests.support import ago, bag, make_sources, rows
 
 NEXT_RUN = PINNED_RUN.on(date(2024, 2, 2))
@@ -75,6 +76,19 @@ def test_empty_worklist_is_stored_as_one_placeholder_under_its_headers(store):
     assert dict(store.current().table(SUMMARY).dtypes)["Invoice Amt"] == "decimal(19,4)"
 
 
+def test_every_overdue_invoice_and_reported_row_is_accounted_for(spark, messy_folder):
+    run = Reconciliation(Sources.from_folder(spark, messy_folder), PINNED_RUN)
+    reported = rows(run.reported, "inv_id")
+    unreported = rows(unreported_invoices(run.overdue, run.issues, PINNED_RUN), "inv_id")
+    assert sorted([*set(reported), *unreported]) == sorted(rows(run.overdue, "inv_id"))
+
+    counted = sum(count for (count,) in rows(summary_report(run.reported), "invoice_cnt"))
+    listed = sum(owner_report(run.reported, owner).count() for owner in PINNED_RUN.owners)
+    unrouted = rows(unrouted_issues(run.reported, PINNED_RUN), "reason", "row_count")
+    unlisted = sum(count for reason, count in unrouted if reason != "no_category")
+    assert len(reported) == counted == listed + unlisted
+
+
 def test_publishing_replaces_everything_and_defaults_to_today(spark, store, tmp_path):
     started = date.today()
     publish_reports(spark, make_sources(spark), str(tmp_path))
