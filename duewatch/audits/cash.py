@@ -6,7 +6,8 @@ The evidence is tried from strong to weak, and what one rule matches is out of p
 2. 'carrier_amount_month', 'carrier_amount': the other lines of the check show whom it paid, and
    that carrier has a balance of just this amount, if possible due in the month of payment.
 3. 'amount': the check shows no carrier, but some balance has just this amount.
-4. 'oldest_first': the payment is the sum of the carrier's oldest few open balances.
+4. 'same_due_day', 'oldest_first': the payment is the sum of all the carrier's open balances that
+   are due on one day, or of its oldest few.
 
 Invoices that were closed without a known payment compete too. Most stray payments were meant for
 one of those, and would otherwise be assigned to an open invoice that happens to cost the same.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.codes import currency_code, is_code
 from duewatch.functions.identifiers import forwarded_id, repaired_id
 from duewatch.functions.logic import present
-from duewatch.functions.money import MONEY
+from duewatch.functions.money import MONEY, total
 from duewatch.functions.times import day
 from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup, matching
@@ -54,6 +55,7 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         "carrier_amount_month": partial(_pair_up, [*_ACCOUNT, "amount", "month"]),
         "carrier_amount": partial(_pair_up, [*_ACCOUNT, "amount"]),
         "amount": _match_amounts,
+        "same_due_day": _match_due_days,
         "oldest_first": _match_oldest,
     }
     matches = _found_by("id", _match_ids(cash, balances))
@@ -188,6 +190,17 @@ def _match_amounts(cash: DataFrame, balances: DataFrame) -> DataFrame:
     return _pair_up(["currency", "amount"], cash.where(~present("vendor")), balances)
 
 
+def _match_due_days(cash: DataFrame, balances: DataFrame) -> DataFrame:
+    due_day = [*_ACCOUNT, "day"]
+    members = matching(balances.where(F.col("is_open") & present(*due_day)), cash, _ACCOUNT)
+    # A day's balances take part as one, under the id of its first invoice.
+    days = members.groupBy(*due_day).agg(F.min("inv_id"), total("amount"))
+    days = materialize(days.toDF(*due_day, "inv_id", "amount"), "due-days")
+    paid = _pair_up([*_ACCOUNT, "amount"], cash, days).toDF(*_MATCH).join(days, "inv_id")
+    settled = lookup(members, paid.select(*due_day, "payment_id", "confidence"), due_day, "inner")
+    return settled.select("payment_id", "inv_id", "amount", "confidence")
+
+
 def _match_oldest(cash: DataFrame, balances: DataFrame) -> DataFrame:
     cash = cash.where(present(*_ACCOUNT)).withColumnRenamed("amount", "paid")
     wanted = matching(balances.where("is_open"), cash, _ACCOUNT)

@@ -88,7 +88,7 @@ def bag(result: DataFrame, *columns: str) -> Counter:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection
 
 
