@@ -24,7 +24,7 @@ def count_members(
         members: `group` and the columns that identify a member, among them those in `by`.
     """
     member = [name for name in members.columns if name != group]
-    shared = links.groupBy(group).count().where(F.col("count") > 1)
+    shared = materialize(links.groupBy(group).count().where(F.col("count") > 1), "shared-groups")
     pooled = materialize(lookup(members, shared, [group], "left_semi").distinct(), "shared-members")
     sized = lookup(links, pooled.groupBy(group).count(), [group], "inner")
     largest = first_per_key(sized, [owner], [F.desc("count"), group]).select(owner, group)
