@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewatch.config import RunConfig
@@ -94,7 +95,7 @@ class StreamJob(ABC):
                 batch.write.parquet(path)
                 merge(self._spark.read.schema(batch.schema).parquet(path), batch_label(batch_id))
 
-        return stream.writeStream.foreachBatch(handle)
+        return stream.writeStream.outputMode("update").foreachBatch(handle)
 
     def _logging(
         self, stream: DataFrame, merge: Callable[[DataFrame, DataFrame, str], None]
@@ -111,6 +112,21 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(handle)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates`, an aggregate merges the copies of a row before they are shuffled. In a
+    stream the current timestamp is that of the batch, and is the same when a batch is repeated.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a batch's change to a table is stored."""
     return f"batch-{batch_id}"

@@ -15,7 +15,7 @@ from duewatch.operators.joins import lookup
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import FEEDS
 from duewatch.storage.tables import KeyedTable, SnapshotTable
-from duewatch.streaming.job import StreamJob, batch_label
+from duewatch.streaming.job import StreamJob, batch_label, first_sightings
 
 
 class FeedVolume(StreamJob):
@@ -110,11 +110,10 @@ class CarrierRejectRate(StreamJob):
         return SnapshotTable(self._spark, f"{self._target}/rates", schema)
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
-        new_answers = (
+        new_answers = first_sightings(
             sources["post_confirmation"]
             .where(present("inv_id", "msg_id", "file_ts"))
             .select("inv_id", "msg_id", "file_ts", code("result_type").alias("result"))
-            .dropDuplicates()
         )
         carriers = sources["invoice"].where(present("vendor")).select("inv_id", "vendor")
 

@@ -12,7 +12,7 @@ from duewatch.reconciliation.rules import load_error_owner
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
 from duewatch.storage.tables import PartitionedTable
-from duewatch.streaming.job import StreamJob
+from duewatch.streaming.job import StreamJob, first_sightings
 
 
 class PaymentLedger(StreamJob):
@@ -43,11 +43,8 @@ class PaymentLedger(StreamJob):
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
         reports = sources["close_confirmation"]
         usable = present("inv_id", "file_ts", "paid_amount")
-        new_payments = (
-            reports.where(usable)
-            .select("inv_id", "check_num", "file_ts", "paid_amount", "paid_currency")
-            .dropDuplicates()
-        )
+        content = ["inv_id", "check_num", "file_ts", "paid_amount", "paid_currency"]
+        new_payments = first_sightings(reports.where(usable).select(*content))
         known = sources["invoice"].select("inv_id", F.lit(True).alias("known_invoice"), "vendor")
 
         def append(payments: DataFrame, label: str) -> None:

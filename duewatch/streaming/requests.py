@@ -14,7 +14,7 @@ from duewatch.reconciliation.messages import latest_requests
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
 from duewatch.storage.tables import KeyedTable
-from duewatch.streaming.job import StreamJob
+from duewatch.streaming.job import StreamJob, first_sightings
 
 _REQUEST = ("inv_id", "msg_id", "file_ts")
 
@@ -98,7 +98,7 @@ class ResendBursts(StreamJob):
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
         requests = sources["payment_request"].where(present(*_REQUEST)).select(*_REQUEST)
-        return {"bursts": self._merging(requests.dropDuplicates(), self._merge)}
+        return {"bursts": self._merging(first_sightings(requests), self._merge)}
 
     def _merge(self, new_requests: DataFrame, label: str) -> None:
         # Counts are added up, so a batch that is repeated after a stop must not count again.
