@@ -46,7 +46,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
     Spark never splits the optional side of an outer join, so the right rows are salted instead. A
     left row is copied only for the salts that its key really has, which makes the copies no more
-    than the result rows and leaves an unmatched row single.
+    than the result rows and leaves an unmatched row single. `right` is read twice.
     """
     salted = right.withColumn(_SALT, F.pmod(F.xxhash64(*right.columns), F.lit(_SALTS)))
     salts_in_use = salted.select(*keys, _SALT).distinct()
