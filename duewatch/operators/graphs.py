@@ -1,7 +1,7 @@
 """Reachability and connected components as repeated joins.
 
 Both run to the end, however many passes that takes. Each pass is written to scratch space, so the
-plans stay short and a lost executor costs only part of one pass.
+plans stay short and a lost executor costs only part of one pass. Only the result stays there.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup, matching
-from duewatch.storage.scratch import materialize, scratch_folder
+from duewatch.storage.scratch import materialize, materialize_result, scratch_folder
 
 
 def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,6 +20,10 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
         roots: Ids in a column `root`.
         links: `parent` and `child`; repeats, self-links and cycles are allowed.
     """
+    return materialize_result(roots.sparkSession, lambda: _reach(roots, links), "descendants")
+
+
+def _reach(roots: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links.where(F.col("parent") != F.col("child")).distinct(), "links")
     starts = roots.select("root", F.col("root").alias("parent"), F.lit(0).alias("hops"))
     # Most nodes are leaves. The search walks only through the others and adds the last hop once.
@@ -63,8 +67,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Args:
         edges: Undirected edges in the columns `node` and `neighbour`.
     """
-    turned = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    graph = _without_loops(edges.select("node", "neighbour").unionByName(turned))
+    return materialize_result(edges.sparkSession, lambda: _contract(edges), "components")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    graph = _without_loops(edges.select(F.inline(F.array(F.struct("node", "neighbour"), turned))))
     merges = []
     for seed in count():
         leader = F.least(_priority("node", seed), F.min(_priority("neighbour", seed)))["id"]
@@ -78,7 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = merges.pop()
     while merges:
         final = _follow(merges.pop(), "leader", final)
-    final = materialize(final, "components")
+    final = materialize(final, "merged")
     smallest = final.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(final, smallest, ["leader"], "inner").drop("leader")
 

@@ -1,7 +1,7 @@
 """Scratch space on shared storage, for intermediate results that must outlive an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -31,10 +31,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage without tying the result to any executor. Being Parquet, the table also
     lets each reader prune columns and gives the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what `build` returns, and give back all other scratch space that it takes."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _store(build(), folder)
 
 
 @contextmanager
@@ -48,6 +54,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -55,5 +66,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="duewatch-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "duewatch").path)
     return context.getCheckpointDir()
