@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.bpe import BytePairCodec
 from duewatch.llm.columns import single_spaced
+from duewatch.llm.embeddings import near_duplicate_vectors
+from duewatch.llm.language import TextModel, document_evidence, identify_languages, page_evidence
+from duewatch.llm.minhash import near_duplicates
+from duewatch.llm.mixing import mixing_schedule
+from duewatch.llm.quality import judge_quality
+from duewatch.llm.shingles import Likeness
 from duewatch.llm.spans import tokenizer_file
 from duewatch.llm.substrings import remove_repeated_passages
 from duewatch.llm.token_counts import UnigramVocabulary, token_count
 from duewatch.llm.token_files import read_token_files, write_token_files
+from duewatch.llm.toxicity import ToxicityModel, toxicity
 from duewatch.storage.scratch import scratch_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -67,3 +74,51 @@ def unigram_token_counts(
     return read_table(spark, folder).select(
         "doc_id", "source", "lang", token_count(spark, vocabulary, "text").alias("n_tokens")
     )
+
+
+def page_and_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page and every document; a row has one of the two ids."""
+    docs, pages = read_table(spark, folder), read_table(spark, folder, "pages")
+    absent = F.lit(None).cast("long")
+    evidence = page_evidence(pages, F.struct(absent.alias("doc_id"), "page_id")).union(
+        document_evidence(docs, F.struct("doc_id", absent.alias("page_id")))
+    )
+    return identify_languages(evidence, TextModel.fit(docs)).select("key.*", "*").drop("key")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder)
+    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    return docs.select("doc_id", toxicity(spark, model, "text").alias("found")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.size("found.offences").alias("n_offending_sentences"),
+        F.get("found.offences.sentence", 0).alias("first_offending_sentence"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's base measures, whether it is kept, and its probability of being good."""
+    return judge_quality(read_table(spark, folder)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "quality"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of vectors that are linked by a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def temperature_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of documents that make up an evened-out mix of the sources."""
+    return mixing_schedule(read_table(spark, folder)).drop("key")
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their 5-word shingles."""
+    return near_duplicates(read_table(spark, folder), Likeness(percent=85))
