@@ -29,13 +29,18 @@ from duewatch.llm.tasks import sliced_udf
 from duewatch.llm.words import Words, hash_bytes, is_space
 
 _RESULT = "score double, offences array<struct<start:long,sentence:string,score:double>>"
-_STEM_BYTES = (3, 4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _HARMLESS = -12.0
 
+# A toxic document often has several insults, of which the commonest would explain the others away.
+# So each step hides this share of its sentences, and a ridge spreads weight over a word's stems.
+_DROPOUT = 0.2
+_RIDGE = 8.0
+
 
 class _Sentences(NamedTuple):
-    """Texts as lists of sentences, those as lists of words, and the features of distinct words."""
+    """Texts as lists of sentences, those as sets of words, and the features of distinct words."""
 
     texts: pa.Array
     per_text: np.ndarray
@@ -64,8 +69,11 @@ class _Sentences(NamedTuple):
             hash_bytes(letters, bounds[:-1], sizes) + np.uint64(kind)
             for kind, sizes in enumerate(lengths)
         ]
-        per_text, numbers = np.searchsorted(edges, text_bounds), encoded.indices.to_numpy()
-        return cls(sentences, per_text, numbers, words.bounds, np.stack(features))
+        uses = np.sort(owners_of(words.bounds) << 32 | encoded.indices.to_numpy())
+        uses = uses[run_bounds(uses)[:-1]]
+        per_text = np.searchsorted(edges, text_bounds)
+        per_sentence = np.searchsorted(uses, np.arange(len(edges)) << 32)
+        return cls(sentences, per_text, uses & 0xFFFFFFFF, per_sentence, np.stack(features))
 
 
 @dataclass(frozen=True)
@@ -83,8 +91,8 @@ class ToxicityModel:
         labels: DataFrame,
         docs_per_label: int = 2000,
         bytes_per_label: int = 4 << 20,
-        max_features: int = 4096,
-        penalty: float = 0.1,
+        max_features: int = 1024,
+        penalty: float = 12.0,
     ) -> "ToxicityModel":
         """Learn from a random sample of each label's documents, within the two bounds.
 
@@ -93,7 +101,7 @@ class ToxicityModel:
         Args:
             labels: `doc_id` and `toxic`, which is 0, 1 or null for unknown.
             max_features: How many of the words and stems most tied to the label are considered.
-            penalty: The cost of a unit of weight; it leaves most weights at zero.
+            penalty: How much the doubt about a feature counts against giving it weight.
         """
         known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
         sample = labelled_sample(docs, known, 2, docs_per_label, bytes_per_label)
@@ -101,9 +109,9 @@ class ToxicityModel:
         if not is_toxic.any():
             return cls(np.zeros(0, np.uint64), np.zeros(0), 3 * _HARMLESS)
         sentences = _Sentences.of(sample["text"])
-        features = _telling_features(sentences, is_toxic, max_features)
-        weights, bias = _fit_noisy_or(sentences, is_toxic, features, penalty)
-        return cls(features[weights > 0], weights[weights > 0], bias)
+        features, doubts = _telling_features(sentences, is_toxic, max_features)
+        weights = _fit_noisy_or(sentences, is_toxic, features, penalty * doubts)
+        return cls(features[weights > 0], weights[weights > 0], _HARMLESS)
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """The score and offending sentences of each text."""
@@ -153,28 +161,41 @@ def _places(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.where(np.append(features, np.uint64(0))[places] == hashes, places, len(features))
 
 
-def _telling_features(sentences: _Sentences, is_toxic: np.ndarray, count: int) -> np.ndarray:
-    """The features of at least two toxic documents that are most surely commoner in those."""
+def _telling_features(
+    sentences: _Sentences, is_toxic: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are most surely commoner in toxic documents, and doubts about them.
+
+    A surprise is the log-likelihood ratio against the feature having nothing to do with the label.
+    A feature is doubtful if that is small, or if it is common in clean documents too.
+    """
     documents = owners_of(sentences.per_sentence[sentences.per_text])
     share = is_toxic.sum() / (len(is_toxic) + 1)
-    found, surprises = [], []
+    found = []
     for of_words in sentences.features:
         features, numbers = np.unique(of_words, return_inverse=True)
         pairs = np.sort(numbers[sentences.words] * len(is_toxic) + documents)
         numbers, holders = np.divmod(pairs[run_bounds(pairs)[:-1]], len(is_toxic))
         in_all, in_toxic = np.bincount(numbers), np.bincount(numbers, is_toxic[holders])
-        surprise = (in_toxic - share * in_all) / np.sqrt(in_all * share * (1 - share))
-        is_telling = (in_toxic >= 2) & (surprise > 1)
-        found.append(features[is_telling])
-        surprises.append(surprise[is_telling])
-    best = np.argsort(-np.concatenate(surprises), kind="stable")[:count]
-    return np.sort(np.concatenate(found)[best])
+        outcomes = [(in_toxic, share * in_all), (in_all - in_toxic, (1 - share) * in_all)]
+        surprise = sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in outcomes)
+        is_telling = (in_toxic >= 2) & (in_toxic > share * in_all) & (surprise > 1)
+        found.append([column[is_telling] for column in (features, surprise, in_all - in_toxic)])
+    features, surprises, in_clean = map(np.concatenate, zip(*found))
+    best = np.argsort(-surprises, kind="stable")[:count]
+    best = best[np.argsort(features[best])]
+    return features[best], 1 / surprises[best] + 10 * in_clean[best] / (1 + (~is_toxic).sum())
 
 
 def _fit_noisy_or(
-    sentences: _Sentences, is_toxic: np.ndarray, features: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias of least penalised log-loss, by projected Adam steps."""
+    sentences: _Sentences, is_toxic: np.ndarray, features: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    """Non-negative weights of least penalised log-loss, by projected Adam steps.
+
+    Weights are fitted as shares of the bias that they have to overcome. That bias starts mild and
+    is tightened, since no gradient would get through it at first. A leak is fitted along with them,
+    to take the blame for toxic labels that no sentence accounts for.
+    """
     holders, numbers = [], []
     for places in _places(sentences.features, features):
         words = np.flatnonzero(places[sentences.words] < len(features))
@@ -183,23 +204,23 @@ def _fit_noisy_or(
     telling, holders = np.unique(np.concatenate(holders), return_inverse=True)
     numbers = np.concatenate(numbers)
     documents = np.searchsorted(sentences.per_text, telling, side="right") - 1
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        evidence = np.bincount(holders, weights[numbers], len(telling))
-        hazard = np.bincount(documents, _hazards(evidence, bias), len(is_toxic))
-        hazard = np.minimum(hazard + np.logaddexp(0, bias), 50)
-        by_hazard = np.where(is_toxic, -1 / np.expm1(hazard), 1.0)
-        by_sentence = by_hazard[documents] / (1 + np.exp(-evidence - bias))
-        by_leak = (by_hazard.sum() - by_hazard[documents].sum()) / (1 + np.exp(-bias))
-        by_weight = np.bincount(numbers, by_sentence[holders], len(features)) + penalty
-        return np.append(by_weight, by_sentence.sum() + by_leak)
-
-    values = np.append(np.zeros(len(features)), _HARMLESS / 2)
+    chance = np.random.default_rng(0)
+
+    def gradient(shares: np.ndarray, leak: float, bias: float) -> np.ndarray:
+        evidence = -bias * np.bincount(holders, shares[numbers], len(telling))
+        is_seen = ~is_toxic[documents] | (chance.random(len(telling)) >= _DROPOUT)
+        hazard = np.bincount(documents, is_seen * _hazards(evidence, bias), len(is_toxic))
+        by_hazard = np.where(is_toxic, -1 / np.expm1(np.minimum(hazard + np.exp(leak), 50)), 1.0)
+        by_sentence = -bias * is_seen * by_hazard[documents] / (1 + np.exp(-evidence - bias))
+        by_share = np.bincount(numbers, by_sentence[holders], len(features))
+        return np.append(by_share + penalties + _RIDGE * shares, by_hazard.sum() * np.exp(leak))
+
+    values = np.append(np.zeros(len(features)), _HARMLESS / 3)
     lowest = np.append(np.zeros(len(features)), _HARMLESS)
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step, rate in enumerate(np.linspace(0.3, 0.01, 300), start=1):
-        slope = gradient(values[:-1], values[-1])
+    for step, done in enumerate(np.linspace(0, 1, 300, endpoint=False), start=1):
+        slope = gradient(values[:-1], values[-1], _HARMLESS * min(1 / 3 + done, 1))
         mean, square = 0.8 * mean + 0.2 * slope, 0.9 * square + 0.1 * slope**2
-        move = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + penalty)
-        values = np.maximum(values - rate * move, lowest)
-    return values[:-1], float(values[-1])
+        move = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 0.4)
+        values = np.maximum(values - 0.06 * (1 - done) * move, lowest)
+    return -_HARMLESS * values[:-1]
