@@ -22,6 +22,11 @@ def is_code(column: Column | str, value: str) -> Column:
     return F.equal_null(code(column), F.lit(value.rstrip(" ").lower()))
 
 
+def is_any_code(column: Column | str, values: Iterable[str]) -> Column:
+    """Whether the column holds one of these codes; false, not null, for a null."""
+    return any_of(is_code(column, value) for value in values)
+
+
 def respell(column: Column, spellings: Iterable[str]) -> Column:
     """Give known codes their standard spelling and leave other values as written."""
     return F.coalesce(*(F.when(is_code(column, known), known) for known in spellings), column)

@@ -14,6 +14,12 @@ def midnight(of: date) -> Column:
     return F.lit(of.isoformat()).cast("timestamp_ntz")
 
 
+def months_before(of: date, months: int) -> date:
+    """The first day of the month that lies so many months before a day's own."""
+    year, month = divmod(12 * of.year + of.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
+
 def day(column: str) -> Column:
     """The calendar day of a timestamp."""
     return F.to_date(column)

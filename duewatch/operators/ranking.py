@@ -14,7 +14,11 @@ _RANK = "_rank"
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, ties: bool = False
+    rows: DataFrame,
+    keys: Sequence[Column | str],
+    order: Sequence[Column | str],
+    *,
+    ties: bool = False,
 ) -> DataFrame:
     """The row that sorts first within each key or, with `ties`, all rows that sort first."""
     rank = F.rank() if ties else F.row_number()
@@ -23,7 +27,7 @@ def first_per_key(
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: str, *, ties: bool = True
+    rows: DataFrame, keys: Sequence[Column | str], order_by: str, *, ties: bool = True
 ) -> DataFrame:
     """The rows with the greatest `order_by` within each key; a null is older than any value."""
     return first_per_key(rows, keys, [F.desc_nulls_last(order_by)], ties=ties)

@@ -11,6 +11,9 @@ from duewatch.functions.logic import present
 from duewatch.functions.times import midnight
 from duewatch.operators.joins import matching
 
+# The statuses in which an invoice is still owed to its carrier, and those in which it is not.
+OWED, SETTLED = ("Open", "Hold"), ("Closed", "Void")
+
 
 def open_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices that have not been closed, voided or put on hold."""

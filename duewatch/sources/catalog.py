@@ -34,9 +34,12 @@ class Sources:
         return cls(lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: str) -> "Sources":
-        """Tables or views of one database in the session's catalog."""
-        return cls(lambda table: spark.table(f"{database}.{table}"))
+    def from_database(cls, spark: SparkSession, database: str, **elsewhere: str) -> "Sources":
+        """Tables or views of a database in the session's catalog.
+
+        A table that is kept in another database is named with it, as in `overrides="reporting"`.
+        """
+        return cls(lambda table: spark.table(f"{elsewhere.get(table, database)}.{table}"))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.sources.catalog import Sources
 from duewatch.sources.profile import profile_columns, profile_links
-from duewatch.sources.schemas import SCHEMAS
+from duewatch.sources.schemas import DAILY_TABLES
 
 
 def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check all sources against their declared schemas and show how complete each column is."""
     sources = Sources.from_folder(spark, folder)
-    return profile_columns({table: sources[table] for table in SCHEMAS})
+    return profile_columns({table: sources[table] for table in DAILY_TABLES})
 
 
 def dangling_ids(spark: SparkSession, folder: str) -> DataFrame:

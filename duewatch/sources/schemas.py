@@ -1,8 +1,8 @@
 """Declared schemas of the source tables, and the check that an input fits its schema.
 
-Only these keys are relied on: `inv_id` in `invoice` and `invoice_ext`, `fb_id` in `freight_bill`
-and `owner_key` in `owners`. Any other column may be null, any other table may repeat rows, and any
-id may lead nowhere.
+Only these keys are relied on: `inv_id` in `invoice` and `invoice_ext`, `fb_id` in `freight_bill`,
+`owner_key` in `owners` and `change_id` in `status_change`. Any other column may be null, any other
+table may repeat rows, and any id may lead nowhere.
 """
 
 from datetime import date
@@ -78,8 +78,12 @@ SCHEMAS = {
     ),
     "cost_element": _schema(fb_id=_TEXT, company_code=_TEXT),
     "owners": _schema(owner_key=_TEXT, owner_name=_TEXT),
+    "status_change": _schema(change_id=_ID, inv_id=_TEXT, status=_TEXT, changed_ts=_TIME),
 }
 
+# What every delivery holds. The status log is needed only for month-end and archiving jobs.
+DAILY_TABLES = tuple(table for table in SCHEMAS if table != "status_change")
+
 # The message feeds, in the order in which an invoice passes them: EDI 810, 824A and 824B.
 FEEDS = ("payment_request", "post_confirmation", "close_confirmation")
 

@@ -159,4 +159,13 @@ def messy_tables(seed: int, invoice_count: int = 240) -> Tables:
             dict(owner_key=key, owner_name=pick(["A rather long name of an owner", "Short"]))
             for key in ("100-1", "1002", " 100", "200")
         ],
+        "status_change": [
+            dict(
+                change_id=change_id,
+                inv_id=invoice_id(),
+                status=pick(["Open", "OPEN ", " Open", "Hold", "Closed", "closed ", "Void"]),
+                changed_ts=moment(),
+            )
+            for change_id in range(3 * invoice_count)
+        ],
     }
