@@ -7,10 +7,11 @@ The evidence is tried from strong to weak, and what one rule matches is out of p
    that carrier has a balance of just this amount, if possible due in the month of payment.
 3. 'amount': the check shows no carrier, but some balance has just this amount.
 4. 'same_due_day', 'oldest_first': the payment is the sum of all the carrier's open balances that
-   are due on one day, or of its oldest few.
+   are due on one day, or of the oldest few that earlier payments have left.
 
 Invoices that were closed without a known payment compete too. Most stray payments were meant for
 one of those, and would otherwise be assigned to an open invoice that happens to cost the same.
+Void invoices were never owed, so only an id can point to them.
 
 No rule compares all payments with all invoices. Each is an equi-join on amounts or their sums.
 """
@@ -30,9 +31,10 @@ from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup, matching
 from duewatch.operators.ordered import with_running
 from duewatch.operators.ranking import first_per_key
+from duewatch.operators.temporal import as_of_join
 from duewatch.reconciliation.invoices import index_by
 from duewatch.reconciliation.messages import latest_payments
-from duewatch.storage.scratch import materialize
+from duewatch.storage.scratch import materialize, materialize_result
 
 # The last digits of an id identify the invoice even when its prefix is wrong.
 _SERIAL_LENGTH = 12
@@ -46,8 +48,13 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
     If that invoice is open and has a balance, the payment is assigned to it: it is then also in
     `inv_id`, with an `applied_amount` that never exceeds the balance. `matched_by` names the rule,
-    or is 'unmatched', and `confidence` is 1 over the number of equally good choices.
+    or is 'unmatched', and `confidence` is 1 over the number of equally good choices. Negative rows
+    are listed as 'fee'; like rows without an amount, they are applied to nothing.
     """
+    return materialize_result(payments.sparkSession, partial(_match, payments, invoices), "matched")
+
+
+def _match(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     cash = materialize(_unapplied_payments(payments, invoices), "cash")
     balances = materialize(_balances(payments, invoices), "balances")
 
@@ -58,13 +65,13 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         "same_due_day": _match_due_days,
         "oldest_first": _match_oldest,
     }
-    matches = _found_by("id", _match_ids(cash, balances))
-    anonymous = cash.where(~present("named_inv_id"))
+    paid_in = cash.where(F.col("amount") > 0)
+    matches = _found_by("id", _match_ids(paid_in, balances))
+    anonymous, owed = paid_in.where(~present("named_inv_id")), balances.where(~F.col("is_void"))
     for name, rule in rules.items():
-        cash_left = anonymous.join(matches, "payment_id", "left_anti")
-        balances_left = balances.join(matches, "inv_id", "left_anti")
-        matches = matches.unionByName(_found_by(name, rule(cash_left, balances_left)))
+        matches = matches.unionByName(_found_by(name, rule(*_left_over(anonymous, owed, matches))))
 
+    otherwise = F.when(F.col("amount") < 0, "fee").when(present("named_inv_id"), "id")
     is_open, is_named = F.col("is_open"), present("named_inv_id")
     assigned = matches.join(balances.select("inv_id", "is_open"), "inv_id")
     return cash.join(assigned, "payment_id", "left").select(
@@ -77,7 +84,7 @@ def match_unapplied_cash(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         F.when(is_open, F.col("inv_id")).alias("inv_id"),
         F.when(is_open, F.col("applied_amount")).alias("applied_amount"),
         F.coalesce("inv_id", "named_inv_id").alias("meant_inv_id"),
-        F.coalesce("matched_by", F.when(is_named, "id").otherwise("unmatched")).alias("matched_by"),
+        F.coalesce("matched_by", otherwise, F.lit("unmatched")).alias("matched_by"),
         F.coalesce("confidence", F.when(is_named, 1.0)).alias("confidence"),
     )
 
@@ -97,6 +104,7 @@ def _balances(payments: DataFrame, invoices: DataFrame) -> DataFrame:
             *_ACCOUNT,
             (F.col("amount") - F.coalesce("paid", F.lit(0))).cast(MONEY).alias("amount"),
             is_code("status", "Open").alias("is_open"),
+            is_code("status", "Void").alias("is_void"),
             day("due_ts").alias("day"),
             F.trunc(day("due_ts"), "month").alias("month"),
         )
@@ -115,15 +123,18 @@ def _unapplied_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         "file_ts",
         "file_name",
     )
-    # Only the first file that reports a payment counts; later ones repeat it.
-    same = ["reported_inv_id", "check_num", "amount", "currency"]
+    # Only the first file that reports a payment counts; later ones repeat it. Without a check
+    # number, nothing but an equal time shows that two rows are the same payment.
+    time_if_no_check = F.when(~present("check_num"), F.col("file_ts"))
+    same = ["reported_inv_id", "check_num", "amount", "currency", time_if_no_check]
     first_file = [F.asc_nulls_last("file_ts"), F.asc_nulls_last("file_name")]
-    cash = first_per_key(unknown.where(F.col("amount") > 0).distinct(), same, first_file, ties=True)
+    cash = first_per_key(unknown.distinct(), same, first_file, ties=True)
+    content = F.to_json(F.array(*(F.col(name).cast("string") for name in unknown.columns)))
     cash = materialize(cash, "unknown-payments")
     return (
         cash.transform(lookup, _payees(cash, payments, invoices), ["check_num"])
         .transform(lookup, _named_invoices(cash, invoices), ["reported_inv_id"])
-        .withColumn("payment_id", F.sha2(F.to_json(F.struct("msg_id", *same)), 256))
+        .withColumn("payment_id", F.sha2(content, 256))
         .withColumns({"day": day("file_ts"), "month": F.trunc(day("file_ts"), "month")})
     )
 
@@ -202,21 +213,56 @@ def _match_due_days(cash: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def _match_oldest(cash: DataFrame, balances: DataFrame) -> DataFrame:
-    cash = cash.where(present(*_ACCOUNT)).withColumnRenamed("amount", "paid")
-    wanted = matching(balances.where("is_open"), cash, _ACCOUNT)
-    order = [F.asc_nulls_last("day"), "inv_id"]
-    queued = with_running(wanted, _ACCOUNT, order, "older", "sum", "amount").withColumn(
-        "owed", (F.col("older") + F.col("amount")).cast(MONEY)
+    """Settle each carrier's oldest balances again and again, until no payment fits any more."""
+    cash = materialize(cash.where(present(*_ACCOUNT)), "queued-cash")
+    balances = materialize(matching(balances.where("is_open"), cash, _ACCOUNT), "queued-balances")
+    matches = latest = materialize(_match_series(cash, balances), "series")
+    while not latest.isEmpty():
+        latest = materialize(_match_series(*_left_over(cash, balances, matches)), "series")
+        matches = matches.unionByName(latest)
+    return matches
+
+
+def _match_series(cash: DataFrame, balances: DataFrame) -> DataFrame:
+    """Lay the running sum of a carrier's payments along that of its balances.
+
+    The series starts with the first payment that equals the oldest few balances. From there on, a
+    payment that begins and ends where balances do settles those in between.
+    """
+
+    def queued(rows: DataFrame, tie_breaker: str) -> DataFrame:
+        order = [F.asc_nulls_last("day"), tie_breaker]
+        placed = with_running(rows, _ACCOUNT, order, "start", "sum", "amount")
+        return placed.withColumn("end", F.col("start") + F.col("amount"))
+
+    owed, paid = queued(balances, "inv_id"), queued(cash, "payment_id")
+    owed = materialize(owed.select(*_ACCOUNT, "inv_id", "amount", "start", "end"), "owed")
+
+    def fitting(rows: DataFrame, own: str, edge: str) -> DataFrame:
+        edges = owed.select(*_ACCOUNT, F.col(edge).alias(own))
+        return rows.join(edges, [*_ACCOUNT, own], "left_semi")
+
+    origins = fitting(paid, "amount", "end").groupBy(*_ACCOUNT).agg(F.min("start").alias("origin"))
+    series = lookup(paid, origins, _ACCOUNT, "inner").select(
+        *_ACCOUNT,
+        "payment_id",
+        (F.col("start") - F.col("origin")).alias("paid_from"),
+        (F.col("end") - F.col("origin")).alias("paid_to"),
     )
-    sums = queued.select(*_ACCOUNT, F.col("owed").alias("paid"))
-    # The oldest invoices can be paid only once, so one payment per carrier and currency gets them.
-    winners = first_per_key(cash.join(sums, [*_ACCOUNT, "paid"]), _ACCOUNT, ["day", "payment_id"])
+    aligned = fitting(fitting(series, "paid_from", "start"), "paid_to", "end")
     return (
-        lookup(queued, winners.select(*_ACCOUNT, "payment_id", "paid"), _ACCOUNT, "inner")
-        .where(F.col("owed") <= F.col("paid"))
-        .select("payment_id", "inv_id", "amount", F.lit(1.0))
+        as_of_join(owed, aligned, _ACCOUNT, "start", "paid_from")
+        .where(F.col("end") <= F.col("paid_to"))
+        .select("payment_id", "inv_id", "amount", F.lit(1.0).alias("confidence"))
     )
 
 
+def _left_over(
+    cash: DataFrame, balances: DataFrame, matches: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    unmatched_cash = cash.join(matches, "payment_id", "left_anti")
+    return unmatched_cash, balances.join(matches, "inv_id", "left_anti")
+
+
 def _found_by(rule: str, matches: DataFrame) -> DataFrame:
     return materialize(matches.toDF(*_MATCH).withColumn("matched_by", F.lit(rule)), "matches")
