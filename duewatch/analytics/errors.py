@@ -1,5 +1,7 @@
 """Why requests are rejected and payments fail to load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from duewatch.functions.text import message_lines, message_pattern
 from duewatch.operators.graphs import connected_components
 from duewatch.operators.joins import lookup
 from duewatch.operators.similarity import similar_sets
-from duewatch.storage.scratch import materialize
+from duewatch.storage.scratch import materialize, materialize_result
 
 # Words that say nothing about the cause of a failure.
 STOP_WORDS = """
@@ -19,9 +21,7 @@ STOP_WORDS = """
 """.split()
 _WORD = r"[\p{L}\p{M}]+"
 _AFFIXES = r"^un(?=\p{L}{4})|(?<=\p{L}{3})(ing|ed|es|e|s)$"
-
-# A line is boilerplate, such as a stack trace, if it trails this many different first lines.
-_BOILERPLATE_HEADLINES = 3
+_FULL_WEIGHT = 1000
 
 
 def failures(answers: DataFrame, errors: DataFrame) -> DataFrame:
@@ -61,16 +61,22 @@ def cluster_messages(failed: DataFrame, min_similarity: float = 0.5) -> DataFram
     """Group the wordings of `failures` into root causes; one row per source and `wording`.
 
     Wordings share a cause if a chain of similar wordings connects them, where similar means that
-    they share `min_similarity` of their telling words. A `root_cause` is named after its most
+    they share `min_similarity` of the weight of their words. A `root_cause` is named after its most
     common wording. `cause_wordings` and `cause_failures` add up its rows and their `invoice_count`.
     """
+    build = partial(_cluster, failed, min_similarity)
+    return materialize_result(failed.sparkSession, build, "causes")
+
+
+def _cluster(failed: DataFrame, min_similarity: float) -> DataFrame:
     wording = F.array_join(message_lines("error_message"), "\n")
     counted = failed.groupBy("source", wording.alias("wording")).agg(
         F.count_distinct("inv_id").alias("invoice_count")
     )
     wordings = materialize(counted.withColumn("node", F.sha2("wording", 256)), "wordings")
     words = materialize(_telling_words(wordings), "words")
-    causes = connected_components(similar_sets(words, "node", "words", min_similarity))
+    links = similar_sets(words, min_similarity).select("node.wording", "neighbour.wording")
+    causes = connected_components(links.toDF("node", "neighbour"))
     members = wordings.join(causes, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -86,21 +92,28 @@ def cluster_messages(failed: DataFrame, min_similarity: float = 0.5) -> DataFram
 
 
 def _telling_words(wordings: DataFrame) -> DataFrame:
-    """Each wording's `node` with the stems of its `words`, without stop words and boilerplate."""
+    """Two readings of each wording, as `node`, with each word's stem as `item` and its `weight`.
+
+    A first line has full weight. A later line weighs by the share of its failures that come under
+    this first line, so a stack trace that trails everything counts little, however much data there
+    is. One reading has every line. The other has those that mostly come with this first line, so
+    that a long trace cannot keep apart two wordings that are alike without it.
+    """
     split = F.split("wording", "\n")
     lines = wordings.select(
-        "node", split[0].alias("headline"), F.posexplode(split).alias("position", "line")
-    ).withColumn("trails", F.col("position") > 0)
-    boilerplate = (
-        lines.where("trails")
-        .groupBy("line", "trails")
-        .agg(F.count_distinct("headline").alias("headlines"))
-        .where(F.col("headlines") >= _BOILERPLATE_HEADLINES)
-    )
+        "node", "invoice_count", split[0].alias("headline"), F.explode(split).alias("line")
+    ).withColumn("trails", F.col("line") != F.col("headline"))
+    line = ["line", "trails"]
+    in_all = lines.groupBy(*line).agg(F.sum("invoice_count").alias("in_all"))
+    here = lines.groupBy(*line, "headline").agg(F.sum("invoice_count").alias("here"))
+    share = F.col("here") / F.col("in_all")
     return (
-        lookup(lines, boilerplate, ["line", "trails"], "left_anti")
-        .select("node", F.explode(F.regexp_extract_all("line", F.lit(_WORD), 0)).alias("word"))
+        lookup(lines, lookup(here, in_all, line), [*line, "headline"])
+        .withColumn("is_whole", F.explode(F.lit([True, False])))
+        .where(F.col("is_whole") | (share > 0.5))
+        .withColumn("node", F.struct(F.col("node").alias("wording"), "is_whole"))
+        .withColumn("word", F.explode(F.regexp_extract_all("line", F.lit(_WORD), 0)))
         .where(~F.col("word").isin(STOP_WORDS))
-        .groupBy("node")
-        .agg(F.collect_set(F.regexp_replace("word", _AFFIXES, "")).alias("words"))
+        .groupBy("node", F.regexp_replace("word", _AFFIXES, "").alias("item"))
+        .agg(F.max(F.ceil(_FULL_WEIGHT * share * share)).alias("weight"))
     )

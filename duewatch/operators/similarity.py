@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.operators.joins import lookup
@@ -42,38 +42,66 @@ def one_edit_apart(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     )
 
 
-def similar_sets(
-    rows: DataFrame, key: str, items: str, min_similarity: float, bands: int = 32
-) -> DataFrame:
-    """Edges (`node`, `neighbour`) between keys whose sets have at least this Jaccard similarity.
+def similar_sets(members: DataFrame, min_similarity: float, block_size: int = 1000) -> DataFrame:
+    """Edges (`node`, `neighbour`) that connect exactly the sets that chains of similar sets do.
 
-    MinHash puts a set in one bucket per band, and similar sets tend to share some: at a similarity
-    of 0.5, all but 1 pair in 10,000 do. A set is compared only with the first set of each of its
-    buckets, so the edges are meant for finding components and are not all similar pairs. The work
-    is linear however many sets are alike, and every edge is checked exactly.
+    The similarity is weighted Jaccard: over all items, the sum of the smaller weights divided by
+    that of the greater ones. Similar sets always share one of their rarest items, so only sets that
+    do are compared. Each is first compared with one hub per item. Sets that are linked to the same
+    hub are not compared with each other, so the work on many alike sets is linear.
 
     Args:
-        rows: A unique `key` and a non-empty array of distinct `items`.
+        members: Distinct pairs of `node` and `item`, with a positive whole `weight`.
+        block_size: The sets of a crowded item are split into blocks of about this many.
     """
+    frequencies = members.groupBy("item").count()
+    rarest_first = Window.partitionBy("node").orderBy("count", "item")
+    placed = lookup(members, frequencies, ["item"], "inner").withColumns(
+        {
+            "rest": F.sum("weight").over(rarest_first.rowsBetween(0, Window.unboundedFollowing)),
+            "total": F.sum("weight").over(Window.partitionBy("node")),
+        }
+    )
+    placed = materialize(placed, "members")
+    is_needed = (F.col("rest") / F.col("total") >= min_similarity) & (F.col("count") > 1)
+    postings = placed.where(is_needed).select("item", "node")
+    sets = placed.groupBy("node", "total").agg(
+        F.map_from_entries(F.collect_list(F.struct("item", "weight")))
+    )
 
-    def min_hash(variant: int) -> Column:
-        hashes = F.transform(items, lambda item: F.xxhash64("_band", F.lit(variant), item))
-        return F.array_min(hashes)
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select("node", "neighbour").distinct()
+        for side in ("node", "neighbour"):
+            pairs = lookup(pairs, sets.toDF(side, f"{side}_total", f"{side}_set"), [side], "inner")
+        smaller = F.transform_values(
+            "node_set",
+            lambda item, weight: F.least(weight, F.zeroifnull(F.col("neighbour_set")[item])),
+        )
+        shared = F.aggregate(F.map_values(smaller), F.lit(0.0), lambda total, more: total + more)
+        either = F.col("node_total") + F.col("neighbour_total") - shared
+        return pairs.where(shared / either >= min_similarity).select("node", "neighbour")
 
-    banded = rows.withColumn("_band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-    buckets = banded.select(
-        F.col(key).alias("node"), F.xxhash64(min_hash(0), min_hash(1)).alias("bucket")
+    hubs = postings.groupBy("item").agg(F.min("node").alias("neighbour"))
+    spokes = materialize(verified(lookup(postings, hubs, ["item"], "inner")), "spokes")
+    families = spokes.groupBy("node").agg(F.min("neighbour").alias("hub"))
+    grouped = postings.join(families, "node", "left").select(
+        "item", "node", F.coalesce("hub", "node").alias("family")
     )
-    firsts = buckets.groupBy("bucket").agg(F.min("node").alias("neighbour"))
-    candidates = (
-        lookup(buckets, firsts, ["bucket"], "inner")
-        .where(F.col("node") != F.col("neighbour"))
-        .select("node", "neighbour")
-        .distinct()
+    others = verified(_across_families(materialize(grouped, "postings"), block_size))
+    return spokes.where(F.col("node") != F.col("neighbour")).unionByName(others)
+
+
+def _across_families(postings: DataFrame, block_size: int) -> DataFrame:
+    """Each `node` and `neighbour` that share an item but not their family."""
+    families = postings.select("item", "family").distinct()
+    sizes = families.groupBy("item").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    sized = lookup(families, sizes, ["item"], "inner")
+    own = sized.select("item", "family", F.pmod(F.xxhash64("family"), "blocks").alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visiting = sized.select("item", F.col("family").alias("other"), every_block.alias("block"))
+    return (
+        own.join(visiting, ["item", "block"])
+        .where(F.col("family") < F.col("other"))
+        .join(postings, ["item", "family"])
+        .join(postings.toDF("item", "neighbour", "other"), ["item", "other"])
     )
-    for side in ("node", "neighbour"):
-        sets = rows.select(key, items).toDF(side, f"{side}_items")
-        candidates = lookup(candidates, sets, [side], "inner")
-    shared = F.size(F.array_intersect("node_items", "neighbour_items"))
-    either = F.size(F.array_union("node_items", "neighbour_items"))
-    return candidates.where(shared >= min_similarity * either).select("node", "neighbour")

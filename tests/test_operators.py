@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,12 +164,31 @@ def test_one_edit_apart_finds_exactly_the_close_pairs(spark):
 
 def test_many_alike_sets_are_linked_with_few_edges(spark):
     alike = [(n, ["a", "b", "c", "d", f"own{n}"]) for n in range(200)]
-    sets = frame(spark, "id int, items array<string>", [*alike, (999, ["a", "x", "y"])])
-    edges = rows(similar_sets(sets, "id", "items", 0.5))
+    members = [(n, item, 1) for n, items in [*alike, (999, ["a", "x", "y"])] for item in items]
+    edges = rows(similar_sets(frame(spark, "node int, item string, weight int", members), 0.5))
     assert {node for edge in edges for node in edge} == set(range(200))
     assert len(edges) < 10 * len(alike)
 
 
+def test_components_of_similar_sets_equal_brute_force_despite_common_items(spark):
+    chance, weights = np.random.default_rng(0), np.zeros((3000, 120), int)
+    for row in weights:
+        row[chance.choice(4, 2)] = 2
+        row[chance.choice(120, 5)] = chance.choice([1, 2, 2], 5)
+    links = [
+        (node, int(other))
+        for node, row in enumerate(weights)
+        for other in np.flatnonzero(
+            2 * np.minimum(row, weights[:node]).sum(1) >= np.maximum(row, weights[:node]).sum(1)
+        )
+    ]
+    members = [(*place, int(weights[tuple(place)])) for place in np.argwhere(weights).tolist()]
+    edges = similar_sets(frame(spark, "node int, item int, weight int", members), 0.5, 50)
+    expected = bag(connected_components(frame(spark, "node int, neighbour int", links)))
+    assert len({component for _, component in expected}) > 100
+    assert bag(connected_components(edges)) == expected
+
+
 def test_descendants_take_the_shortest_way_and_survive_cycles(spark):
     chain = [(n, n + 1) for n in range(1, 6)]
     links = [*chain, *chain, (6, 1), (6, 3), (2, 2), (1, 4), (7, 6), (None, 9), (3, None)]
