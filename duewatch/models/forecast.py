@@ -1,51 +1,77 @@
-"""Forecast the cash that goes out in the coming weeks, from how invoices were paid before.
+"""Forecast the cash that goes out in the coming weeks, from what was paid before.
 
-An unpaid invoice is in some state: the answer that it has had, and how far it is from the day on
-which its carrier is usually paid. Looking back from the start of many past weeks shows what share
-of the invoices in each state was paid one, two, ... weeks later, and those shares are applied to
-today's open invoices. Further invoices are expected to be forwarded at the pace of the last weeks
-and to wait as long as earlier ones did. An invoice counts in full in the week of its first payment.
+An invoice with a balance is in some state: the furthest stage that it has reached, and how far it
+is from the day on which its carrier is usually paid. Looking back from the start of every past week
+shows what share of the balances in each state was paid one, two, ... weeks later. Those shares are
+applied to today's balances. All other payments, mostly on invoices that are yet to be forwarded,
+are expected to follow the trend of the forwarded invoices.
+
+Weeks are counted from the run date: week 0 starts on it, and week -1 has just ended.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.analytics.milestones import first_seen, milestones
-from duewatch.functions.codes import currency_code, is_code
+from duewatch.functions.codes import currency_code, is_any_code, is_code
 from duewatch.functions.logic import is_true, present
 from duewatch.functions.money import MONEY
-from duewatch.functions.times import day, midnight
+from duewatch.functions.times import day, days_since
 from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup
+from duewatch.operators.ranking import top_per_key
+from duewatch.reconciliation.invoices import OWED
 from duewatch.sources.catalog import Sources
-from duewatch.storage.scratch import materialize
+from duewatch.storage.scratch import materialize, materialize_result
+
+_STATE = ("stage", "lateness")
+_TIMELINE = ("sent", "accepted", "rejected", "paid", "days_late")
 
-_STATE = ("answer", "weeks_late")
-_MAX_WEEKS_LATE = 13
-_TIMELINE = ("sent", "accepted", "rejected", "expected", "paid")
+# A smaller rest of an invoice is a bank fee or a rounding difference, which nobody pays.
+_SETTLED_SHARE = 0.02
+# A due date that is this far from the invoice's forwarding is a placeholder.
+_ABSURD_DAYS = 3650
+# Bands of lateness are this many days wide at first, and twice that after _WIDENING_DAYS.
+_BAND_DAYS = 2
+_WIDENING_DAYS = 40
 
 
 def forecast_payments(
-    sources: Sources, run_date: date, weeks: int = 8, history_weeks: int = 26
+    sources: Sources, run_date: date, weeks: int = 8, half_life_weeks: float = 26.0
 ) -> DataFrame:
     """Per currency and week from the run date on, the amount that is expected to be paid.
 
-    `forecast_amount` is `open_amount`, from invoices that are open and forwarded today, plus
-    `new_amount`, from those to be forwarded later. `expected_invoices` counts both. A few large
-    invoices can decide a week, and `standard_error` says by how much. A past run date gives the
-    forecast that would have been made on that day.
+    `forecast_amount` is `open_amount`, from the balances of the forwarded invoices that are open or
+    on hold, plus `new_amount`, from all others. `expected_invoices` counts both. A few large
+    invoices can decide a week, and `standard_error` says by how much. New payments so large that
+    they come less than once a week are missing from a typical one, so their excess over that size
+    is given apart, as `reserve_amount`; add it when summing over many weeks.
+
+    Messages from the run date on are ignored, but `invoice.status` is taken as it is. To forecast
+    from a past day, pass the invoices as they stood on that day.
+
+    Args:
+        half_life_weeks: Every past week is learned from; one that is this much older counts half.
     """
-    cohorts = materialize(_cohorts(sources, run_date), "cohorts")
-    # Learn only from weeks whose whole horizon has passed, so that all shares have one base.
-    history = (1 - weeks - history_weeks, -weeks)
-    parts = [_from_open(cohorts, weeks, history), _from_new(cohorts, weeks, history)]
+    growth = 2 ** (1 / half_life_weeks)
+    build = partial(_forecast, sources.before(run_date), run_date, weeks, growth)
+    return materialize_result(sources["invoice"].sparkSession, build, "forecast")
+
+
+def _forecast(sources: Sources, run_date: date, weeks: int, growth: float) -> DataFrame:
+    """A week counts `growth` times as much as the one before it."""
+    payments = materialize(_weekly_payments(sources["close_confirmation"], run_date), "payments")
+    invoices = materialize(_timelines(sources, payments, run_date), "timelines")
+    parts = [_from_open(invoices, weeks, growth), _from_new(payments, invoices, weeks, growth)]
     open_amount, new_amount = (F.sum(part).cast(MONEY) for part in ("open", "new"))
     week_start = F.date_add(F.lit(run_date), 7 * F.col("ahead"))
     return (
         union_all(parts)
-        .fillna(0.0, ["open", "new"])
+        .fillna(0.0, ["count", "open", "new", "reserve", "variance"])
         .groupBy("currency", week_start.alias("week_start"))
         .agg(
             F.round(F.sum("count"), 2).alias("expected_invoices"),
@@ -53,99 +79,183 @@ def forecast_payments(
             new_amount.alias("new_amount"),
             (open_amount + new_amount).cast(MONEY).alias("forecast_amount"),
             F.sqrt(F.sum("variance")).cast(MONEY).alias("standard_error"),
+            F.sum("reserve").cast(MONEY).alias("reserve_amount"),
         )
     )
 
 
-def _from_open(cohorts: DataFrame, weeks: int, history: tuple[int, int]) -> DataFrame:
-    """What today's unpaid invoices are expected to bring in each week `ahead`."""
-    past = _waiting(cohorts.withColumn("week", F.explode(F.sequence(*map(F.lit, history)))))
-    waiting = past.groupBy(*_STATE).agg(F.sum("invoices").alias("waiting"))
-    settled = (
-        past.groupBy(*_STATE, (F.col("paid") - F.col("week")).alias("ahead"))
-        .agg(F.sum("invoices").alias("settled"))
-        .where(F.col("ahead") < weeks)
+def _weekly_payments(reports: DataFrame, run_date: date) -> DataFrame:
+    """The `amount` paid per invoice, currency and week. A check counts when first reported."""
+    time_if_no_check = F.when(~present("check_num"), F.col("file_ts")).alias("time")
+    currency = currency_code("paid_currency").alias("currency")
+    return (
+        reports.where(present("paid_amount"))
+        .groupBy("inv_id", "check_num", time_if_no_check, currency, "paid_amount")
+        .agg(F.min(_week("file_ts", run_date)).alias("week"))
+        .groupBy("inv_id", "currency", "week")
+        .agg(F.sum("paid_amount").cast("double").alias("amount"))
     )
-    today = _waiting(cohorts.withColumn("week", F.lit(0)))
-    outlook = lookup(today, lookup(settled, waiting, _STATE, "inner"), _STATE, "inner")
-    chance = F.col("settled") / F.col("waiting")
-    return _expected(outlook, "open", times=chance, variance=chance * (1 - chance))
-
-
-def _from_new(cohorts: DataFrame, weeks: int, history: tuple[int, int]) -> DataFrame:
-    """What invoices that are yet to be forwarded are expected to bring in each week `ahead`."""
-    sent, invoices = F.col("sent"), F.col("invoices")
-    volumes = cohorts.groupBy("currency").agg(
-        F.sum(F.when(sent.between(*history), invoices)).alias("sent_then"),
-        F.sum(F.when(sent >= -weeks, invoices / weeks).otherwise(0)).alias("sent_per_week"),
+
+
+def _timelines(sources: Sources, payments: DataFrame, run_date: date) -> DataFrame:
+    """The forwarded invoices with their `_TIMELINE` and their `payments`, one for each week."""
+    invoices = milestones(sources).where(F.col("amount") != 0)
+    for result, name in (("Accept", "accepted_ts"), ("Reject", "rejected_ts")):
+        answers = sources["post_confirmation"].where(is_code("result_type", result))
+        invoices = invoices.join(first_seen(answers, name), "inv_id", "left")
+    invoices = materialize(invoices, "milestones")
+
+    is_plausible = F.abs(F.datediff(day("due_ts"), day("sent_ts"))) < _ABSURD_DAYS
+    margin = F.median(F.datediff(day("paid_ts"), day("due_ts"))).cast("int")
+    margins = invoices.where(is_plausible).groupBy("vendor").agg(margin.alias("margin"))
+    days_late = F.when(is_plausible, days_since("due_ts", run_date) - F.zeroifnull("margin"))
+    received = (
+        payments.groupBy("inv_id", "week")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("inv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("week", "amount"))).alias("payments"))
     )
-    # With a steady inflow, invoices that wait n weeks add to every week from the n-th on.
-    wait = F.col("paid") - sent
-    outlook = (
-        lookup(cohorts.where(sent.between(*history) & (wait < weeks)), volumes, ["currency"])
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
-        .where(F.col("ahead") >= wait)
+    return lookup(invoices.join(received, "inv_id", "left"), margins, ["vendor"]).select(
+        "inv_id",
+        currency_code("currency").alias("currency"),
+        F.col("amount").cast("double"),
+        is_any_code("status", OWED).alias("is_owed"),
+        *(_week(f"{event}_ts", run_date).alias(event) for event in _TIMELINE[:-1]),
+        days_late.alias("days_late"),
+        F.coalesce("payments", F.array()).alias("payments"),
     )
-    arrivals = F.col("sent_per_week") / F.col("sent_then")
-    return _expected(outlook, "new", times=arrivals, variance=arrivals)
 
 
-def _expected(cohorts: DataFrame, name: str, times: Column, variance: Column) -> DataFrame:
-    """The cohorts' part in a week, given how many `times` each invoice is paid in it on average."""
-    return cohorts.select(
+def _from_open(invoices: DataFrame, weeks: int, growth: float) -> DataFrame:
+    """What today's balances are expected to bring in each week `ahead`.
+
+    It is not known when an unpaid invoice was closed or voided, so the rates are learned with such
+    invoices left in. They are then raised by the share that those have of each state today.
+    """
+    balance = F.when(F.col("is_owed"), F.col("balance")).otherwise(0.0)
+    today = (
+        _unsettled(invoices.withColumn("week", F.lit(0)))
+        .groupBy("currency", *_STATE)
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_if("is_owed").alias("owed"),
+            F.sum(balance).alias("balance"),
+            F.sum(balance * balance).alias("squares"),
+        )
+    )
+    alive = today.groupBy(*_STATE).agg((F.sum("owed") / F.sum("invoices")).alias("alive"))
+    # Raising must not make a balance more than fully paid.
+    scale = F.greatest("alive", F.least(F.sum("rate").over(Window.partitionBy(*_STATE)), F.lit(1)))
+    rates = lookup(_rates(invoices, weeks, growth), alive.where("alive > 0"), _STATE, "inner")
+    rates = rates.withColumns({name: F.try_divide(name, scale) for name in ("rate", "chance")})
+    rate = F.col("rate")
+    return lookup(today, rates, _STATE, "inner").select(
         "currency",
         "ahead",
-        (F.col("invoices") * times).alias("count"),
-        (F.col("amount") * times).alias(name),
-        (F.col("squares") * variance).alias("variance"),
+        (F.col("owed") * F.col("chance")).alias("count"),
+        (F.col("balance") * rate).alias("open"),
+        (F.col("squares") * F.abs(rate * (1 - rate))).alias("variance"),
     )
 
 
-def _cohorts(sources: Sources, run_date: date) -> DataFrame:
-    """Invoices counted by currency and `_TIMELINE`, in weeks from the run date.
+def _rates(invoices: DataFrame, weeks: int, growth: float) -> DataFrame:
+    """Per state and week `ahead`, the `rate` of a balance that is paid, and the `chance` of any.
 
-    Status has no history. An invoice is taken to be open until it is paid, and those that were
-    closed without a payment are left out, as it is unknown when that was.
+    Amounts are put in whole percent of their invoice, so that no currency or large invoice
+    outweighs the others, and so that invoices with the same history can be taken together.
     """
-    now = midnight(run_date)
-    invoices = (
-        milestones(sources)
-        .where((present("paid_ts") | is_code("status", "Open")) & (F.col("sent_ts") < now))
-        .withColumn("paid_ts", F.when(F.col("paid_ts") < now, F.col("paid_ts")))
+    moved = F.aggregate("payments", F.lit(0.0), lambda total, paid: total + F.abs(paid["amount"]))
+    whole, percent = F.sign("amount") * F.greatest(F.abs("amount"), moved), F.col("whole") / 100
+    histories = invoices.withColumn("whole", whole).select(
+        *_TIMELINE,
+        F.round(F.col("amount") / percent).alias("amount"),
+        F.transform(
+            "payments", lambda paid: paid.withField("amount", F.round(paid["amount"] / percent))
+        ).alias("payments"),
     )
-    answers = sources.before(run_date)["post_confirmation"]
-    for result, name in (("Accept", "accepted_ts"), ("Reject", "rejected_ts")):
-        first = first_seen(answers.where(is_code("result_type", result)), name)
-        invoices = invoices.join(first, "inv_id", "left")
-    invoices = materialize(invoices.where(present("amount", "currency")), "timelines")
+    cohorts = histories.groupBy(*histories.columns).count()
 
-    margin = F.median(F.datediff(day("paid_ts"), day("due_ts"))).cast("int")
-    margins = invoices.groupBy("vendor").agg(F.coalesce(margin, F.lit(0)).alias("margin"))
-    weeks = [
-        F.floor(F.datediff(day(f"{event}_ts"), F.lit(run_date)) / 7).cast("int").alias(event)
-        for event in _TIMELINE
-    ]
+    week, later = F.col("week"), F.col("week") + F.col("ahead")
+    weight, paid = F.col("count") * F.pow(F.lit(growth), week), _paid_in(later, later)
     return (
-        lookup(invoices, margins, ["vendor"])
-        .withColumn("expected_ts", F.date_add(day("due_ts"), "margin"))
-        .groupBy(currency_code("currency").alias("currency"), *weeks)
+        _unsettled(cohorts.withColumn("week", F.explode(F.sequence(F.col("sent") + 1, F.lit(0)))))
+        .withColumn("ahead", _each_week_ahead(weeks))
+        .where(later < 0)
+        .groupBy(*_STATE, "ahead")
         .agg(
-            F.count("*").alias("invoices"),
-            F.sum("amount").alias("amount"),
-            F.sum(F.pow("amount", 2)).alias("squares"),
+            F.try_divide(F.sum(weight * paid), F.sum(weight * F.col("balance"))).alias("rate"),
+            F.try_divide(F.sum(weight * (paid != 0).cast("int")), F.sum(weight)).alias("chance"),
         )
     )
 
 
-def _waiting(cohorts: DataFrame) -> DataFrame:
-    """The cohorts that were forwarded but unpaid when their `week` began, with their `_STATE`."""
+def _from_new(payments: DataFrame, invoices: DataFrame, weeks: int, growth: float) -> DataFrame:
+    """What each week `ahead` is expected to bring apart from today's balances.
 
-    def had(event: str) -> Column:
-        return is_true(F.col(event) < F.col("week"))
+    A past payment is an example of that if, so many weeks before it, its invoice was unknown, not
+    yet forwarded or already settled. It recurs as often as the invoices that will be forwarded in
+    time are a multiple of those that have had the time to be paid like it.
+    """
+    # The calendar bounds the number of weeks.
+    forwarded = dict(invoices.groupBy("sent").count().collect())
+    past = np.arange(min(forwarded, default=-1), 0)
+    counts = np.array([forwarded.get(week, 0) for week in past])
+    whole = slice(len(past) > 1, None)  # The history may begin in the middle of its first week.
+    trend = np.polyfit(past[whole], counts[whole], len(past) > 8, w=growth ** (past[whole] / 2))
+    pace = F.lit(np.polyval(trend, np.arange(weeks)).clip(0).tolist())
+    had_time = F.lit([float(counts[past < -wait].sum()) for wait in range(weeks)])
 
-    answer = F.when(had("accepted"), "accepted").when(had("rejected"), "rejected")
-    late = F.col("week") - F.col("expected")
-    capped = F.when(F.abs(late) > _MAX_WEEKS_LATE, F.sign(late) * _MAX_WEEKS_LATE).otherwise(late)
-    return cohorts.where(had("sent") & ~had("paid")).withColumns(
-        {"answer": answer, "weeks_late": capped.cast("int")}
+    waited, ahead, amount = F.col("paid_in") - F.col("sent"), F.col("ahead"), F.col("paid_amount")
+    wait = F.when(waited.between(0, ahead), waited).otherwise(0)
+    times = F.try_divide(pace[ahead - wait], had_time[wait])
+    largest = top_per_key(payments, ["currency"], [F.desc("amount")], len(past))
+    weekly_peak = F.min("amount").alias("weekly_peak")
+    usual = F.least(amount, "weekly_peak")
+    return (
+        lookup(payments, largest.groupBy("currency").agg(weekly_peak), ["currency"])
+        .withColumnsRenamed({"amount": "paid_amount", "week": "paid_in"})
+        .transform(lookup, invoices.drop("currency"), ["inv_id"])
+        .withColumn("ahead", _each_week_ahead(weeks))
+        .withColumn("week", F.col("paid_in") - ahead)
+        .where(~is_true((F.col("sent") < F.col("week")) & _has_balance()))
+        .select(
+            "currency",
+            "ahead",
+            times.alias("count"),
+            (times * usual).alias("new"),
+            (times * (amount - usual)).alias("reserve"),
+            (times * amount * amount).alias("variance"),
+        )
     )
+
+
+def _unsettled(invoices: DataFrame) -> DataFrame:
+    """The invoices that had a `balance` when their `week` began, with their `_STATE`."""
+    week = F.col("week")
+    stages = (F.when(F.col(stage) < week, stage) for stage in ("paid", "accepted", "rejected"))
+    late = F.col("days_late") + 7 * week
+    band = F.sign(late) * F.log1p(F.abs(late) / _WIDENING_DAYS) * _WIDENING_DAYS / _BAND_DAYS
+    return invoices.where(_has_balance()).withColumns(
+        {"balance": _balance(), "stage": F.coalesce(*stages), "lateness": F.floor(band)}
+    )
+
+
+def _has_balance() -> Column:
+    return F.try_divide(_balance(), F.col("amount")) > _SETTLED_SHARE
+
+
+def _balance() -> Column:
+    return F.col("amount") - _paid_in(F.col("paid"), F.col("week") - 1)
+
+
+def _paid_in(first_week: Column, last_week: Column) -> Column:
+    within = F.filter("payments", lambda paid: paid["week"].between(first_week, last_week))
+    return F.aggregate(within, F.lit(0.0), lambda total, paid: total + paid["amount"])
+
+
+def _week(time: str, run_date: date) -> Column:
+    return F.floor(-days_since(time, run_date) / 7).cast("int")
+
+
+def _each_week_ahead(weeks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))

@@ -1,14 +1,21 @@
 """The models against simple baselines on later data, and on inputs with nothing to learn from."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch import Sources
+from duewatch.functions.times import midnight
 from duewatch.models import queries
 from duewatch.models.forecast import forecast_payments
+from duewatch.operators.edits import union_all
+from duewatch.operators.ranking import first_per_key
+from duewatch.session import run_concurrently
 from duewatch.sql_text import expand
 from tests.support import ago, database, make_sources, rows, write_tables
 
@@ -77,19 +84,45 @@ def test_owner_suggestion_beats_the_categorys_usual_owner(spark, folder):
 
 @pytest.fixture(scope="module")
 def backtest(spark, folder):
-    """A forecast from an earlier day, next to what was then paid."""
+    """Forecasts from earlier days, each from only what was known then, next to what was paid."""
+    sources = Sources.from_folder(spark, folder)
+
+    def forecast_on(day: date) -> DataFrame:
+        changes = sources["status_change"].where(F.col("changed_ts") < midnight(day))
+        last = first_per_key(changes, ["inv_id"], [F.desc("changed_ts"), F.desc("change_id")])
+        invoices = sources["invoice"].drop("status").join(last, "inv_id")
+        forecast = forecast_payments(sources.before(day).replace(invoice=invoices), day)
+        return forecast.where("currency IS NOT NULL").withColumn("made_on", F.lit(day))
+
     sql = """
-        SELECT scored.*, count(*) AS paid_invoices, sum(amount) AS paid_amount
-        FROM scored JOIN {{milestones}} paid ON upper(rtrim(paid.currency)) = scored.currency
-            AND paid_ts::DATE BETWEEN week_start AND week_start + 6
-        GROUP BY ALL
+        WITH paid AS (
+            SELECT inv_id, upper(rtrim(paid_currency)) AS currency, paid_amount,
+                   min(file_ts)::DATE AS day
+            FROM close_confirmation
+            GROUP BY inv_id, check_num, CASE WHEN check_num IS NULL THEN file_ts END, 2, 3
+        )
+        SELECT scored.*,
+            count(DISTINCT inv_id) FILTER (day - week_start BETWEEN 0 AND 6) AS paid_invoices,
+            sum(paid_amount) FILTER (day - week_start BETWEEN 0 AND 6) AS paid_amount,
+            sum(paid_amount) FILTER (made_on - day BETWEEN 1 AND 56) / 8 AS trailing_mean
+        FROM scored JOIN paid USING (currency) GROUP BY ALL
     """
-    forecast = forecast_payments(Sources.from_folder(spark, folder), date(2023, 11, 30))
-    return with_baseline(forecast, folder, sql)
+    days = [date(2023, 6, 15) + timedelta(weeks=8 * number) for number in range(4)]
+    forecasts = run_concurrently(spark, [partial(forecast_on, day) for day in days])
+    return with_baseline(union_all(forecasts), folder, sql)
+
+
+def relative_misses(backtest, column):
+    return (backtest[column] / backtest.paid_amount - 1).abs()
+
+
+def test_forecast_beats_a_trailing_mean_over_all_days_together(backtest):
+    own, trailing = (relative_misses(backtest, n) for n in ("forecast_amount", "trailing_mean"))
+    assert own.median() < trailing.median() and own.mean() < trailing.mean()
 
 
 def test_forecast_of_invoices_per_week_comes_true(backtest):
-    assert len(backtest) == 8 * backtest.currency.nunique()
+    assert len(backtest) == 8 * backtest.currency.nunique() * backtest.made_on.nunique()
     missed_invoices = (backtest.expected_invoices - backtest.paid_invoices).abs().sum()
     assert missed_invoices < 0.10 * backtest.paid_invoices.sum()
 
@@ -100,9 +133,9 @@ def test_forecast_amounts_miss_by_about_their_standard_error(backtest):
     assert misses.median() > 0.3
 
 
-@pytest.mark.xfail(strict=True, reason="open goal: a few large invoices leave a median miss of 32%")
+@pytest.mark.xfail(strict=True, reason="open goal: a few large invoices leave a median miss of 22%")
 def test_forecast_amount_of_a_typical_week_is_within_a_fifth(backtest):
-    assert (backtest.forecast_amount / backtest.paid_amount - 1).abs().median() < 0.20
+    assert relative_misses(backtest, "forecast_amount").median() < 0.20
 
 
 def test_forecast_of_a_customer_who_always_pays_on_the_due_date(spark):
@@ -114,12 +147,38 @@ def test_forecast_of_a_customer_who_always_pays_on_the_due_date(spark):
         payment_request=[dict(inv_id=name, file_ts=ago(days + 14)) for name, days in due.items()],
         close_confirmation=[dict(inv_id=name, file_ts=ago(days)) for name, days in due.items()],
     )
-    forecast = forecast_payments(sources, ago(0).date(), weeks=3, history_weeks=4)
+    forecast = forecast_payments(sources, ago(0).date(), weeks=3)
     assert sorted(rows(forecast)) == [
-        ("EUR", ago(0).date(), 1.0, 100, 0, 100, 0),
-        ("EUR", ago(-7).date(), 1.0, 100, 0, 100, 0),
-        ("EUR", ago(-14).date(), 1.0, 0, 100, 100, 100),
+        ("EUR", ago(0).date(), 1.0, 100, 0, 100, 0, 0),
+        ("EUR", ago(-7).date(), 1.0, 100, 0, 100, 0, 0),
+        ("EUR", ago(-14).date(), 1.0, 0, 100, 100, 100, 0),
+    ]
+
+
+def test_forecast_expects_the_rest_of_a_part_paid_invoice_and_nothing_of_an_absurd_one(spark):
+    # Each invoice gets 60 on its due date and 40 a week later; the newest has had its 60.
+    due = {str(week): 7 * week + 3 for week in range(60)}
+    instalments = [
+        dict(inv_id=name, check_num=str(amount), paid_amount=amount, file_ts=ago(days - wait))
+        for name, days in due.items()
+        for amount, wait in [(60, 0), (40, 7)]
     ]
+    sources = make_sources(
+        spark,
+        invoice=[dict(inv_id=n, due_ts=ago(days)) for n, days in (due | {"1900": 45_000}).items()],
+        payment_request=[
+            dict(inv_id=name, file_ts=ago(days + 14)) for name, days in (due | {"1900": 0}).items()
+        ],
+        close_confirmation=2 * instalments,
+    )
+    forecast = forecast_payments(sources, ago(0).date(), weeks=1)
+    assert rows(forecast) == [("EUR", ago(0).date(), 1.0, 40, 0, 40, 0, 0)]
+
+
+def test_forecast_on_dirty_and_on_empty_tables(spark, messy_folder):
+    forecast = queries.weekly_payment_forecast(spark, messy_folder)
+    assert forecast.count() == forecast.drop("currency").dropna().count() > 0
+    assert rows(forecast_payments(make_sources(spark), ago(0).date())) == []
 
 
 def test_models_learn_a_clear_rule_despite_odd_rows(spark, tmp_path):
