@@ -8,7 +8,7 @@ from duewatch.functions.money import MONEY, prorate
 from duewatch.functions.text import or_empty
 from duewatch.operators.counting import count_members
 from duewatch.operators.graphs import descendants
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, salted_left_join
 from duewatch.reconciliation.accounting import payer_lines, payment_copies
 from duewatch.reconciliation.invoices import open_invoices
 from duewatch.sources.catalog import Sources
@@ -122,6 +122,6 @@ def _followed_lines(sources: Sources, lines: DataFrame) -> DataFrame:
         lines.select("copy_id", "fb_id")
         .distinct()
         .join(bills, "fb_id", "left")
-        .transform(lookup, costs.distinct(), ["fb_id"])
+        .transform(salted_left_join, costs.distinct(), ["fb_id"])
         .select("copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth"))
     )

@@ -1,16 +1,18 @@
 """Equi-joins that do not leave a hot key to a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duewatch.functions.logic import all_of
+from duewatch.functions.logic import all_of, present
 
 _SALT = "_salt"
 _SALTS = 1024
 
+LeftJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def lookup(
     rows: DataFrame,
@@ -41,6 +43,11 @@ def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(rows, other.select(*keys).distinct(), keys, "inner")
 
 
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join, for where no key has many rows on either side."""
+    return left.join(right, list(keys), "left")
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one key may have very many rows on the right.
 
@@ -49,6 +56,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     than the result rows and leaves an unmatched row single. `right` is read twice.
     """
     salted = right.withColumn(_SALT, F.pmod(F.xxhash64(*right.columns), F.lit(_SALTS)))
-    salts_in_use = salted.select(*keys, _SALT).distinct()
-    copies = left.join(salts_in_use, list(keys), "left")
+    salts_in_use = (
+        salted.where(present(*keys)).groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    )
+    copies = lookup(left, salts_in_use, keys).withColumn(_SALT, F.explode_outer(_SALT))
     return copies.join(salted, [*keys, _SALT], "left").drop(_SALT)

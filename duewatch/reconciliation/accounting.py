@@ -47,11 +47,8 @@ def bookings(sources: Sources, invoices: DataFrame) -> DataFrame:
     companies = (
         sources["cost_element"].groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
     )
-    lines = (
-        payer_lines(sources, copies)
-        .join(sources["freight_bill"], "fb_id")
-        .transform(lookup, companies, ["fb_id"], "inner")
-    )
+    bills = sources["freight_bill"].join(companies, "fb_id")
+    lines = lookup(payer_lines(sources, copies), bills, ["fb_id"], "inner")
     first_lines = first_per_key(lines, ["copy_id"], ["fb_id", F.asc_nulls_last("booking_tag")])
     chains = lookup(copies, first_lines, ["copy_id"], "inner")
     return first_per_key(chains, ["inv_id"], ["copy_id"]).select(

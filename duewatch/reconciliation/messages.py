@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch.functions.codes import code, is_code
 from duewatch.functions.logic import present
-from duewatch.operators.joins import lookup, salted_left_join
+from duewatch.operators.joins import LeftJoin, lookup, salted_left_join
 from duewatch.operators.ranking import first_per_key, latest_per_key
 from duewatch.reconciliation.invoices import overdue_invoices
 
@@ -31,6 +32,17 @@ def latest_payments(payments: DataFrame) -> DataFrame:
     return _latest_messages(payments, ["inv_id", "check_num"])
 
 
+def current_messages(messages: DataFrame) -> DataFrame:
+    """Of `Sources.messages`, all rows that can still count, for all feeds in one pass.
+
+    Those are an invoice's latest request, its latest answer of each result, the latest report of
+    each of its checks and its load errors. Reducing parts first gives the same result.
+    """
+    load_error = F.when(F.col("feed") == "task_error", F.col("error_message"))
+    keys = ["inv_id", "feed", code("result_type"), "check_num", load_error]
+    return latest_per_key(messages.distinct(), keys, "msg_id")
+
+
 def past_due_requests(requests: DataFrame, invoices: DataFrame, run_date: date) -> DataFrame:
     """The latest request of each open, past-due invoice, next to the invoice's own columns."""
     overdue = overdue_invoices(invoices, run_date).select(
@@ -40,15 +52,18 @@ def past_due_requests(requests: DataFrame, invoices: DataFrame, run_date: date)
 
 
 def resolve_post_confirmations(answers: DataFrame, invoices: DataFrame) -> DataFrame:
-    """The answers that count for the given invoices: the latest of each result.
+    """The `standing_answers` of the given invoices."""
+    in_scope = lookup(answers, invoices.select("inv_id"), ["inv_id"], "inner").distinct()
+    return standing_answers(latest_per_key(in_scope, ["inv_id", code("result_type")], "msg_id"))
+
+
+def standing_answers(latest: DataFrame) -> DataFrame:
+    """The answers that count, out of the latest of each result.
 
     A reject counts only while the invoice has no other result at all. Any other answer cancels it,
     even an older one, one with a null result or one without a message id.
     """
-    in_scope = lookup(answers, invoices.select("inv_id"), ["inv_id"], "inner")
-    coded = in_scope.distinct().withColumn("result", code("result_type"))
-    latest = latest_per_key(coded, ["inv_id", "result"], "msg_id")
-    standing = first_per_key(latest, ["inv_id"], [is_code("result", "Reject")], ties=True)
+    standing = first_per_key(latest, ["inv_id"], [is_code("result_type", "Reject")], ties=True)
     columns = ["inv_id", "result_type", *_FILE, "error_message"]
     return standing.where(present("msg_id")).select(*columns)
 
@@ -56,16 +71,25 @@ def resolve_post_confirmations(answers: DataFrame, invoices: DataFrame) -> DataF
 def resolve_close_confirmations(
     payments: DataFrame, errors: DataFrame, invoices: DataFrame
 ) -> DataFrame:
-    """The latest payment per check of the given invoices, once for each of its load errors.
+    """The latest payment per check of the given invoices, `with_load_errors`.
 
-    Only errors of the payment's own file count, so reporting a check again clears its errors.
     `invoices` has an `inv_id` and whatever else is to be shown next to the payments.
     """
     current = latest_payments(lookup(payments, invoices, ["inv_id"], "inner")).select(
         *invoices.columns, "check_num", *_FILE, "paid_amount", "paid_currency"
     )
-    with_errors = salted_left_join(current, errors.distinct(), ["inv_id", "file_name"])
-    return with_errors.select(*current.columns, "error_message")
+    return with_load_errors(current, errors.distinct())
+
+
+def with_load_errors(
+    payments: DataFrame, errors: DataFrame, join: LeftJoin = salted_left_join
+) -> DataFrame:
+    """Each payment once for each of its distinct `errors`, or else with a null `error_message`.
+
+    Only errors of the payment's own file count, so reporting a check again clears its errors.
+    """
+    joined = join(payments, errors, ["inv_id", "file_name"])
+    return joined.select(*payments.columns, "error_message")
 
 
 def _latest_messages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:

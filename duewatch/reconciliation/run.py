@@ -3,19 +3,24 @@
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
-from duewatch.operators.joins import lookup
+from duewatch.functions.logic import present
+from duewatch.operators.joins import left_join, lookup, salted_left_join
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
 from duewatch.reconciliation.stages import reconcile
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
-from duewatch.sources.schemas import FEEDS
+from duewatch.sources.schemas import FEEDS, SCHEMAS
 from duewatch.storage.scratch import materialize
 
+# One invoice may have this many current rows before it is worth spreading them over tasks.
+CROWDED_ROWS = 5000
+
 _BRIEF = (
     "inv_id",
     "vendor",
@@ -35,9 +40,8 @@ class Reconciliation:
     accounting attributes, keep what is old enough to report. So a review overrules the rules on
     who owns an issue, but cannot save it from the grace period.
 
-    Everything up to `issues` is lazy. The review step reads the issues twice, so asking for
-    `reviewed` computes them once into scratch space. `details` does the same for `bookings`, at the
-    same time.
+    What is read more than once is computed into scratch space when it is first needed: the current
+    messages for `stages`, the issues for `reviewed` and, alongside, `bookings` for `details`.
     """
 
     def __init__(self, sources: Sources, config: RunConfig | None = None) -> None:
@@ -67,19 +71,28 @@ class Reconciliation:
 
     @cached_property
     def stages(self) -> DataFrame:
-        """Request, answer and payment of each forwarded overdue invoice, side by side."""
-        sources = self.sources
-        requests = messages.past_due_requests(
-            sources["payment_request"], sources["invoice"], self.config.run_date
-        )
-        # Scoping by all overdue invoices, not by the requests, keeps the three feeds independent
-        # of each other. Messages about invoices that were never forwarded drop out in the join.
-        scope = self.overdue.select("inv_id")
-        answers = messages.resolve_post_confirmations(sources["post_confirmation"], scope)
-        payments = messages.resolve_close_confirmations(
-            sources["close_confirmation"], sources["task_error"], scope
+        """Request, answer and payment of each forwarded overdue invoice, side by side.
+
+        The feeds are read once and reduced together. While the result is stored, a sketch looks for
+        an invoice with very many rows in it; only then do the joins pay for being salted.
+        """
+        received = self.sources.messages([*FEEDS, "task_error"])
+        in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
+        heaviest = Observation()
+        most_rows = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("rows")
+        current = messages.current_messages(in_scope).observe(heaviest, most_rows)
+        stored = materialize(current, "messages")
+        join = salted_left_join if heaviest.get["rows"] > CROWDED_ROWS else left_join
+
+        def rows_of(table: str) -> DataFrame:
+            return stored.where(F.col("feed") == table).select(*SCHEMAS[table].names)
+
+        requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
+        answers = messages.standing_answers(rows_of("post_confirmation"))
+        payments = messages.with_load_errors(
+            rows_of("close_confirmation").where(present("msg_id")), rows_of("task_error"), join
         )
-        return reconcile(requests, answers, payments, self.config)
+        return reconcile(requests, answers, payments, self.config, join)
 
     @cached_property
     def issues(self) -> DataFrame:

@@ -8,11 +8,15 @@ from duewatch.functions.codes import is_code
 from duewatch.functions.identifiers import forwarded_id
 from duewatch.functions.text import file_description
 from duewatch.functions.times import day, days_since
-from duewatch.operators.joins import salted_left_join
+from duewatch.operators.joins import LeftJoin, salted_left_join
 
 
 def reconcile(
-    requests: DataFrame, answers: DataFrame, payments: DataFrame, config: RunConfig
+    requests: DataFrame,
+    answers: DataFrame,
+    payments: DataFrame,
+    config: RunConfig,
+    join: LeftJoin = salted_left_join,
 ) -> DataFrame:
     """One row per combination of an invoice's request, answer and payment, with ages and flags.
 
@@ -20,8 +24,8 @@ def reconcile(
     be missing. Several checks, errors or answers give an invoice several rows, some of which can
     look alike; the reports count them all.
     """
-    answered = requests.join(_nested(answers, "post"), "inv_id", "left")
-    paid = salted_left_join(answered, _nested(payments, "close"), ["inv_id"])
+    answered = join(requests, _nested(answers, "post"), ["inv_id"])
+    paid = join(answered, _nested(payments, "close"), ["inv_id"])
     return paid.select(
         "inv_id",
         forwarded_id("inv_id").alias("forwarded_inv_id"),
