@@ -4,7 +4,7 @@ Every change is one new version in the sense of `duewatch.storage.versions`, so
 completely or not at all. A table that has never been written reads as empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from duewatch.storage.versions import Version, Versions
 
 
 class _Table:
+    _FULL = "full"
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark = spark
@@ -25,6 +27,12 @@ class _Table:
         """The labels of all changes that have taken effect."""
         return {version.label for version in self._versions.committed()}
 
+    def _live_versions(self) -> list[Version]:
+        """The last version that holds the whole table, if there is one, and all after it."""
+        versions = self._versions.committed()
+        full = [index for index, version in enumerate(versions) if version.label == self._FULL]
+        return versions[max(full, default=0) :]
+
     def _write(self, rows: DataFrame, label: str) -> None:
         version = self._versions.begin(label)
         rows.to(self.schema).write.parquet(version.path)
@@ -48,6 +56,10 @@ class SnapshotTable(_Table):
         """The current rows."""
         return self._scan(self._versions.committed()[-1:], self.schema)
 
+    def has(self, label: str) -> bool:
+        """Whether the current rows were stored under this label."""
+        return any(version.label == label for version in self._versions.committed()[-1:])
+
 
 class PartitionedTable(_Table):
     """A table made of labelled parts, such as run dates or batches of a stream."""
@@ -62,6 +74,37 @@ class PartitionedTable(_Table):
         return self._scan(list(newest.values()) if label is None else [newest[label]], self.schema)
 
 
+class FoldedTable(_Table):
+    """A table that is the `fold` of all parts ever added, where adding one reads nothing.
+
+    `fold` must give the same rows if some parts have been folded before. Once there are more than
+    `max_parts`, they are stored folded, which keeps reading cheap.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        fold: Callable[[DataFrame], DataFrame],
+        max_parts: int = 256,
+    ) -> None:
+        super().__init__(spark, root, schema)
+        self._fold = fold
+        self._max_parts = max_parts
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Add a part, unless one has been added under this label."""
+        if label not in self.labels():
+            self._write(self._fold(rows), label)
+        if len(self._live_versions()) > self._max_parts:
+            self._write(self.read(), self._FULL)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._fold(self._scan(self._live_versions(), self.schema))
+
+
 class KeyedTable(_Table):
     """A table in which the rows of some keys are replaced at a time; a key may have many rows.
 
@@ -70,8 +113,6 @@ class KeyedTable(_Table):
     `max_changes` changes the table is written out in full again, which keeps reading cheap.
     """
 
-    _FULL = "full"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -122,8 +163,3 @@ class KeyedTable(_Table):
                 F.col("_version") == F.coalesce("_last", "_version")
             )
         return rows.select(*self.schema.names)
-
-    def _live_versions(self) -> list[Version]:
-        versions = self._versions.committed()
-        full = [index for index, version in enumerate(versions) if version.label == self._FULL]
-        return versions[max(full, default=0) :]

@@ -11,7 +11,6 @@ from duewatch.config import RunConfig
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
 from duewatch.storage.scratch import scratch_folder, scratch_scope
-from duewatch.storage.tables import PartitionedTable
 
 
 class StreamJob(ABC):
@@ -97,20 +96,6 @@ class StreamJob(ABC):
 
         return stream.writeStream.outputMode("update").foreachBatch(handle)
 
-    def _logging(
-        self, stream: DataFrame, merge: Callable[[DataFrame, DataFrame, str], None]
-    ) -> DataStreamWriter:
-        """Like `_merging`, but keep the batches, and pass `merge` all rows so far as well."""
-        log = PartitionedTable(self._spark, f"{self._target}/received", stream.schema)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            label = batch_label(batch_id)
-            log.replace(batch, label)
-            with scratch_scope():
-                merge(log.read(label), log.read(), label)
-
-        return stream.writeStream.foreachBatch(handle)
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.

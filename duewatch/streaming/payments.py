@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.functions.logic import present
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, matching
 from duewatch.reconciliation.rules import load_error_owner
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
@@ -48,7 +48,9 @@ class PaymentLedger(StreamJob):
         known = sources["invoice"].select("inv_id", F.lit(True).alias("known_invoice"), "vendor")
 
         def append(payments: DataFrame, label: str) -> None:
-            entries = lookup(payments, known, ["inv_id"]).fillna(False, ["known_invoice"])
+            # The kept side of a left join cannot be broadcast, but the ids for this inner one can.
+            named = matching(known, payments, ["inv_id"])
+            entries = lookup(payments, named, ["inv_id"]).fillna(False, ["known_invoice"])
             self._ledger.replace(entries, label)
 
         quarantine = reports.where(~usable).writeStream.format("parquet")
@@ -59,9 +61,14 @@ class PaymentLedger(StreamJob):
 
 
 class CloseErrors(StreamJob):
-    """Each load error of a payment once, with its owner, whichever of the two arrives first."""
+    """Each load error of a payment once, with its owner, whichever of the two arrives first.
+
+    Stream state is never split at run time. So the payments of an invoice and file are dealt over
+    `SALTS` parts of it, and the errors, which are far fewer, are repeated in each.
+    """
 
     streamed = ("close_confirmation", "task_error")
+    SALTS = 16
 
     def read(self) -> DataFrame:
         schema = """
@@ -74,10 +81,13 @@ class CloseErrors(StreamJob):
         in_file = ["inv_id", "file_name"]
         payments = sources["close_confirmation"].select(*in_file, "msg_id", "check_num")
         errors = sources["task_error"].where(present(*in_file, "error_message"))
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.SALTS - 1)))
         failures = (
             payments.where(present(*in_file, "msg_id"))
             .dropDuplicates()
-            .join(errors.dropDuplicates(), in_file)
+            .withColumn("salt", F.pmod(F.xxhash64("msg_id", "check_num"), F.lit(self.SALTS)))
+            .join(errors.dropDuplicates().withColumn("salt", every_salt), [*in_file, "salt"])
+            .drop("salt")
             .withColumn("issue_owner", load_error_owner("error_message", self._config))
         )
         writer = failures.writeStream.format("parquet")

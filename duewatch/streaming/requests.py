@@ -2,18 +2,18 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.functions.logic import present
 from duewatch.functions.times import hours, midnight, time_slot
-from duewatch.operators.joins import matching
 from duewatch.operators.temporal import followed_within
 from duewatch.reconciliation.messages import latest_requests
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
-from duewatch.storage.tables import KeyedTable
+from duewatch.storage.folders import Folder
+from duewatch.storage.tables import FoldedTable, KeyedTable
 from duewatch.streaming.job import StreamJob, first_sightings
 
 _REQUEST = ("inv_id", "msg_id", "file_ts")
@@ -28,16 +28,12 @@ class LatestRequests(StreamJob):
         return self._table.read()
 
     @cached_property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> FoldedTable:
         schema = SCHEMAS["payment_request"]
-        return KeyedTable(self._spark, f"{self._target}/requests", schema, ["inv_id"])
+        return FoldedTable(self._spark, f"{self._target}/requests", schema, latest_requests)
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
-        return {"requests": self._merging(sources["payment_request"], self._merge)}
-
-    def _merge(self, requests: DataFrame, label: str) -> None:
-        known = self._table.read(keys_of=requests).unionByName(requests)
-        self._table.upsert(latest_requests(known), label)
+        return {"requests": self._merging(sources["payment_request"], self._table.add)}
 
 
 class UnansweredRequests(StreamJob):
@@ -45,13 +41,21 @@ class UnansweredRequests(StreamJob):
 
     The stored table holds every request that lacks an answer dated in time; one that is delivered
     late takes its request out again. Reading gives those whose deadline is before the run date.
+
+    Answers are filed by period, and a batch reads only the periods in which its own requests can
+    have been answered. Standing alerts need only the batch's answers.
     """
 
     streamed = ("payment_request", "post_confirmation")
+    PERIOD_HOURS = 168
 
     def read(self) -> DataFrame:
         return self._alerts.read().where(F.col("deadline") < midnight(self._config.run_date))
 
+    @cached_property
+    def _answers(self) -> Folder:
+        return Folder(self._spark, f"{self._target}/answers")
+
     @cached_property
     def _alerts(self) -> KeyedTable:
         schema = "inv_id string, msg_id bigint, file_ts timestamp_ntz, deadline timestamp_ntz"
@@ -59,21 +63,33 @@ class UnansweredRequests(StreamJob):
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
         messages = sources.messages(self.streamed).where(present("inv_id", "file_ts"))
-        return {"alerts": self._logging(messages.select("feed", *_REQUEST), self._merge)}
+        return {"alerts": self._merging(messages.select("feed", *_REQUEST), self._merge)}
 
-    def _merge(self, messages: DataFrame, history: DataFrame, label: str) -> None:
-        is_request = F.col("feed") == "payment_request"
-        answers = matching(history.where(~is_request), messages, ["inv_id"])
+    def _merge(self, messages: DataFrame, label: str) -> None:
+        allowed, is_request = self._config.answer_hours, F.col("feed") == "payment_request"
+        new_requests = messages.where(is_request & present("msg_id")).select(*_REQUEST)
+        new_answers = messages.where(~is_request).select("inv_id", "file_ts")
+        answers = new_answers.unionByName(self._earlier_answers(new_requests, new_answers))
         standing = self._alerts.read(keys_of=messages).select(*_REQUEST)
-        new = messages.where(is_request & present("msg_id")).select(*_REQUEST)
-        allowed = self._config.answer_hours
-        requests = standing.unionByName(new).distinct()
+        requests = standing.unionByName(new_requests).distinct()
         alerts = (
             followed_within(requests, answers, ["inv_id"], "file_ts", allowed)
             .where(~F.col("followed"))
             .withColumn("deadline", F.col("file_ts") + hours(allowed))
         )
         self._alerts.upsert(alerts, label, replacing=standing)
+        # A batch that is repeated files its answers twice, which does no harm.
+        filed = new_answers.withColumn("period", time_slot("file_ts", self.PERIOD_HOURS))
+        filed.hint("rebalance", "period").write.parquet(self._answers.path, "append", "period")
+
+    def _earlier_answers(self, requests: DataFrame, like: DataFrame) -> DataFrame:
+        timed = requests.withColumn("deadline", F.col("file_ts") + hours(self._config.answer_hours))
+        ends = (time_slot(end, self.PERIOD_HOURS) for end in ("file_ts", "deadline"))
+        # The calendar bounds the number of periods.
+        periods = timed.select(F.explode(F.sequence(*ends))).distinct().collect()
+        names = {f"period={period}" for (period,) in periods}.intersection(self._answers.names())
+        paths = [f"{self._answers.path}/{name}" for name in sorted(names)]
+        return self._spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
 
 
 class ResendBursts(StreamJob):
@@ -90,42 +106,37 @@ class ResendBursts(StreamJob):
         return self._table.read().where(F.col("request_count") >= self.MIN_REQUESTS)
 
     @cached_property
-    def _table(self) -> KeyedTable:
+    def _table(self) -> FoldedTable:
         schema = """
             inv_id string, first_ts timestamp_ntz, last_ts timestamp_ntz, request_count bigint
         """
-        return KeyedTable(self._spark, f"{self._target}/bursts", schema, ["inv_id"])
+        return FoldedTable(self._spark, f"{self._target}/bursts", schema, self._unite)
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
         requests = sources["payment_request"].where(present(*_REQUEST)).select(*_REQUEST)
-        return {"bursts": self._merging(first_sightings(requests), self._merge)}
-
-    def _merge(self, new_requests: DataFrame, label: str) -> None:
-        # Counts are added up, so a batch that is repeated after a stop must not count again.
-        if label in self._table.labels():
-            return
-        # Requests in one slot of the gap's length always share a run. Folding them first leaves
-        # even an invoice in a re-send loop with a row or two per week for the window below.
-        new_runs = (
-            new_requests.groupBy("inv_id", time_slot("file_ts", self.MAX_GAP_HOURS).alias("slot"))
-            .agg(
-                F.min("file_ts").alias("first_ts"),
-                F.max("file_ts").alias("last_ts"),
-                F.count("*").alias("request_count"),
+        return {"bursts": self._merging(first_sightings(requests), self._add)}
+
+    def _add(self, new_requests: DataFrame, label: str) -> None:
+        alone = new_requests.select("inv_id", "file_ts", "file_ts", F.lit(1))
+        self._table.add(alone.toDF(*self._table.schema.names), label)
+
+    def _unite(self, runs: DataFrame) -> DataFrame:
+        def united(rows: DataFrame, key: Column) -> DataFrame:
+            return (
+                rows.withColumn("key", key)
+                .groupBy("inv_id", "key")
+                .agg(
+                    F.min("first_ts").alias("first_ts"),
+                    F.max("last_ts").alias("last_ts"),
+                    F.sum("request_count").alias("request_count"),
+                )
+                .drop("key")
             )
-            .drop("slot")
-        )
-        in_time = Window.partitionBy("inv_id").orderBy("first_ts", "last_ts")
+
+        # Runs that start in one slot of the gap's length always unite. Doing that first leaves
+        # even an invoice in a re-send loop with a row per week for the window below.
+        weekly = united(runs, time_slot("first_ts", self.MAX_GAP_HOURS))
+        in_time = Window.partitionBy("inv_id").orderBy("first_ts")
         reach = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        runs = (
-            new_runs.unionByName(self._table.read(keys_of=new_requests))
-            .withColumn("is_break", F.col("first_ts") > reach + hours(self.MAX_GAP_HOURS))
-            .withColumn("run", F.count_if("is_break").over(in_time))
-            .groupBy("inv_id", "run")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("request_count").alias("request_count"),
-            )
-        )
-        self._table.upsert(runs, label)
+        is_break = F.col("first_ts") > reach + hours(self.MAX_GAP_HOURS)
+        return united(weekly.withColumn("is_break", is_break), F.count_if("is_break").over(in_time))

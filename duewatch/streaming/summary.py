@@ -1,51 +1,103 @@
 """The overdue summary, kept current during the day."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duewatch.plans.publish import ReportStore
-from duewatch.plans.reports import SUMMARY, summary_report
+from duewatch.config import RunConfig
+from duewatch.operators.joins import lookup
+from duewatch.plans import reports
+from duewatch.plans.reports import SUMMARY
+from duewatch.reconciliation.invoices import overdue_invoices
+from duewatch.reconciliation.messages import current_messages
 from duewatch.reconciliation.run import Reconciliation
 from duewatch.sources.catalog import Sources
-from duewatch.sources.schemas import FEEDS
-from duewatch.storage.tables import KeyedTable
-from duewatch.streaming.job import StreamJob
+from duewatch.sources.schemas import FEEDS, SCHEMAS
+from duewatch.storage.scratch import materialize, scratch_scope
+from duewatch.storage.tables import KeyedTable, PartitionedTable, SnapshotTable
+from duewatch.streaming.job import StreamJob, batch_label
 
-_ROW_SCHEMA = """
-    inv_id string, vendor string, currency string, issue_category string, issue_owner string,
-    amount decimal(19,4)
-"""
+_GROUP = "currency string, issue_category string, issue_owner string"
+_ROW_SCHEMA = f"inv_id string, vendor string, {_GROUP}, amount decimal(19,4)"
+_SUMMARY_SCHEMA = f"scac string, {_GROUP}, invoice_cnt bigint, invoice_amt decimal(19,4)"
 
 
 class OverdueSummary(StreamJob):
-    """After each batch, publishes the summary of all messages received so far.
+    """After each batch, stores the summary of all messages received so far.
 
-    The invoices that a batch names are reconciled again from their whole history, by the same steps
-    as in the daily run; the reported rows of all other invoices are kept. Ages change overnight, so
-    the first batch under a new run date redoes all invoices. Each write replaces instead of adding,
-    so a batch can be repeated from any point.
+    The job keeps the run date's overdue invoices, their messages that still count, and their
+    reported rows. A batch is merged into those, and the invoices that it names are reconciled
+    again by the same steps as in the daily run. Each write replaces instead of adding, so a batch
+    can be repeated from any point.
+
+    All messages are also logged, but the log is read only once per run date: starting the job under
+    a new one takes the invoices anew and rebuilds everything, whether or not a file has arrived.
     """
 
     streamed = FEEDS
 
     def read(self) -> DataFrame:
-        return self._reports.current().read(SUMMARY)
+        return reports.in_reading_order(SUMMARY, self._summary().read())
 
-    @cached_property
-    def _reports(self) -> ReportStore:
-        return ReportStore(self._spark, f"{self._target}/reports")
+    def _summary(self) -> SnapshotTable:
+        return SnapshotTable(self._spark, f"{self._target}/summary", _SUMMARY_SCHEMA)
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
-        return {"summary": self._logging(sources.messages(), partial(self._merge, sources))}
-
-    def _merge(self, sources: Sources, messages: DataFrame, history: DataFrame, label: str) -> None:
-        received = sources.replace(**{feed: history.where(F.col("feed") == feed) for feed in FEEDS})
-        folder = f"{self._target}/rows/{self._config.run_date}"
-        rows = KeyedTable(self._spark, folder, _ROW_SCHEMA, ["inv_id"])
-        news = messages if rows.labels() else history
-        run = Reconciliation.touched_by(news, received, self._config)
-        rows.upsert(run.reported_in_brief, label, replacing=rows.read(keys_of=messages))
-        self._reports.publish({SUMMARY: summary_report(rows.read())}, self._config)
+        state = _State(sources, self._target, self._config, self._summary())
+        state.start_day()
+        return {"summary": sources.messages().writeStream.foreachBatch(state.merge)}
+
+
+class _State:
+    """The job's stored tables and the two ways in which they change."""
+
+    def __init__(
+        self, sources: Sources, target: str, config: RunConfig, summary: SnapshotTable
+    ) -> None:
+        self._sources = sources
+        self._config = config
+        self._summary = summary
+        spark = sources["invoice"].sparkSession
+        message_schema = sources.messages().schema.toNullable()
+        by_invoice = partial(KeyedTable, spark, keys=["inv_id"])
+        self._log = PartitionedTable(spark, f"{target}/received", message_schema)
+        self._invoices = SnapshotTable(spark, f"{target}/invoices", SCHEMAS["invoice"])
+        self._messages = by_invoice(f"{target}/messages", message_schema)
+        self._rows = by_invoice(f"{target}/rows", _ROW_SCHEMA)
+
+    def start_day(self) -> None:
+        day = self._config.run_date.isoformat()
+        if self._invoices.has(day):
+            return
+        with scratch_scope():
+            overdue = overdue_invoices(self._sources["invoice"], self._config.run_date)
+            overdue = materialize(overdue, "invoices")
+            if self._log.labels():
+                self._messages.reset(current_messages(_about(overdue, self._log.read())))
+                run = Reconciliation(self._as_sources(overdue, self._messages.read()), self._config)
+                self._rows.reset(run.reported_in_brief)
+                self._summary.replace(reports.summarize(self._rows.read()), day)
+            # This comes last, so that it marks the rebuild as complete.
+            self._invoices.replace(overdue, day)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        label, overdue = batch_label(batch_id), self._invoices.read()
+        self._log.replace(batch, label)
+        news = self._log.read(label)
+        with scratch_scope():
+            known = self._messages.read(keys_of=news).unionByName(_about(overdue, news))
+            current = materialize(current_messages(known), "messages")
+            self._messages.upsert(current, label)
+            run = Reconciliation.touched_by(news, self._as_sources(overdue, current), self._config)
+            self._rows.upsert(run.reported_in_brief, label, replacing=current)
+            self._summary.replace(reports.summarize(self._rows.read()), label)
+
+    def _as_sources(self, invoices: DataFrame, messages: DataFrame) -> Sources:
+        feeds = {feed: messages.where(F.col("feed") == feed) for feed in FEEDS}
+        return self._sources.replace(invoice=invoices, **feeds)
+
+
+def _about(invoices: DataFrame, messages: DataFrame) -> DataFrame:
+    return lookup(messages, invoices.select("inv_id"), ["inv_id"], "inner")

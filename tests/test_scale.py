@@ -1,14 +1,19 @@
 """What the plans must look like to hold on a cluster, where no table is small."""
 
 import re
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import pairwise, takewhile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch import Sources
 from duewatch.named_queries import NAMED_QUERIES
 from duewatch.operators.joins import lookup, matching, salted_left_join
 from duewatch.operators.ordered import with_running
+from duewatch.streaming.payments import CloseErrors, PaymentLedger
+from tests.support import arrow_table, make_sources, write_tables
 
 ROWS = 60_000
 
@@ -44,6 +49,29 @@ def physical_plan(rows, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def executed(spark):
+    """Gives the final plans of all that has run since the test began, scratch writes included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return (runs.apply(place) for place in reversed(range(runs.size())))
+
+    before = next((run.executionId() for run in newest_first()), -1)
+
+    def plans() -> list[str]:
+        own = takewhile(lambda run: run.executionId() > before, newest_first())
+        return [re.split("== Initial Plan|\n\n", run.physicalPlanDescription())[0] for run in own]
+
+    return plans
+
+
+def run_to_the_end(rows):
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def test_joining_group_totals_back_splits_a_hot_key(skewed):
     totals = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(totals, "key")) > 1 / 3
@@ -83,11 +111,84 @@ def test_scans_read_only_the_columns_that_are_needed(spark, messy_folder, capsys
     [
         "classified_issues",
         "accounting_attributes",
+        "overdue_details",
         "near_duplicate_invoices",
         "unanswered_request_files",
         "daily_unpaid_backlog",
+        "accounting_chain_audit",
+        "linked_check_clusters",
+        "error_message_clusters",
+        "issue_changes_between_runs",
     ],
 )
-def test_plans_use_only_equi_joins_and_built_in_functions(spark, messy_folder, capsys, name):
-    plan = physical_plan(NAMED_QUERIES[name](spark, messy_folder), capsys)
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|SinglePartition", plan)
+def test_plans_use_only_equi_joins_and_built_in_functions(
+    spark, messy_folder, executed, set_conf, capsys, name
+):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    last_step = physical_plan(NAMED_QUERIES[name](spark, messy_folder), capsys)
+    plans = "".join([*executed(), last_step])
+    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|Python|SinglePartition", plans)
+
+
+def test_issues_scan_each_table_once_and_shuffle_little(spark, messy_folder, executed):
+    run_to_the_end(NAMED_QUERIES["classified_issues"](spark, messy_folder))
+    lining_up, reducing = executed()
+    assert reducing.count("Scan parquet") == 5
+    assert (reducing.count(" Exchange"), lining_up.count(" Exchange")) == (4, 6)
+
+
+def test_stages_spread_an_invoice_with_a_third_of_all_rows(spark, tmp_path):
+    ids = [str(number if number % 3 else 0) for number in range(ROWS // 3)]
+    tables = dict.fromkeys(["invoice", "payment_request"], [dict(inv_id=n) for n in set(ids)])
+    tables["post_confirmation"] = [dict(inv_id=n, isa=str(row)) for row, n in enumerate(ids)]
+    stages = NAMED_QUERIES["reconciled_stages"](spark, write_tables(tmp_path, tables))
+    assert stages.count() == len(ids)
+    assert largest_task_share(stages) < 0.06
+
+
+def test_accounting_splits_a_copy_and_a_bill_with_a_third_of_all_lines(
+    spark, tmp_path, set_conf, executed
+):
+    names = [str(number) for number in range(ROWS // 30)]
+    lines = [("0", name, name, "0", name, name) for name in 10 * names]
+    tables = dict(
+        invoice=[dict(inv_id=name) for name in names],
+        invoice_ext=[dict(inv_id=name, inv_nid=int(name)) for name in names],
+        invoice_master=[dict(master_nid=int(name), inv_nid=int(name)) for name in names],
+        payer_detail=[
+            dict(inv_id=copy, fb_id=bill, booking_tag=f"Accept|{hash((row, 1))}")
+            for row, line in enumerate(lines)
+            for copy, bill in zip(line[::2], line[1::2])
+        ],
+        **dict.fromkeys(["freight_bill", "cost_element"], [dict(fb_id=name) for name in names]),
+    )
+    folder, file = write_tables(tmp_path, tables), tmp_path / "payer_detail.parquet"
+    # A hot key can be split only between the tasks that read it.
+    pq.write_table(pq.read_table(file), file, row_group_size=ROWS // 16)
+    set_conf({"spark.sql.files.maxPartitionBytes": "100k"})
+    run_to_the_end(NAMED_QUERIES["accounting_attributes"](spark, folder))
+    assert executed()[0].count("(skew=true)") == 2
+
+
+def test_close_errors_spread_a_file_with_a_third_of_all_payments(spark, tmp_path):
+    ids = [str(number if number % 3 else 0) for number in range(3000)]
+    delivered = dict(
+        close_confirmation=[dict(inv_id=name, msg_id=row) for row, name in enumerate(ids)],
+        task_error=[dict(inv_id=name, error_message="mismatch") for name in set(ids)],
+    )
+    for table, records in delivered.items():
+        pq.write_to_dataset(arrow_table(table, records), tmp_path / table)
+    CloseErrors(spark, str(tmp_path / "job")).run(str(tmp_path), make_sources(spark))
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/failures/*.parquet")]
+    assert sum(written) == len(ids)
+    assert max(written) < len(ids) / 9
+
+
+def test_the_ledger_does_not_shuffle_the_invoices(spark, tmp_path, set_conf, executed):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    invoices = dict(invoice=[dict(inv_id=str(hash((n, 1)))) for n in range(ROWS)])
+    sources = Sources.from_folder(spark, write_tables(tmp_path / "sources", invoices))
+    payments = arrow_table("close_confirmation", invoices["invoice"][:1])
+    pq.write_to_dataset(payments, tmp_path / "close_confirmation")
+    PaymentLedger(spark, str(tmp_path / "job")).run(str(tmp_path), sources)
+    assert set(re.findall(r"\w+Join", "".join(executed()))) == {"BroadcastHashJoin"}

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from duewatch.storage.scratch import materialize, scratch_folder, scratch_scope
-from duewatch.storage.tables import KeyedTable, PartitionedTable, SnapshotTable
+from duewatch.storage.scratch import materialize, materialize_result, scratch_folder, scratch_scope
+from duewatch.storage.tables import FoldedTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.support import bag, frame, rows
 
 SCHEMA = "key string, value int"
@@ -54,6 +54,25 @@ def test_keyed_table_replaces_and_removes_whole_keys(spark, tmp_path, max_change
     assert rows(table.read()) == [("d", 9)]
 
 
+@pytest.mark.parametrize("max_parts", [1, 16])
+def test_folded_table_counts_each_label_once(spark, tmp_path, max_parts):
+    def add_up(parts):
+        return parts.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    table = FoldedTable(spark, str(tmp_path), SCHEMA, add_up, max_parts)
+    for label in ("one", "two", "two", "three"):
+        table.add(frame(spark, SCHEMA, [("a", 1), ("a", 1)]), label)
+    assert rows(table.read()) == [("a", 6)]
+
+
+def test_only_the_result_of_a_job_stays_in_scratch_space(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = materialize_result(spark, lambda: materialize(spark.range(3), "step"), "result")
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["result"]
+    assert result.count() == 3
+
+
 def test_scope_gives_back_only_its_own_scratch_space(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = Path(scratch_folder(spark, "outside"))

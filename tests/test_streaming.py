@@ -1,6 +1,7 @@
 """The streaming jobs, fed by hand so that the order of arrival is the awkward one."""
 
 import itertools
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +34,17 @@ class Feeder:
         self.job().run(str(self._landing), self._tables)
         return self.job().read()
 
+    @contextmanager
+    def unreadable(self, pattern: str):
+        """Let stored files hold made-up garbage for a while, so that reading one fails the job."""
+        stored = {path: path.read_bytes() for path in self._target.glob(f"{pattern}/*.parquet")}
+        assert stored
+        for path in stored:
+            path.write_bytes(b"garbage")
+        yield
+        for path, content in stored.items():
+            path.write_bytes(content)
+
     def assert_survives_a_crash(self):
         """Lose the note that the last batch was finished, so that a restart does it again."""
         before = bag(self.job().read())
@@ -158,5 +170,31 @@ def test_summary_moves_an_invoice_and_drops_emptied_groups(feed):
     feeder.assert_survives_a_crash()
 
     feeder.config = PINNED_RUN.on(ago(-7).date())
-    summary = feeder.deliver(payment_request=[dict(inv_id="unrelated")])
+    summary = feeder.deliver()
     assert rows(summary, "scac", "issue_owner") == [("ACME", "Provider"), ("B", "Customer")]
+
+
+def test_an_invoice_that_falls_due_overnight_brings_its_earlier_messages(feed):
+    feeder = feed(OverdueSummary, invoice=[dict(inv_id="1", due_ts=ago(0))])
+    rejected = dict(result_type="Reject")
+    assert rows(feeder.deliver(payment_request=[{}], post_confirmation=[rejected])) == []
+    feeder.config = PINNED_RUN.on(ago(-1).date())
+    assert rows(feeder.deliver(), "issue_category") == [("824A Received - Reject",)]
+
+
+@pytest.mark.parametrize(
+    "job_type, history",
+    [
+        (OverdueSummary, "received/0*"),
+        (UnansweredRequests, "answers/period=*"),
+        (LatestRequests, "requests/0*"),
+        (ResendBursts, "bursts/0*"),
+    ],
+)
+def test_a_batch_does_not_read_the_history(feed, job_type, history):
+    feeder = feed(job_type, invoice=[dict(inv_id="1")])
+    old = [dict(inv_id="old", file_ts=ago(100))]
+    feeder.deliver(**dict.fromkeys(job_type.streamed, old))
+    with feeder.unreadable(history):
+        feeder.deliver(payment_request=[dict(msg_id=msg_id) for msg_id in (1, 2, 3)])
+    assert not feeder.job().read().isEmpty()
