@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.analytics import carriers, errors, exposure, flow, traffic
+from duewatch.analytics import carriers, errors, exposure, flow, rollforward, traffic
 from duewatch.analytics.milestones import milestones
 from duewatch.config import PINNED_RUN, RunConfig
+from duewatch.functions.times import months_before
 from duewatch.operators.edits import union_all
 from duewatch.reconciliation.accounting import bookings, enrich_accounting
 from duewatch.reconciliation.invoices import forwarded_overdue_invoices
@@ -47,6 +48,15 @@ def top_overdue_per_carrier(
     return exposure.largest_per_carrier(invoices, config.run_date)
 
 
+def open_payables_rollforward(
+    spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
+) -> DataFrame:
+    """The amount owed from opening to closing balance, for this month and the twelve before it."""
+    sources = Sources.from_folder(spark, folder)
+    first, last = (months_before(config.run_date, back) for back in (12, 0))
+    return rollforward.roll_forward(sources["invoice"], sources["status_change"], first, last)
+
+
 def daily_unpaid_backlog(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 from duewatch.config import RunConfig
 from duewatch.named_queries import NAMED_QUERIES
+from duewatch.plans.archive import MessageArchive
 from duewatch.plans.export import WorklistExport
 from duewatch.plans.history import SummaryHistory
 from duewatch.plans.publish import publish_reports
 from duewatch.plans.register import IssueRegister
+from duewatch.plans.reports import REPORTS
 from duewatch.reconciliation.run import Reconciliation
 from duewatch.session import build_session
 from duewatch.sources.catalog import Sources
@@ -36,23 +38,33 @@ STREAM_JOBS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the command line and run its command."""
-    args = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse the command line and run its command, in the given session or else a new one."""
+    args = _parser().parse_args(arguments, Namespace(spark=spark))
     args.command(args)
 
 
 def _publish(args: Namespace) -> None:
-    """Reconcile the sources and replace the summary and both worklists."""
+    """Reconcile the sources and replace the summary and both worklists, or some of them."""
+    if not args.target and not args.reporting_database:
+        raise SystemExit("publish needs --target, --reporting-database or both")
     spark, sources, config = _open(args)
     if args.loaded_feeds:
         loader = FeedLoader(spark, args.loaded_feeds)
         sources = sources.replace(**{feed: loader.loaded(feed) for feed in FEEDS})
-    publication = publish_reports(spark, sources, args.target, config)
-    if args.views_in:
-        publication.register_views(args.views_in)
-    publication.sizes().show()
-    print(publication.path)
+    database = args.reporting_database and spark.catalog.getDatabase(args.reporting_database)
+    target = args.target or f"{database.locationUri}/overdue_reports"
+    publication = publish_reports(spark, sources, target, config, args.reports)
+    if database:
+        publication.register_tables(args.reporting_database)
+    for report in args.reports:
+        print(publication.folder(report))
+
+
+def _archive(args: Namespace) -> None:
+    """Split the message logs into an archive of settled invoices and a live part."""
+    spark, sources, _ = _open(args)
+    MessageArchive(spark, args.target).split(sources, args.cutoff)
 
 
 def _export(args: Namespace) -> None:
@@ -84,11 +96,13 @@ def _stream(args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Load new CSV extracts of the feeds into typed tables."""
-    FeedLoader(build_session(), args.target).load(args.inbox)
+    FeedLoader(args.spark or build_session(), args.target).load(args.inbox)
 
 
 def _query(args: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
+    if not args.sources:
+        raise SystemExit("named queries read a folder: give --sources")
     spark, _, config = _open(args)
     query = NAMED_QUERIES[args.name]
     settings = {"config": config} if "config" in inspect.signature(query).parameters else {}
@@ -112,14 +126,23 @@ def _open(args: Namespace) -> tuple[SparkSession, Sources, RunConfig]:
         min_age_days=args.min_age_days,
         provider_label=args.provider_label,
     )
-    spark = build_session()
-    return spark, Sources.from_folder(spark, args.sources), config
+    spark = args.spark or build_session()
+    if args.sources:
+        return spark, Sources.from_folder(spark, args.sources), config
+    reviews = args.reporting_database or args.database
+    return spark, Sources.from_database(spark, args.database, overrides=reviews), config
 
 
 def _parser() -> ArgumentParser:
     defaults = RunConfig()
     run = ArgumentParser(add_help=False)
-    run.add_argument("--sources", required=True, help="folder of <table>.parquet")
+    origin = run.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help="folder of <table>.parquet")
+    origin.add_argument("--database", help="catalog database that holds the source tables")
+    run.add_argument(
+        "--reporting-database",
+        help="catalog database of the report tables and, with --database, of the manual reviews",
+    )
     run.add_argument(
         "--run-date", type=date.fromisoformat, default=defaults.run_date, help="default: today"
     )
@@ -137,9 +160,12 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    publish = add("publish", _publish, run, stores)
+    publish = add("publish", _publish, run)
+    publish.add_argument("--target", help="folder of reports; default: the reporting database's")
+    publish.add_argument("--reports", nargs="+", choices=REPORTS, default=REPORTS)
     publish.add_argument("--loaded-feeds", help="take the feeds from this target of `load`")
-    publish.add_argument("--views-in", metavar="DATABASE", help="also point SQL views at them")
+    archive = add("archive", _archive, run, stores)
+    archive.add_argument("cutoff", type=date.fromisoformat, help="settled before this day")
     add("export", _export, run, stores)
     backfill = add("backfill", _backfill, run, stores)
     backfill.add_argument("dates", type=date.fromisoformat, nargs="+")

@@ -19,7 +19,8 @@ class WorklistExport:
 
     Each export is a new folder that holds `files/owner=<owner>/carrier=<name>/*.csv` and a
     `manifest`. It takes the place of the previous export once it is complete and shares no file
-    with it, so a carrier whose issues have cleared is gone from it.
+    with it, so a carrier whose issues have cleared is gone from it. Earlier exports are not
+    deleted: hand out the folder that `path` names, not the whole target.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:

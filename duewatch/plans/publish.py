@@ -1,6 +1,6 @@
-"""Store the reports so that readers always see complete reports of one run."""
+"""Store the reports so that readers always see complete ones, and those of a run together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -12,38 +12,28 @@ from duewatch.functions.logic import all_of
 from duewatch.functions.money import total
 from duewatch.operators.edits import union_all
 from duewatch.plans import reports
-from duewatch.plans.reports import CUSTOMER, PLACEHOLDER, PROVIDER, SUMMARY, WORKLIST_HEADERS
+from duewatch.plans.reports import PLACEHOLDER, REPORTS, SUMMARY, WORKLIST_HEADERS
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
-from duewatch.storage.scratch import scratch_scope
+from duewatch.storage.folders import Folder
+from duewatch.storage.scratch import materialize, scratch_scope
 from duewatch.storage.versions import Version, Versions
 
 
-class Publication:
-    """The stored reports of one run. They stay readable when a later run is published."""
+class StoredReports:
+    """The reports, wherever they are kept.
 
-    def __init__(self, spark: SparkSession, version: Version) -> None:
-        self._spark = spark
-        self.run_date = date.fromisoformat(version.label)
-        self.path = version.path
+    Args:
+        table: Gives a report by its name, as it is stored under its headers.
+    """
 
-    def table(self, report: str) -> DataFrame:
-        """A report as it is stored, under its headers."""
-        return self._spark.read.parquet(f"{self.path}/{report}")
+    def __init__(self, table: Callable[[str], DataFrame]) -> None:
+        self.table = table
 
     def read(self, report: str) -> DataFrame:
         """A report in reading order, with plain column names."""
         return reports.in_reading_order(report, self._rows(report))
 
-    def register_views(self, database: str) -> None:
-        """Point the views `<database>.overdue_<report>` at these reports, for SQL readers."""
-        folder = self.path.replace("`", "``")
-        for report in (SUMMARY, CUSTOMER, PROVIDER):
-            self._spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.overdue_{report} "
-                f"AS SELECT * FROM parquet.`{folder}/{report}`"
-            )
-
     def totals(self) -> DataFrame:
         """Control totals of the three reports, per carrier and currency."""
         summary = self._rows(SUMMARY).select(
@@ -52,7 +42,7 @@ class Publication:
         counts_as = (~_is_placeholder()).cast("bigint")
         worklists = [
             self._rows(report).select(F.lit(report), "vendor", "currency", counts_as, "amount")
-            for report in (CUSTOMER, PROVIDER)
+            for report in (reports.CUSTOMER, reports.PROVIDER)
         ]
         names = ("report", "scac", "currency", "invoices", "amount")
         return (
@@ -79,12 +69,48 @@ class Publication:
                 placeholders.alias("placeholder_rows"),
             )
 
-        return union_all(map(size, (SUMMARY, CUSTOMER, PROVIDER)))
+        return union_all(map(size, REPORTS))
 
     def _rows(self, report: str) -> DataFrame:
         return reports.without_headers(report, self.table(report))
 
 
+class Publication(StoredReports):
+    """Each report as it was last published. They stay readable when a later run is published."""
+
+    def __init__(self, spark: SparkSession, versions: Mapping[str, Version]) -> None:
+        super().__init__(lambda report: spark.read.parquet(self.folder(report)))
+        self._spark = spark
+        self._versions = versions
+        self.run_dates = {name: date.fromisoformat(held.label) for name, held in versions.items()}
+
+    def folder(self, report: str) -> str:
+        """Where a report's Parquet files are."""
+        if report not in self._versions:
+            raise FileNotFoundError(f"the {report} report has not been published")
+        return f"{self._versions[report].path}/{report}"
+
+    def register_tables(self, database: str) -> None:
+        """Point the tables `<database>.overdue_<report>` at these reports, or create them.
+
+        These names are the fixed place at which any reader of the catalog finds the reports.
+        """
+        for report in self._versions:
+            name, folder = table_name(database, report), self.folder(report)
+            if not self._spark.catalog.tableExists(name):
+                self._spark.catalog.createTable(name, folder, "parquet")
+            elif self._spark.table(name).dtypes != self.table(report).dtypes:
+                raise ValueError(f"{name} exists with other columns than the {report} report has")
+            else:
+                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=folder)
+                self._spark.catalog.refreshTable(name)
+
+
+def table_name(database: str, report: str) -> str:
+    """The catalog table of a report."""
+    return f"{database}.overdue_{report}"
+
+
 class Draft:
     """A publication that is being written. Readers see nothing of it before `commit`."""
 
@@ -99,7 +125,7 @@ class Draft:
         stored.write.parquet(f"{self.version.path}/{report}")
 
     def commit(self) -> None:
-        """Replace the previous publication with the reports written so far."""
+        """Put the reports written so far in place of those with the same names."""
         self._versions.commit(self.version)
 
 
@@ -111,26 +137,34 @@ class ReportStore:
         self._versions = Versions(spark, target)
 
     def current(self) -> Publication:
-        """What was published last."""
-        return Publication(self._spark, self._versions.newest())
+        """What readers see now: each report from the last run that published it."""
+        newest = {}
+        for version in reversed(self._versions.committed() or [self._versions.newest()]):
+            newest = dict.fromkeys(Folder(self._spark, version.path).names(), version) | newest
+            if newest.keys() >= set(REPORTS):
+                break
+        return Publication(self._spark, newest)
 
     def draft(self, config: RunConfig) -> Draft:
         """Begin a publication."""
         return Draft(self._versions, config)
 
     def publish(self, named_reports: Mapping[str, DataFrame], config: RunConfig) -> Publication:
-        """Replace everything that is published, in one step; on failure nothing changes."""
+        """Replace these reports in one step and leave the others; on failure nothing changes."""
         draft = self.draft(config)
-        writes = [partial(draft.write, name, rows) for name, rows in named_reports.items()]
-        run_concurrently(self._spark, writes)
+        _store_each(named_reports, draft.write)
         draft.commit()
-        return Publication(self._spark, draft.version)
+        return self.current()
 
 
 def publish_reports(
-    spark: SparkSession, sources: Sources | str, target: str, config: RunConfig | None = None
+    spark: SparkSession,
+    sources: Sources | str,
+    target: str,
+    config: RunConfig | None = None,
+    wanted: Collection[str] = REPORTS,
 ) -> Publication:
-    """The daily job: reconcile the sources and replace the three reports under `target`.
+    """The daily job: reconcile the sources and replace the wanted reports under `target`.
 
     Args:
         sources: The source tables, or the folder that holds them.
@@ -140,10 +174,37 @@ def publish_reports(
     if isinstance(sources, str):
         sources = Sources.from_folder(spark, sources)
     with scratch_scope():
-        named_reports = reports.payment_visibility(sources, config)
+        named_reports = reports.payment_visibility(sources, config, wanted)
         return ReportStore(spark, target).publish(named_reports, config)
 
 
+def deliver_reports(
+    sources: Sources,
+    target: Callable[[str, DataFrame], None],
+    config: RunConfig,
+    wanted: Collection[str] = REPORTS,
+) -> None:
+    """Hand the wanted reports, by name and under their headers, to a writer of the caller's.
+
+    This is for fixed folders and database tables, where storing means removing the old rows, which
+    the library leaves to their owner. All reports are computed before the first is handed over, so
+    a run that fails on its sources leaves the target as it was.
+    """
+    with scratch_scope():
+        named_reports = reports.payment_visibility(sources, config, wanted).items()
+        finished = {name: materialize(rows, name) for name, rows in named_reports}
+        _store_each(finished, lambda name, rows: target(name, _as_stored(name, rows, config)))
+
+
+def _as_stored(report: str, rows: DataFrame, config: RunConfig) -> DataFrame:
+    return reports.with_headers(report, reports.in_reading_order(report, rows), config)
+
+
+def _store_each(named: Mapping[str, DataFrame], store: Callable[[str, DataFrame], None]) -> None:
+    spark = next(iter(named.values())).sparkSession
+    run_concurrently(spark, [partial(store, name, rows) for name, rows in named.items()])
+
+
 def _is_placeholder() -> Column:
     filled = [F.equal_null(name, F.lit(value)) for name, value in PLACEHOLDER.items()]
     empty = [F.isnull(name) for name in WORKLIST_HEADERS if name not in PLACEHOLDER]

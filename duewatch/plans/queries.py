@@ -4,17 +4,21 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch.config import PINNED_RUN, RunConfig
+from duewatch.functions.times import months_before
+from duewatch.operators.edits import union_all
 from duewatch.plans import reports
+from duewatch.plans.archive import MessageArchive
 from duewatch.plans.export import WorklistExport
 from duewatch.plans.history import SummaryHistory, issue_changes
-from duewatch.plans.publish import ReportStore, publish_reports
+from duewatch.plans.publish import ReportStore, StoredReports, deliver_reports, publish_reports
 from duewatch.plans.register import ISSUE_KEY, IssueRegister
-from duewatch.reconciliation.run import Reconciliation
+from duewatch.reconciliation.run import Reconciliation, overdue_extract
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
-from duewatch.storage.scratch import materialize, scratch_folder, scratch_scope
+from duewatch.storage.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 
 _WEEK = timedelta(weeks=1)
 _DAY_BEFORE_ANY_REQUEST = date(2000, 1, 1)
@@ -64,11 +68,35 @@ def republish_after_stop(
     sources, target = Sources.from_folder(spark, folder), scratch_folder(spark, "reports")
     publish_reports(spark, sources, target, config.on(config.run_date - _WEEK))
     with scratch_scope():
-        abandoned = ReportStore(spark, target).draft(config)
-        abandoned.write(reports.SUMMARY, reports.single_report(reports.SUMMARY, sources, config))
+        (summary,) = reports.payment_visibility(sources, config, [reports.SUMMARY]).items()
+        ReportStore(spark, target).draft(config).write(*summary)
     return publish_reports(spark, sources, target, config).totals()
 
 
+def replace_single_report(
+    spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
+) -> DataFrame:
+    """Replace last week's reports one by one in fixed folders; gives the totals at each stage."""
+    sources, target = Sources.from_folder(spark, folder), scratch_folder(spark, "reports")
+    stages = [
+        (config.run_date - _WEEK, reports.REPORTS),
+        (config.run_date, [reports.SUMMARY]),
+        (_DAY_BEFORE_ANY_REQUEST, [reports.CUSTOMER]),
+        (config.run_date, [reports.PROVIDER]),
+    ]
+
+    def overwrite(report: str, rows: DataFrame) -> None:
+        """All that can be lost here is what an earlier stage wrote into this new folder."""
+        rows.write.parquet(f"{target}/{report}", mode="overwrite")
+
+    stored, totals = StoredReports(lambda report: spark.read.parquet(f"{target}/{report}")), []
+    for stage, (run_date, wanted) in enumerate(stages, start=1):
+        deliver_reports(sources, overwrite, config.on(run_date), wanted)
+        numbered = stored.totals().select(F.lit(stage).alias("stage"), "*")
+        totals.append(materialize(numbered, "totals"))
+    return union_all(totals)
+
+
 def carrier_worklist_export(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
@@ -83,9 +111,7 @@ def monthly_summary_backfill(
 ) -> DataFrame:
     """The summaries of the last six firsts of a month, backfilled and then redone for one."""
     sources = Sources.from_folder(spark, folder)
-    firsts = [config.run_date.replace(day=1)]
-    while len(firsts) < _BACKFILL_MONTHS:
-        firsts.insert(0, (firsts[0] - timedelta(days=1)).replace(day=1))
+    firsts = [months_before(config.run_date, back) for back in reversed(range(_BACKFILL_MONTHS))]
     history = SummaryHistory(spark, scratch_folder(spark, "history"))
     history.backfill(sources, firsts, config)
     history.redo(sources, config.on(firsts[_BACKFILL_MONTHS // 2]))
@@ -96,33 +122,47 @@ def issue_changes_between_runs(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
     """The invoices that entered the reports, left them or changed category in the last week."""
-    sources = Sources.from_folder(spark, folder)
-    before = Reconciliation.replay(sources, config.on(config.run_date - _WEEK))
-    after = Reconciliation.replay(sources, config)
-    return issue_changes(before.reportable, after.reportable)
+
+    def compare() -> DataFrame:
+        extract = overdue_extract(Sources.from_folder(spark, folder), config.run_date)
+        before = Reconciliation.replay(extract, config.on(config.run_date - _WEEK))
+        after = Reconciliation.replay(extract, config)
+        both = run_concurrently(spark, [lambda: before.reportable, lambda: after.reportable])
+        return issue_changes(*both)
+
+    return materialize_result(spark, compare, "changes")
 
 
 def merge_issue_register(
     spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
 ) -> DataFrame:
     """The issue register after the last three weekly runs and a repeat of the last."""
-    sources = Sources.from_folder(spark, folder)
     run_dates = [config.run_date - weeks * _WEEK for weeks in reversed(range(_REGISTER_WEEKS))]
 
-    def replay(run_date: date) -> DataFrame:
-        issues = Reconciliation.replay(sources, config.on(run_date)).issues
-        return materialize(issues.select(*ISSUE_KEY), "issues")
+    def replay(extract: Sources, run_date: date) -> tuple[DataFrame, date]:
+        issues = Reconciliation.replay(extract, config.on(run_date)).issues
+        return materialize(issues.select(*ISSUE_KEY), "issues"), run_date
 
-    replayed = run_concurrently(spark, [partial(replay, run_date) for run_date in run_dates])
-    runs = list(zip(replayed, run_dates))
     register = IssueRegister(spark, scratch_folder(spark, "register"))
-    for issues, run_date in [*runs, runs[-1]]:
-        register.merge(issues, run_date)
+    with scratch_scope():
+        extract = overdue_extract(Sources.from_folder(spark, folder), config.run_date)
+        runs = run_concurrently(spark, [partial(replay, extract, day) for day in run_dates])
+        for issues, run_date in [*runs, runs[-1]]:
+            register.merge(issues, run_date)
     return register.read()
 
 
+def archive_settled_messages(
+    spark: SparkSession, folder: str, config: RunConfig = PINNED_RUN
+) -> DataFrame:
+    """Archive what was settled six, then three months ago; gives the sizes of the two stores."""
+    sources = Sources.from_folder(spark, folder)
+    archive = MessageArchive(spark, scratch_folder(spark, "archive"))
+    for months in (6, 3, 3):
+        archive.split(sources, months_before(config.run_date, months))
+    return archive.sizes()
+
+
 def _publish_alone(spark: SparkSession, folder: str, report: str, config: RunConfig) -> DataFrame:
-    store = ReportStore(spark, scratch_folder(spark, "reports"))
-    with scratch_scope():
-        rows = reports.single_report(report, Sources.from_folder(spark, folder), config)
-        return store.publish({report: rows}, config).read(report)
+    target = scratch_folder(spark, "reports")
+    return publish_reports(spark, folder, target, config, [report]).read(report)

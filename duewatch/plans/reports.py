@@ -1,5 +1,7 @@
 """The three reports: a summary, and a worklist for each of the two owners."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
 SUMMARY, CUSTOMER, PROVIDER = "summary", "customer", "provider"
+REPORTS = (SUMMARY, CUSTOMER, PROVIDER)
 
 # The report layouts that readers rely on: each column with its header, in order.
 SUMMARY_HEADERS = {
@@ -61,23 +64,24 @@ WORKLIST_DATE_FORMAT = "MM-dd-yyyy"
 PLACEHOLDER = {"vendor": "No Records", "forwarded_inv_id": "", "inv_id": ""}
 
 
-def payment_visibility(sources: Sources, config: RunConfig) -> dict[str, DataFrame]:
-    """All three reports by name, from one computation of the reported rows so that they agree."""
-    reported = materialize(Reconciliation(sources, config).reported, "reported")
-    return {
-        SUMMARY: summary_report(reported),
-        CUSTOMER: owner_report(reported, config.customer_label),
-        PROVIDER: owner_report(reported, config.provider_label),
-    }
-
+def payment_visibility(
+    sources: Sources, config: RunConfig, wanted: Collection[str] = REPORTS
+) -> dict[str, DataFrame]:
+    """The wanted reports by name, from one computation of the reported rows so that they agree.
 
-def single_report(report: str, sources: Sources, config: RunConfig) -> DataFrame:
-    """One report by name. The summary shows no accounting attributes and does without them."""
+    The summary alone does without accounting attributes, and worklists alone without other owners.
+    """
+    if not wanted or not set(wanted) <= set(REPORTS):
+        raise ValueError(f"choose one or more of the reports {', '.join(REPORTS)}")
     run = Reconciliation(sources, config)
-    if report == SUMMARY:
-        return summary_report(run.reported_in_brief)
-    owner = {CUSTOMER: config.customer_label, PROVIDER: config.provider_label}[report]
-    return owner_report(materialize(run.reported, "reported"), owner)
+    labels = {CUSTOMER: config.customer_label, PROVIDER: config.provider_label}
+    owners = {report: owner for report, owner in labels.items() if report in wanted}
+    if not owners:
+        return {SUMMARY: summary_report(run.reported_in_brief)}
+    is_needed = F.lit(SUMMARY in wanted) | F.col("issue_owner").isin(*owners.values())
+    reported = materialize(run.reported.where(is_needed), "reported")
+    summary = {SUMMARY: summary_report(reported)} if SUMMARY in wanted else {}
+    return summary | {report: owner_report(reported, owner) for report, owner in owners.items()}
 
 
 def summary_report(reported: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from duewatch import ReportStore
 from duewatch.cli import main
-from duewatch.sources.schemas import FEEDS
+from duewatch.sources.schemas import DAILY_TABLES, FEEDS
 from duewatch.storage.delimited import WRITE_OPTIONS
 from tests.support import make_sources, rows, write_tables
 
@@ -30,12 +31,48 @@ def test_load_then_publish(spark, arguments, tmp_path):
     main(["publish", *arguments, *options])
 
     published = ReportStore(spark, str(target)).current()
-    assert published.run_date == date(2024, 3, 1)
+    assert published.run_dates["provider"] == date(2024, 3, 1)
     assert rows(published.table("provider"), "INV_ID (HUB)", "DAYS (PAST DUE)") == [("1", 39)]
 
 
+def test_publish_from_two_databases_into_named_tables(spark):
+    review = dict(inv_id="1", issue_category="No 824A OR 824B Received", owner_override="Provider")
+    sources = make_sources(
+        spark, invoice=[dict(inv_id="1")], payment_request=[dict(inv_id="1")], overrides=[review]
+    )
+    for database in ("freight", "reporting"):
+        spark.sql(f"CREATE DATABASE {database}")
+    for table in DAILY_TABLES:
+        database = "reporting" if table == "overrides" else "freight"
+        sources[table].write.saveAsTable(f"{database}.{table}")
+
+    def publish(run_date, *more):
+        databases = ["--database=freight", "--reporting-database=reporting"]
+        main(["publish", *databases, f"--run-date={run_date}", *more], spark)
+
+    def days_past_due():
+        return rows(spark.table("reporting.overdue_provider"), "DAYS (PAST DUE)")
+
+    publish("2024-02-01")
+    assert days_past_due() == [(10,)]
+    publish("2024-02-02", "--reports", "provider")
+    assert days_past_due() == [(11,)] and spark.table("reporting.overdue_summary").count() == 1
+
+    spark.sql("ALTER TABLE freight.cost_element RENAME TO freight.mislaid")
+    with pytest.raises(AnalysisException, match="cost_element"):
+        publish("2024-02-03")
+    assert days_past_due() == [(11,)]
+
+
 @pytest.mark.parametrize(
-    "command", [["export"], ["register"], ["backfill", "2024-02-15"], ["stream", "latest_requests"]]
+    "command",
+    [
+        ["export"],
+        ["register"],
+        ["backfill", "2024-02-15"],
+        ["archive", "2024-01-01"],
+        ["stream", "latest_requests"],
+    ],
 )
 def test_command_commits_to_its_target(spark, arguments, tmp_path, command):
     landing, target = tmp_path / "landing", tmp_path / "target"

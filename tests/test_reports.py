@@ -12,6 +12,7 @@ from duewatch import Reconciliation, ReportStore, Sources, payment_visibility, p
 from duewatch.audits.coverage import unreported_invoices, unrouted_issues
 from duewatch.config import PINNED_RUN
 from duewatch.plans.export import WorklistExport
+from duewatch.plans.publish import deliver_reports
 from duewatch.plans.reports import CUSTOMER, PROVIDER, SUMMARY, owner_report, summary_report
 from tests.support import ago, bag, make_sources, rows
 
@@ -92,7 +93,7 @@ def test_every_overdue_invoice_and_reported_row_is_accounted_for(spark, messy_fo
 def test_publishing_replaces_everything_and_defaults_to_today(spark, store, tmp_path):
     started = date.today()
     publish_reports(spark, make_sources(spark), str(tmp_path))
-    assert started <= store.current().run_date <= date.today()
+    assert started <= store.current().run_dates[SUMMARY] <= date.today()
     assert sorted(rows(store.current().sizes())) == [
         ("customer", 30, 1, 1),
         ("provider", 30, 1, 1),
@@ -105,19 +106,39 @@ def test_failed_publication_leaves_the_earlier_one_and_can_be_repeated(store, re
     broken = reports[CUSTOMER].withColumn("inv_key", F.raise_error("disk full").cast("string"))
     with pytest.raises(PySparkException):
         store.publish({SUMMARY: reports[SUMMARY].limit(1), CUSTOMER: broken}, NEXT_RUN)
-    assert store.current().run_date == PINNED_RUN.run_date
+    assert set(store.current().run_dates.values()) == {PINNED_RUN.run_date}
     assert bag(store.current().totals()) == earlier
 
     store.publish(reports, NEXT_RUN)
-    assert store.current().run_date == NEXT_RUN.run_date
+    assert set(store.current().run_dates.values()) == {NEXT_RUN.run_date}
     assert bag(store.current().totals()) == earlier
 
 
-def test_views_follow_the_publication(spark, store, reports):
-    store.current().register_views("default")
+def test_publishing_one_report_leaves_the_other_two(store, reports):
+    worklist = bag(store.current().table(CUSTOMER))
+    store.publish({SUMMARY: reports[SUMMARY].limit(1)}, NEXT_RUN)
+    assert store.current().table(SUMMARY).count() == 1
+    assert bag(store.current().table(CUSTOMER)) == worklist
+    assert store.current().run_dates == {
+        SUMMARY: NEXT_RUN.run_date,
+        CUSTOMER: PINNED_RUN.run_date,
+        PROVIDER: PINNED_RUN.run_date,
+    }
+
+
+def test_nothing_is_delivered_if_any_report_fails(sources):
+    broken = sources["invoice"].withColumn("inv_key", F.raise_error("unreadable").cast("string"))
+    delivered = {}
+    with pytest.raises(PySparkException):
+        deliver_reports(sources.replace(invoice=broken), delivered.__setitem__, PINNED_RUN)
+    assert delivered == {}
+
+
+def test_tables_follow_the_publication(spark, store, reports):
+    store.current().register_tables("default")
     assert spark.table("default.overdue_summary").count() == 2
     shorter = {**reports, SUMMARY: reports[SUMMARY].limit(1)}
-    store.publish(shorter, NEXT_RUN).register_views("default")
+    store.publish(shorter, NEXT_RUN).register_tables("default")
     assert rows(spark.sql("SELECT `Invoice Cnt` FROM default.overdue_summary")) == [(3,)]
 
 
@@ -126,7 +147,7 @@ def test_reading_before_any_publication_says_so(spark, tmp_path):
         ReportStore(spark, str(tmp_path)).current()
 
 
-def test_export_is_plain_csv_and_keeps_nothing_of_the_previous_one(spark, sources, tmp_path):
+def test_export_is_plain_csv_and_shares_no_file_with_the_previous_one(spark, sources, tmp_path):
     reported = Reconciliation(sources, PINNED_RUN).reported
     export = WorklistExport(spark, str(tmp_path))
     export.write(reported, PINNED_RUN)
