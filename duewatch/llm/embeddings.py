@@ -1,8 +1,8 @@
 """Groups of nearly equal vectors, found on int8 codes and confirmed in double precision.
 
-A unit vector `x` is `scale * code + rest`. With `e` the length of the rest, the product of two codes
-is within `e_x + e_y + e_x * e_y` of the cosine, by the Cauchy-Schwarz inequality. A pair whose
-product falls further short of the threshold cannot be linked, so nothing is missed.
+A unit vector `x` is `scale * code + rest`. With `e` the length of the rest, the product of two
+codes is within `e_x + e_y + e_x * e_y` of the cosine, by the Cauchy-Schwarz inequality. A pair
+whose product falls further short of the threshold cannot be linked, so nothing is missed.
 
 Equal vectors are merged first, and the others are packed into tiles. Each two tiles meet once, as
 codes only, and name the vectors that may have a partner. Only those travel in full precision, and
@@ -180,7 +180,8 @@ def _confirm(candidates: pa.Table, threshold: float) -> pa.Table:
     vec_ids, nodes = np.unique(candidates["node"], return_inverse=True)
 
     n_links, roots = np.zeros(len(vectors), np.int64), np.arange(len(vec_ids))
-    for rows, columns in Codes.of(vectors[left]).possible_pairs(Codes.of(vectors[right]), threshold):
+    possible = Codes.of(vectors[left]).possible_pairs(Codes.of(vectors[right]), threshold)
+    for rows, columns in possible:
         once = (rows < columns) | (low[0] != high[0])
         ones, others = left[rows[once]], right[columns[once]]
         products = np.einsum("ij,ij->i", vectors[ones], vectors[others])

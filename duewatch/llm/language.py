@@ -4,9 +4,9 @@
 
 The text's likelihood comes from byte trigrams. The other two factors are counted over the whole
 corpus, with each page's text as a soft label. A host's languages are smoothed towards those of its
-domain, those towards its suffix's, and those towards the corpus's. So a long text speaks for itself,
-a short one leans on its neighbours, and a declaration counts as much as it has proved reliable. A
-page is always left out of the counts that are used to judge it.
+domain, those towards its suffix's, and those towards the corpus's. So a long text speaks for
+itself, a short one leans on its neighbours, and a declaration counts as much as it has proved
+reliable. A page is always left out of the counts that are used to judge it.
 """
 
 from collections.abc import Collection, Mapping

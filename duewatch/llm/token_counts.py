@@ -4,8 +4,8 @@ A unigram tokenizer takes the segmentation with the greatest sum of piece scores
 the pieces that end at each place, and the Viterbi recursion carries the number of pieces along with
 the best score, so there are no back-pointers and no ids.
 
-The rules are those of the `tokenizers` library's Unigram model behind its Metaspace splitter: scores
-add up in double precision within each word, a tie goes to the longest last piece, a character
+The rules are those of the `tokenizers` library's Unigram model behind its Metaspace splitter:
+scores add up in double precision within a word, a tie goes to the longest last piece, a character
 without a piece scores ten below the worst piece, and neighbouring unknowns are fused.
 """
 

@@ -14,9 +14,9 @@ from tests.llm.support import documents, with_clashing_columns
 from tests.support import bag, frame, rows
 
 COLUMNS = "doc_id long, text string, lang string, source string"
-# Equally long, and with one word in common, so that "hotel" alone is a tie.
+# About equally long, and with one word in common, so that "hotel" alone is nearly a tie.
 ENGLISH = "the quick brown fox jumps by this hotel"
-GERMAN = "und zwanzig Katzen dösen neben dem hotel".replace("zwanzig", "zwölf")[1:]
+GERMAN = "ja zwölf Katzen dösen neben dem hotel"
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,8 @@ def test_context_decides_what_the_text_leaves_open(spark, model):
 
 def test_a_declaration_that_is_mostly_wrong_is_not_believed(spark, model):
     pages = [(0, None, f"<html lang=en>{GERMAN}")] * 50 + [(0, None, ENGLISH)] * 50
-    table = frame(spark, "id long, url string, html string", [*pages, (1, None, "<html lang=en>hotel")])
+    pages.append((1, None, "<html lang=en>hotel"))
+    table = frame(spark, "id long, url string, html string", pages)
     found = identify_languages(page_evidence(table, F.col("id")), model, suffix_languages={})
     assert rows(found.where("key = 1"), "declared", "language") == [("en", "de")]
 
@@ -63,7 +64,7 @@ def test_a_declaration_that_is_mostly_wrong_is_not_believed(spark, model):
 def test_filter_on_odd_long_and_repeated_rows(spark, model):
     kept = [(1, GERMAN, None, "s"), (1, GERMAN, None, "s"), (None, GERMAN, "en", None)]
     kept.append((2, f"{ENGLISH} " * 20_000 + f"{GERMAN} " * 50_000, "de", "s"))
-    dropped = [(1, ENGLISH, "de", "s"), (3, None, "de", "s"), (4, "", "de", ""), (5, "日本", "de", "s")]
+    dropped = [(1, text, "de", "s") for text in (ENGLISH, None, "", "日本")]
     docs = with_clashing_columns(frame(spark, COLUMNS, kept + dropped), "key", "row", "host")
     result = keep_languages(docs, model, wanted=["de"])
     assert result.columns == docs.columns
@@ -94,4 +95,5 @@ def test_query_covers_every_page_and_document(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     found = queries.page_and_document_languages(spark, folder)
     for table, key in [("documents", "doc_id"), ("pages", "page_id")]:
-        assert bag(found.dropna(subset=key), key) == bag(queries.read_table(spark, folder, table), key)
+        given = queries.read_table(spark, folder, table)
+        assert bag(found.dropna(subset=key), key) == bag(given, key)

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, texts):
         (n, text, "en", "small" if n in range(10) else None, text and len(text))
         for n, text in texts.items()
     ]
-    docs = with_clashing_columns(frame(spark, COLUMNS, values + values[:1]), "row", "key", "n_words")
+    docs = frame(spark, COLUMNS, values + values[:1])
+    docs = with_clashing_columns(docs, "row", "key", "n_words", "coded")
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
         assert results[-1].dtypes == docs.dtypes

@@ -42,7 +42,8 @@ def test_offending_sentences_are_located(model):
 
 def test_sentences_combine_by_noisy_or(model):
     weak = ToxicityModel(model.features, model.weights / 10, -3.0)
-    none, once, twice = weak.assess(pa.array(["", "snarf.", "snarf. snarf."])).field("score").tolist()
+    texts = pa.array(["", "snarf.", "snarf. snarf."])
+    none, once, twice = weak.assess(texts).field("score").tolist()
     assert (1 - twice) / (1 - none) == pytest.approx(((1 - once) / (1 - none)) ** 2)
 
 
