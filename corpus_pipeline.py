@@ -5,6 +5,7 @@ All but the last return the columns that they were given. Null, empty and long t
 repeated ids and empty tables are treated as each stage's operator says.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from duewatch.llm.mixing import mixed_documents
 from duewatch.llm.queries import BYTE_LEVEL_TOKENIZER, read_table
 from duewatch.llm.spans import tokenizer_file
 from duewatch.llm.substrings import remove_repeated_passages
+from duewatch.session import build_session
 from duewatch.storage.scratch import materialize_result
 
 
@@ -77,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell."""
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
