@@ -91,7 +91,7 @@ def _stream(args: Namespace) -> None:
     """Follow arriving feed files and keep a stored table current."""
     spark, sources, config = _open(args)
     job = STREAM_JOBS[args.job](spark, args.target, config)
-    job.run(args.landing, sources, args.interval, args.files_per_batch)
+    job.run(args.landing, sources, args.interval, args.files_per_batch, args.state_partitions)
 
 
 def _load(args: Namespace) -> None:
@@ -175,6 +175,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder of arriving <table>/*.parquet")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and end")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
     load = add("load", _load, stores)
     load.add_argument("--inbox", required=True, help="folder of delivered <feed>/*.csv")
     query = add("query", _query, run)

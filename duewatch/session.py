@@ -1,7 +1,8 @@
 """A Spark session set up for these jobs, and a way to share it between concurrent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -43,6 +44,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Give the session these settings until the block ends."""
+    original = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
+
+
 def run_concurrently(
     spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:

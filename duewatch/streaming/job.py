@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewatch.config import RunConfig
+from duewatch.session import settings_changed
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
 from duewatch.storage.scratch import scratch_folder, scratch_scope
@@ -40,6 +41,7 @@ class StreamJob(ABC):
         tables: Sources,
         interval: str | None = None,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> list[StreamingQuery]:
         """Start following the Parquet files that arrive in `<landing>/<table>/`.
 
@@ -47,6 +49,8 @@ class StreamJob(ABC):
             tables: The tables that are not streamed. Their files are listed once, at the start.
             interval: How often to look for files, such as "5 minutes". Without one, the job takes
                 what is there and ends.
+            state_partitions: Into how many parts the state is cut, for good, at the first start. By
+                default these are the session's shuffle partitions. Every batch pays for each.
         """
         options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         streams = {
@@ -56,10 +60,14 @@ class StreamJob(ABC):
             for table in self.streamed
         }
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self._target}/checkpoints/{name}")
-            for name, writer in self._writers(tables.replace(**streams)).items()
-        ]
+        writers, folder = self._writers(tables.replace(**streams)), f"{self._target}/checkpoints"
+        # A query takes its own copy of the settings when it starts.
+        chosen = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with settings_changed(self._spark, chosen):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{folder}/{name}")
+                for name, writer in writers.items()
+            ]
 
     def run(
         self,
@@ -67,9 +75,10 @@ class StreamJob(ABC):
         tables: Sources,
         interval: str | None = None,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> None:
         """`start` the job and wait for it to end; if one of its queries fails, all stop."""
-        queries = self.start(landing, tables, interval, files_per_batch)
+        queries = self.start(landing, tables, interval, files_per_batch, state_partitions)
         try:
             running = queries
             while running:
