@@ -21,8 +21,10 @@ def labelled_sample(
     """
     labels = labels.select("doc_id", "label").dropna()
     frequent = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
-    eligible = labels.join(F.broadcast(frequent), "label", "left_semi")
-    chosen = top_per_key(eligible, ["label"], [F.xxhash64("doc_id")], docs_per_label)
+    # Each label is thinned to about what is wanted before its rows meet to be counted off exactly.
+    lot = F.pmod(F.xxhash64("doc_id"), "count")
+    drawn = labels.join(F.broadcast(frequent), "label").where(lot < docs_per_label).distinct()
+    chosen = top_per_key(drawn, ["label"], [lot, "doc_id"], docs_per_label)
 
     size = F.octet_length("text")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
