@@ -10,6 +10,7 @@ what comes back is one row per vector, never one per pair. The products grow wit
 number of distinct vectors; the memory of a task does not grow.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,7 +36,7 @@ _CELLS_AT_ONCE = 1 << 19
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, tile_size: int = 4096
+    vectors: DataFrame, threshold: float = 0.95, tile_bytes: int = 1 << 21
 ) -> DataFrame:
     """Per row: `vec_id`, `n_links`, `component_id` and `kept`.
 
@@ -46,7 +47,8 @@ def near_duplicate_vectors(
     rows that share an id share a component. Other columns are ignored; no rows give no rows.
 
     Args:
-        tile_size: About how many vectors a tile holds. It does not change the result.
+        tile_bytes: How large the codes of a tile may get. Larger tiles are copied less often, and
+            smaller ones are made if cores would be idle. The result is the same.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -66,7 +68,7 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
         distinct = materialize(merged.withColumn("key", F.monotonically_increasing_id()), "vectors")
-        links = materialize(_links(distinct, threshold, tile_size), "links")
+        links = materialize(_links(distinct, threshold, tile_bytes), "links")
         found = (
             distinct.join(links.groupBy("key").agg(F.sum("n_links").alias("others")), "key", "left")
             .fillna({"others": 0})
@@ -120,10 +122,12 @@ class Codes(NamedTuple):
                 yield top + some // len(other.codes), some % len(other.codes)
 
 
-def _links(distinct: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _links(distinct: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
     """For each vector and pair of tiles, its number of links there and one edge."""
     sized = distinct.select("key", "embedding", F.size("embedding").alias("dims"))
-    counts = sized.groupBy("dims").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    for_all_cores = math.isqrt(8 * distinct.sparkSession.sparkContext.defaultParallelism)
+    tiles = F.greatest(F.ceil(F.sum("dims") / tile_bytes), F.lit(for_all_cores))
+    counts = sized.groupBy("dims").agg(tiles.alias("tiles"))
     return (
         lookup(sized, counts, ["dims"], "inner")
         .withColumn("tile", F.pmod(F.xxhash64("key"), "tiles"))

@@ -43,7 +43,7 @@ def test_result_equals_brute_force_over_many_tiles(spark):
     vectors = np.concatenate([vectors, vectors[:40], np.repeat(vectors[:1], 100, axis=0)])
     vec_ids = (chance.permutation(len(vectors)) - 50).tolist()
     table = frame(spark, COLUMNS, zip(vec_ids, vectors.tolist()))
-    assert set(rows(near_duplicate_vectors(table, tile_size=100))) == brute_force(vec_ids, vectors)
+    assert set(rows(near_duplicate_vectors(table, tile_bytes=900))) == brute_force(vec_ids, vectors)
 
 
 def test_odd_vectors_repeats_and_clashing_columns(spark):
