@@ -22,6 +22,7 @@ from duewatch.llm.tasks import sliced_udf
 from duewatch.operators.graphs import connected_components
 from duewatch.operators.joins import lookup
 from duewatch.operators.ranking import first_per_key
+from duewatch.session import settings_changed
 from duewatch.storage.scratch import materialize, materialize_result
 
 _SKETCH = "n_shingles long, fingerprint binary, sketch array<long>"
@@ -29,6 +30,9 @@ _SKETCH = "n_shingles long, fingerprint binary, sketch array<long>"
 # A document loads a tile like this many more shingles, which bounds the documents per tile too.
 _DOCUMENT_LOAD = 500
 
+# A step's shuffle files can go once its table is written, without waiting for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), tile_load: int = 500_000
@@ -70,7 +74,8 @@ def near_duplicates(
             component.eqNullSafe(F.col("doc_id")).alias("kept"),
         )
 
-    return materialize_result(spark, build, "near-duplicates")
+    with settings_changed(spark, _RELEASE_SHUFFLES):
+        return materialize_result(spark, build, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
