@@ -38,6 +38,7 @@ _ABSURD_DAYS = 3650
 # Bands of lateness are this many days wide at first, and twice that after _WIDENING_DAYS.
 _BAND_DAYS = 2
 _WIDENING_DAYS = 40
+_WEEKS_FOR_A_TREND = 8
 
 
 def forecast_payments(
@@ -198,21 +199,20 @@ def _from_new(payments: DataFrame, invoices: DataFrame, weeks: int, growth: floa
     """
     # The calendar bounds the number of weeks.
     forwarded = dict(invoices.groupBy("sent").count().collect())
-    past = np.arange(min(forwarded, default=-1), 0)
-    counts = np.array([forwarded.get(week, 0) for week in past])
-    whole = slice(len(past) > 1, None)  # The history may begin in the middle of its first week.
-    trend = np.polyfit(past[whole], counts[whole], len(past) > 8, w=growth ** (past[whole] / 2))
-    pace = F.lit(np.polyval(trend, np.arange(weeks)).clip(0).tolist())
-    had_time = F.lit([float(counts[past < -wait].sum()) for wait in range(weeks)])
+    pace, had_time = _forwarding(forwarded, weeks, growth)
 
     waited, ahead, amount = F.col("paid_in") - F.col("sent"), F.col("ahead"), F.col("paid_amount")
     wait = F.when(waited.between(0, ahead), waited).otherwise(0)
     times = F.try_divide(pace[ahead - wait], had_time[wait])
-    largest = top_per_key(payments, ["currency"], [F.desc("amount")], len(past))
-    weekly_peak = F.min("amount").alias("weekly_peak")
+    busy_weeks = len(forwarded)
+    peaks = (
+        top_per_key(payments.where("amount > 0"), ["currency"], [F.desc("amount")], busy_weeks)
+        .where(F.col("position") == busy_weeks)
+        .select("currency", F.col("amount").alias("weekly_peak"))
+    )
     usual = F.least(amount, "weekly_peak")
     return (
-        lookup(payments, largest.groupBy("currency").agg(weekly_peak), ["currency"])
+        lookup(payments, peaks, ["currency"])
         .withColumnsRenamed({"amount": "paid_amount", "week": "paid_in"})
         .transform(lookup, invoices.drop("currency"), ["inv_id"])
         .withColumn("ahead", _each_week_ahead(weeks))
@@ -229,6 +229,19 @@ def _from_new(payments: DataFrame, invoices: DataFrame, weeks: int, growth: floa
     )
 
 
+def _forwarding(forwarded: dict[int, int], weeks: int, growth: float) -> tuple[Column, Column]:
+    """Two arrays by week ahead: the invoices that it will forward, and those older than that."""
+    past = np.arange(min(forwarded, default=-1), 0)
+    counts = np.array([forwarded.get(week, 0) for week in past])
+    older = [float(counts[past < -wait].sum()) for wait in range(weeks)]
+    if len(past) > 1:
+        # The history may begin in the middle of its first week.
+        past, counts = past[1:], counts[1:]
+    degree = 1 if len(past) >= _WEEKS_FOR_A_TREND else 0
+    trend = np.polyfit(past, counts, degree, w=growth ** (past / 2))
+    return F.lit(np.polyval(trend, np.arange(weeks)).clip(0).tolist()), F.lit(older)
+
+
 def _unsettled(invoices: DataFrame) -> DataFrame:
     """The invoices that had a `balance` when their `week` began, with their `_STATE`."""
     week = F.col("week")
