@@ -23,7 +23,7 @@ from duewatch.storage.scratch import materialize_result
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that `lang` has examples of."""
+    """Drop the documents that are not clearly in a language that `lang` has examples of."""
     return keep_languages(docs, TextModel.fit(docs))
 
 

@@ -22,6 +22,7 @@ from duewatch.llm.arrays import from_binary, sums, to_lists
 from duewatch.llm.columns import let, row_key, wrapped
 from duewatch.llm.sampling import labelled_sample
 from duewatch.llm.tasks import sliced_udf
+from duewatch.llm.words import is_lower_letter
 from duewatch.operators.joins import lookup
 from duewatch.storage.scratch import materialize, materialize_result
 
@@ -45,9 +46,10 @@ SUFFIX_LANGUAGES = {
 }
 
 _BUCKET_BITS = 16
+# The share of a text's trigrams that may be anything, as in names and quotations.
 _FOREIGN_SHARE = 0.01
+# How far a declaration or suffix is believed before there are counts on it.
 _FIRST_TRUST = 0.8
-_AS_LETTER = np.array([byte * (byte > 127 or chr(byte).islower()) for byte in range(256)], np.uint8)
 
 _UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
 _DECLARATIONS = (
@@ -199,11 +201,12 @@ def keep_languages(
     docs: DataFrame,
     model: TextModel,
     wanted: Collection[str] | None = None,
-    min_probability: float = 0.5,
+    min_probability: float = 0.9,
 ) -> DataFrame:
     """The documents, with all their columns, that are probably in a wanted language.
 
-    By default all languages of the model are wanted, so only foreign and letterless texts go.
+    By default all languages of the model are wanted: foreign, letterless and ambiguous texts go.
+    Odd rows are judged as in `identify_languages`, and repeated rows stay or go together.
     """
 
     def rejected() -> DataFrame:
@@ -219,7 +222,7 @@ def _trigrams(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     """For each byte of a letter, the bucket of it and its neighbours; and the bounds per text."""
     lower = pc.utf8_lower(texts.cast(pa.string()))
     data, bounds = from_binary(pc.binary_join_element_wise("", lower, "", " "))
-    letters = _AS_LETTER.take(data).astype(np.uint32)
+    letters = (data * is_lower_letter(data)).astype(np.uint32)
     middles = np.flatnonzero(letters[1:-1] != 0)
     trigrams = (letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]).take(middles)
     buckets = (trigrams * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS)

@@ -26,11 +26,11 @@ from duewatch.llm.arrays import (
 )
 from duewatch.llm.sampling import labelled_sample
 from duewatch.llm.tasks import sliced_udf
-from duewatch.llm.words import Words, hash_bytes, is_space
+from duewatch.llm.words import Words, hash_bytes, is_lower_letter, is_space
 
 _RESULT = "score double, offences array<struct<start:long,sentence:string,score:double>>"
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+# The log-odds of a sentence without any telling word.
 _HARMLESS = -12.0
 
 # A toxic document often has several insults, of which the commonest would explain the others away.
@@ -61,7 +61,8 @@ class _Sentences(NamedTuple):
         sentences = to_binary(data, edges).view(pa.large_string())
 
         lower, bounds = from_binary(pc.utf8_lower(sentences))
-        words = Words.where(lower, bounds, _IN_WORD.take(lower))
+        is_digit = (lower >= ord("0")) & (lower <= ord("9"))
+        words = Words.where(lower, bounds, is_lower_letter(lower) | is_digit)
         encoded = words.column.dictionary_encode()
         letters, bounds = from_binary(encoded.dictionary)
         lengths = [np.diff(bounds), *(np.minimum(np.diff(bounds), size) for size in _STEM_BYTES)]

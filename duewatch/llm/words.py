@@ -56,6 +56,17 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_lower_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes of lower-case UTF-8 belong to a letter, roughly.
+
+    Beyond ASCII, all count but the signs and spaces of U+0080 to U+00BF and U+2000 to U+2FFF.
+    """
+    is_letter = (data > 127) | ((data >= ord("a")) & (data <= ord("z")))
+    for lead, size in ((0xC2, 2), (0xE2, 3)):
+        is_letter.put(np.flatnonzero(data == lead)[:, None] + np.arange(size), False, mode="clip")
+    return is_letter
+
+
 @dataclass(frozen=True)
 class Words:
     """Word `i` is `data[starts[i]:ends[i]]`; text `j` has the words from `bounds[j]` on."""

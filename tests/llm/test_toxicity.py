@@ -31,11 +31,11 @@ def model(spark) -> ToxicityModel:
 
 
 def test_offending_sentences_are_located(model):
-    text = "Grüße w1 w2. You SNARF, w3!\nw4 w5\nw6 grumbleface w7? w8."
+    text = "Grüße w1 w2. You «SNARF”, w3!\nw4 w5\nw6 grumbleface w7? w8."
     clean, found = model.assess(pa.array(["w1 w2.", text])).to_pylist()
     assert clean["score"] < 0.01 and found["score"] > 0.99
     assert [(offence["start"], offence["sentence"]) for offence in found["offences"]] == [
-        (text.index("You"), "You SNARF, w3!"),
+        (text.index("You"), "You «SNARF”, w3!"),
         (text.index("w6"), "w6 grumbleface w7?"),
     ]
 
