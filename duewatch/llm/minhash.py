@@ -114,7 +114,11 @@ def _postings(sets: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _on_shared_lists(postings: DataFrame) -> DataFrame:
-    """Each `key` that is on a list with another: its `values`, and its longest list as `home`."""
+    """Each `key` that is on a list with another, with its `values` and a list as its `home`.
+
+    It asks the hub of its longest list for that one's longest list. So the members of a group
+    mostly agree on a home, and meet in few tiles.
+    """
     lists = (
         postings.groupBy("value")
         .agg(
@@ -124,14 +128,17 @@ def _on_shared_lists(postings: DataFrame) -> DataFrame:
         )
         .where(F.col("members") > 1)
     )
-    return (
+    listed = (
         lookup(postings, lists, ["value"], "inner")
         .groupBy("key", "load")
         .agg(
             F.collect_list("value").alias("values"),
-            F.max(F.struct("members", "value", "list_load", "hub")).alias("home"),
+            F.max(F.struct("members", "value", "list_load", "hub")).alias("longest"),
         )
     )
+    listed = materialize(listed, "listed")
+    homes = listed.select("key", "longest").toDF("hub", "home")
+    return lookup(listed.select("key", "load", "values", "longest.hub"), homes, ["hub"]).drop("hub")
 
 
 def _links(candidates: DataFrame, likeness: Likeness, tile_load: int) -> DataFrame:
