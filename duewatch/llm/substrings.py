@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,19 +83,26 @@ def remove_repeated_passages(
         "text",
         F.struct("*").dropFields(*results.names).alias("rest"),
     )
-    blocks = dealt.repartition("block").groupBy("block")
+    blocks = _groups(dealt, "block")
     anchors = blocks.applyInArrow(lambda block: job.count_anchors(block), _ANCHORS)
-    shared = anchors.groupBy("bucket").applyInArrow(lambda rows: job.find_shared(rows), _SHARED)
-    phrases = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    shared = _groups(anchors, "bucket").applyInArrow(lambda rows: job.find_shared(rows), _SHARED)
+    phrases = blocks.cogroup(_groups(shared, "block")).applyInArrow(
         lambda block, found: job.send_phrases(block, found), _PHRASES
     )
-    intervals = phrases.groupBy("shard").applyInArrow(lambda rows: job.match(rows), _INTERVALS)
-    cut = blocks.cogroup(intervals.groupBy("block")).applyInArrow(
+    intervals = _groups(phrases, "shard").applyInArrow(lambda rows: job.match(rows), _INTERVALS)
+    cut = blocks.cogroup(_groups(intervals, "block")).applyInArrow(
         _cut, StructType([dealt.schema["rest"], *results])
     )
     return cut.select("rest.*", *results.names)
 
 
+def _groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number. Dealing the groups out in turn loads tasks more evenly than hashing."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(tasks, number).groupBy(number)
+
+
 class _Block:
     """The distinct rows of a block, numbered in an order that is the same for every reader."""
 
