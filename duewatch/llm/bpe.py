@@ -3,8 +3,8 @@
 A sequence of tokens is what BPE gives for its text exactly if each two neighbours are what BPE
 gives for theirs (Berglund and van der Merwe, NCMA 2023). So the encoding of a prefix ends in the
 one token that is a suffix of it and is compatible with the last token of what comes before. An
-automaton lists the tokens that are suffixes of each prefix, and the lengths of the chosen tokens
-point back through the text. The time is linear, also in a word of a million letters.
+automaton with suffix links lists the tokens that end each prefix, and the lengths of the chosen
+tokens point back through the text. The time is linear, also in a word of a million letters.
 
 Encoding and decoding are column functions: they need no shuffle, and a lost task is simply rerun.
 """
@@ -12,8 +12,8 @@ Encoding and decoding are column functions: they need no shuffle, and a lost tas
 import math
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from duewatch.llm.arrays import bounds_of, from_binary, to_binary
 from duewatch.llm.spans import ByteLevelEncoder, byte_level_settings
-from duewatch.llm.tasks import sliced_udf
+from duewatch.llm.tasks import per_worker, sliced_udf
 
 # The bytes that a byte-level vocabulary writes as themselves; the others count up from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -49,32 +49,23 @@ class BytePairCodec:
         tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
         byte_level_settings(tokenizer_json)
         self._spark = spark
-        self._file = spark.sparkContext.broadcast(tokenizer_json)
+        self._vocabulary = per_worker(spark, partial(Vocabulary, tokenizer_json))
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the text."""
-        file = self._file
-        return sliced_udf(
-            self._spark, lambda texts: _vocabulary(file.value).encode(texts), "array<int>"
-        )(text)
+        return self._applied(Vocabulary.encode, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids. Null and unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
-        file = self._file
-        return sliced_udf(
-            self._spark, lambda lists: _vocabulary(file.value).decode(lists), "string"
-        )(ids)
+        return self._applied(Vocabulary.decode, "string")(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the text's `ids` and the text `decoded` from them, in one visit to Python."""
-        file = self._file
+        return self._applied(Vocabulary.round_trip, "ids array<int>, decoded string")(text)
 
-        def there_and_back(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(file.value)
-            ids = vocabulary.encode(texts)
-            return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
-
-        return sliced_udf(self._spark, there_and_back, "ids array<int>, decoded string")(text)
+    def _applied(self, method: Callable, result_type: str) -> Callable[[Column | str], Column]:
+        vocabulary = self._vocabulary
+        return sliced_udf(self._spark, lambda values: method(vocabulary(), values), result_type)
 
 
 class Vocabulary:
@@ -87,7 +78,7 @@ class Vocabulary:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._find_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self.encode = ByteLevelEncoder(self._encode_spans, self._added).encode
+        self._encoder = ByteLevelEncoder(self._encode_spans, self._added)
 
         self._halves: list[tuple[int, int] | None] = [None] * len(_BYTE_OF)
         self._merged: dict[tuple[int, int], int] = {}
@@ -102,6 +93,15 @@ class Vocabulary:
         spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.large_binary())
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return self._encoder.encode(texts)
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The `ids` of each text, and the text `decoded` from them."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def decode(self, lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids."""
         ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
@@ -178,9 +178,3 @@ class Vocabulary:
             ids.append(token_id)
             end -= length
         return ids[::-1]
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(tokenizer_json: str) -> Vocabulary:
-    """Built once per worker process."""
-    return Vocabulary(tokenizer_json)

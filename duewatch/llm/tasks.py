@@ -3,6 +3,7 @@
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from duewatch.llm.arrays import run_bounds
 
+Built = TypeVar("Built")
+
 _LIBRARY = Path(__file__).parents[1]
 
 # A task's working arrays are some twenty times as large as the text that it has in hand.
@@ -31,6 +34,19 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(archive))
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Have each worker call `build` once, and drop the result when it turns to other work."""
+    shared = spark.sparkContext.broadcast({"build": build})
+
+    def built() -> Built:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = held["build"]()
+        return held["built"]
+
+    return built
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Cut strings or lists into runs of about `SLICE_SIZE` bytes or items; no value is cut."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

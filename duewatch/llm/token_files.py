@@ -22,7 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -37,7 +37,7 @@ from tokenizers import Tokenizer
 from duewatch.llm import rans
 from duewatch.llm.arrays import bounds_of, from_lists, to_binary
 from duewatch.llm.spans import ByteLevelEncoder, byte_level_settings
-from duewatch.llm.tasks import ship_library, slices
+from duewatch.llm.tasks import per_worker, ship_library, slices
 from duewatch.operators.ordered import with_running
 from duewatch.storage.folders import Folder
 from duewatch.storage.scratch import materialize, scratch_scope
@@ -68,12 +68,12 @@ def write_token_files(
         raise FileExistsError(f"{target} already holds token files")
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     byte_level_settings(tokenizer_json)
-    tokenizer = spark.sparkContext.broadcast(tokenizer_json)
+    encoder = per_worker(spark, partial(_encoder, tokenizer_json))
     ship_library(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        encoded = _tokenized(batches, _encoder(tokenizer.value), file_tokens)
+        encoded = _tokenized(batches, encoder(), file_tokens)
         for number, documents in enumerate(encoded):
             yield _write_file(target, f"{task:08d}-{number:06d}-{attempt}.rans", documents, end_id)
 
@@ -193,9 +193,8 @@ def _resolve(location: str) -> tuple[FileSystem, str]:
     return LocalFileSystem(), location
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
-    """Built once per worker process."""
+    """An encoder that asks the `tokenizers` library about each span that it has not seen."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
