@@ -18,6 +18,8 @@ from duewatch.llm.words import is_space
 
 # The first bytes, in UTF-8, of all characters that count as white space.
 _SPACE_LEADS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+# Longer spans seldom come again, and would let the memo's size depend on the texts.
+_LONGEST_KEPT = 32
 _ALPHANUMERIC = list((string.ascii_letters + string.digits).encode())
 _PUNCTUATION = list(string.punctuation.encode())
 
@@ -84,7 +86,9 @@ class SpanMemo:
         new = [place for place, result in enumerate(found) if result is None]
         computed = self._compute([spans[place].decode(errors="replace") for place in new])
         for place, result in zip(new, computed, strict=True):
-            found[place] = self._known[spans[place]] = result
+            found[place] = result
+            if len(spans[place]) <= _LONGEST_KEPT:
+                self._known[spans[place]] = result
         if len(self._known) > self._capacity:
             for _ in range(len(self._known) // 2):
                 self._known.popitem()
