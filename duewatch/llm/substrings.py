@@ -16,6 +16,7 @@ Hashes only decide where a phrase goes. Words are compared as they are, so the r
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -40,6 +41,9 @@ from duewatch.llm.fm_index import FMIndex
 from duewatch.llm.tasks import ship_library
 from duewatch.llm.words import Words, hash_runs, mix
 
+_Step = Callable[[pa.Table], pa.Table]
+_Batches = Iterator[pa.RecordBatch]
+
 _ANCHORS = "bucket long, block long, anchors array<long>, counts array<long>"
 _SHARED = "block long, anchors array<long>, crowded array<boolean>"
 _PHRASES = """shard long, route int, doc_id long, block long, row long, starts array<long>,
@@ -85,11 +89,13 @@ def remove_repeated_passages(
     )
     blocks = _groups(dealt, "block")
     anchors = blocks.applyInArrow(lambda block: job.count_anchors(block), _ANCHORS)
-    shared = _groups(anchors, "bucket").applyInArrow(lambda rows: job.find_shared(rows), _SHARED)
+    find_shared = _streaming(job.find_shared, job.fold_crowded, 8 * block_bytes)
+    shared = _groups(anchors, "bucket").applyInArrow(find_shared, _SHARED)
     phrases = blocks.cogroup(_groups(shared, "block")).applyInArrow(
         lambda block, found: job.send_phrases(block, found), _PHRASES
     )
-    intervals = _groups(phrases, "shard").applyInArrow(lambda rows: job.match(rows), _INTERVALS)
+    match = _streaming(job.match, _oldest_of_each_wording, 8 * block_bytes)
+    intervals = _groups(phrases, "shard").applyInArrow(match, _INTERVALS)
     cut = blocks.cogroup(_groups(intervals, "block")).applyInArrow(
         _cut, StructType([dealt.schema["rest"], *results])
     )
@@ -103,6 +109,27 @@ def _groups(rows: DataFrame, number: str) -> GroupedData:
     return numbered.repartitionById(tasks, number).groupBy(number)
 
 
+def _streaming(step: _Step, reduce: _Step, max_bytes: int) -> Callable[[_Batches], _Batches]:
+    """Apply `step` to a group that may have a row for the same thing from every block.
+
+    Whenever too many rows have come, `step` answers them and `reduce` keeps only what later ones
+    need. So `step` may answer a row twice, and its answers must stay true as further rows come.
+    """
+
+    def apply(batches: _Batches) -> _Batches:
+        held, limit = [], max_bytes
+        for batch in batches:
+            if sum(part.nbytes for part in held) > limit:
+                rows = pa.Table.from_batches(held)
+                yield from step(rows).to_batches()
+                rows = reduce(rows).cast(rows.schema)
+                held, limit = rows.to_batches(), max(limit, 2 * rows.nbytes)
+            held.append(batch)
+        yield from step(pa.Table.from_batches(held)).to_batches()
+
+    return apply
+
+
 class _Block:
     """The distinct rows of a block, numbered in an order that is the same for every reader."""
 
@@ -147,12 +174,18 @@ class _Job:
 
     def find_shared(self, bucket: pa.Table) -> pa.Table:
         """The anchors that occur in several rows of the corpus, for each block that has them."""
-        anchors, bounds = from_lists(bucket["anchors"])
-        numbers = np.unique(anchors, return_inverse=True)[1]
-        totals = np.bincount(numbers, from_lists(bucket["counts"])[0])[numbers]
-        shared = np.flatnonzero(totals > 1)
-        blocks = np.repeat(bucket["block"].to_numpy(), np.diff(bounds))[shared]
-        return _pack("block", blocks, anchors=anchors[shared], crowded=totals[shared] > self.crowd)
+        blocks, anchors, _, totals = _entries(bucket)
+        blocks, anchors, totals = (column[totals > 1] for column in (blocks, anchors, totals))
+        return _pack("block", blocks, anchors=anchors, crowded=totals > self.crowd)
+
+    def fold_crowded(self, bucket: pa.Table) -> pa.Table:
+        """The bucket with one entry, of their total, in place of all those of a crowded anchor."""
+        blocks, anchors, counts, totals = _entries(bucket)
+        kept = totals <= self.crowd
+        kept[np.unique(anchors, return_index=True)[1]] = True
+        counts = np.where(totals > self.crowd, totals, counts)
+        packed = _pack("block", blocks[kept], anchors=anchors[kept], counts=counts[kept])
+        return packed.add_column(0, "bucket", bucket["bucket"][: len(packed)])
 
     def send_phrases(self, docs: pa.Table, shared: pa.Table) -> pa.Table:
         """The block's phrases that may repeat, with copies combined before the shuffle.
@@ -274,6 +307,22 @@ class _Job:
         )
 
 
+def _entries(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Block, anchor and count of each entry, and the anchor's total count."""
+    (anchors, bounds), (counts, _) = from_lists(bucket["anchors"]), from_lists(bucket["counts"])
+    numbers = np.unique(anchors, return_inverse=True)[1]
+    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
+    return np.repeat(bucket["block"].to_numpy(), np.diff(bounds)), anchors, counts, totals
+
+
+def _oldest_of_each_wording(shard: pa.Table) -> pa.Table:
+    """The phrases that are not wholly repeats; an older document may yet match them."""
+    shard = shard.filter(shard["phrase"].is_valid())
+    wordings = shard["phrase"].combine_chunks().dictionary_encode().indices.to_numpy()
+    doc_ids = shard["doc_id"].to_numpy()
+    return shard.filter(doc_ids == _least_per_group(wordings, doc_ids)[wordings])
+
+
 def _cut(docs: pa.Table, intervals: pa.Table) -> pa.Table:
     """The block's documents without the words in the intervals."""
     block = _Block(docs)

@@ -83,6 +83,15 @@ def test_result_equals_brute_force_over_many_blocks(spark, window, vocabulary, c
     }
 
 
+def test_a_passage_in_every_block_is_streamed_through_its_bucket_and_shard(spark, set_conf):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    texts = [f"{prose(n, 2, 5)} {prose('notice', 4)} {prose(-n, 2, 5)}" for n in range(500)]
+    docs = list(enumerate(texts))
+    result = remove_repeated_passages(documents(spark, docs), 5, block_bytes=150, crowd=60)
+    found = [words(text) for _, text in sorted(rows(result, "doc_id", "text"))]
+    assert found == kept_words(docs, 5)
+
+
 def test_layout_survives_and_spans_are_reported(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\ta  b\nc \n y\na b c"), (3, None), (4, "  ")])
     assert sorted(rows(remove_repeated_passages(docs, 3))) == [
