@@ -2,7 +2,8 @@
 
 1. Each text is cut down to the smallest hashes of its shingles. Of equal sets, one goes on.
 2. Two sketches that pass the estimate share so many values that they share one of their rarest.
-   Only those go into the inverted lists, so boilerplate makes no long lists.
+   Only those go into the inverted lists, so boilerplate makes no long lists. A listed document
+   with too many shingles of its own, such as a filled-in template, goes no further.
 3. Documents that are on a list together meet in a tile. The tile counts the overlaps of their
    sketches, filters by the union-sketch estimate, verifies on the full sets, and emits at most
    one edge per document. Pairs never become rows.
@@ -169,7 +170,7 @@ def _links(candidates: DataFrame, likeness: Likeness, tile_load: int) -> DataFra
 
 
 def _families(candidates: DataFrame, likeness: Likeness, tile_load: int) -> DataFrame:
-    """Give each candidate the `family` that it travels with.
+    """Give each candidate that can have a link the `family` that it travels with.
 
     That is its home list or else, if the list is crowded and the candidate is linked to the list's
     hub, that hub, whose id is then in `hub_id`.
@@ -183,10 +184,30 @@ def _families(candidates: DataFrame, likeness: Likeness, tile_load: int) -> Data
         .where((100 + likeness.percent) * shared >= likeness.percent * both_sizes)
         .select("key", "hub", "hub_id")
     )
-    return candidates.join(at_hubs, "key", "left").select(
+    hopeful = candidates.join(_too_original(candidates, likeness), "key", "left_anti")
+    return hopeful.join(at_hubs, "key", "left").select(
         "key", "doc_id", "load", "values", "hub_id", F.coalesce("hub", "home.value").alias("family")
     )
 
 
+def _too_original(candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `key` of the candidates that share too few shingles even with all others together.
+
+    Sketches must leave a wide margin, so they cannot rule these out, and there may be very many.
+    """
+    sole_holders = (
+        candidates.select("key", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.max("key").alias("key"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+    )
+    n_shingles = F.col("load") - _DOCUMENT_LOAD
+    return (
+        candidates.join(sole_holders.groupBy("key").count(), "key")
+        .where(100 * F.col("count") > (100 - likeness.percent) * n_shingles)
+        .select("key")
+    )
+
+
 def _part(family: str, number: Column) -> Column:
     return F.struct(F.col(family).alias("family"), number.alias("number"))

@@ -71,6 +71,18 @@ def test_a_tile_of_near_copies_gives_one_edge_per_document():
     }
 
 
+def test_large_groups_of_near_copies_and_of_templates_reach_no_tile(spark):
+    class WithoutTiles(Likeness):
+        def link(self, tile):
+            raise AssertionError("these documents need not be compared with each other")
+
+    near_copies = [f"{prose('base', 200)} end{number}" for number in range(1500)]
+    templates = [f"{prose('form', 150)} {prose(number, 50)}" for number in range(1500)]
+    docs = documents(spark, enumerate([*near_copies, *templates, *1500 * near_copies[:1]]))
+    kept = near_duplicates(docs, WithoutTiles()).where("kept")
+    assert sorted(rows(kept, "doc_id")) == [(doc_id,) for doc_id in (0, *range(1500, 3000))]
+
+
 def test_dropping_with_null_ids_repeats_and_clashing_columns(spark):
     text = prose("same", 50)
     docs = [(None, text), (2, text), (2, text), (3, text), (4, None), (5, ""), (6, "other")]
