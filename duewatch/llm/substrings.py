@@ -53,6 +53,8 @@ _RESULT = "text string, n_words long, n_removed long, removed array<struct<start
 
 # Phrases overlap: those of a fully repeated text are about this many times as long as the text.
 _SHARDS_PER_BLOCK = 4
+# Anchors are small, and fewer buckets let a block pack more of them into a row.
+_BLOCKS_PER_BUCKET = 6
 
 
 def remove_repeated_passages(
@@ -168,7 +170,7 @@ class _Job:
         phrases = phrases.take(np.argsort(phrases.anchors, kind="stable"))
         once_per_row = phrases.anchors[run_bounds(phrases.anchors, phrases.rows)[:-1]]
         anchors, counts = np.unique(once_per_row, return_counts=True)
-        buckets = (mix(anchors) % self.blocks).astype(np.int64)
+        buckets = (mix(anchors) % math.ceil(self.blocks / _BLOCKS_PER_BUCKET)).astype(np.int64)
         packed = _pack("bucket", buckets, anchors=anchors, counts=counts)
         return packed.append_column("block", pa.array(np.full(len(packed), block.number)))
 
