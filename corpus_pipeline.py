@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages of `duewatch.llm`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. Null, empty and long texts, null and
-repeated ids and empty tables are treated as each stage's operator says.
+All but the last return the columns that they were given, extra ones included, whatever their names.
+Texts of any length are taken whole, and no rows give no rows.
 """
 
 from argparse import ArgumentParser
@@ -23,17 +23,27 @@ from duewatch.storage.scratch import materialize_result
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in a language that `lang` has examples of."""
+    """Drop the documents that are not clearly in a language that `lang` has examples of.
+
+    Null and empty texts go. A row's own `lang`, `source` or id may be null, and repeated rows stay.
+    """
     return keep_languages(docs, TextModel.fit(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the oldest document of each group that shares 80% of its 5-word shingles."""
+    """Keep the oldest document of each group that shares 80% of its 5-word shingles.
+
+    Of rows with the same id, one stays. Null and empty texts and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the 13-word runs that an older document has; a document that loses all words goes."""
+    """Cut the 13-word runs that an older document has; a document that loses all words goes.
+
+    `n_chars` follows a cut. Null and short texts and rows without an id stay as they are, and rows
+    with the same id do not cut each other.
+    """
     emptied = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", emptied))
     is_whole = F.col("n_removed") == 0
@@ -46,12 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw an evened-out mix: large sources are thinned, and small ones may repeat documents."""
+    """Draw an evened-out mix: large sources are thinned, and small ones may repeat documents.
+
+    A null source is a source, repeated rows count once, and texts without words are never drawn.
+    """
     return mixed_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `token_ids`, and whether they decode to its text; a null text is empty."""
+    """Each row's `token_ids`, and whether they decode to its text; a null text is empty.
+
+    Repeated rows are encoded again, null ids and sources stay null, and extra columns are dropped.
+    """
     codec = BytePairCodec(spark, tokenizer_file(BYTE_LEVEL_TOKENIZER))
     coded = docs.select("doc_id", "lang", "source", "text", codec.round_trip("text").alias("coded"))
     return coded.select(

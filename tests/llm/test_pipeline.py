@@ -48,6 +48,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, texts):
         assert decodes and ids == library_ids(mixed[doc_id])
 
 
+def test_very_long_texts_come_through_whole(spark, tmp_path):
+    texts = [prose(("long", n), 100_000) for n in range(5)]
+    docs = frame(spark, COLUMNS, [(n, text, "en", None, None) for n, text in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "token_ids")
+    assert len(encoded) == 4
+    assert all(LIBRARY.decode(ids) == texts[doc_id] for doc_id, ids in encoded)
+
+
 def test_no_rows(spark, tmp_path):
     frame(spark, COLUMNS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []
