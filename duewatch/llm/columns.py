@@ -20,8 +20,15 @@ def single_spaced(text: Column | str) -> Column:
 
 
 def row_key(*more: str) -> Column:
-    """A hash that tells rows apart even where `doc_id` is null or repeats."""
-    return F.xxhash64(F.col("doc_id").cast("long"), "text", *more)
+    """A struct of `doc_id` and a `hash` that tells rows apart where that is null or repeats.
+
+    The hash alone would not do: among ten billion rows, some have the same 64 bits.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    # Hashing skips nulls, so the next column could pass for a missing text.
+    no_text = F.when(F.isnull("text"), True)
+    hashed = F.xxhash64(doc_id, "text", no_text, *more)
+    return F.struct(doc_id.alias("doc_id"), hashed.alias("hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

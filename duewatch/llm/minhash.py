@@ -50,12 +50,14 @@ def near_duplicates(
         tile_load: About how many shingles each side of a tile holds. It does not change the result.
     """
     spark = docs.sparkSession
-    texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long"), "text")
+    texts = docs.select(row_key().alias("row"), F.col("doc_id").cast("long"), "text")
 
     def build() -> DataFrame:
         sketch = sliced_udf(spark, likeness.sketches, _SKETCH)
-        sketched = texts.withColumn("found", sketch("text")).select("key", "doc_id", "found.*")
-        sketches = materialize(sketched, "sketches")
+        sketched = texts.withColumn("found", sketch("text")).select("row", "doc_id", "found.*")
+        # Keys are negative, so that a family named by its hub is never one named by a sketch value.
+        key = F.bitwise_not(F.monotonically_increasing_id())
+        sketches = materialize(sketched.withColumn("key", key), "sketches")
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
         oldest = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("neighbour"))
@@ -63,7 +65,10 @@ def near_duplicates(
         distinct_sets = first_per_key(linkable, ["fingerprint"], ["key"])
         listed = _on_shared_lists(materialize(_postings(distinct_sets, likeness), "postings"))
         shingles = sliced_udf(spark, likeness.shingles, "array<long>")
-        candidates = texts.join(listed, "key").withColumn("shingles", shingles("text")).drop("text")
+        wanted = texts.join(listed.join(sketches.select("key", "row"), "key"), "row")
+        # However often a row is repeated, it loads a tile once.
+        once = first_per_key(wanted, ["row"], ["key"])
+        candidates = once.withColumn("shingles", shingles("text")).drop("row", "text")
         links = _links(materialize(candidates, "candidates"), likeness, tile_load)
 
         components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")

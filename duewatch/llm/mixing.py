@@ -95,7 +95,7 @@ def mixing_schedule(
         return F.xxhash64(F.lit(mixture.seed), *columns)
 
     dealt = lookup(counted, sources, ["source"], "inner").withColumn(
-        "block", F.pmod(drawn("key"), F.ceil(F.col("size") / mixture.block_tokens))
+        "block", F.pmod(drawn("key.hash"), F.ceil(F.col("size") / mixture.block_tokens))
     )
     readings = (
         dealt.groupBy("source", "size", "quota", "block")
@@ -108,7 +108,7 @@ def mixing_schedule(
         .where(F.col("block_offset") < F.col("quota"))
         .select("source", "block", "epoch", "block_offset")
     )
-    in_block = Window.partitionBy("source", "block").orderBy(drawn("key"), "doc_id")
+    in_block = Window.partitionBy("source", "block").orderBy(drawn("key.hash"), "doc_id")
     return (
         dealt.withColumn("before", F.sum("n_tokens").over(in_block) - F.col("n_tokens"))
         .transform(lookup, scheduled, ["source", "block"], "inner")

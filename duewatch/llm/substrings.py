@@ -83,8 +83,8 @@ def remove_repeated_passages(
     results = StructType.fromDDL(_RESULT)
     # All three readers take all columns, so that Spark runs this shuffle once for them.
     dealt = docs.select(
-        F.pmod(F.xxhash64(row_key()), F.lit(job.blocks)).alias("block"),
-        row_key().alias("key"),
+        F.pmod(F.xxhash64(row_key()["hash"]), F.lit(job.blocks)).alias("block"),
+        row_key()["hash"].alias("hash"),
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
         F.struct("*").dropFields(*results.names).alias("rest"),
@@ -136,11 +136,13 @@ class _Block:
     """The distinct rows of a block, numbered in an order that is the same for every reader."""
 
     def __init__(self, docs: pa.Table) -> None:
-        _, firsts, self.row_of_doc = np.unique(docs["key"], return_index=True, return_inverse=True)
+        doc_ids = docs["doc_id"].fill_null(0).to_numpy()
+        keys = np.column_stack([docs["hash"], doc_ids])
+        _, firsts, self.row_of_doc = np.unique(keys, return_index=True, return_inverse=True, axis=0)
         self.number = docs["block"][0].as_py()
         self.words = Words.split(docs["text"].take(firsts))
         self.has_id = docs["doc_id"].is_valid().to_numpy()[firsts]
-        self.doc_ids = docs["doc_id"].fill_null(0).to_numpy()[firsts]
+        self.doc_ids = doc_ids[firsts]
 
 
 class _Phrases(NamedTuple):
