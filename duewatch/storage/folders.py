@@ -14,6 +14,11 @@ class Folder:
         self._hadoop_path = self._to_hadoop(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path, led by the scheme and host of its file system."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._hadoop_path):
