@@ -40,6 +40,7 @@ from duewatch.llm.columns import row_key
 from duewatch.llm.fm_index import FMIndex
 from duewatch.llm.tasks import ship_library
 from duewatch.llm.words import Words, hash_runs, mix
+from duewatch.operators.joins import lookup
 
 _Step = Callable[[pa.Table], pa.Table]
 _Batches = Iterator[pa.RecordBatch]
@@ -55,6 +56,8 @@ _RESULT = "text string, n_words long, n_removed long, removed array<struct<start
 _SHARDS_PER_BLOCK = 4
 # Anchors are small, and fewer buckets let a block pack more of them into a row.
 _BLOCKS_PER_BUCKET = 6
+# A row loads a block like this much more text, which bounds the rows per block too.
+_ROW_BYTES = 32
 
 
 def remove_repeated_passages(
@@ -77,9 +80,23 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     ship_library(docs.sparkSession)
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    job = _Job(window, crowd, blocks=max(1, math.ceil(total_bytes / block_bytes)))
-
+    load = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    loads = docs.groupBy(row_key()).agg(F.sum(load).alias("all"), F.max(load).alias("one"))
+    total, repeated = loads.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    job = _Job(window, crowd, blocks=math.ceil((total or 1) / block_bytes))
+    if (repeated or 0) <= block_bytes:
+        return _run(job, docs, block_bytes)
+
+    # All repeats of a row would meet in one block and overfill it, so one stands in for them.
+    results = StructType.fromDDL(_RESULT).names
+    distinct = docs.select("doc_id", "text").distinct().withColumn("key", row_key())
+    rows = docs.select(row_key().alias("key"), F.struct("*").dropFields(*results).alias("rest"))
+    cut = lookup(rows, _run(job, distinct, block_bytes), ["key"], "inner")
+    return cut.select("rest.*", *results)
+
+
+def _run(job: "_Job", docs: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the documents into the job's blocks and take them through its steps."""
     results = StructType.fromDDL(_RESULT)
     # All three readers take all columns, so that Spark runs this shuffle once for them.
     dealt = docs.select(

@@ -1,12 +1,13 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duewatch.llm import queries
+from duewatch.llm import queries, substrings
 from duewatch.llm.arrays import bounds_of
 from duewatch.llm.fm_index import FMIndex, WaveletTree
 from duewatch.llm.substrings import remove_repeated_passages
@@ -114,6 +115,24 @@ def test_null_ids_ties_repeats_and_clashing_columns(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "flood", [[(2, "a b c d")] * 900, [(None, "")] * 900, [(n, None) for n in range(2, 900)]]
+)
+def test_neither_repeats_of_a_row_nor_rows_without_text_overfill_a_block(spark, monkeypatch, flood):
+    cut = substrings._cut
+
+    def cut_small_block(docs, intervals):
+        assert len(docs) < 200
+        return cut(docs, intervals)
+
+    monkeypatch.setattr(substrings, "_cut", cut_small_block)
+    docs = with_clashing_columns(documents(spark, [(1, "a b c"), *flood]), "key", "rest")
+    result = remove_repeated_passages(docs, 3, block_bytes=3000)
+    assert bag(result, "doc_id", "text", "key") == Counter(
+        [(1, "a b c", "mine"), *((doc_id, text and "d", "mine") for doc_id, text in flood)]
+    )
+
+
 def test_very_long_texts_and_words(spark):
     long_text, long_word = prose("long", 300_000), "z" * 1_000_000
     ending = " ".join([*long_text.split()[-12:], long_word])
