@@ -18,13 +18,14 @@ A file holds, all little-endian:
     words        uint32, one block after another
 """
 
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,10 @@ _LISTING = "file string, n_docs long, n_tokens long, n_bytes long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _SPANS_PER_CALL = 256
 
+_LOCATION = re.compile(r"(?:([a-zA-Z][a-zA-Z0-9+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
+# The schemes that Hadoop and PyArrow spell differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_token_files(
     docs: DataFrame, target: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 22
@@ -64,6 +69,8 @@ def write_token_files(
         file_tokens: A file is closed once it has this many ids; a document is never cut.
     """
     spark = docs.sparkSession
+    # Without its scheme, a path would lead each executor to its own disk.
+    target = Folder(spark, target).full_path
     if "manifest" in Folder(spark, target).names():
         raise FileExistsError(f"{target} already holds token files")
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -90,12 +97,16 @@ def write_token_files(
 def read_token_files(spark: SparkSession, target: str, files_per_task: int = 4) -> DataFrame:
     """Per document: `doc_id`, its `start` in the stream, `n_tokens`, and `ids` as packed uint32.
 
-    A damaged file fails the job with `rans.CorruptData`.
+    A damaged file fails the job with `rans.CorruptData`, and so does one that is whole but has
+    other sizes than the manifest lists.
     """
+    target = Folder(spark, target).full_path
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
             file = TokenFile(f"{target}/files/{listed['file']}")
+            if (len(file.doc_ids), file.bounds[-1]) != (listed["n_docs"], listed["n_tokens"]):
+                raise rans.CorruptData(f"{listed['file']} is not the file that the manifest lists")
             ids = to_binary(file.read(0, file.bounds[-1]), 4 * file.bounds).cast(pa.binary())
             starts, lengths = listed["start"] + file.bounds[:-1], np.diff(file.bounds)
             yield pa.record_batch(
@@ -188,9 +199,11 @@ def _write_file(target: str, name: str, documents: pa.Table, end_id: int) -> pa.
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    if urlparse(location).scheme:
-        return FileSystem.from_uri(location)
-    return LocalFileSystem(), location
+    """Where Spark would look: to Hadoop, blanks, `%`, `#` and `?` in a path are just characters."""
+    scheme, host, path = _LOCATION.fullmatch(location).groups("")
+    if scheme in ("", "file"):
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
 
 
 def _encoder(tokenizer_json: str) -> ByteLevelEncoder:

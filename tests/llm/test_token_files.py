@@ -1,10 +1,12 @@
 import zlib
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
-from duewatch.llm import queries, rans
+from duewatch.llm import queries, rans, token_files
 from duewatch.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.llm.test_bpe import PATH, library_ids
@@ -65,6 +67,26 @@ def test_null_ids_ties_repeats_and_files_of_lost_attempts(spark, tmp_path):
     assert sorted(row[3] for row in found) == [[64, END], [65, END], [65, END], [66, END], [END]]
 
 
+def test_files_lie_beside_their_manifest_and_must_agree_with_it(spark, tmp_path):
+    target = tmp_path / "run #1 50%25"
+    docs = documents(spark, [(1, "a"), (2, "b c")])
+    write_token_files(docs, f"file:{target}", PATH, END, file_tokens=1)
+    assert [row[:3] for row in stored(spark, target)] == [(1, 0, 2), (2, 2, 3)]
+
+    # On purpose, a whole file takes the place of another.
+    first, second = sorted(target.glob("files/*.rans"))
+    second.write_bytes(first.read_bytes())
+    with pytest.raises(PythonException, match="not the file that the manifest lists"):
+        stored(spark, target)
+
+
+def test_hadoop_locations_are_respelled_for_arrow(monkeypatch):
+    monkeypatch.setattr(token_files, "FileSystem", SimpleNamespace(from_uri=str))
+    # These locations are made up for the test.
+    assert token_files._resolve("s3a://example/run #1") == "s3://example/run%20%231"
+    assert token_files._resolve("hdfs://example:8020/ids") == "hdfs://example:8020/ids"
+
+
 def test_no_rows_and_no_second_write(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), PATH, END)
     assert stored(spark, tmp_path) == []
