@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.functions.logic import present
+from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup, matching
 from duewatch.reconciliation.rules import load_error_owner
 from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import SCHEMAS
-from duewatch.storage.tables import PartitionedTable
+from duewatch.storage.folders import Folder
+from duewatch.storage.tables import FoldedTable, PartitionedTable
 from duewatch.streaming.job import StreamJob, first_sightings
 
+_IN_FILE = ["inv_id", "file_name"]
+_PAYMENT = [*_IN_FILE, "msg_id", "check_num"]
+_ERROR = [*_IN_FILE, "error_message"]
+
 
 class PaymentLedger(StreamJob):
     """An append-only ledger with each reported payment exactly once.
@@ -63,32 +69,55 @@ class PaymentLedger(StreamJob):
 class CloseErrors(StreamJob):
     """Each load error of a payment once, with its owner, whichever of the two arrives first.
 
-    Stream state is never split at run time. So the payments of an invoice and file are dealt over
-    `SALTS` parts of it, and the errors, which are far fewer, are repeated in each.
+    No row is ever too old to match, so both streams are kept in tables and not in stream state,
+    which would cost memory and a lookup for each row of the history. A batch is joined to those
+    tables, and adaptive execution splits an invoice and file that has very many rows.
     """
 
     streamed = ("close_confirmation", "task_error")
-    SALTS = 16
 
     def read(self) -> DataFrame:
         schema = """
             inv_id string, file_name string, msg_id bigint, check_num string, error_message string,
             issue_owner string
         """
+        if not Folder(self._spark, f"{self._target}/failures").names():
+            return self._spark.createDataFrame([], schema)
         return self._spark.read.schema(schema).parquet(f"{self._target}/failures")
 
     def _writers(self, sources: Sources) -> dict[str, DataStreamWriter]:
-        in_file = ["inv_id", "file_name"]
-        payments = sources["close_confirmation"].select(*in_file, "msg_id", "check_num")
-        errors = sources["task_error"].where(present(*in_file, "error_message"))
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.SALTS - 1)))
-        failures = (
-            payments.where(present(*in_file, "msg_id"))
-            .dropDuplicates()
-            .withColumn("salt", F.pmod(F.xxhash64("msg_id", "check_num"), F.lit(self.SALTS)))
-            .join(errors.dropDuplicates().withColumn("salt", every_salt), [*in_file, "salt"])
-            .drop("salt")
-            .withColumn("issue_owner", load_error_owner("error_message", self._config))
+        payments = sources["close_confirmation"].where(present(*_IN_FILE, "msg_id"))
+        errors = sources["task_error"].where(present(*_ERROR))
+        both = union_all([payments.select(*_PAYMENT), errors.select(*_ERROR)])
+        return {"failures": self._merging(both, self._merge)}
+
+    def _merge(self, batch: DataFrame, label: str) -> None:
+        """Append the batch's failures that are not stored yet, which makes it safe to repeat."""
+        folder = Folder(self._spark, f"{self._target}/failures")
+        stored = folder.names()
+        if "_spark_metadata" in stored:
+            raise RuntimeError(f"{folder.path} belongs to a file sink; start with a new target")
+        new_payments = batch.where(present("msg_id")).select(*_PAYMENT)
+        new_errors = batch.where(present("error_message")).select(*_ERROR)
+        # Files are mostly named by date, so this lets Parquet skip most of the history.
+        is_near = F.col("file_name").between(
+            *batch.agg(F.min("file_name"), F.max("file_name")).first()
         )
-        writer = failures.writeStream.format("parquet")
-        return {"failures": writer.option("path", f"{self._target}/failures")}
+        payments = self._kept("payments", new_payments, label).where(is_near)
+        errors = self._kept("errors", new_errors, label).where(is_near)
+        matches = [
+            lookup(new_payments.distinct(), errors.distinct(), _IN_FILE, "inner"),
+            lookup(payments, new_errors.distinct(), _IN_FILE, "inner"),
+        ]
+        failures = union_all(matches).distinct()
+        if stored:
+            failures = lookup(failures, self.read().where(is_near), failures.columns, "left_anti")
+        owner = load_error_owner("error_message", self._config)
+        failures.withColumn("issue_owner", owner).write.parquet(folder.path, mode="append")
+
+    def _kept(self, name: str, new_rows: DataFrame, label: str) -> DataFrame:
+        """Add a batch's rows to a table, and give all its rows; batches may repeat each other."""
+        root = f"{self._target}/{name}"
+        table = FoldedTable(self._spark, root, new_rows.schema, fold=lambda rows: rows)
+        table.add(new_rows.distinct(), label)
+        return table.read()

@@ -198,3 +198,26 @@ def test_a_batch_does_not_read_the_history(feed, job_type, history):
     with feeder.unreadable(history):
         feeder.deliver(payment_request=[dict(msg_id=msg_id) for msg_id in (1, 2, 3)])
     assert not feeder.job().read().isEmpty()
+
+
+def test_errors_are_matched_without_stream_state(feed, tmp_path):
+    feeder = feed(CloseErrors)
+    assert rows(feeder.deliver(close_confirmation=[dict(file_name=None)])) == []
+    feeder.deliver(close_confirmation=[dict(check_num=None), dict(file_name="z")])
+    feeder.deliver(task_error=[dict(error_message="late")])
+    failures = feeder.deliver(
+        close_confirmation=[dict(check_num=None)], task_error=[dict(error_message="late")]
+    )
+    assert rows(failures) == [("1", "b", 1, None, "late", "Customer")]
+    assert not list(tmp_path.glob("target/checkpoints/*/state/*"))
+
+
+def test_a_half_appended_batch_of_errors_is_completed(feed, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxRecordsPerFile": "1"})
+    feeder = feed(CloseErrors)
+    feeder.deliver(close_confirmation=[{}, dict(msg_id=2)], task_error=[dict(error_message="")])
+    files = tmp_path.glob("target/failures/*.parquet")
+    lost = next(file for file in files if pq.read_metadata(file).num_rows)
+    for path in [lost, *tmp_path.glob("target/checkpoints/*/commits/*")]:
+        path.unlink()
+    assert bag(feeder.deliver(), "msg_id") == {(1,): 1, (2,): 1}
