@@ -187,12 +187,14 @@ def deliver_reports(
     """Hand the wanted reports, by name and under their headers, to a writer of the caller's.
 
     This is for fixed folders and database tables, where storing means removing the old rows, which
-    the library leaves to their owner. All reports are computed before the first is handed over, so
-    a run that fails on its sources leaves the target as it was.
+    the library leaves to their owner. The rows of all reports are computed before the first is
+    handed over, so a run that fails on its sources leaves the target as it was.
     """
     with scratch_scope():
-        named_reports = reports.payment_visibility(sources, config, wanted).items()
-        finished = {name: materialize(rows, name) for name, rows in named_reports}
+        finished = reports.payment_visibility(sources, config, wanted)
+        # Worklists only pick from rows that are stored already; storing them would sort them twice.
+        if SUMMARY in finished:
+            finished[SUMMARY] = materialize(finished[SUMMARY], SUMMARY)
         _store_each(finished, lambda name, rows: target(name, _as_stored(name, rows, config)))
 
 

@@ -78,8 +78,8 @@ def payment_visibility(
     owners = {report: owner for report, owner in labels.items() if report in wanted}
     if not owners:
         return {SUMMARY: summary_report(run.reported_in_brief)}
-    is_needed = F.lit(SUMMARY in wanted) | F.col("issue_owner").isin(*owners.values())
-    reported = materialize(run.reported.where(is_needed), "reported")
+    needed = run.reported if SUMMARY in wanted else run.reported_to(owners.values())
+    reported = materialize(needed, "reported")
     summary = {SUMMARY: summary_report(reported)} if SUMMARY in wanted else {}
     return summary | {report: owner_report(reported, owner) for report, owner in owners.items()}
 

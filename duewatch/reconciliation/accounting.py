@@ -13,6 +13,7 @@ from duewatch.functions.text import booking_key, or_empty
 from duewatch.operators.edits import update_from
 from duewatch.operators.joins import lookup, matching
 from duewatch.operators.ranking import first_per_key
+from duewatch.operators.sieve import Narrowing, whole
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
@@ -36,19 +37,23 @@ def payer_lines(sources: Sources, copies: DataFrame | None = None) -> DataFrame:
     return lines if copies is None else matching(lines, copies, ["copy_id"])
 
 
-def bookings(sources: Sources, invoices: DataFrame) -> DataFrame:
+def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -> DataFrame:
     """`inv_id` and the `ATTRIBUTES` of each of the invoices that has a complete chain.
 
     All attributes come from one chain: the first by copy, freight bill, company code and booking
     tag. That choice is made link by link from the far end, so no join multiplies rows and a
     consolidated copy with millions of lines is one row by the time it meets its invoices.
+
+    Args:
+        narrow: How each table is cut down to what the link before it names, ahead of their join.
     """
     copies = materialize(payment_copies(sources, invoices), "copies")
-    companies = (
-        sources["cost_element"].groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
-    )
-    bills = sources["freight_bill"].join(companies, "fb_id")
-    lines = lookup(payer_lines(sources, copies), bills, ["fb_id"], "inner")
+    candidates = payer_lines(sources).transform(narrow(copies, "copy_id"))
+    on_lines = narrow(candidates, "fb_id")
+    costs = on_lines(sources["cost_element"])
+    companies = costs.groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
+    bills = on_lines(sources["freight_bill"]).join(companies, "fb_id")
+    lines = lookup(matching(candidates, copies, ["copy_id"]), bills, ["fb_id"], "inner")
     first_lines = first_per_key(lines, ["copy_id"], ["fb_id", F.asc_nulls_last("booking_tag")])
     chains = lookup(copies, first_lines, ["copy_id"], "inner")
     return first_per_key(chains, ["inv_id"], ["copy_id"]).select(

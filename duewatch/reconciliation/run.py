@@ -1,5 +1,6 @@
 """The reconciliation steps, put together in their order."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property, partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.functions.logic import present
 from duewatch.operators.joins import left_join, lookup, salted_left_join
+from duewatch.operators.sieve import sieved
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -109,7 +111,7 @@ class Reconciliation:
     @cached_property
     def bookings(self) -> DataFrame:
         """The accounting attributes of the overdue invoices that have any."""
-        return materialize(accounting.bookings(self.sources, self.overdue), "bookings")
+        return materialize(accounting.bookings(self.sources, self.overdue, sieved), "bookings")
 
     @cached_property
     def details(self) -> DataFrame:
@@ -137,6 +139,15 @@ class Reconciliation:
         due = rules.apply_grace_period(self._review(self.issues.select(*_BRIEF)), self.config)
         return due.where(rules.old_enough(self.config))
 
+    def reported_to(self, owners: Collection[str]) -> DataFrame:
+        """The `reported` rows of some owners; only their invoices' accounting is looked up."""
+        is_wanted = rules.old_enough(self.config) & F.col("issue_owner").isin(*owners)
+        due = rules.apply_grace_period(self.reviewed, self.config).where(is_wanted)
+        stored = materialize(due, "owned")
+        invoices = materialize(stored.select("inv_id").distinct(), "invoices")
+        bookings = accounting.bookings(self.sources, invoices, sieved)
+        return accounting.enrich_accounting(stored, bookings).select(*DETAIL_COLUMNS)
+
     def _review(self, issues: DataFrame) -> DataFrame:
         stored = materialize(issues, "issues")
         return reviews.apply_overrides(stored, self.sources["overrides"], self.config)
