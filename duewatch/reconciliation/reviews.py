@@ -9,6 +9,7 @@ from duewatch.functions.logic import present
 from duewatch.operators.edits import update_from
 from duewatch.operators.joins import lookup
 from duewatch.operators.ranking import first_per_key
+from duewatch.operators.sieve import Sieve
 
 _ISSUE = ["inv_id", "category"]
 _TIE_BREAKERS = ("owner_override", "reviewed_by", "review_remarks", "issue_category")
@@ -30,8 +31,10 @@ def apply_overrides(issues: DataFrame, reviews: DataFrame, config: RunConfig) ->
     """Add the review columns, and give the issues that a winning review is about its owner.
 
     A review's nulls count too, so it can leave an issue without an owner. No row is added or
-    removed. `issues` is read twice: materialize it first if it is costly.
+    removed, and the issues of invoices without any review are not shuffled. `issues` is read three
+    times: materialize it first if it is costly.
     """
+    named = Sieve(reviews, "inv_id")
     unreviewed = _with_category(issues).withColumns(
         {
             "review_remarks": F.lit(""),
@@ -39,14 +42,15 @@ def apply_overrides(issues: DataFrame, reviews: DataFrame, config: RunConfig) ->
             "reviewed_on": F.lit(None).cast("timestamp_ntz"),
         }
     )
-    decisions = _with_category(winning_reviews(issues, reviews)).select(
+    decisions = _with_category(winning_reviews(named.passing(issues), reviews)).select(
         *_ISSUE,
         respell(F.col("owner_override"), config.owners).alias("issue_owner"),
         "review_remarks",
         "reviewed_by",
         "reviewed_on",
     )
-    return update_from(unreviewed, decisions, _ISSUE).drop("category")
+    updated = update_from(named.passing(unreviewed), decisions, _ISSUE)
+    return updated.unionByName(named.held_back(unreviewed)).drop("category")
 
 
 def _with_category(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from duewatch import Reconciliation, Sources
 from duewatch.config import PINNED_RUN
 from duewatch.plans.publish import deliver_reports
+from duewatch.reconciliation.reviews import apply_overrides
 from tests.support import ago, bag, write_tables
 
 INVOICES = 3000
@@ -78,3 +79,10 @@ def test_a_worklist_alone_is_booked_without_shuffling_all_bills(sources, shuffle
     deliver_reports(sources, into(found, "COMPANY CODE"), PINNED_RUN, ["provider"])
     assert found == {"provider": {("0100",): OPEN - 1}}
     assert 0 < shuffled() < LINES
+
+
+def test_issues_without_a_review_are_not_shuffled(sources, shuffled):
+    issues = sources["invoice"].selectExpr("inv_id", "'other' issue_category", "'' issue_owner")
+    reviewed = apply_overrides(issues, sources["overrides"], PINNED_RUN)
+    assert bag(reviewed, "issue_owner") == {("",): INVOICES - 1, ("Bank",): 1}
+    assert 0 < shuffled() < INVOICES / 10
