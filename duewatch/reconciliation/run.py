@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duewatch.config import RunConfig
 from duewatch.functions.logic import present
 from duewatch.operators.joins import left_join, lookup, salted_left_join
-from duewatch.operators.sieve import sieved
+from duewatch.operators.sieve import Sieve, sieved
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -77,9 +77,16 @@ class Reconciliation:
 
         The feeds are read once and reduced together. While the result is stored, a sketch looks for
         an invoice with very many rows in it; only then do the joins pay for being salted.
+
+        Messages are sieved as they are read, so those of settled invoices are neither shuffled nor
+        sorted. The few that slip through drop out when the requests meet their invoices.
         """
         received = self.sources.messages([*FEEDS, "task_error"])
-        in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
+        sieve = Sieve(self.overdue, "inv_id")
+        if sieve.is_open:
+            in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
+        else:
+            in_scope = sieve.passing(received)
         heaviest = Observation()
         most_rows = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("rows")
         current = messages.current_messages(in_scope).observe(heaviest, most_rows)

@@ -86,3 +86,8 @@ def test_issues_without_a_review_are_not_shuffled(sources, shuffled):
     reviewed = apply_overrides(issues, sources["overrides"], PINNED_RUN)
     assert bag(reviewed, "issue_owner") == {("",): INVOICES - 1, ("Bank",): 1}
     assert 0 < shuffled() < INVOICES / 10
+
+
+def test_a_day_without_overdue_invoices_shuffles_no_messages(sources, shuffled):
+    assert not bag(Reconciliation(sources, PINNED_RUN.on(ago(100).date())).stages)
+    assert shuffled() < INVOICES / 10
