@@ -20,14 +20,19 @@ from duewatch.storage.scratch import materialize
 ATTRIBUTES = ("booking_key", "business_unit", "account_number", "vendor_number", "company_code")
 
 
-def payment_copies(sources: Sources, invoices: DataFrame) -> DataFrame:
+def payment_copies(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -> DataFrame:
     """`inv_id` and `copy_id` of each link from one of the invoices to a payment copy."""
     surrogates = sources["invoice_ext"]
-    masters = surrogates.join(invoices.select("inv_id"), "inv_id").select(
+    candidates = surrogates.transform(narrow(invoices, "inv_id")).select(
         "inv_id", F.col("inv_nid").alias("master_nid")
     )
-    copies = surrogates.select(F.col("inv_id").alias("copy_id"), "inv_nid")
-    links = sources["invoice_master"].where(is_code("env_type", "Payment"))
+    masters = candidates.join(invoices.select("inv_id"), "inv_id")
+    links = (
+        sources["invoice_master"]
+        .where(is_code("env_type", "Payment"))
+        .transform(narrow(candidates, "master_nid"))
+    )
+    copies = surrogates.transform(narrow(links, "inv_nid")).withColumnRenamed("inv_id", "copy_id")
     return links.join(masters, "master_nid").join(copies, "inv_nid").select("inv_id", "copy_id")
 
 
@@ -47,7 +52,7 @@ def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -
     Args:
         narrow: How each table is cut down to what the link before it names, ahead of their join.
     """
-    copies = materialize(payment_copies(sources, invoices), "copies")
+    copies = materialize(payment_copies(sources, invoices, narrow), "copies")
     candidates = payer_lines(sources).transform(narrow(copies, "copy_id"))
     on_lines = narrow(candidates, "fb_id")
     costs = on_lines(sources["cost_element"])

@@ -91,3 +91,14 @@ def test_issues_without_a_review_are_not_shuffled(sources, shuffled):
 def test_a_day_without_overdue_invoices_shuffles_no_messages(sources, shuffled):
     assert not bag(Reconciliation(sources, PINNED_RUN.on(ago(100).date())).stages)
     assert shuffled() < INVOICES / 10
+
+
+def test_the_daily_run_shuffles_no_table_whole(sources, shuffled):
+    found = {}
+    deliver_reports(sources, into(found, "SCAC"), PINNED_RUN)
+    assert found == {
+        "summary": {("ACME",): 1},
+        "customer": {("No Records",): 1},
+        "provider": {("ACME",): OPEN - 1},
+    }
+    assert 0 < shuffled() < INVOICES
