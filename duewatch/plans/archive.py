@@ -15,6 +15,7 @@ from duewatch.functions.times import day, midnight
 from duewatch.operators.edits import union_all
 from duewatch.operators.joins import lookup
 from duewatch.operators.ranking import first_per_key
+from duewatch.operators.sieve import Sieve
 from duewatch.reconciliation.invoices import SETTLED
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
@@ -58,9 +59,11 @@ class MessageArchive:
         """
         version = self._versions.begin(cutoff.isoformat())
 
-        def store(settled: DataFrame, table: str) -> None:
+        def store(settled: DataFrame, sieve: Sieve, table: str) -> None:
+            # Rows that are certain to stay live go from the source to the store without a shuffle.
+            dated = lookup(sieve.passing(sources[table]), settled, ["inv_id"])
             place = F.when(present("settled_month"), "archive").otherwise("live")
-            placed = lookup(sources[table], settled, ["inv_id"]).withColumn("store", place)
+            placed = union_all([dated, sieve.held_back(sources[table])]).withColumn("store", place)
             placed.write.partitionBy("store", "settled_month").parquet(f"{version.path}/{table}")
             if self._rows(version, table).count() != sources[table].count():
                 raise RuntimeError(f"the live and archived rows of {table} do not add up")
@@ -68,7 +71,8 @@ class MessageArchive:
         with scratch_scope():
             settled = settled_invoices(sources["invoice"], sources["status_change"], cutoff)
             settled = materialize(settled, "settled")
-            run_concurrently(self._spark, [partial(store, settled, table) for table in LOGS])
+            sieve = Sieve(settled, "inv_id")
+            run_concurrently(self._spark, [partial(store, settled, sieve, log) for log in LOGS])
         self._versions.commit(version)
 
     def live(self, sources: Sources) -> Sources:

@@ -7,6 +7,8 @@ import pytest
 
 from duewatch import Reconciliation, Sources
 from duewatch.config import PINNED_RUN
+from duewatch.operators import sieve
+from duewatch.plans.archive import MessageArchive
 from duewatch.plans.publish import deliver_reports
 from duewatch.reconciliation.reviews import apply_overrides
 from tests.support import ago, bag, write_tables
@@ -102,3 +104,14 @@ def test_the_daily_run_shuffles_no_table_whole(sources, shuffled):
         "provider": {("ACME",): OPEN - 1},
     }
     assert 0 < shuffled() < INVOICES
+
+
+def test_messages_that_stay_live_are_not_shuffled(spark, sources, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(sieve, "LISTED_KEYS", 0)
+    archive = MessageArchive(spark, str(tmp_path))
+    archive.split(sources, PINNED_RUN.run_date)
+    assert 0 < shuffled() < 2 * INVOICES
+    assert bag(archive.sizes(), "store", "row_count") == {
+        ("live", INVOICES - 1): 2,
+        ("archive", 1): 2,
+    }
