@@ -10,6 +10,7 @@ from duewatch.config import PINNED_RUN
 from duewatch.operators import sieve
 from duewatch.plans.archive import MessageArchive
 from duewatch.plans.publish import deliver_reports
+from duewatch.plans.refresh import DetailStore
 from duewatch.reconciliation.reviews import apply_overrides
 from tests.support import ago, bag, write_tables
 
@@ -115,3 +116,12 @@ def test_messages_that_stay_live_are_not_shuffled(spark, sources, tmp_path, monk
         ("live", INVOICES - 1): 2,
         ("archive", 1): 2,
     }
+
+
+def test_storing_and_refreshing_details_shuffles_no_table_whole(spark, sources, tmp_path, shuffled):
+    store = DetailStore(spark, str(tmp_path), PINNED_RUN)
+    answers = sources["post_confirmation"]
+    store.rebuild(sources.replace(post_confirmation=answers.where("inv_id != '1'")))
+    store.refresh(sources, [answers.where("inv_id = '1'")])
+    assert bag(store.read(), "post_received", "company_code") == {("YES", "0100"): OPEN - 1}
+    assert 0 < shuffled() < INVOICES
