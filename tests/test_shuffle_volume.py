@@ -7,6 +7,7 @@ import pytest
 
 from duewatch import Reconciliation, Sources
 from duewatch.config import PINNED_RUN
+from duewatch.named_queries import NAMED_QUERIES
 from duewatch.operators import sieve
 from duewatch.plans.archive import MessageArchive
 from duewatch.plans.publish import deliver_reports
@@ -125,3 +126,9 @@ def test_storing_and_refreshing_details_shuffles_no_table_whole(spark, sources,
     store.refresh(sources, [answers.where("inv_id = '1'")])
     assert bag(store.read(), "post_received", "company_code") == {("YES", "0100"): OPEN - 1}
     assert 0 < shuffled() < INVOICES
+
+
+def test_classifying_does_not_sort_the_messages_of_settled_invoices(spark, folder, shuffled):
+    issues = NAMED_QUERIES["classified_issues"](spark, folder)
+    assert bag(issues, "issue_owner") == {("Provider",): OPEN}
+    assert 0 < shuffled() < INVOICES / 10
