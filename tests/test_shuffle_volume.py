@@ -132,3 +132,13 @@ def test_classifying_does_not_sort_the_messages_of_settled_invoices(spark, folde
     issues = NAMED_QUERIES["classified_issues"](spark, folder)
     assert bag(issues, "issue_owner") == {("Provider",): OPEN}
     assert 0 < shuffled() < INVOICES / 10
+
+
+def test_messages_that_slip_through_the_sieve_add_no_stages(sources, monkeypatch, shuffled):
+    monkeypatch.setattr(sieve, "LISTED_KEYS", 0)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
+    invoices = sources["invoice"].where("int(inv_id) < 50").replace("Closed", "Open")
+    run = Reconciliation(sources.replace(invoice=invoices), PINNED_RUN)
+    assert sieve.Sieve(run.overdue, "inv_id").passing(sources["payment_request"]).count() > 50
+    assert bag(run.stages, "inv_id", "post_received") == {(str(n), "YES"): 1 for n in range(50)}
+    assert 0 < shuffled() < INVOICES
