@@ -142,3 +142,8 @@ def test_messages_that_slip_through_the_sieve_add_no_stages(sources, monkeypatch
     assert sieve.Sieve(run.overdue, "inv_id").passing(sources["payment_request"]).count() > 50
     assert bag(run.stages, "inv_id", "post_received") == {(str(n), "YES"): 1 for n in range(50)}
     assert 0 < shuffled() < INVOICES
+
+
+def test_the_grace_preview_does_not_sort_the_messages_of_settled_invoices(spark, folder, shuffled):
+    assert bag(NAMED_QUERIES["issues_in_grace"](spark, folder), "inv_id") == {("0",): 1}
+    assert 0 < shuffled() < INVOICES / 10
