@@ -8,9 +8,10 @@ from duewatch.functions.money import MONEY, prorate
 from duewatch.functions.text import or_empty
 from duewatch.operators.counting import count_members
 from duewatch.operators.graphs import descendants
-from duewatch.operators.joins import lookup, salted_left_join
+from duewatch.operators.joins import left_join, lookup, salted_left_join
 from duewatch.reconciliation.accounting import payer_lines, payment_copies
 from duewatch.reconciliation.invoices import open_invoices
+from duewatch.reconciliation.run import CROWDED_ROWS
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
@@ -114,14 +115,21 @@ def copy_lineage(sources: Sources) -> DataFrame:
 
 
 def _followed_lines(sources: Sources, lines: DataFrame) -> DataFrame:
-    """Payer lines with their business unit and company codes, and the `depth` that they reach."""
+    """Payer lines with their business unit and company codes, and the `depth` that they reach.
+
+    Bills meet their codes first, so the lines are joined once. Only if a sketch finds a bill with
+    very many cost elements do the lines pay for a second, salted join.
+    """
     bills = sources["freight_bill"].select("fb_id", "business_unit", F.lit(_BILL).alias("billed"))
     costs = sources["cost_element"].where(present("fb_id")).withColumn("costed", F.lit(_COST))
+    pairs = lines.select("copy_id", "fb_id").distinct()
+    (most_rows,) = costs.selectExpr("coalesce(get(approx_top_k(fb_id, 1), 0).count, 0)").first()
+    if most_rows > CROWDED_ROWS:
+        followed = salted_left_join(left_join(pairs, bills, ["fb_id"]), costs.distinct(), ["fb_id"])
+    else:
+        coded = left_join(bills.where(present("fb_id")), costs, ["fb_id"]).distinct()
+        followed = lookup(pairs, coded, ["fb_id"])
     depth = F.when(present("billed"), F.coalesce("costed", "billed")).otherwise(_LINE)
-    return (
-        lines.select("copy_id", "fb_id")
-        .distinct()
-        .join(bills, "fb_id", "left")
-        .transform(salted_left_join, costs.distinct(), ["fb_id"])
-        .select("copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth"))
+    return followed.select(
+        "copy_id", "fb_id", "business_unit", "company_code", depth.alias("depth")
     )

@@ -6,6 +6,7 @@ from collections.abc import Callable
 import pytest
 
 from duewatch import Reconciliation, Sources
+from duewatch.audits import accounting
 from duewatch.config import PINNED_RUN
 from duewatch.named_queries import NAMED_QUERIES
 from duewatch.operators import sieve
@@ -147,3 +148,13 @@ def test_messages_that_slip_through_the_sieve_add_no_stages(sources, monkeypatch
 def test_the_grace_preview_does_not_sort_the_messages_of_settled_invoices(spark, folder, shuffled):
     assert bag(NAMED_QUERIES["issues_in_grace"](spark, folder), "inv_id") == {("0",): 1}
     assert 0 < shuffled() < INVOICES / 10
+
+
+def test_the_chain_audit_pays_for_salting_only_with_a_crowded_bill(sources, monkeypatch, shuffled):
+    expected = {(str(number), "ok", 10, 1): 1 for number in range(INVOICES)}
+    assert bag(accounting.audit_chains(sources)) == expected
+    plain = shuffled()
+    assert 0 < plain < 12 * LINES
+    monkeypatch.setattr(accounting, "CROWDED_ROWS", -1)
+    assert bag(accounting.audit_chains(sources)) == expected
+    assert shuffled() - plain > plain
