@@ -7,19 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.logic import is_true
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import LeftJoin, lookup
 
 _CHANGE = "_change"
 
 
-def update_from(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def update_from(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], join: LeftJoin = lookup
+) -> DataFrame:
     """Overwrite columns of the rows whose key is in `changes`, which has one row per key.
 
     Every other column of `changes` replaces the column of its name, also with a null. Rows
     without a change stay as they are, so the number of rows is kept.
     """
     names = [name for name in changes.columns if name not in keys]
-    joined = lookup(rows, changes.select(*keys, F.struct(*names).alias(_CHANGE)), keys)
+    joined = join(rows, changes.select(*keys, F.struct(*names).alias(_CHANGE)), keys)
     columns = [f"{_CHANGE}.{name}" if name in names else name for name in rows.columns]
     return joined.withColumn(_CHANGE, F.coalesce(_CHANGE, F.struct(*names))).select(*columns)
 

@@ -17,6 +17,7 @@ _WORDS = [f"_word_{number}" for number in range(4)]
 _KEYS_PER_BLOCK = 24
 _MOST_KEYS_PER_BLOCK = 80
 
+# A narrowing that sets nothing aside gives back the very frame that it was given.
 Narrowing = Callable[[DataFrame, str], Callable[[DataFrame], DataFrame]]
 
 

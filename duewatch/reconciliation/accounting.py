@@ -11,9 +11,10 @@ from duewatch.functions.codes import is_code
 from duewatch.functions.logic import present
 from duewatch.functions.text import booking_key, or_empty
 from duewatch.operators.edits import update_from
-from duewatch.operators.joins import lookup, matching
+from duewatch.operators.joins import LeftJoin, lookup, matching
 from duewatch.operators.ranking import first_per_key
 from duewatch.operators.sieve import Narrowing, whole
+from duewatch.operators.sizing import census
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
@@ -49,16 +50,25 @@ def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -
     tag. That choice is made link by link from the far end, so no join multiplies rows and a
     consolidated copy with millions of lines is one row by the time it meets its invoices.
 
+    Lines that have been narrowed go straight to their bills; those of other copies drop out at the
+    end. The bills are then shuffled a second time only if one of them has very many lines.
+
     Args:
         narrow: How each table is cut down to what the link before it names, ahead of their join.
     """
     copies = materialize(payment_copies(sources, invoices, narrow), "copies")
-    candidates = payer_lines(sources).transform(narrow(copies, "copy_id"))
+    billed = payer_lines(sources).where(present("fb_id"))
+    candidates = billed.transform(narrow(copies, "copy_id"))
     on_lines = narrow(candidates, "fb_id")
     costs = on_lines(sources["cost_element"])
     companies = costs.groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
     bills = on_lines(sources["freight_bill"]).join(companies, "fb_id")
-    lines = lookup(matching(candidates, copies, ["copy_id"]), bills, ["fb_id"], "inner")
+    if candidates is billed:
+        lines = lookup(matching(billed, copies, ["copy_id"]), bills, ["fb_id"], "inner")
+    elif census(candidates, "fb_id").crowded:
+        lines = lookup(candidates, bills, ["fb_id"], "inner")
+    else:
+        lines = candidates.join(bills, "fb_id")
     first_lines = first_per_key(lines, ["copy_id"], ["fb_id", F.asc_nulls_last("booking_tag")])
     chains = lookup(copies, first_lines, ["copy_id"], "inner")
     return first_per_key(chains, ["inv_id"], ["copy_id"]).select(
@@ -71,7 +81,9 @@ def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -
     )
 
 
-def enrich_accounting(rows: DataFrame, invoice_bookings: DataFrame) -> DataFrame:
+def enrich_accounting(
+    rows: DataFrame, invoice_bookings: DataFrame, join: LeftJoin = lookup
+) -> DataFrame:
     """Add the `ATTRIBUTES` from `bookings` to rows with an `inv_id`; all are '' without one."""
     unbooked = rows.withColumns(dict.fromkeys(ATTRIBUTES, F.lit("")))
-    return update_from(unbooked, invoice_bookings, ["inv_id"])
+    return update_from(unbooked, invoice_bookings, ["inv_id"], join)

@@ -17,6 +17,7 @@ from duewatch.functions.codes import code, is_code
 from duewatch.functions.logic import present
 from duewatch.operators.joins import LeftJoin, lookup, salted_left_join
 from duewatch.operators.ranking import first_per_key, latest_per_key
+from duewatch.operators.sizing import census
 from duewatch.reconciliation.invoices import overdue_invoices
 
 _FILE = ("file_name", "file_ts", "isa")
@@ -43,6 +44,19 @@ def current_messages(messages: DataFrame) -> DataFrame:
     return latest_per_key(messages.distinct(), keys, "msg_id")
 
 
+def current_messages_by_invoice(messages: DataFrame) -> DataFrame:
+    """The `current_messages` that name an invoice, for one shuffle of most rows instead of two.
+
+    One task both removes an invoice's repeats and ranks what is left. Only invoices with too many
+    messages for that are reduced in parts. `messages` is read up to three times.
+    """
+    named = messages.where(present("inv_id"))
+    found = census(named, "inv_id")
+    is_crowded = F.col("inv_id").isin(found.crowded)
+    ordinary = named.where(~is_crowded).repartition("inv_id")
+    return current_messages(ordinary).unionByName(current_messages(named.where(is_crowded)))
+
+
 def past_due_requests(requests: DataFrame, invoices: DataFrame, run_date: date) -> DataFrame:
     """The latest request of each open, past-due invoice, next to the invoice's own columns."""
     overdue = overdue_invoices(invoices, run_date).select(

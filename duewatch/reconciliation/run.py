@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from duewatch.config import RunConfig
 from duewatch.functions.logic import present
 from duewatch.operators.joins import left_join, lookup, salted_left_join
 from duewatch.operators.sieve import Sieve, sieved
+from duewatch.operators.sizing import CROWDED_ROWS
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -20,8 +22,8 @@ from duewatch.sources.catalog import Sources
 from duewatch.sources.schemas import FEEDS, SCHEMAS
 from duewatch.storage.scratch import materialize
 
-# One invoice may have this many current rows before it is worth spreading them over tasks.
-CROWDED_ROWS = 5000
+# These tell the rows of a message apart, and are of no use once repeats are gone.
+_NOT_SHOWN = ("request_key", "request_currency", "paid_amount", "paid_currency")
 
 _BRIEF = (
     "inv_id",
@@ -35,6 +37,11 @@ _BRIEF = (
 )
 
 
+class _CurrentMessages(NamedTuple):
+    rows: DataFrame
+    is_crowded: bool
+
+
 class Reconciliation:
     """One run over the sources; each property is the result after a further step.
 
@@ -43,7 +50,7 @@ class Reconciliation:
     who owns an issue, but cannot save it from the grace period.
 
     What is read more than once is computed into scratch space when it is first needed: the current
-    messages for `stages`, the issues for `reviewed` and, alongside, `bookings` for `details`.
+    messages for `stages`, the issues for `reviewed`, `bookings` and booked issues for `details`.
     """
 
     def __init__(self, sources: Sources, config: RunConfig | None = None) -> None:
@@ -75,26 +82,14 @@ class Reconciliation:
     def stages(self) -> DataFrame:
         """Request, answer and payment of each forwarded overdue invoice, side by side.
 
-        The feeds are read once and reduced together. While the result is stored, a sketch looks for
-        an invoice with very many rows in it; only then do the joins pay for being salted.
-
-        Messages are sieved as they are read, so those of settled invoices are neither shuffled nor
-        sorted. The few that slip through drop out when the requests meet their invoices.
+        The joins pay for being salted only if an invoice has very many current messages.
         """
-        received = self.sources.messages([*FEEDS, "task_error"])
-        sieve = Sieve(self.overdue, "inv_id")
-        if sieve.is_open:
-            in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
-        else:
-            in_scope = sieve.passing(received)
-        heaviest = Observation()
-        most_rows = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("rows")
-        current = messages.current_messages(in_scope).observe(heaviest, most_rows)
-        stored = materialize(current, "messages")
-        join = salted_left_join if heaviest.get["rows"] > CROWDED_ROWS else left_join
+        stored, is_crowded = self._current
+        join = salted_left_join if is_crowded else left_join
 
         def rows_of(table: str) -> DataFrame:
-            return stored.where(F.col("feed") == table).select(*SCHEMAS[table].names)
+            columns = [name for name in SCHEMAS[table].names if name not in _NOT_SHOWN]
+            return stored.where(F.col("feed") == table).select(*columns)
 
         requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
         answers = messages.standing_answers(rows_of("post_confirmation"))
@@ -122,12 +117,17 @@ class Reconciliation:
 
     @cached_property
     def details(self) -> DataFrame:
-        """The reviewed issues that are out of grace, with their accounting attributes."""
-        reviewed, bookings = run_concurrently(
-            self.overdue.sparkSession, [lambda: self.reviewed, lambda: self.bookings]
+        """The reviewed issues that are out of grace, with their accounting attributes.
+
+        No rule depends on the attributes, so they are joined while the issues still lie by invoice.
+        That saves shuffling the widest rows of the run.
+        """
+        issues, bookings = run_concurrently(
+            self.overdue.sparkSession, [lambda: self.issues, lambda: self.bookings]
         )
-        due = rules.apply_grace_period(reviewed, self.config)
-        return accounting.enrich_accounting(due, bookings).select(*DETAIL_COLUMNS)
+        join = lookup if self._current.is_crowded else left_join
+        reviewed = self._review(accounting.enrich_accounting(issues, bookings, join))
+        return rules.apply_grace_period(reviewed, self.config).select(*DETAIL_COLUMNS)
 
     @cached_property
     def reported(self) -> DataFrame:
@@ -155,6 +155,25 @@ class Reconciliation:
         bookings = accounting.bookings(self.sources, invoices, sieved)
         return accounting.enrich_accounting(stored, bookings).select(*DETAIL_COLUMNS)
 
+    @cached_property
+    def _current(self) -> _CurrentMessages:
+        """The messages that still count, stored, and whether one invoice has very many of them.
+
+        Messages are sieved as they are read, so those of settled invoices are neither shuffled nor
+        sorted. The few that slip through drop out when the requests meet their invoices.
+        """
+        received = self.sources.messages([*FEEDS, "task_error"])
+        sieve = Sieve(self.overdue, "inv_id")
+        if sieve.is_open:
+            in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
+            current = messages.current_messages(in_scope)
+        else:
+            current = messages.current_messages_by_invoice(sieve.passing(received))
+        seen = Observation()
+        most = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("most")
+        stored = materialize(current.drop(*_NOT_SHOWN).observe(seen, most), "messages")
+        return _CurrentMessages(stored, seen.get["most"] > CROWDED_ROWS)
+
     def _review(self, issues: DataFrame) -> DataFrame:
         stored = materialize(issues, "issues")
         return reviews.apply_overrides(stored, self.sources["overrides"], self.config)

@@ -9,12 +9,13 @@ from duewatch import Reconciliation, Sources
 from duewatch.audits import accounting
 from duewatch.config import PINNED_RUN
 from duewatch.named_queries import NAMED_QUERIES
-from duewatch.operators import sieve
+from duewatch.operators import sieve, sizing
 from duewatch.plans.archive import MessageArchive
 from duewatch.plans.publish import deliver_reports
 from duewatch.plans.refresh import DetailStore
 from duewatch.reconciliation.reviews import apply_overrides
-from tests.support import ago, bag, write_tables
+from duewatch.sql_text import statement
+from tests.support import ago, assert_matches_sql, bag, write_tables
 
 INVOICES = 3000
 LINES = 10 * INVOICES
@@ -53,6 +54,11 @@ def sources(spark, folder):
     return Sources.from_folder(spark, folder)
 
 
+@pytest.fixture
+def all_open(sources):
+    return sources.replace(invoice=sources["invoice"].replace("Closed", "Open"))
+
+
 @pytest.fixture
 def shuffled(spark):
     """Gives the number of rows that have been shuffled since the test began."""
@@ -158,3 +164,23 @@ def test_the_chain_audit_pays_for_salting_only_with_a_crowded_bill(sources, monk
     monkeypatch.setattr(accounting, "CROWDED_ROWS", -1)
     assert bag(accounting.audit_chains(sources)) == expected
     assert shuffled() - plain > plain
+
+
+def test_storing_details_shuffles_lines_bills_and_costs_once(spark, all_open, tmp_path, shuffled):
+    store = DetailStore(spark, str(tmp_path), PINNED_RUN)
+    store.rebuild(all_open)
+    assert 0 < shuffled() < 3 * LINES + 20 * INVOICES
+    assert bag(store.read(), "post_received", "company_code") == {("YES", "0100"): INVOICES - 1}
+
+
+def test_messages_are_reduced_in_one_shuffle(all_open, shuffled):
+    stages = Reconciliation(all_open, PINNED_RUN).stages
+    assert 0 < shuffled() < 3 * INVOICES
+    assert bag(stages, "post_received") == {("YES",): INVOICES}
+
+
+def test_details_are_the_same_whichever_keys_count_as_crowded(spark, messy_folder, monkeypatch):
+    monkeypatch.setattr(sizing, "CROWDED_ROWS", 0)
+    monkeypatch.setattr(sizing, "_MOST_CROWDED_KEYS", 20)
+    details = NAMED_QUERIES["overdue_details"](spark, messy_folder)
+    assert_matches_sql(details, messy_folder, statement("overdue_details"))
