@@ -1,5 +1,6 @@
 """Measure rows before they are shuffled, so that the shuffle can be made to fit them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # One key may have this many rows before it is worth spreading them over tasks.
 CROWDED_ROWS = 5000
 _MOST_CROWDED_KEYS = 1000
+# This many rows of a few hundred bytes take some 50 MB in a sort or a hash table.
+ROWS_PER_TASK = 200_000
 
 
 class Census(NamedTuple):
@@ -26,3 +29,17 @@ def census(rows: DataFrame, key: str) -> Census:
     heaviest = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_CROWDED_KEYS))
     count, keys = rows.agg(F.count("*"), heaviest).first()
     return Census(count, [value for value, size in keys if size > CROWDED_ROWS])
+
+
+def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle by key into enough tasks for `count` rows; no key should be crowded.
+
+    Left alone, Spark merges partitions by their compressed size, down to about one per core. Rows
+    that compress well then take many times that size in the memory of a task.
+    """
+    spark = rows.sparkSession
+    tasks = count // ROWS_PER_TASK + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)

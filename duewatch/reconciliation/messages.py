@@ -17,7 +17,7 @@ from duewatch.functions.codes import code, is_code
 from duewatch.functions.logic import present
 from duewatch.operators.joins import LeftJoin, lookup, salted_left_join
 from duewatch.operators.ranking import first_per_key, latest_per_key
-from duewatch.operators.sizing import census
+from duewatch.operators.sizing import census, spread
 from duewatch.reconciliation.invoices import overdue_invoices
 
 _FILE = ("file_name", "file_ts", "isa")
@@ -53,7 +53,7 @@ def current_messages_by_invoice(messages: DataFrame) -> DataFrame:
     named = messages.where(present("inv_id"))
     found = census(named, "inv_id")
     is_crowded = F.col("inv_id").isin(found.crowded)
-    ordinary = named.where(~is_crowded).repartition("inv_id")
+    ordinary = spread(named.where(~is_crowded), ["inv_id"], found.rows)
     return current_messages(ordinary).unionByName(current_messages(named.where(is_crowded)))
 
 
