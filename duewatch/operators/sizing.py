@@ -31,15 +31,17 @@ def census(rows: DataFrame, key: str) -> Census:
     return Census(count, [value for value, size in keys if size > CROWDED_ROWS])
 
 
-def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], count: int, *, to_join: bool = False) -> DataFrame:
     """Shuffle by key into enough tasks for `count` rows; no key should be crowded.
 
     Left alone, Spark merges partitions by their compressed size, down to about one per core. Rows
     that compress well then take many times that size in the memory of a task.
+
+    Rows `to_join` get at least the session's partitions, or Spark would shuffle them again.
     """
     spark = rows.sparkSession
     tasks = count // ROWS_PER_TASK + 1
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, partitions) if to_join else tasks, *keys)

@@ -12,7 +12,7 @@ from duewatch.config import RunConfig
 from duewatch.functions.logic import present
 from duewatch.operators.joins import left_join, lookup, salted_left_join
 from duewatch.operators.sieve import Sieve, sieved
-from duewatch.operators.sizing import CROWDED_ROWS
+from duewatch.operators.sizing import CROWDED_ROWS, spread
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -39,6 +39,7 @@ _BRIEF = (
 
 class _CurrentMessages(NamedTuple):
     rows: DataFrame
+    row_count: int
     is_crowded: bool
 
 
@@ -82,20 +83,21 @@ class Reconciliation:
     def stages(self) -> DataFrame:
         """Request, answer and payment of each forwarded overdue invoice, side by side.
 
-        The joins pay for being salted only if an invoice has very many current messages.
+        The joins pay for being salted only if an invoice has very many current messages. Otherwise
+        one task sorts its share of every feed, so the tasks are sized for all feeds together.
         """
-        stored, is_crowded = self._current
+        stored, row_count, is_crowded = self._current
         join = salted_left_join if is_crowded else left_join
 
-        def rows_of(table: str) -> DataFrame:
+        def rows_of(table: str, *keys: str) -> DataFrame:
             columns = [name for name in SCHEMAS[table].names if name not in _NOT_SHOWN]
-            return stored.where(F.col("feed") == table).select(*columns)
+            rows = stored.where(F.col("feed") == table).select(*columns)
+            return rows if is_crowded else spread(rows, ["inv_id", *keys], row_count, to_join=True)
 
         requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
         answers = messages.standing_answers(rows_of("post_confirmation"))
-        payments = messages.with_load_errors(
-            rows_of("close_confirmation").where(present("msg_id")), rows_of("task_error"), join
-        )
+        reported = rows_of("close_confirmation", "file_name").where(present("msg_id"))
+        payments = messages.with_load_errors(reported, rows_of("task_error", "file_name"), join)
         return reconcile(requests, answers, payments, self.config, join)
 
     @cached_property
@@ -171,8 +173,9 @@ class Reconciliation:
             current = messages.current_messages_by_invoice(sieve.passing(received))
         seen = Observation()
         most = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("most")
-        stored = materialize(current.drop(*_NOT_SHOWN).observe(seen, most), "messages")
-        return _CurrentMessages(stored, seen.get["most"] > CROWDED_ROWS)
+        observed = current.drop(*_NOT_SHOWN).observe(seen, F.count("*").alias("all"), most)
+        stored = materialize(observed, "messages")
+        return _CurrentMessages(stored, seen.get["all"], seen.get["most"] > CROWDED_ROWS)
 
     def _review(self, issues: DataFrame) -> DataFrame:
         stored = materialize(issues, "issues")

@@ -62,3 +62,9 @@ def test_a_flood_of_repeats_does_not_meet_in_one_task(spark, tables, tmp_path, l
     issues = NAMED_QUERIES["classified_issues"](spark, write_tables(tmp_path, flooded))
     assert 0 < largest_task() < 2 * ROWS_PER_TASK
     assert bag(issues.where("inv_id = '0'"), "forwarded_info") == {("Filename: r - ISA: 9",): 1}
+
+
+def test_stages_are_lined_up_in_tasks_of_bounded_size(spark, tables, tmp_path, largest_task):
+    stages = NAMED_QUERIES["reconciled_stages"](spark, write_tables(tmp_path, tables))
+    assert bag(stages, "post_action", "issue_details") == {("Accept", "mismatch"): INVOICES}
+    assert 0 < largest_task() < 2 * ROWS_PER_TASK
