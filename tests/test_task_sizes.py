@@ -68,3 +68,10 @@ def test_stages_are_lined_up_in_tasks_of_bounded_size(spark, tables, tmp_path, l
     stages = NAMED_QUERIES["reconciled_stages"](spark, write_tables(tmp_path, tables))
     assert bag(stages, "post_action", "issue_details") == {("Accept", "mismatch"): INVOICES}
     assert 0 < largest_task() < 2 * ROWS_PER_TASK
+
+
+def test_the_grace_preview_runs_in_tasks_of_bounded_size(spark, tables, tmp_path, largest_task):
+    tables["invoice"][0]["due_ts"] = ago(2)
+    waiting = NAMED_QUERIES["issues_in_grace"](spark, write_tables(tmp_path, tables))
+    assert bag(waiting, "inv_id") == {(str(number),): 1 for number in range(1, INVOICES)}
+    assert 0 < largest_task() < 2 * ROWS_PER_TASK
