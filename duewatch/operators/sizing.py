@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from duewatch.storage.scratch import materialize
+
 # One key may have this many rows before it is worth spreading them over tasks.
 CROWDED_ROWS = 5000
 _MOST_CROWDED_KEYS = 1000
@@ -14,10 +16,16 @@ ROWS_PER_TASK = 200_000
 
 
 class Census(NamedTuple):
-    """The number of rows, and the keys that have very many of them."""
+    """The number of rows, the keys that have very many of them, and about how many those have."""
 
     rows: int
     crowded: list
+    crowded_rows: int
+
+    @property
+    def crowd_fits_a_task(self) -> bool:
+        """Whether one task can hold the rows of all crowded keys."""
+        return self.crowded_rows <= ROWS_PER_TASK
 
 
 def census(rows: DataFrame, key: str) -> Census:
@@ -26,9 +34,14 @@ def census(rows: DataFrame, key: str) -> Census:
     A key with under a thousandth of all rows may go unnoticed, so `crowded` should decide only how
     a result is computed.
     """
-    heaviest = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_CROWDED_KEYS))
-    count, keys = rows.agg(F.count("*"), heaviest).first()
-    return Census(count, [value for value, size in keys if size > CROWDED_ROWS])
+    return _census_of(*rows.agg(*_measures(key)).first())
+
+
+def materialize_with_census(rows: DataFrame, key: str, purpose: str) -> tuple[DataFrame, Census]:
+    """Materialize the rows, and take their `census` while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *_measures(key)), purpose)
+    return stored, _census_of(**seen.get)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], count: int, *, to_join: bool = False) -> DataFrame:
@@ -45,3 +58,13 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int, *, to_join: bool =
     if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
     return rows.repartition(max(tasks, partitions) if to_join else tasks, *keys)
+
+
+def _measures(key: str) -> tuple[Column, Column]:
+    heaviest = F.call_function("approx_top_k", F.col(key), F.lit(_MOST_CROWDED_KEYS))
+    return F.count("*").alias("count"), heaviest.alias("heaviest")
+
+
+def _census_of(count: int, heaviest: Sequence[Row]) -> Census:
+    sizes = {value: size for value, size in heaviest if size > CROWDED_ROWS}
+    return Census(count, list(sizes), sum(sizes.values()))

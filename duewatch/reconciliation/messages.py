@@ -10,15 +10,17 @@ rows, and only then ranked. It is never cut down by date: an old accept still ca
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.functions.codes import code, is_code
 from duewatch.functions.logic import present
 from duewatch.operators.joins import LeftJoin, lookup, salted_left_join
 from duewatch.operators.ranking import first_per_key, latest_per_key
+from duewatch.operators.sieve import Sieve
 from duewatch.operators.sizing import census, spread
 from duewatch.reconciliation.invoices import overdue_invoices
+from duewatch.storage.scratch import materialize
 
 _FILE = ("file_name", "file_ts", "isa")
 
@@ -39,22 +41,24 @@ def current_messages(messages: DataFrame) -> DataFrame:
     Those are an invoice's latest request, its latest answer of each result, the latest report of
     each of its checks and its load errors. Reducing parts first gives the same result.
     """
-    load_error = F.when(F.col("feed") == "task_error", F.col("error_message"))
-    keys = ["inv_id", "feed", code("result_type"), "check_num", load_error]
-    return latest_per_key(messages.distinct(), keys, "msg_id")
+    return latest_per_key(messages.distinct(), _subject(), "msg_id")
 
 
 def current_messages_by_invoice(messages: DataFrame) -> DataFrame:
     """The `current_messages` that name an invoice, for one shuffle of most rows instead of two.
 
     One task both removes an invoice's repeats and ranks what is left. Only invoices with too many
-    messages for that are reduced in parts. `messages` is read up to three times.
+    messages for that are reduced in parts, and if those would fill a task, the superseded ones are
+    first set aside as they are read. `messages` is read up to four times.
     """
     named = messages.where(present("inv_id"))
     found = census(named, "inv_id")
     is_crowded = F.col("inv_id").isin(found.crowded)
     ordinary = spread(named.where(~is_crowded), ["inv_id"], found.rows)
-    return current_messages(ordinary).unionByName(current_messages(named.where(is_crowded)))
+    crowded = named.where(is_crowded)
+    if not found.crowd_fits_a_task:
+        crowded = _possibly_current(crowded)
+    return current_messages(ordinary).unionByName(current_messages(crowded))
 
 
 def past_due_requests(requests: DataFrame, invoices: DataFrame, run_date: date) -> DataFrame:
@@ -106,5 +110,18 @@ def with_load_errors(
     return joined.select(*payments.columns, "error_message")
 
 
+def _subject() -> list[Column | str]:
+    """What a message is about; it supersedes the earlier messages about the same."""
+    load_error = F.when(F.col("feed") == "task_error", F.col("error_message"))
+    return ["inv_id", "feed", code("result_type"), "check_num", load_error]
+
+
+def _possibly_current(messages: DataFrame) -> DataFrame:
+    """All rows of each subject's latest message, and some others, without shuffling the rows."""
+    latest = messages.groupBy(*_subject()).agg(F.max("msg_id").alias("msg_id"))
+    ids = materialize(latest.select("msg_id").distinct(), "latest")
+    return Sieve(ids, "msg_id").passing(messages)
+
+
 def _latest_messages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(feed.where(present("inv_id", "msg_id")).distinct(), keys, "msg_id")

@@ -5,14 +5,15 @@ from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.config import RunConfig
 from duewatch.functions.logic import present
+from duewatch.operators.edits import delete_where
 from duewatch.operators.joins import left_join, lookup, salted_left_join
 from duewatch.operators.sieve import Sieve, sieved
-from duewatch.operators.sizing import CROWDED_ROWS, spread
+from duewatch.operators.sizing import Census, materialize_with_census, spread
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -39,8 +40,7 @@ _BRIEF = (
 
 class _CurrentMessages(NamedTuple):
     rows: DataFrame
-    row_count: int
-    is_crowded: bool
+    census: Census
 
 
 class Reconciliation:
@@ -83,22 +83,13 @@ class Reconciliation:
     def stages(self) -> DataFrame:
         """Request, answer and payment of each forwarded overdue invoice, side by side.
 
-        The joins pay for being salted only if an invoice has very many current messages. Otherwise
-        one task sorts its share of every feed, so the tasks are sized for all feeds together.
+        Only invoices with very many current messages go through salted joins. For all others, one
+        task sorts its share of every feed, so the tasks are sized for all feeds together.
         """
-        stored, row_count, is_crowded = self._current
-        join = salted_left_join if is_crowded else left_join
-
-        def rows_of(table: str, *keys: str) -> DataFrame:
-            columns = [name for name in SCHEMAS[table].names if name not in _NOT_SHOWN]
-            rows = stored.where(F.col("feed") == table).select(*columns)
-            return rows if is_crowded else spread(rows, ["inv_id", *keys], row_count, to_join=True)
-
-        requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
-        answers = messages.standing_answers(rows_of("post_confirmation"))
-        reported = rows_of("close_confirmation", "file_name").where(present("msg_id"))
-        payments = messages.with_load_errors(reported, rows_of("task_error", "file_name"), join)
-        return reconcile(requests, answers, payments, self.config, join)
+        ordinary = self._line_up(crowded=False)
+        if not self._current.census.crowded:
+            return ordinary
+        return ordinary.unionByName(self._line_up(crowded=True))
 
     @cached_property
     def issues(self) -> DataFrame:
@@ -127,7 +118,7 @@ class Reconciliation:
         issues, bookings = run_concurrently(
             self.overdue.sparkSession, [lambda: self.issues, lambda: self.bookings]
         )
-        join = lookup if self._current.is_crowded else left_join
+        join = lookup if self._current.census.crowded else left_join
         reviewed = self._review(accounting.enrich_accounting(issues, bookings, join))
         return rules.apply_grace_period(reviewed, self.config).select(*DETAIL_COLUMNS)
 
@@ -159,7 +150,7 @@ class Reconciliation:
 
     @cached_property
     def _current(self) -> _CurrentMessages:
-        """The messages that still count, stored, and whether one invoice has very many of them.
+        """The messages that still count, stored, and the invoices that have very many of them.
 
         Messages are sieved as they are read, so those of settled invoices are neither shuffled nor
         sorted. The few that slip through drop out when the requests meet their invoices.
@@ -171,11 +162,26 @@ class Reconciliation:
             current = messages.current_messages(in_scope)
         else:
             current = messages.current_messages_by_invoice(sieve.passing(received))
-        seen = Observation()
-        most = F.expr("coalesce(get(approx_top_k(inv_id, 1), 0).count, 0)").alias("most")
-        observed = current.drop(*_NOT_SHOWN).observe(seen, F.count("*").alias("all"), most)
-        stored = materialize(observed, "messages")
-        return _CurrentMessages(stored, seen.get["all"], seen.get["most"] > CROWDED_ROWS)
+        shown = current.drop(*_NOT_SHOWN)
+        return _CurrentMessages(*materialize_with_census(shown, "inv_id", "messages"))
+
+    def _line_up(self, *, crowded: bool) -> DataFrame:
+        """The `stages` of either the crowded invoices or all others."""
+        stored, found = self._current
+        is_crowded = F.col("inv_id").isin(found.crowded)
+        part = stored.where(is_crowded) if crowded else delete_where(stored, is_crowded)
+        join = salted_left_join if crowded else left_join
+
+        def rows_of(table: str, *keys: str) -> DataFrame:
+            columns = [name for name in SCHEMAS[table].names if name not in _NOT_SHOWN]
+            rows = part.where(F.col("feed") == table).select(*columns)
+            return rows if crowded else spread(rows, ["inv_id", *keys], found.rows, to_join=True)
+
+        requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
+        answers = messages.standing_answers(rows_of("post_confirmation"))
+        reported = rows_of("close_confirmation", "file_name").where(present("msg_id"))
+        payments = messages.with_load_errors(reported, rows_of("task_error", "file_name"), join)
+        return reconcile(requests, answers, payments, self.config, join)
 
     def _review(self, issues: DataFrame) -> DataFrame:
         stored = materialize(issues, "issues")

@@ -3,10 +3,12 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from duewatch.named_queries import NAMED_QUERIES
-from duewatch.operators import sizing
-from tests.support import ago, bag, write_tables
+from duewatch.operators import sieve, sizing
+from duewatch.sql_text import statement
+from tests.support import ago, assert_matches_sql, bag, write_tables
 
 INVOICES = 3000
 ROWS_PER_TASK = 500
@@ -75,3 +77,45 @@ def test_the_grace_preview_runs_in_tasks_of_bounded_size(spark, tables, tmp_path
     waiting = NAMED_QUERIES["issues_in_grace"](spark, write_tables(tmp_path, tables))
     assert bag(waiting, "inv_id") == {(str(number),): 1 for number in range(1, INVOICES)}
     assert 0 < largest_task() < 2 * ROWS_PER_TASK
+
+
+def test_a_crowded_invoice_leaves_the_others_in_tasks_of_bounded_size(spark, tables, tmp_path):
+    errors = [dict(inv_id="0", error_message=str(n)) for n in range(sizing.CROWDED_ROWS)]
+    crowded = dict(tables, task_error=tables["task_error"] + errors)
+    waiting = NAMED_QUERIES["issues_in_grace"](spark, write_tables(tmp_path, crowded))
+    expected = {(row["inv_id"], row["error_message"]): 1 for row in crowded["task_error"]}
+    assert bag(waiting, "inv_id", "issue_details") == expected
+    others = waiting.withColumn("task", F.spark_partition_id()).where("inv_id != '0'")
+    assert max(bag(others, "task").values()) < ROWS_PER_TASK
+
+
+def test_superseded_messages_of_a_resend_loop_fill_no_task(spark, tables, tmp_path, largest_task):
+    last = sizing.CROWDED_ROWS + 2
+    loop = [dict(inv_id="0", msg_id=number, isa=str(number)) for number in range(2, last + 1)]
+    resent = dict(tables, payment_request=tables["payment_request"] + loop)
+    waiting = NAMED_QUERIES["issues_in_grace"](spark, write_tables(tmp_path, resent))
+    assert bag(waiting, "forwarded_info") == {
+        ("Filename: r - ISA: 1",): INVOICES - 1,
+        (f"Filename: r - ISA: {last}",): 1,
+    }
+    assert 0 < largest_task() < 2 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("crowded_keys, listed_keys", [(20, 10_000), (1000, 0)])
+def test_issues_are_the_same_whichever_invoices_are_set_apart(
+    spark, messy_folder, monkeypatch, crowded_keys, listed_keys
+):
+    monkeypatch.setattr(sizing, "CROWDED_ROWS", 0)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(sizing, "_MOST_CROWDED_KEYS", crowded_keys)
+    monkeypatch.setattr(sieve, "LISTED_KEYS", listed_keys)
+    issues = NAMED_QUERIES["classified_issues"](spark, messy_folder)
+    assert_matches_sql(issues, messy_folder, statement("classified_issues"))
+
+
+def test_a_crowded_null_id_hides_no_other_invoice(spark, tables, tmp_path, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables["invoice"].append(dict(inv_id=None))
+    tables["task_error"] += [dict(error_message=str(n)) for n in range(sizing.CROWDED_ROWS + 1)]
+    waiting = NAMED_QUERIES["issues_in_grace"](spark, write_tables(tmp_path, tables))
+    assert bag(waiting, "inv_id") == {(str(number),): 1 for number in range(INVOICES)}
