replace_single_report: reconcile once for all four stages

Symptom: Every stage reconciled the sources again, although the run date only decides which invoices are overdue and how old they are.
Evidence: On 0.10 GB the query read 90.4 million rows in 97 source scans and 308 Spark stages, shuffled 359 MB and wrote 97 MB; the largest task held 96 MB.
Fix: A RunSeries stores the reviewed and booked issues of the latest date once. deliver_reports and publish_reports take it as an option, pick their own date's issues from it and count the ages anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2195 -> 693 s, shuffle 4.00 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 4.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 345 MB; at 6 GB of input CPU 4604 -> 2045 s, shuffle 26.47 -> 14.33 GB, spill 0.00 -> 0.00 GB, read 63.15 -> 24.58 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1355 -> 699 s, shuffle 3.83 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 9.88 -> 4.01 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 319 -> 345 MB.

@@ -13,6 +13,7 @@ from duewatch.functions.money import total
 from duewatch.operators.edits import union_all
 from duewatch.plans import reports
 from duewatch.plans.reports import PLACEHOLDER, REPORTS, SUMMARY, WORKLIST_HEADERS
+from duewatch.reconciliation.series import RunSeries
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
 from duewatch.storage.folders import Folder
@@ -163,18 +164,20 @@ def publish_reports(
     target: str,
     config: RunConfig | None = None,
     wanted: Collection[str] = REPORTS,
+    series: RunSeries | None = None,
 ) -> Publication:
     """The daily job: reconcile the sources and replace the wanted reports under `target`.
 
     Args:
         sources: The source tables, or the folder that holds them.
         config: The run's settings; by default those for today.
+        series: Lets several runs over the same sources share one reconciliation.
     """
     config = config or RunConfig()
     if isinstance(sources, str):
         sources = Sources.from_folder(spark, sources)
     with scratch_scope():
-        named_reports = reports.payment_visibility(sources, config, wanted)
+        named_reports = reports.payment_visibility(sources, config, wanted, series)
         return ReportStore(spark, target).publish(named_reports, config)
 
 
@@ -183,15 +186,17 @@ def deliver_reports(
     target: Callable[[str, DataFrame], None],
     config: RunConfig,
     wanted: Collection[str] = REPORTS,
+    series: RunSeries | None = None,
 ) -> None:
     """Hand the wanted reports, by name and under their headers, to a writer of the caller's.
 
     This is for fixed folders and database tables, where storing means removing the old rows, which
     the library leaves to their owner. The rows of all reports are computed before the first is
-    handed over, so a run that fails on its sources leaves the target as it was.
+    handed over, so a run that fails on its sources leaves the target as it was. Runs that are
+    given the same `series` share one reconciliation.
     """
     with scratch_scope():
-        finished = reports.payment_visibility(sources, config, wanted)
+        finished = reports.payment_visibility(sources, config, wanted, series)
         # Worklists only pick from rows that are stored already; storing them would sort them twice.
         if SUMMARY in finished:
             finished[SUMMARY] = materialize(finished[SUMMARY], SUMMARY)

@@ -16,6 +16,7 @@ from duewatch.plans.history import SummaryHistory, issue_changes
 from duewatch.plans.publish import ReportStore, StoredReports, deliver_reports, publish_reports
 from duewatch.plans.register import ISSUE_KEY, IssueRegister
 from duewatch.reconciliation.run import Reconciliation, overdue_extract
+from duewatch.reconciliation.series import RunSeries
 from duewatch.session import run_concurrently
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize, materialize_result, scratch_folder, scratch_scope
@@ -84,6 +85,7 @@ def replace_single_report(
         (_DAY_BEFORE_ANY_REQUEST, [reports.CUSTOMER]),
         (config.run_date, [reports.PROVIDER]),
     ]
+    series = RunSeries(sources, config.on(max(run_date for run_date, _ in stages)))
 
     def overwrite(report: str, rows: DataFrame) -> None:
         """All that can be lost here is what an earlier stage wrote into this new folder."""
@@ -91,7 +93,7 @@ def replace_single_report(
 
     stored, totals = StoredReports(lambda report: spark.read.parquet(f"{target}/{report}")), []
     for stage, (run_date, wanted) in enumerate(stages, start=1):
-        deliver_reports(sources, overwrite, config.on(run_date), wanted)
+        deliver_reports(sources, overwrite, config.on(run_date), wanted, series)
         numbered = stored.totals().select(F.lit(stage).alias("stage"), "*")
         totals.append(materialize(numbered, "totals"))
     return union_all(totals)

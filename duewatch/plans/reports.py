@@ -10,6 +10,7 @@ from duewatch.functions.codes import code
 from duewatch.functions.money import total
 from duewatch.operators.edits import with_placeholder
 from duewatch.reconciliation.run import Reconciliation
+from duewatch.reconciliation.series import RunSeries
 from duewatch.sources.catalog import Sources
 from duewatch.storage.scratch import materialize
 
@@ -65,21 +66,25 @@ PLACEHOLDER = {"vendor": "No Records", "forwarded_inv_id": "", "inv_id": ""}
 
 
 def payment_visibility(
-    sources: Sources, config: RunConfig, wanted: Collection[str] = REPORTS
+    sources: Sources,
+    config: RunConfig,
+    wanted: Collection[str] = REPORTS,
+    series: RunSeries | None = None,
 ) -> dict[str, DataFrame]:
     """The wanted reports by name, from one computation of the reported rows so that they agree.
 
     The summary alone does without accounting attributes, and worklists alone without other owners.
+    A run that is part of a `series` takes its rows from what the series has stored.
     """
     if not wanted or not set(wanted) <= set(REPORTS):
         raise ValueError(f"choose one or more of the reports {', '.join(REPORTS)}")
-    run = Reconciliation(sources, config)
+    run = series.run(sources, config) if series else Reconciliation(sources, config)
     labels = {CUSTOMER: config.customer_label, PROVIDER: config.provider_label}
     owners = {report: owner for report, owner in labels.items() if report in wanted}
     if not owners:
         return {SUMMARY: summary_report(run.reported_in_brief)}
     needed = run.reported if SUMMARY in wanted else run.reported_to(owners.values())
-    reported = materialize(needed, "reported")
+    reported = needed if series else materialize(needed, "reported")
     summary = {SUMMARY: summary_report(reported)} if SUMMARY in wanted else {}
     return summary | {report: owner_report(reported, owner) for report, owner in owners.items()}
 

@@ -143,10 +143,7 @@ class Reconciliation:
         """The `reported` rows of some owners; only their invoices' accounting is looked up."""
         is_wanted = rules.old_enough(self.config) & F.col("issue_owner").isin(*owners)
         due = rules.apply_grace_period(self.reviewed, self.config).where(is_wanted)
-        stored = materialize(due, "owned")
-        invoices = materialize(stored.select("inv_id").distinct(), "invoices")
-        bookings = accounting.bookings(self.sources, invoices, sieved)
-        return accounting.enrich_accounting(stored, bookings).select(*DETAIL_COLUMNS)
+        return self._book(due).select(*DETAIL_COLUMNS)
 
     @cached_property
     def _current(self) -> _CurrentMessages:
@@ -187,6 +184,12 @@ class Reconciliation:
         stored = materialize(issues, "issues")
         return reviews.apply_overrides(stored, self.sources["overrides"], self.config)
 
+    def _book(self, issues: DataFrame) -> DataFrame:
+        stored = materialize(issues, "owned")
+        invoices = materialize(stored.select("inv_id").distinct(), "invoices")
+        bookings = accounting.bookings(self.sources, invoices, sieved)
+        return accounting.enrich_accounting(stored, bookings)
+
 
 def overdue_extract(sources: Sources, last_run_date: date) -> Sources:
     """Sources cut down to the invoices and messages that any run up to that date can concern.
