@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.logic import all_of
+from duewatch.operators.sizing import materialize_with_count
 from duewatch.storage.scratch import materialize
 
 # Up to this many keys are broadcast as they are.
@@ -17,8 +18,10 @@ _WORDS = [f"_word_{number}" for number in range(4)]
 _KEYS_PER_BLOCK = 24
 _MOST_KEYS_PER_BLOCK = 80
 
-# A narrowing that sets nothing aside gives back the very frame that it was given.
-Narrowing = Callable[[DataFrame, str], Callable[[DataFrame], DataFrame]]
+# A filter that sets nothing aside gives back the very frame that it was given.
+RowFilter = Callable[[DataFrame], DataFrame]
+# A narrowing makes a filter from the wanted rows, their key and, if it is known, their number.
+Narrowing = Callable[[DataFrame, str, int | None], RowFilter]
 
 
 class Sieve:
@@ -28,13 +31,15 @@ class Sieve:
     other keys pass, and more once the filter has reached its largest size. With too many keys for
     it, or if the session forbids broadcasts, the sieve `is_open` and passes everything.
 
-    `wanted` is counted at once and then read again, so it should be cheap to compute.
+    Without its `count`, `wanted` is counted at once and then read again, so it should be cheap to
+    compute.
     """
 
-    def __init__(self, wanted: DataFrame, key: str) -> None:
-        threshold = wanted.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        count = None if threshold.startswith("-") else wanted.count()
-        self.is_open = count is None or count > MAX_BLOCKS * _MOST_KEYS_PER_BLOCK
+    def __init__(self, wanted: DataFrame, key: str, count: int | None = None) -> None:
+        allowed = allows_sieves(wanted.sparkSession)
+        if allowed and count is None:
+            count = wanted.count()
+        self.is_open = not allowed or count > MAX_BLOCKS * _MOST_KEYS_PER_BLOCK
         if self.is_open:
             return
         if count <= LISTED_KEYS:
@@ -56,16 +61,30 @@ class Sieve:
         return rows.join(F.broadcast(self._table), self._passes, how)
 
 
-def sieved(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def allows_sieves(spark: SparkSession) -> bool:
+    """Whether the session permits the broadcasts that sieves need."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def sieved(wanted: DataFrame, key: str, count: int | None = None) -> RowFilter:
     """The `Narrowing` for where few of a table's keys are wanted."""
-    return Sieve(wanted, key).passing
+    return Sieve(wanted, key, count).passing
 
 
-def whole(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def whole(wanted: DataFrame, key: str, count: int | None = None) -> RowFilter:
     """The `Narrowing` for where nearly all keys are wanted, so that a sieve would not pay."""
     return lambda rows: rows
 
 
+def store_passing(rows: DataFrame, keep: RowFilter, purpose: str) -> tuple[DataFrame, int | None]:
+    """The rows that pass and their number, from one scan however often they are read afterwards.
+
+    A table of which nothing is set aside is neither copied nor counted.
+    """
+    passing = keep(rows)
+    return (rows, None) if passing is rows else materialize_with_count(passing, purpose)
+
+
 def _bloom_filter(wanted: DataFrame, key: str, blocks: int) -> tuple[DataFrame, Column]:
     """The filter with one row per block, and the condition on which a passing row joins it."""
     hashed = F.xxhash64(key)

@@ -44,6 +44,13 @@ def materialize_with_census(rows: DataFrame, key: str, purpose: str) -> tuple[Da
     return stored, _census_of(**seen.get)
 
 
+def materialize_with_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Materialize the rows, and count them while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("count")), purpose)
+    return stored, seen.get["count"]
+
+
 def spread(rows: DataFrame, keys: Sequence[str], count: int, *, to_join: bool = False) -> DataFrame:
     """Shuffle by key into enough tasks for `count` rows; no key should be crowded.
 

@@ -13,27 +13,32 @@ from duewatch.functions.text import booking_key, or_empty
 from duewatch.operators.edits import update_from
 from duewatch.operators.joins import LeftJoin, lookup, matching
 from duewatch.operators.ranking import first_per_key
-from duewatch.operators.sieve import Narrowing, whole
-from duewatch.operators.sizing import census
+from duewatch.operators.sieve import Narrowing, RowFilter, store_passing, whole
+from duewatch.operators.sizing import census, materialize_with_count
 from duewatch.sources.catalog import Sources
-from duewatch.storage.scratch import materialize
 
 ATTRIBUTES = ("booking_key", "business_unit", "account_number", "vendor_number", "company_code")
 
 
-def payment_copies(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -> DataFrame:
+def payment_copies(
+    sources: Sources,
+    invoices: DataFrame,
+    narrow: Narrowing = whole,
+    on_invoices: RowFilter | None = None,
+) -> DataFrame:
     """`inv_id` and `copy_id` of each link from one of the invoices to a payment copy."""
     surrogates = sources["invoice_ext"]
-    candidates = surrogates.transform(narrow(invoices, "inv_id")).select(
-        "inv_id", F.col("inv_nid").alias("master_nid")
-    )
+    on_invoices = on_invoices or narrow(invoices, "inv_id", None)
+    own_ids, id_count = store_passing(surrogates, on_invoices, "masters")
+    candidates = own_ids.select("inv_id", F.col("inv_nid").alias("master_nid"))
     masters = candidates.join(invoices.select("inv_id"), "inv_id")
-    links = (
-        sources["invoice_master"]
-        .where(is_code("env_type", "Payment"))
-        .transform(narrow(candidates, "master_nid"))
+    links, link_count = store_passing(
+        sources["invoice_master"].where(is_code("env_type", "Payment")),
+        narrow(candidates, "master_nid", id_count),
+        "links",
     )
-    copies = surrogates.transform(narrow(links, "inv_nid")).withColumnRenamed("inv_id", "copy_id")
+    on_links = narrow(links, "inv_nid", link_count)
+    copies = on_links(surrogates).withColumnRenamed("inv_id", "copy_id")
     return links.join(masters, "master_nid").join(copies, "inv_nid").select("inv_id", "copy_id")
 
 
@@ -43,7 +48,12 @@ def payer_lines(sources: Sources, copies: DataFrame | None = None) -> DataFrame:
     return lines if copies is None else matching(lines, copies, ["copy_id"])
 
 
-def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -> DataFrame:
+def bookings(
+    sources: Sources,
+    invoices: DataFrame,
+    narrow: Narrowing = whole,
+    on_invoices: RowFilter | None = None,
+) -> DataFrame:
     """`inv_id` and the `ATTRIBUTES` of each of the invoices that has a complete chain.
 
     All attributes come from one chain: the first by copy, freight bill, company code and booking
@@ -55,11 +65,15 @@ def bookings(sources: Sources, invoices: DataFrame, narrow: Narrowing = whole) -
 
     Args:
         narrow: How each table is cut down to what the link before it names, ahead of their join.
+            What is left of a link is stored, since it serves both the next narrowing and the join.
+        on_invoices: The narrowing to the `inv_id` of the invoices, if the caller has it already.
     """
-    copies = materialize(payment_copies(sources, invoices, narrow), "copies")
+    copies, copy_count = materialize_with_count(
+        payment_copies(sources, invoices, narrow, on_invoices), "copies"
+    )
     billed = payer_lines(sources).where(present("fb_id"))
-    candidates = billed.transform(narrow(copies, "copy_id"))
-    on_lines = narrow(candidates, "fb_id")
+    candidates, line_count = store_passing(billed, narrow(copies, "copy_id", copy_count), "lines")
+    on_lines = narrow(candidates, "fb_id", line_count)
     costs = on_lines(sources["cost_element"])
     companies = costs.groupBy("fb_id").agg(F.min("company_code").alias("company_code"))
     bills = on_lines(sources["freight_bill"]).join(companies, "fb_id")

@@ -49,9 +49,10 @@ def current_messages_by_invoice(messages: DataFrame) -> DataFrame:
 
     One task both removes an invoice's repeats and ranks what is left. Only invoices with too many
     messages for that are reduced in parts, and if those would fill a task, the superseded ones are
-    first set aside as they are read. `messages` is read up to four times.
+    first set aside as they are read. That takes up to four passes, so `messages` is read once into
+    scratch space: cut it down to the invoices in question first.
     """
-    named = messages.where(present("inv_id"))
+    named = materialize(messages.where(present("inv_id")), "received")
     found = census(named, "inv_id")
     is_crowded = F.col("inv_id").isin(found.crowded)
     ordinary = spread(named.where(~is_crowded), ["inv_id"], found.rows)

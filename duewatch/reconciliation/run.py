@@ -12,8 +12,13 @@ from duewatch.config import RunConfig
 from duewatch.functions.logic import present
 from duewatch.operators.edits import delete_where
 from duewatch.operators.joins import left_join, lookup, salted_left_join
-from duewatch.operators.sieve import Sieve, sieved
-from duewatch.operators.sizing import Census, materialize_with_census, spread
+from duewatch.operators.sieve import Sieve, allows_sieves, sieved
+from duewatch.operators.sizing import (
+    Census,
+    materialize_with_census,
+    materialize_with_count,
+    spread,
+)
 from duewatch.reconciliation import accounting, messages, reviews, rules
 from duewatch.reconciliation.details import DETAIL_COLUMNS
 from duewatch.reconciliation.invoices import overdue_invoices
@@ -38,6 +43,11 @@ _BRIEF = (
 )
 
 
+class _Scope(NamedTuple):
+    invoices: DataFrame
+    sieve: Sieve
+
+
 class _CurrentMessages(NamedTuple):
     rows: DataFrame
     census: Census
@@ -50,8 +60,9 @@ class Reconciliation:
     accounting attributes, keep what is old enough to report. So a review overrules the rules on
     who owns an issue, but cannot save it from the grace period.
 
-    What is read more than once is computed into scratch space when it is first needed: the current
-    messages for `stages`, the issues for `reviewed`, `bookings` and booked issues for `details`.
+    What is read more than once is computed into scratch space when it is first needed: the overdue
+    invoices and their messages for `stages`, the issues for `reviewed`, `bookings` and booked
+    issues for `details`.
     """
 
     def __init__(self, sources: Sources, config: RunConfig | None = None) -> None:
@@ -106,7 +117,9 @@ class Reconciliation:
     @cached_property
     def bookings(self) -> DataFrame:
         """The accounting attributes of the overdue invoices that have any."""
-        return materialize(accounting.bookings(self.sources, self.overdue, sieved), "bookings")
+        invoices, sieve = self._scope
+        booked = accounting.bookings(self.sources, invoices, sieved, sieve.passing)
+        return materialize(booked, "bookings")
 
     @cached_property
     def details(self) -> DataFrame:
@@ -115,9 +128,9 @@ class Reconciliation:
         No rule depends on the attributes, so they are joined while the issues still lie by invoice.
         That saves shuffling the widest rows of the run.
         """
-        issues, bookings = run_concurrently(
-            self.overdue.sparkSession, [lambda: self.issues, lambda: self.bookings]
-        )
+        # Both jobs need the scope, so it is computed before they part.
+        spark = self._scope.invoices.sparkSession
+        issues, bookings = run_concurrently(spark, [lambda: self.issues, lambda: self.bookings])
         join = lookup if self._current.census.crowded else left_join
         reviewed = self._review(accounting.enrich_accounting(issues, bookings, join))
         return rules.apply_grace_period(reviewed, self.config).select(*DETAIL_COLUMNS)
@@ -145,6 +158,14 @@ class Reconciliation:
         due = rules.apply_grace_period(self.reviewed, self.config).where(is_wanted)
         return self._book(due).select(*DETAIL_COLUMNS)
 
+    @cached_property
+    def _scope(self) -> _Scope:
+        """The overdue invoices and their sieve, from one scan for both messages and accounting."""
+        invoices, count = self.overdue, None
+        if allows_sieves(invoices.sparkSession):
+            invoices, count = materialize_with_count(invoices, "overdue")
+        return _Scope(invoices, Sieve(invoices, "inv_id", count))
+
     @cached_property
     def _current(self) -> _CurrentMessages:
         """The messages that still count, stored, and the invoices that have very many of them.
@@ -153,9 +174,9 @@ class Reconciliation:
         sorted. The few that slip through drop out when the requests meet their invoices.
         """
         received = self.sources.messages([*FEEDS, "task_error"])
-        sieve = Sieve(self.overdue, "inv_id")
+        invoices, sieve = self._scope
         if sieve.is_open:
-            in_scope = lookup(received, self.overdue.select("inv_id"), ["inv_id"], "inner")
+            in_scope = lookup(received, invoices.select("inv_id"), ["inv_id"], "inner")
             current = messages.current_messages(in_scope)
         else:
             current = messages.current_messages_by_invoice(sieve.passing(received))
@@ -174,7 +195,8 @@ class Reconciliation:
             rows = part.where(F.col("feed") == table).select(*columns)
             return rows if crowded else spread(rows, ["inv_id", *keys], found.rows, to_join=True)
 
-        requests = rows_of("payment_request").where(present("msg_id")).join(self.overdue, "inv_id")
+        invoices = self._scope.invoices
+        requests = rows_of("payment_request").where(present("msg_id")).join(invoices, "inv_id")
         answers = messages.standing_answers(rows_of("post_confirmation"))
         reported = rows_of("close_confirmation", "file_name").where(present("msg_id"))
         payments = messages.with_load_errors(reported, rows_of("task_error", "file_name"), join)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.operators import sieve
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @pytest.mark.parametrize(
@@ -27,3 +27,18 @@ def test_wanted_rows_pass_and_no_row_is_lost_or_doubled(spark, monkeypatch, limi
     assert bag(wanted) <= passing
     assert passing.total() <= most_passing
     assert passing + bag(mesh.held_back(keys)) == bag(keys)
+
+
+@pytest.mark.parametrize("keys", [["a", None], []], ids=["repeated and null", "none"])
+def test_passing_rows_are_stored_and_counted_as_they_are(spark, keys):
+    table = frame(spark, "key string", [["a"], ["a"], [None], [None], [""]])
+    wanted = frame(spark, "key string", [[key] for key in keys])
+    stored, count = sieve.store_passing(table, sieve.sieved(wanted, "key", len(keys)), "rows")
+    assert bag(stored) == {(key,): 2 for key in keys}
+    assert count == 2 * len(keys)
+
+
+def test_a_table_that_is_not_narrowed_is_not_copied(spark):
+    table = spark.range(3)
+    stored, count = sieve.store_passing(table, sieve.whole(table, "id"), "rows")
+    assert stored is table and count is None

@@ -6,10 +6,12 @@ from dataclasses import replace
 
 import pytest
 
-from duewatch import Reconciliation, Sources
+from duewatch import Reconciliation, Sources, publish_reports
 from duewatch.config import PINNED_RUN
 from duewatch.named_queries import NAMED_QUERIES
+from duewatch.operators import sieve
 from duewatch.reconciliation.series import RunSeries
+from duewatch.sources.schemas import DAILY_TABLES
 from duewatch.sql_text import statement
 from tests.messy import messy_tables
 from tests.support import ago, assert_matches_sql, bag, write_tables
@@ -61,6 +63,23 @@ def scans(spark, set_conf):
     return count
 
 
+@pytest.mark.parametrize("listed_keys, review_scans", [(10_000, 2), (0, 3)], ids=["listed", "filter"])
+def test_the_daily_job_reads_feeds_invoices_and_bills_once(
+    spark, messy_folder, tmp_path, monkeypatch, scans, listed_keys, review_scans
+):
+    monkeypatch.setattr(sieve, "LISTED_KEYS", listed_keys)
+    published = publish_reports(spark, messy_folder, str(tmp_path), PINNED_RUN)
+    once = dict.fromkeys(set(DAILY_TABLES) - {"owners"}, 1)
+    assert scans() == once | {"invoice_ext": 2, "overrides": review_scans}
+    assert_matches_sql(published.totals(), messy_folder, statement("report_totals"))
+
+
+def test_stored_rows_give_the_details_of_the_whole_tables(sources, set_conf):
+    from_stored = bag(Reconciliation(sources, PINNED_RUN).details)
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert from_stored == bag(Reconciliation(sources, PINNED_RUN).details)
+
+
 def test_replacing_reports_one_by_one_reads_no_more_than_one_run(spark, messy_folder, scans):
     NAMED_QUERIES["publish_overdue_reports"](spark, messy_folder)
     one_run = scans()
