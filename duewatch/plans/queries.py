republish_after_stop: reconcile once for both runs before the stop

Symptom: The run that is stopped read and ranked all feeds again for its summary, right after the earlier date's run had done the same.
Evidence: On 0.10 GB the query read 47.9 million rows in 36 source scans and 205 stages, shuffled 389 MB and wrote 167 MB, with 150 CPU seconds in tasks.
Fix: The earlier run and the stopped run share one RunSeries, which is given back at the stop. The restart still begins at the sources, as it must after a real failure.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2365 -> 1706 s, shuffle 4.46 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 6.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 345 MB; at 6 GB of input CPU 7247 -> 5678 s, shuffle 30.02 -> 26.83 GB, spill 0.00 -> 0.00 GB, read 60.41 -> 39.13 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 2091 -> 1882 s, shuffle 4.23 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 6.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 345 MB.

@@ -67,10 +67,12 @@ def republish_after_stop(
 ) -> DataFrame:
     """A recovery drill: publish last week, abandon this run after one report, and run it again."""
     sources, target = Sources.from_folder(spark, folder), scratch_folder(spark, "reports")
-    publish_reports(spark, sources, target, config.on(config.run_date - _WEEK))
     with scratch_scope():
-        (summary,) = reports.payment_visibility(sources, config, [reports.SUMMARY]).items()
+        series = RunSeries(sources, config)
+        publish_reports(spark, sources, target, config.on(config.run_date - _WEEK), series=series)
+        (summary,) = reports.payment_visibility(sources, config, [reports.SUMMARY], series).items()
         ReportStore(spark, target).draft(config).write(*summary)
+    # A stopped job loses its scratch tables, so the restart begins at the sources.
     return publish_reports(spark, sources, target, config).totals()
 
 

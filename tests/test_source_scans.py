@@ -88,6 +88,14 @@ def test_replacing_reports_one_by_one_reads_no_more_than_one_run(spark, messy_fo
     assert_matches_sql(totals, messy_folder, statement("report_totals_by_stage"))
 
 
+def test_the_recovery_drill_reconciles_once_on_each_side_of_the_stop(spark, messy_folder, scans):
+    NAMED_QUERIES["publish_overdue_reports"](spark, messy_folder)
+    one_run = scans()
+    totals = NAMED_QUERIES["republish_after_stop"](spark, messy_folder)
+    assert one_run and scans() == one_run + one_run
+    assert_matches_sql(totals, messy_folder, statement("report_totals"))
+
+
 @pytest.mark.parametrize("days_earlier", [0, 7, 50_000])
 def test_a_run_of_a_series_has_the_details_of_a_run_alone(sources, series, days_earlier):
     config = PINNED_RUN.on(ago(days_earlier).date())
